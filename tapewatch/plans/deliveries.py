@@ -22,9 +22,9 @@ from tapewatch.sources.topics import FolderTopic, Topic
 MERGED_TOTALS = {**TOTALS, "delivered_count": SUM}
 
 
-def publish_lines(lines: DataFrame, topic: Topic, header_lines: int = 1, batch_id: int | None = None) -> None:
+def publish_lines(lines: DataFrame, topic: Topic, header_lines: int = 1, token: str | None = None) -> None:
     """Publish every line after the headers, sound or not, in file order and keyed by its hash."""
-    topic.publish_in_order(line_records(without_headers(lines, header_lines)), batch_id)
+    topic.publish_in_order(line_records(without_headers(lines, header_lines)), token)
 
 
 def publish_folder(spark: SparkSession, folder: str, topic: Topic, header_lines: int = 1, feed_id: int = 0) -> None:
@@ -38,7 +38,7 @@ def quote_files_to_topic(
     """Publish the delivered quote files as the keyed records of a folder topic."""
     topic = FolderTopic(spark, destination or scratch_folder(spark))
     publish_lines(read_table(spark, data_dir, "quote_lines"), topic, header_lines)
-    return topic.table.read()
+    return topic.read().drop("batch")
 
 
 def load_lines(lines: DataFrame, destination: str) -> DataFrame:
@@ -69,11 +69,12 @@ def load_folder(
     spark: SparkSession, folder: str, destination: str, header_lines: int = 1, feed_id: int = 0
 ) -> DataFrame:
     """Load the new text files of a folder into ``destination``'s ``quotes`` and ``quarantine``; return the quotes."""
-    quotes = f"{destination}/quotes"
-    delivery_no = BatchTable(spark, quotes).batch_count()
-    lines = without_headers(read_text_lines(spark, folder, feed_id, delivery_no), header_lines)
+    quotes = BatchTable(spark, f"{destination}/quotes")
+    loaded = quotes.receipts() if quotes.has_receipts() else None
+    lines = without_headers(read_text_lines(spark, folder, feed_id, quotes.batch_count(), skip=loaded), header_lines)
+    # The quotes go last: their receipt is what makes the next run skip a file.
     quarantine_lines(lines, f"{destination}/quarantine")
-    return load_lines(lines, quotes)
+    return load_lines(lines, quotes.path)
 
 
 def load_quote_files(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

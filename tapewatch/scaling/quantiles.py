@@ -19,6 +19,8 @@ def slice_count(spark: SparkSession) -> int:
 
 def cut_points(rows: DataFrame, columns: Sequence[str], slices: int) -> list[list[float]]:
     """For each numeric column, the values that cut the rows into about equal slices, all found in one pass."""
+    if slices == 1:
+        return [[] for _ in columns]
     return rows.approxQuantile(list(columns), [cut / slices for cut in range(1, slices)], min(0.01, 0.25 / slices))
 
 

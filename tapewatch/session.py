@@ -7,6 +7,11 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A micro-batch runs several queries. These two let each of them reuse the code compiled for the batch before.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows down planning, which streams do for each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

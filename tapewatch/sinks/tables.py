@@ -22,6 +22,20 @@ RECEIPT = "_input/receipt"
 COMPACTION_FAN_IN = 16
 
 
+def commit(rows: DataFrame, folder: str, receipt: DataFrame | None = None) -> None:
+    """Make ``folder`` appear with all of ``rows`` in it, unless it is there already."""
+    spark = rows.sparkSession
+    if filesystem.exists(spark, folder):
+        # A stateful stream saves its state only as its rows are computed, so a replayed batch still has to run.
+        rows.write.format("noop").mode("append").save()
+        return
+    staging = f"{folder.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
+    rows.write.parquet(staging)
+    if receipt is not None:
+        receipt.write.parquet(f"{staging}/{RECEIPT}")
+    filesystem.rename(spark, staging, folder)
+
+
 class BatchTable:
     """A table that only grows: it holds the rows of all its batches."""
 
@@ -43,9 +57,7 @@ class BatchTable:
         """
         batch_id = self.batch_count() if batch_id is None else batch_id
         self._schema = rows.schema
-        if filesystem.exists(self.spark, self._folder(batch_id + 1)):
-            raise RuntimeError(f"{self.path} is past batch {batch_id}: it was not written from this checkpoint")
-        self._commit(rows, self._folder(batch_id), receipt)
+        commit(rows, self._folder(batch_id), receipt)
         return self.batch(batch_id)
 
     def batch(self, batch_id: int) -> DataFrame:
@@ -76,17 +88,6 @@ class BatchTable:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         return reader.parquet(*folders)
 
-    def _commit(self, rows: DataFrame, folder: str, receipt: DataFrame | None = None) -> None:
-        if filesystem.exists(self.spark, folder):
-            # A stateful stream saves its state only as its rows are computed, so a replayed batch still has to run.
-            rows.write.format("noop").mode("append").save()
-            return
-        staging = f"{folder.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
-        rows.write.parquet(staging)
-        if receipt is not None:
-            receipt.write.parquet(f"{staging}/{RECEIPT}")
-        filesystem.rename(self.spark, staging, folder)
-
 
 class SnapshotTable(BatchTable):
     """A table that each batch replaces whole. Until a rerun has succeeded, readers get the previous rows."""
@@ -165,7 +166,7 @@ class KeyedTable(BatchTable):
         start = end - spans[0]
         rows = latest(self._scan(*self._folders(end, start)), self.keys, [self.newest_by])
         rows = rows.select(*self._schema.names).sortWithinPartitions(self.period or self.keys[0])
-        self._commit(rows, self._compacted(start, end))
+        commit(rows, self._compacted(start, end))
 
 
 def _spans(end: int) -> list[int]:

@@ -1,7 +1,5 @@
 """Folders of delivered text files, as tables of numbered lines."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +12,19 @@ IDS_PER_DELIVERY = 2**40
 
 
 def read_text_lines(
-    spark: SparkSession, paths: str | Sequence[str], feed_id: int = 0, delivery_no: int = 0
+    spark: SparkSession, folder: str, feed_id: int = 0, delivery_no: int = 0, skip: DataFrame | None = None
 ) -> DataFrame:
-    """The lines of a folder or of some files, with the columns of the archive's ``quote_lines``."""
-    return number_lines(_with_origin(spark.read.text(paths)), feed_id, delivery_no)
+    """The lines of a folder's files, with the columns of the archive's ``quote_lines``.
+
+    Files whose ``file_name`` is in ``skip`` are not even opened.
+    """
+    text = _with_origin(spark.read.text(folder))
+    if skip is not None:
+        files = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_path").alias("file_name"))
+        # The result is a part of the folder's listing, which Spark holds in this process in any case.
+        new_files = [row.file_name for row in files.join(skip, "file_name", "left_anti").collect()]
+        text = text.where(F.col("file_name").isin(new_files))
+    return number_lines(text, feed_id, delivery_no)
 
 
 def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

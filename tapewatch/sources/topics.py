@@ -4,15 +4,17 @@ Both kinds take ``record_key`` and ``record_value``, and stream them back with t
 ``record_id`` that rises within the feed, and ``published_at``.
 """
 
+import uuid
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tapewatch.functions.dates import in_utc
 from tapewatch.sinks import filesystem
 from tapewatch.sinks.scratch import materialize
-from tapewatch.sinks.tables import BatchTable
+from tapewatch.sinks.tables import BATCH_PREFIX, commit
 from tapewatch.sources.text_files import IDS_PER_DELIVERY
 
 # The names of the application's two input topics and two result topics.
@@ -25,12 +27,12 @@ KAFKA_SCHEME = "kafka://"
 
 
 class Topic(Protocol):
-    """What the jobs need of a topic."""
+    """What the jobs need of a topic. A ``token`` names a batch, so that a topic may know it when it is sent again."""
 
-    def publish(self, records: DataFrame, batch_id: int | None = None) -> None:
+    def publish(self, records: DataFrame, token: str | None = None) -> None:
         """Send a batch that holds each key at most once, in any order."""
 
-    def publish_in_order(self, records: DataFrame, batch_id: int | None = None) -> None:
+    def publish_in_order(self, records: DataFrame, token: str | None = None) -> None:
         """Send each record to the partition of its ``feed_id``, in the order of ``record_no``."""
 
     def stream(self) -> DataFrame:
@@ -55,47 +57,62 @@ def as_lines(records: DataFrame) -> DataFrame:
 
 
 class FolderTopic:
-    """A topic of Parquet files, with one publisher. A batch appears whole and, given its ``batch_id``, exactly once."""
+    """A topic of Parquet files: one folder ``batch=<n>_<token>`` per batch, which appears whole and exactly once."""
+
+    SCHEMA = "feed_id bigint, record_no bigint, record_key string, record_value string"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = BatchTable(spark, path)
+        self.path = path
 
-    def publish(self, records: DataFrame, batch_id: int | None = None) -> None:
+    def publish(self, records: DataFrame, token: str | None = None) -> None:
         zero = F.lit(0).cast("long")
-        self.publish_in_order(records.withColumns({"feed_id": zero, "record_no": zero}), batch_id)
+        self.publish_in_order(records.withColumns({"feed_id": zero, "record_no": zero}), token)
 
-    def publish_in_order(self, records: DataFrame, batch_id: int | None = None) -> None:
-        self.table.write(records.select("feed_id", "record_no", "record_key", "record_value"), batch_id)
+    def publish_in_order(self, records: DataFrame, token: str | None = None) -> None:
+        token = token or uuid.uuid4().hex
+        names = filesystem.children(self.spark, self.path)
+        batches = [name.removeprefix(BATCH_PREFIX).split("_", 1) for name in names if name.startswith(BATCH_PREFIX)]
+        if all(used != token for _, used in batches):
+            number = max((int(number) for number, _ in batches), default=-1) + 1
+            records = records.select("feed_id", "record_no", "record_key", "record_value")
+            commit(records, f"{self.path}/{BATCH_PREFIX}{number}_{token}")
 
     def stream(self) -> DataFrame:
-        filesystem.make_folder(self.spark, self.table.path)
-        schema = "feed_id bigint, record_no bigint, record_key string, record_value string"
-        # The batch number comes from the path: a stream that starts on an empty folder finds no partition columns.
-        files = self.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(self.table.path)
-        batch = F.regexp_extract("_metadata.file_path", r"(\d+)/[^/]+$", 1).cast("long")
-        return files.select(
+        return self._open(self.spark.readStream).select(
             "feed_id",
-            (batch * IDS_PER_DELIVERY + F.col("record_no")).alias("record_id"),
+            (F.col("batch") * IDS_PER_DELIVERY + F.col("record_no")).alias("record_id"),
             in_utc(F.col("_metadata.file_modification_time")).alias("published_at"),
             "record_key",
             "record_value",
         )
 
+    def read(self) -> DataFrame:
+        """The records published so far, as they are stored, each with the number of its ``batch``."""
+        return self._open(self.spark.read)
+
+    def _open(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        filesystem.make_folder(self.spark, self.path)
+        files = reader.schema(self.SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
+        batch = F.regexp_extract("_metadata.file_path", rf"/{BATCH_PREFIX}(\d+)_[^/]+/[^/]+$", 1)
+        return files.withColumn("batch", batch.cast("long"))
+
 
 class KafkaTopic:
     """A Kafka topic, through Spark's ``spark-sql-kafka-0-10`` connector. A retried task may send its records again."""
 
+    FORMAT = "kafka"
+
     def __init__(self, spark: SparkSession, servers: str, name: str, records_per_send: int = 2_000_000):
         self.spark = spark
         self.servers = servers
         self.name = name
         self.records_per_send = records_per_send
 
-    def publish(self, records: DataFrame, batch_id: int | None = None) -> None:
+    def publish(self, records: DataFrame, token: str | None = None) -> None:
         self._send(records)
 
-    def publish_in_order(self, records: DataFrame, batch_id: int | None = None) -> None:
+    def publish_in_order(self, records: DataFrame, token: str | None = None) -> None:
         # A partition keeps its order only under one sender at a time, so each feed goes out in bounded stretches.
         records = materialize(records)
         count = records.agg(F.max("record_no") + 1).first()[0] or 0
@@ -106,7 +123,7 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        messages = self.spark.readStream.format("kafka").options(**options).load()
+        messages = self.spark.readStream.format(self.FORMAT).options(**options).load()
         return messages.select(
             F.col("partition").cast("long").alias("feed_id"),
             F.col("offset").alias("record_id"),
@@ -118,4 +135,4 @@ class KafkaTopic:
     def _send(self, records: DataFrame, *routing: Column) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
         messages = records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"), *routing)
-        messages.write.format("kafka").options(**options).mode("append").save()
+        messages.write.format(self.FORMAT).options(**options).mode("append").save()

@@ -27,13 +27,19 @@ from tapewatch.streaming.replay import replay_through
 WEEK_OF_GRACE = AnomalyRule(grace_days=7)
 
 NAMED_STOCK = ["stock", "stock_name"]
+NAMED_WINDOW = [*NAMED_STOCK, "start_date"]
 SECONDS_PER_DAY = 86_400
 
 
 def anomaly_sink(spark: SparkSession, folder: str, address: str | None = None) -> ResultSink:
     """The ``anomalies`` table in ``folder``, and the anomaly topic at ``address`` or else in that folder too."""
     topic = open_topic(spark, address or folder, ANOMALY_TOPIC)
-    return ResultSink(spark, f"{folder}/anomalies", [*NAMED_STOCK, "start_date"], topic)
+    return ResultSink(spark, f"{folder}/anomalies", NAMED_WINDOW, topic)
+
+
+def _windows_path(folder: str, rule: AnomalyRule) -> str:
+    """The length is part of the path, so that resuming with another length fails instead of mixing windows."""
+    return f"{folder}/windows_of_{rule.window_days}_days"
 
 
 def _record_arrivals(table: SnapshotTable, quotes: DataFrame, arrival: str, batch_id: int) -> DataFrame:
@@ -60,7 +66,7 @@ class PriceAnomalies(StreamJob):
         self.names = names
         self.rule = rule
         self.arrivals = SnapshotTable(spark, f"{self.folder}/arrivals")
-        self.windows = KeyedTable(spark, f"{self.folder}/windows", [*NAMED_STOCK, "start_date"], period="start_date")
+        self.windows = KeyedTable(spark, _windows_path(self.folder, rule), NAMED_WINDOW, period="start_date")
         self.anomalies = anomaly_sink(spark, self.folder, address)
 
     def prepare(self, quote_lines: DataFrame) -> DataFrame:
@@ -91,7 +97,7 @@ class ClosedAnomalies(StreamJob):
         super().__init__(spark, folder)
         self.rule = rule
         self.arrivals = SnapshotTable(spark, f"{self.folder}/arrivals")
-        self.windows = SnapshotTable(spark, f"{self.folder}/windows")
+        self.windows = SnapshotTable(spark, _windows_path(self.folder, rule))
         self.anomalies = BatchTable(spark, f"{self.folder}/anomalies")
 
     def prepare(self, ticks: DataFrame) -> DataFrame:

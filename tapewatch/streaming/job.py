@@ -1,17 +1,21 @@
 """What all streaming jobs have in common."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tapewatch.sinks import filesystem
 from tapewatch.sinks.scratch import scratch_folder
 from tapewatch.sinks.tables import KeyedTable
 from tapewatch.sources.topics import Topic
 
+HEALTH_CHECK_SECONDS = 1
+
 # Gives the ``stock`` and ``stock_name`` table to use for the next micro-batch.
 Names = Callable[[], DataFrame]
 
@@ -43,6 +47,9 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval`` until stopped; without one, run until the input at hand is used up."""
+        contents = filesystem.children(self.spark, self.folder)
+        if contents and "checkpoint" not in contents:
+            raise FileExistsError(f"{self.folder} is not empty, but holds no checkpoint to resume from")
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         return (
             self.prepare(*streams)
@@ -59,6 +66,45 @@ class StreamJob(ABC):
         return self
 
 
+@contextmanager
+def running(jobs: Sequence[tuple[StreamJob, DataFrame]], interval: str | None) -> Iterator[list[StreamingQuery]]:
+    """Keep jobs running on their streams for the length of a ``with`` block. A batch cut off at its end is replayed."""
+    with ExitStack() as started:
+        queries = []
+        for job, stream in jobs:
+            queries.append(job.start(stream, interval=interval))
+            started.callback(queries[-1].stop)
+        yield queries
+
+
+def run_jobs(
+    jobs: Sequence[tuple[StreamJob, DataFrame]], interval: str | None = None, stop: threading.Event | None = None
+) -> None:
+    """Let jobs catch up one after the other. With an ``interval``, then run them together until ``stop`` is set.
+
+    If a job fails, the others are stopped and its error is raised.
+    """
+    stop = stop or threading.Event()
+    for job, stream in jobs:
+        if not stop.is_set():
+            with running([(job, stream)], None) as queries:
+                _supervise(queries, stop)
+    if interval is not None and not stop.is_set():
+        with running(jobs, interval) as queries:
+            _supervise(queries, stop)
+
+
+def _supervise(queries: Sequence[StreamingQuery], stop: threading.Event) -> None:
+    ended = False
+    while not (ended or stop.is_set()):
+        ended = any(query.awaitTermination(HEALTH_CHECK_SECONDS) for query in queries)
+
+
+def batch_token(spark: SparkSession, batch_id: int) -> str:
+    """Inside ``process``: a name for the micro-batch that a replay of it shares, but no batch of another checkpoint."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 class ResultSink:
     """Where keyed results go: upserted into a table, and published to a topic."""
 
@@ -68,7 +114,7 @@ class ResultSink:
 
     def write(self, records: DataFrame, batch_id: int) -> None:
         """Store the changed records, then publish them from the stored copy, so they are computed once."""
-        self.topic.publish(self.table.write(records, batch_id), batch_id)
+        self.topic.publish(self.table.write(records, batch_id), batch_token(records.sparkSession, batch_id))
 
     def read(self) -> DataFrame:
         """The newest record of each key."""

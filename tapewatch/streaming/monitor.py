@@ -1,8 +1,7 @@
 """The whole application: symbol lines keep the names, and one stream of quote lines feeds both result topics."""
 
 import threading
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +13,25 @@ from tapewatch.operators.records import monthly_records
 from tapewatch.operators.windows import DEFAULT_RULE, RANGE, AnomalyRule
 from tapewatch.plans.inputs import read_quote_lines
 from tapewatch.sinks.scratch import scratch_folder
-from tapewatch.sinks.tables import BatchTable, KeyedTable
-from tapewatch.sources.topics import ANOMALY_TOPIC, MONTHLY_TOPIC, QUOTE_TOPIC, SYMBOL_TOPIC, as_lines, open_topic
+from tapewatch.sinks.tables import KeyedTable
+from tapewatch.sources.text_files import stream_text_files
+from tapewatch.sources.topics import (
+    ANOMALY_TOPIC,
+    MONTHLY_TOPIC,
+    QUOTE_TOPIC,
+    SYMBOL_TOPIC,
+    FolderTopic,
+    as_lines,
+    open_topic,
+)
 from tapewatch.streaming.anomalies import NAMED_STOCK, PriceAnomalies
 from tapewatch.streaming.inputs import stream_lines
-from tapewatch.streaming.job import Names
+from tapewatch.streaming.job import Names, run_jobs, running
 from tapewatch.streaming.monthly import monthly_sink
 from tapewatch.streaming.names import NameKeeper
+from tapewatch.streaming.publisher import FilePublisher
 from tapewatch.streaming.replay import Replay, replay_through
 
-HEALTH_CHECK_SECONDS = 1
-
 
 class QuoteMonitor(PriceAnomalies):
     """The anomaly job, extended to keep the monthly summary from the same validated and named quotes."""
@@ -63,21 +70,12 @@ class Monitor:
         self.symbols = NameKeeper(spark, f"{self.folder}/symbol_job")
         self.quotes = QuoteMonitor(spark, self.symbols.result, f"{self.folder}/quote_job", address or self.folder, rule)
 
-    def catch_up(self, symbol_lines: DataFrame, quote_lines: DataFrame) -> None:
-        """Process all input at hand, the names first, then stop."""
-        self.symbols.catch_up(symbol_lines)
-        self.quotes.catch_up(quote_lines)
-
-    @contextmanager
-    def running(self, symbol_lines: DataFrame, quote_lines: DataFrame, interval: str) -> Iterator[list[StreamingQuery]]:
-        """Load the names at hand, then keep both jobs running until the block is left."""
+    def running(
+        self, symbol_lines: DataFrame, quote_lines: DataFrame, interval: str
+    ) -> AbstractContextManager[list[StreamingQuery]]:
+        """Load the names at hand, then keep both jobs running for the length of a ``with`` block."""
         self.symbols.catch_up(symbol_lines)
-        with ExitStack() as started:
-            queries = []
-            for job, lines in ((self.symbols, symbol_lines), (self.quotes, quote_lines)):
-                queries.append(job.start(lines, interval=interval))
-                started.callback(queries[-1].stop)
-            yield queries
+        return running([(self.symbols, symbol_lines), (self.quotes, quote_lines)], interval)
 
 
 def run_monitor(
@@ -87,30 +85,25 @@ def run_monitor(
     rule: AnomalyRule = DEFAULT_RULE,
     interval: str | None = None,
     stop: threading.Event | None = None,
+    symbol_files: str | None = None,
+    quote_files: str | None = None,
 ) -> Monitor:
     """Run the application on the four topics at ``address``, with its state in ``folder``.
 
-    With an ``interval`` it runs until ``stop`` is set or a job fails; without one, until the topics are used up.
+    With an ``interval`` it runs until ``stop`` is set or a job fails; without one, until the input at hand is used up.
+    If folders of ``symbol_files`` or ``quote_files`` are named, it also publishes their text files to the input topics.
     """
     monitor = Monitor(spark, folder, address, rule)
-    inputs = [as_lines(open_topic(spark, address, name).stream()) for name in (SYMBOL_TOPIC, QUOTE_TOPIC)]
-    if interval is None:
-        monitor.catch_up(*inputs)
-        return monitor
-    with monitor.running(*inputs, interval) as queries:
-        supervise(queries, stop or threading.Event())
+    jobs = []
+    for name, files, job in ((SYMBOL_TOPIC, symbol_files, monitor.symbols), (QUOTE_TOPIC, quote_files, monitor.quotes)):
+        topic = open_topic(spark, address, name)
+        if files is not None:
+            jobs.append((FilePublisher(spark, topic, f"{folder}/{name}_publisher"), stream_text_files(spark, files)))
+        jobs.append((job, as_lines(topic.stream())))
+    run_jobs(jobs, interval, stop)
     return monitor
 
 
-def supervise(queries: list[StreamingQuery], stop: threading.Event) -> None:
-    """Wait until ``stop`` is set or a query ends, and raise the error of any query that failed."""
-    while all(query.isActive for query in queries) and not stop.wait(HEALTH_CHECK_SECONDS):
-        pass
-    for query in queries:
-        if failure := query.exception():
-            raise failure
-
-
 def stream_monitor_app(
     spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE, slices: int | None = None
 ) -> DataFrame:
@@ -136,7 +129,7 @@ def stream_live_refresh(
                 query.processAllAvailable()
 
     def published(topic: str) -> DataFrame:
-        log = BatchTable(spark, f"{monitor.folder}/{topic}").log()
+        log = FolderTopic(spark, f"{monitor.folder}/{topic}").read()
         return log.select(F.lit(topic).alias("topic"), F.col("batch").alias("refresh"), "record_key", "record_value")
 
     return published(MONTHLY_TOPIC).unionByName(published(ANOMALY_TOPIC))

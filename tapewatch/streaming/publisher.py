@@ -6,14 +6,11 @@ from tapewatch.plans.deliveries import publish_lines
 from tapewatch.sinks.tables import BatchTable
 from tapewatch.sources.text_files import number_lines
 from tapewatch.sources.topics import Topic
-from tapewatch.streaming.job import StreamJob
+from tapewatch.streaming.job import StreamJob, batch_token
 
 
 class FilePublisher(StreamJob):
-    """Publishes the lines of each file of ``stream_text_files`` once, and lists the files published in ``files``.
-
-    A folder topic takes this job's batch ids as its own, so it must have no other publisher.
-    """
+    """Publishes the lines of each file of ``stream_text_files`` once, and lists the files published in ``files``."""
 
     def __init__(
         self, spark: SparkSession, topic: Topic, folder: str | None = None, header_lines: int = 1, feed_id: int = 0
@@ -29,7 +26,7 @@ class FilePublisher(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch, self.feed_id)
-        publish_lines(lines, self.topic, self.header_lines, batch_id)
+        publish_lines(lines, self.topic, self.header_lines, batch_token(self.spark, batch_id))
         self.files.write(lines.groupBy("file_name").count().withColumnRenamed("count", "line_count"), batch_id)
 
     def result(self) -> DataFrame:

@@ -51,11 +51,13 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
-def assert_as_defined(result: DataFrame, job: str, data_dir: str) -> int:
+def assert_as_defined(result: DataFrame, job: str, data_dir: str, any_column_order: bool = False) -> int:
     """Check columns, types and rows against the job's statement, and return the number of rows."""
     expected = run_statement(data_dir, definition(job))
     if "record_value" not in expected.column_names:
         result = result.drop("record_value")
+    if any_column_order:
+        result = result.select(*sorted(result.columns, key=expected.column_names.index))
     actual = result.toArrow()
     got, wanted = ([(field.name, field.type) for field in table.schema] for table in (actual, expected))
     assert got == wanted, f"got {got}, wanted {wanted}"
