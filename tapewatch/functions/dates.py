@@ -49,8 +49,9 @@ def year_and_month(day: Column | str = "month_start") -> list[Column]:
 
 def epoch_micros(moment: Column) -> Column:
     """Microseconds from 1970 to a ``timestamp_ntz``."""
-    seconds = (moment - F.expr(EPOCH)).cast("decimal(20, 6)")
-    return (seconds * 1_000_000).cast("long")
+    elapsed = moment - F.expr(EPOCH)
+    seconds = elapsed.cast("long")
+    return seconds * 1_000_000 + ((elapsed - seconds.cast("interval second")) * 1_000_000).cast("long")
 
 
 def in_utc(instant: Column) -> Column:

@@ -12,7 +12,12 @@ from tapewatch.plans.anomaly_reports import (
     market_stress_windows,
     split_adjusted_anomalies,
 )
-from tapewatch.plans.backfill import backfill_monthly_summary, backfill_price_anomalies, enriched_ticks
+from tapewatch.plans.backfill import (
+    backfill_monthly_summary,
+    backfill_price_anomalies,
+    backfill_result_topics,
+    enriched_ticks,
+)
 from tapewatch.plans.daily_reports import (
     clipped_range_baseline,
     daily_market_breadth,
@@ -75,6 +80,7 @@ __all__ = [
     "approx_similar_stocks",
     "backfill_monthly_summary",
     "backfill_price_anomalies",
+    "backfill_result_topics",
     "clipped_range_baseline",
     "co_anomaly_groups",
     "co_anomaly_pairs",

@@ -58,7 +58,10 @@ def usual_patterns(features: DataFrame) -> DataFrame:
 
 
 def _with_residuals(rows: DataFrame) -> DataFrame:
-    """Add ``residual_<i>``, what the features before it leave unexplained of each; ``cov_<i><i>`` becomes its variance."""
+    """Add ``residual_<i>``: what the features before it leave unexplained of each, with ``cov_<i><i>`` as its variance.
+
+    The residuals are uncorrelated, so the Mahalanobis distance is their plain length once each is standardised.
+    """
     rows = rows.withColumns({f"residual_{i}": F.col(name) - F.col(f"mean_{i}") for i, name in enumerate(FEATURES)})
     for known in range(len(FEATURES) - 1):
         slope = {i: F.col(f"cov_{known}{i}") / F.col(f"cov_{known}{known}") for i in range(known + 1, len(FEATURES))}
@@ -71,11 +74,11 @@ def _with_residuals(rows: DataFrame) -> DataFrame:
 
 
 def _main_cause() -> Column:
-    deviations = [
-        F.struct((F.abs(F.col(name) - F.col(f"mean_{i}")) / F.sqrt(f"cov_{i}{i}")).alias("size"), F.lit(name).alias("name"))
-        for i, name in enumerate(FEATURES)
-    ]
-    return F.greatest(*deviations)["name"]
+    def deviation(i: int, name: str) -> Column:
+        size = F.abs(F.col(name) - F.col(f"mean_{i}")) / F.sqrt(f"cov_{i}{i}")
+        return F.struct(size.alias("size"), F.lit(name).alias("name"))
+
+    return F.greatest(*[deviation(i, name) for i, name in enumerate(FEATURES)])["name"]
 
 
 def unusual_tick_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,14 @@ from tapewatch.models import TRAINING_END
 from tapewatch.plans.inputs import read_ticks
 from tapewatch.sinks.scratch import materialize
 
-FEATURES = ["from_usual_level", "from_recent_level", "from_typical_tick", "late_trend", "days_missed", "calendar_change"]
+FEATURES = [
+    "from_usual_level",  # how far the month's typical tick lies below that of all months so far
+    "from_recent_level",  # the same for the last three months
+    "from_typical_tick",  # how much of the month's volume is owed to a few large ticks
+    "late_trend",  # whether volume was rising towards the month's end
+    "days_missed",  # how many of the month's weekdays had no quote
+    "calendar_change",  # how many more weekdays the next month has
+]
 
 # The exponential of this still fits a double.
 MAX_LOG_VOLUME = 700.0

@@ -35,7 +35,9 @@ def closing_delays(rule: AnomalyRule) -> range:
     return range(rule.grace_days + 1, rule.grace_days + rule.window_days + 1)
 
 
-def with_days_late(quotes: DataFrame, arrivals: DataFrame, arrival: str, delays: Iterable[int]) -> DataFrame:
+def with_days_late(
+    quotes: DataFrame, arrivals: DataFrame, arrival: str, delays: Iterable[int], keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``days_late``: the greatest of ``delays`` by which the quote trailed its feed's stream date, or else 0."""
     newest_first = Window.partitionBy("feed_id").orderBy(-F.unix_date("trade_date"))
     delays = sorted(set(delays))
@@ -44,7 +46,7 @@ def with_days_late(quotes: DataFrame, arrivals: DataFrame, arrival: str, delays:
     ]
     limits = arrivals.select("feed_id", "trade_date", F.array(*overtaken_at).alias("overtaken_at"))
     reached = [F.when(F.col(arrival) > F.col("overtaken_at")[place], delay) for place, delay in enumerate(delays)]
-    judged = lookup(quotes, limits, ["feed_id", "trade_date"])
+    judged = lookup(quotes, limits, ["feed_id", "trade_date"], keys_like=keys_like)
     return judged.withColumn("days_late", F.greatest(F.lit(0), *reached)).drop("overtaken_at")
 
 
@@ -52,7 +54,9 @@ def with_stream_date(quotes: DataFrame, arrivals: DataFrame, arrival: str) -> Da
     """Add the exact ``stream_date`` at each quote. This searches the feed's dates, so pass only quotes that need it."""
     newer = Window.partitionBy("feed_id").orderBy(F.desc("trade_date"))
     advances = arrivals.withColumn("advances", F.col("first_id") == F.min("first_id").over(newer)).where("advances")
-    steps = advances.groupBy("feed_id").agg(F.sort_array(F.collect_list(F.struct("first_id", "trade_date"))).alias("step"))
+    # A feed has at most one step per date, so its steps fit a row.
+    in_order = F.sort_array(F.collect_list(F.struct("first_id", "trade_date")))
+    steps = advances.groupBy("feed_id").agg(in_order.alias("step"))
     steps = steps.select("feed_id", F.col("step.first_id").alias("ids"), F.col("step.trade_date").alias("dates"))
     passed = F.size(F.filter("ids", lambda first_id: first_id <= F.col(arrival)))
     return lookup(quotes, steps, ["feed_id"]).select(*quotes.columns, F.get("dates", passed - 1).alias("stream_date"))

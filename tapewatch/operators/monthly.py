@@ -30,10 +30,12 @@ def monthly_totals(quotes: DataFrame, by: Sequence[str] = ("stock",)) -> DataFra
     return _single_totals(quotes, by).groupBy(*by, "month_start").agg(*aggregates(TOTALS))
 
 
-def running_totals(ticks: DataFrame) -> DataFrame:
+def running_totals(ticks: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """For each tick, the ``TOTALS`` of its stock and month just after it arrived."""
-    singles = _single_totals(ticks, ["tick_id", "stock"])
-    running = with_earlier(singles, ["stock", "month_start"], "tick_id", TOTALS)
+    keep = ["tick_id", "stock"]
+    singles = _single_totals(ticks, keep)
+    alike = None if keys_like is None else _single_totals(keys_like, keep)
+    running = with_earlier(singles, ["stock", "month_start"], "tick_id", TOTALS, keys_like=alike)
     return running.withColumns(so_far(TOTALS)).select(*singles.columns)
 
 

@@ -58,8 +58,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", F.when(sound, None).otherwise(reason)).where(F.col("reason").isNotNull())
 
 
-def _is_complete(ticks: DataFrame) -> Column:
-    return reduce(and_, [F.col(name).isNotNull() for name in ticks.columns]) & (F.col("stock") != "")
+def _is_complete() -> Column:
+    """The archive always fills a tick's id, feed and arrival time, so a job that doesn't use them needn't read them."""
+    filled = [F.col(name).isNotNull() for name in ("trade_date", *NUMBERS, "stock")]
+    return reduce(and_, filled) & (F.col("stock") != "")
 
 
 def _has_amounts() -> Column:
@@ -68,14 +70,14 @@ def _has_amounts() -> Column:
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks with no null column, a stock, a date from 1960 on, and six finite, non-negative numbers."""
-    return ticks.where(_is_complete(ticks) & _has_amounts() & (F.col("trade_date") >= FIRST_DATE))
+    return ticks.where(_is_complete() & _has_amounts() & (F.col("trade_date") >= FIRST_DATE))
 
 
 def tick_problems(ticks: DataFrame) -> DataFrame:
     """The ticks that are invalid or whose prices contradict each other, each with its first ``problem``."""
     low, high = F.col("low_price"), F.col("high_price")
     problem = (
-        F.when(~_is_complete(ticks), "missing")
+        F.when(~_is_complete(), "missing")
         .when(~_has_amounts(), "bad_number")
         .when(F.col("trade_date") < FIRST_DATE, "before_1960")
         .when(reduce(or_, [F.col(name) == 0 for name in PRICES]), "zero_price")

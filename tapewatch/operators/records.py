@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.dates import DATE_PATTERN, calendar_date, year_month_text
+from tapewatch.functions.evaluation import computed_once
 from tapewatch.functions.text import line_hash
 from tapewatch.operators.monthly import monthly_summary
 from tapewatch.scaling.latest import latest
+from tapewatch.scaling.running import with_offsets
 
 # The record keys: yyyy-MM;stock;name and stock;name;start;end. Only the name can itself hold a semicolon.
 MONTHLY_KEY = r"(?s)\A(\d{4}-\d{2});([^;]*);(.*)\z"
@@ -39,15 +41,15 @@ class Document:
     def parse(self, records: DataFrame) -> DataFrame:
         """Add each member as a typed column, and ``usable``: the record has a key and all members in their types."""
         # Spark's parser turns any value into a string on request, so text members are read as variants and checked.
-        fields = ", ".join(f"{name}: {'double' if kind == 'double' else 'variant'}" for name, kind in self.members.items())
+        fields = [f"{name}: {'double' if kind == 'double' else 'variant'}" for name, kind in self.members.items()]
         # It also stops at the end of the first value. Inside a list, anything left over after the object is noticed.
-        listed = F.from_json(F.concat(F.lit("["), "record_value", F.lit(",null]")), f"array<struct<{fields}>>", STRICT_JSON)
-        # Filters aren't pushed through a generator, so each value is parsed once however many members are tested.
-        parsed = records.withColumn("listed", F.explode(F.array(listed)))
+        text = F.concat(F.lit("["), "record_value", F.lit(",null]"))
+        listed = F.from_json(text, f"array<struct<{', '.join(fields)}>>", STRICT_JSON)
         value = F.when(F.size("listed") == 2, F.get("listed", 0))
-        typed = parsed.withColumns({name: _typed(value[name], kind) for name, kind in self.members.items()})
+        members = F.struct(*[_typed(value[name], kind).alias(name) for name, kind in self.members.items()])
+        parsed = records.withColumn("listed", computed_once(listed)).withColumn("members", computed_once(members))
         usable = reduce(and_, [F.col(name).isNotNull() for name in ["record_key", *self.members]])
-        return typed.withColumn("usable", usable).drop("listed")
+        return parsed.select(*records.columns, "members.*").withColumn("usable", usable)
 
     def usable(self, records: DataFrame) -> DataFrame:
         """``record_key``, ``record_id`` and the members of the usable records."""
@@ -143,12 +145,11 @@ def line_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Da
     """
     block = ["feed_id", "file_name", "block"]
     blocked = lines.where(F.col("line").isNotNull()).withColumn("block", F.floor(F.col("line_no") / lines_per_block))
-    before = F.sum("count").over(Window.partitionBy("feed_id").orderBy("file_name", "block")) - F.col("count")
-    starts = blocked.groupBy(*block).count().select(*block, before.alias("first_record_no"))
+    starts = with_offsets(blocked.groupBy(*block).count(), ["feed_id"], ["file_name", "block"], "count")
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy("line_no", "line_id")) - 1
     return blocked.join(starts, block).select(
         "feed_id",
-        (F.col("first_record_no") + in_block).alias("record_no"),
+        (F.col("offset") + in_block).alias("record_no"),
         line_hash(F.col("line")).alias("record_key"),
         F.col("line").alias("record_value"),
     )

@@ -37,10 +37,11 @@ def day_ranges(ticks: DataFrame) -> DataFrame:
 def rolling_stats(closes: DataFrame, rows: int) -> DataFrame:
     """Add the ``moving_avg`` of the close and the ``volatility`` of the return, once there are ``rows`` of each."""
     recent = by_date().rowsBetween(1 - rows, Window.currentRow)
+    closes_so_far = F.row_number().over(by_date())
     return closes.withColumns(
         {
-            "moving_avg": F.when(F.row_number().over(by_date()) >= rows, F.avg("adj_close").over(recent)),
-            "volatility": F.when(F.count("log_return").over(recent) == rows, F.stddev_samp("log_return").over(recent)),
+            "moving_avg": F.when(closes_so_far >= rows, F.avg("adj_close").over(recent)),
+            "volatility": F.when(closes_so_far > rows, F.stddev_samp("log_return").over(recent)),
         }
     )
 

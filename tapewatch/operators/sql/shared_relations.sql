@@ -16,7 +16,8 @@ quotes AS (
       AND regexp_full_match(array_to_string(f[2:7], ',') || ',', '(\d+(\.\d+)?,){6}') AND f[8] <> ''
 ),
 name_lines AS (
-    SELECT line_id, received_at, f[2] AS stock, f[3] AS given_name, coalesce(nullif(f[3], ''), 'Not Found') AS stock_name
+    SELECT line_id, received_at, f[2] AS stock, f[3] AS given_name,
+           coalesce(nullif(f[3], ''), 'Not Found') AS stock_name
     FROM (SELECT *, string_split(line, ',') AS f FROM symbol_lines WHERE line_no > 1)
     WHERE len(f) >= 3 AND f[2] <> ''
 ),
@@ -108,14 +109,14 @@ monthly_values AS (
            CASE WHEN json_type(doc, '$.month') = 'VARCHAR' THEN doc ->> '$.month' END AS month,
            CASE WHEN json_type(doc, '$.stock') = 'VARCHAR' THEN doc ->> '$.stock' END AS stock,
            CASE WHEN json_type(doc, '$.stock_name') = 'VARCHAR' THEN doc ->> '$.stock_name' END AS stock_name,
-           CASE WHEN json_type(doc, '$.close_avg') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> '$.close_avg')::DOUBLE END
-               AS close_avg,
-           CASE WHEN json_type(doc, '$.low') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> '$.low')::DOUBLE END
-               AS low,
-           CASE WHEN json_type(doc, '$.high') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> '$.high')::DOUBLE END
-               AS high,
-           CASE WHEN json_type(doc, '$.volume_sum') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> '$.volume_sum')::DOUBLE END
-               AS volume_sum
+           CASE WHEN json_type(doc, '$.close_avg') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN (doc ->> '$.close_avg')::DOUBLE END AS close_avg,
+           CASE WHEN json_type(doc, '$.low') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN (doc ->> '$.low')::DOUBLE END AS low,
+           CASE WHEN json_type(doc, '$.high') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN (doc ->> '$.high')::DOUBLE END AS high,
+           CASE WHEN json_type(doc, '$.volume_sum') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN (doc ->> '$.volume_sum')::DOUBLE END AS volume_sum
     FROM (SELECT *, CASE WHEN json_valid(record_value) THEN record_value END AS doc FROM monthly_records)
 ),
 monthly_documents AS (
@@ -128,12 +129,12 @@ anomaly_values AS (
            CASE WHEN json_type(doc, '$.stock_name') = 'VARCHAR' THEN doc ->> '$.stock_name' END AS stock_name,
            try_cast(regexp_extract(doc ->> '$.start_date', '^\d{4}-\d{2}-\d{2}$') AS DATE) AS start_date,
            try_cast(regexp_extract(doc ->> '$.end_date', '^\d{4}-\d{2}-\d{2}$') AS DATE) AS end_date,
-           CASE WHEN json_type(doc, '$.low') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> '$.low')::DOUBLE END
-               AS low,
-           CASE WHEN json_type(doc, '$.high') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> '$.high')::DOUBLE END
-               AS high,
-           CASE WHEN json_type(doc, '$.high_low_diff') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> '$.high_low_diff')::DOUBLE END
-               AS high_low_diff
+           CASE WHEN json_type(doc, '$.low') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN (doc ->> '$.low')::DOUBLE END AS low,
+           CASE WHEN json_type(doc, '$.high') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN (doc ->> '$.high')::DOUBLE END AS high,
+           CASE WHEN json_type(doc, '$.high_low_diff') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN (doc ->> '$.high_low_diff')::DOUBLE END AS high_low_diff
     FROM (SELECT *, CASE WHEN json_valid(record_value) THEN record_value END AS doc FROM anomaly_records)
 ),
 anomaly_documents AS (

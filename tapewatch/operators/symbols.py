@@ -50,9 +50,9 @@ def with_names(quotes: DataFrame, names: DataFrame, keys_like: DataFrame | None
     return lookup(quotes, names.select("stock", "stock_name"), ["stock"], keys_like=keys_like)
 
 
-def only_listed(quotes: DataFrame, names: DataFrame) -> DataFrame:
+def only_listed(quotes: DataFrame, names: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """Drop the quotes of unlisted stocks."""
-    return lookup(quotes, names.select("stock"), ["stock"], "left_semi")
+    return lookup(quotes, names.select("stock"), ["stock"], "left_semi", keys_like)
 
 
 def with_names_at_arrival(ticks: DataFrame, versions: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def with_names_at_arrival(ticks: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def name_versions(names: DataFrame) -> DataFrame:
-    """Turn ``name_lines`` into numbered periods. A repeat of the current name starts none; a return to an old one does."""
+    """Turn ``name_lines`` into numbered periods. Repeating a name starts none, but returning to an old one does."""
     entries = names.select("stock", "line_id", "received_at", F.struct("line_id", "stock_name").alias("entry"))
     compared = with_earlier(entries, ["stock"], "line_id", {"entry": MAX})
     changes = compared.where(~F.col("entry.stock_name").eqNullSafe(F.col("earlier_entry.stock_name")))

@@ -86,28 +86,18 @@ def anomalous_windows(quotes: DataFrame, rule: AnomalyRule) -> DataFrame:
 
 def episodes(quotes: DataFrame, rule: AnomalyRule) -> DataFrame:
     """Merge a stock's anomalous windows that share a day, and find when each episode first hit its low and high."""
-    spread = spread_over_windows(daily_ranges(quotes).repartition("stock"), rule)
-    extremes = spread.groupBy("stock", "start_date").agg(
-        F.min(F.struct("low", "trade_date")).alias("bottom"),
-        F.min(F.struct((-F.col("high")).alias("rank"), "trade_date", "high")).alias("top"),
-    )
-    anomalies = only_anomalous(extremes.select("*", "bottom.low", "top.high"), rule)
-
     in_order = Window.partitionBy("stock").orderBy("start_date")
     overlaps = F.col("start_date") < F.lag("end_date").over(in_order)
-    marked = anomalies.withColumn("opens", F.when(overlaps, 0).otherwise(1))
     merged = (
-        marked.withColumn("episode", F.sum("opens").over(in_order))
+        anomalous_windows(quotes, rule)
+        .withColumn("opens", F.when(overlaps, 0).otherwise(1))
+        .withColumn("episode", F.sum("opens").over(in_order))
         .groupBy("stock", "episode")
-        .agg(*aggregates({"start_date": MIN, "end_date": MAX, "bottom": MIN, "top": MIN}), F.count("*").alias("count"))
-    )
-    return merged.select(
-        "stock",
-        "start_date",
-        "end_date",
-        F.col("count").alias("window_count"),
-        "bottom.low",
-        "top.high",
-        F.col("bottom.trade_date").alias("low_date"),
-        F.col("top.trade_date").alias("high_date"),
+        .agg(*aggregates({"start_date": MIN, "end_date": MAX}), F.count("*").alias("window_count"), *aggregates(RANGE))
+        .drop("episode")
     )
+    days = daily_ranges(quotes).repartition("stock").withColumnsRenamed({"low": "day_low", "high": "day_high"})
+    day = F.col("trade_date")
+    first_hits = [F.min(F.when(F.col(f"day_{side}") == F.col(side), day)).alias(f"{side}_date") for side in RANGE]
+    inside = merged.join(days, "stock").where((day >= F.col("start_date")) & (day < F.col("end_date")))
+    return inside.groupBy(*merged.columns).agg(*first_hits)

@@ -37,7 +37,7 @@ def anomaly_episodes(spark: SparkSession, data_dir: str, rule: AnomalyRule = DEF
 
 
 def split_adjusted_anomalies(spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE) -> DataFrame:
-    """Judge each window on printed and on split-adjusted prices, to tell real swings from share splits."""
+    """Measure each window on printed and on split-adjusted prices, to tell real swings from share splits."""
     ticks = read_ticks(spark, data_dir).where((F.col("close_price") > 0) & (F.col("adj_close") > 0))
     factor = F.col("adj_close") / F.col("close_price")
     days = daily_ranges(
@@ -87,7 +87,7 @@ def anomaly_aftermath(
 ) -> DataFrame:
     """Measure how the adjusted close moved in the trading days after each anomalous window.
 
-    Every day carries its own later closes into its windows, and a window keeps those of its last day. No join is needed.
+    Every day carries its later closes into its windows, and a window keeps those of its last day, which saves a join.
     """
     days = daily_ranges(read_ticks(spark, data_dir), F.max_by("adj_close", "tick_id").alias("base_close"))
     ratios = {

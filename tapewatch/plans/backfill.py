@@ -4,16 +4,20 @@ Results are aggregated before they are named. That keeps names out of the large
 per stock are bounded by the calendar.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapewatch.operators.monthly import monthly_summary, monthly_totals
 from tapewatch.operators.quotes import NUMBERS
-from tapewatch.operators.records import anomaly_rows
+from tapewatch.operators.records import anomaly_records, anomaly_rows, monthly_records
 from tapewatch.operators.symbols import with_names
 from tapewatch.operators.windows import DEFAULT_RULE, AnomalyRule, anomalous_windows
-from tapewatch.plans.inputs import read_names, read_ticks
-from tapewatch.sinks.scratch import scratch_folder
+from tapewatch.plans.inputs import read_names, read_raw_ticks, read_ticks
+from tapewatch.sinks.scratch import materialize, scratch_folder
 from tapewatch.sinks.tables import SnapshotTable
+from tapewatch.sources.topics import ANOMALY_TOPIC, MONTHLY_TOPIC, open_topic
 
 
 def _replace(rows: DataFrame, destination: str | None) -> DataFrame:
@@ -35,7 +39,27 @@ def backfill_price_anomalies(
     return _replace(anomaly_rows(anomalies.join(read_names(spark, data_dir), "stock")), destination)
 
 
+def backfill_result_topics(
+    spark: SparkSession, data_dir: str, destination: str | None = None, rule: AnomalyRule = DEFAULT_RULE
+) -> DataFrame:
+    """Publish the archive's final record for every key of both result topics, to seed a new index or repair one.
+
+    ``destination`` is the address of the topics. The result is the records sent.
+    """
+    address = destination or scratch_folder(spark)
+    ticks, names = read_ticks(spark, data_dir), read_names(spark, data_dir)
+    results = {
+        MONTHLY_TOPIC: monthly_records(monthly_totals(ticks).join(names, "stock")),
+        ANOMALY_TOPIC: anomaly_records(anomalous_windows(ticks, rule).join(names, "stock")),
+    }
+    sent = []
+    for topic, rows in results.items():
+        sent.append(materialize(rows.select(F.lit(topic).alias("topic"), "record_key", "record_value")))
+        open_topic(spark, address, topic).publish(sent[-1])
+    return reduce(DataFrame.unionByName, sent)
+
+
 def enriched_ticks(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Store the valid ticks of listed stocks with their current names, as the shared input of later jobs."""
-    named = with_names(read_ticks(spark, data_dir), read_names(spark, data_dir))
+    named = with_names(read_ticks(spark, data_dir), read_names(spark, data_dir), read_raw_ticks(spark, data_dir))
     return _replace(named.select("tick_id", "stock", "stock_name", "trade_date", *NUMBERS), destination)

@@ -8,9 +8,14 @@ from tapewatch.sources.archive import read_table
 from tapewatch.sources.text_files import without_headers
 
 
+def read_raw_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All archived ticks. Validating reads nearly every column, so hot stocks are cheaper to find in these."""
+    return read_table(spark, data_dir, "ticks")
+
+
 def read_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's valid ticks."""
-    return valid_ticks(read_table(spark, data_dir, "ticks"))
+    return valid_ticks(read_raw_ticks(spark, data_dir))
 
 
 def read_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from tapewatch.operators.windows import (
     spread_over_windows,
     window_ranges,
 )
-from tapewatch.plans.inputs import read_names, read_ticks
+from tapewatch.plans.inputs import read_names, read_raw_ticks, read_ticks
 from tapewatch.scaling.lookup import lookup
 from tapewatch.scaling.running import so_far, with_earlier
 from tapewatch.sinks.scratch import materialize
@@ -37,9 +37,10 @@ ROUNDING_SLACK = 1e-12
 
 def _judge_ticks(spark: SparkSession, data_dir: str, delays: Iterable[int]) -> tuple[DataFrame, DataFrame]:
     """The listed stocks' ticks with their ``days_late``, and the feeds' first arrivals. Other ticks move no clock."""
-    ticks = only_listed(read_ticks(spark, data_dir), read_names(spark, data_dir))
+    raw_ticks = read_raw_ticks(spark, data_dir)
+    ticks = only_listed(read_ticks(spark, data_dir), read_names(spark, data_dir), keys_like=raw_ticks)
     arrivals = materialize(first_arrivals(ticks, "tick_id"))
-    return with_days_late(ticks, arrivals, "tick_id", delays), arrivals
+    return with_days_late(ticks, arrivals, "tick_id", delays, keys_like=raw_ticks), arrivals
 
 
 def late_window_audit(spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE) -> DataFrame:
@@ -76,7 +77,7 @@ def grace_period_sweep(
 
 
 def anomalies_changed_by_late_ticks(spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE) -> DataFrame:
-    """Reconcile stream with batch: list the anomalies that the stream missed or understated because quotes came late."""
+    """Reconcile stream with batch: list the anomalies that late quotes made the stream miss or understate."""
     ticks, _ = _judge_ticks(spark, data_dir, closing_delays(rule))
     on_time = [
         fold.aggregate(F.when(enters_window(rule), F.col(name))).alias(f"stream_{name}") for name, fold in RANGE.items()
@@ -99,7 +100,7 @@ def anomaly_update_log(spark: SparkSession, data_dir: str, rule: AnomalyRule = D
 
     ticks, _ = _judge_ticks(spark, data_dir, closing_delays(rule))
     entries = materialize(
-        lookup(ticks, days, ["stock", "trade_date"])
+        lookup(ticks, days, ["stock", "trade_date"], keys_like=read_raw_ticks(spark, data_dir))
         .withColumn("start_date", F.explode("start_dates"))
         .where(enters_window(rule))
         .select("tick_id", "stock", "start_date", F.col("low_price").alias("low"), F.col("high_price").alias("high"))

@@ -10,13 +10,14 @@ from tapewatch.operators.quotes import daily_quotes
 from tapewatch.operators.records import monthly_key
 from tapewatch.operators.symbols import directory_entries, with_names
 from tapewatch.operators.windows import DEFAULT_RULE, AnomalyRule, anomalous_windows
-from tapewatch.plans.inputs import read_names, read_symbol_lines, read_ticks
+from tapewatch.plans.inputs import read_names, read_raw_ticks, read_symbol_lines, read_ticks
 
 
 def monthly_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full change log of the monthly summary: the month's values after each quote of a listed stock."""
-    ticks = read_ticks(spark, data_dir)
-    updates = with_names(running_totals(ticks), read_names(spark, data_dir), keys_like=ticks)
+    raw_ticks = read_raw_ticks(spark, data_dir)
+    totals = running_totals(read_ticks(spark, data_dir), keys_like=raw_ticks)
+    updates = with_names(totals, read_names(spark, data_dir), keys_like=raw_ticks)
     return updates.select("tick_id", monthly_key().alias("record_key"), "tick_count", *measures())
 
 

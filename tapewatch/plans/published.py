@@ -61,7 +61,8 @@ def record_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     that are their key's last record, which the index therefore still shows.
     """
     best = {"low": MIN, "high": MAX, "volume_sum": MAX}
-    records = materialize(MONTHLY_DOCUMENT.only(*best).usable(read_table(spark, data_dir, "monthly_records")).distinct())
+    delivered = MONTHLY_DOCUMENT.only(*best).usable(read_table(spark, data_dir, "monthly_records"))
+    records = materialize(delivered.distinct())
     regressions = with_earlier(records, ["record_key"], "record_id", best).where(
         (F.col("low") > F.col("earlier_low"))
         | (F.col("high") < F.col("earlier_high"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.operators.quotes import is_quote_line, parse_quotes, quote_fields, tick_problems
 from tapewatch.operators.series import by_date
-from tapewatch.plans.inputs import read_names, read_quote_lines, read_ticks
+from tapewatch.plans.inputs import read_names, read_quote_lines, read_raw_ticks, read_ticks
 from tapewatch.scaling.lookup import lookup
 from tapewatch.sources.archive import read_table
 
@@ -77,7 +77,7 @@ def unlisted_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the archived ticks that are unusable, or whose prices contradict each other and would distort ranges."""
-    return tick_problems(read_table(spark, data_dir, "ticks")).select("tick_id", "stock", "trade_date", "problem")
+    return tick_problems(read_raw_ticks(spark, data_dir)).select("tick_id", "stock", "trade_date", "problem")
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT *, CASE WHEN (stream_high - stream_low) / nullif(stream_high, 0) > 0.4 THEN 'understated' ELSE 'missed' END AS effect
+SELECT *, CASE WHEN (stream_high - stream_low) / nullif(stream_high, 0) > 0.4 THEN 'understated'
+               ELSE 'missed' END AS effect
 FROM (
     SELECT stock, start_date, min(low_price) AS low, max(high_price) AS high,
            min(low_price) FILTER (end_date > stream_date) AS stream_low,

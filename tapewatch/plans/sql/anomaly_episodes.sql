@@ -6,9 +6,11 @@ WITH episodes AS (
                 FROM anomalies))
     GROUP BY stock, episode
 ), dated AS (
-    SELECT e.*, min(trade_date) FILTER (low_price = low) AS low_date, min(trade_date) FILTER (high_price = high) AS high_date
+    SELECT e.*, min(trade_date) FILTER (low_price = low) AS low_date,
+           min(trade_date) FILTER (high_price = high) AS high_date
     FROM episodes e JOIN valid_ticks t ON t.stock = e.stock AND trade_date >= start_date AND trade_date < end_date
     GROUP BY ALL
 )
-SELECT *, CASE WHEN low_date < high_date THEN 'rise' WHEN low_date > high_date THEN 'fall' ELSE 'same_day' END AS direction
+SELECT *, CASE WHEN low_date < high_date THEN 'rise' WHEN low_date > high_date THEN 'fall'
+               ELSE 'same_day' END AS direction
 FROM dated

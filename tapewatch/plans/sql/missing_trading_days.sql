@@ -1,5 +1,6 @@
 WITH neighbours AS (
-    SELECT stock, trade_date, lead(trade_date) OVER (PARTITION BY stock ORDER BY trade_date) AS next_date FROM stock_days
+    SELECT stock, trade_date, lead(trade_date) OVER (PARTITION BY stock ORDER BY trade_date) AS next_date
+    FROM stock_days
 )
 SELECT stock, min(market.trade_date) AS first_missing, max(market.trade_date) AS last_missing, count(*) AS missing_days
 FROM neighbours JOIN (SELECT DISTINCT trade_date FROM valid_ticks) market

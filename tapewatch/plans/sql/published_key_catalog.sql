@@ -13,6 +13,7 @@ WITH keys AS (
     FROM keys
 )
 SELECT topic, record_key, if(sound, stock, NULL) AS stock, if(sound, name, NULL) AS stock_name,
-       if(sound, try_cast(start_text AS DATE), NULL) AS start_date, if(sound, try_cast(end_text AS DATE), NULL) AS end_date,
+       if(sound, try_cast(start_text AS DATE), NULL) AS start_date,
+       if(sound, try_cast(end_text AS DATE), NULL) AS end_date,
        updates
 FROM checked

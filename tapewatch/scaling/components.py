@@ -10,9 +10,10 @@ from tapewatch.sinks.scratch import materialize
 def connected_groups(links: DataFrame) -> DataFrame:
     """For each ``node`` of the two-column ``links``, its component's ``least_node`` and ``size``.
 
-    In each step every node takes the name of its neighbour with the least hash, or keeps its own, and nodes of one name
-    merge. The graph shrinks by a constant factor per step whatever its shape, so even a long chain takes only a
-    logarithmic number of ever cheaper steps. A node that is linked only to itself is a group of one.
+    In each step every node chooses the name with the least hash among its own and its neighbours', then adopts the
+    choice of its least neighbour, and nodes of one name merge. The graph shrinks by a constant factor per step whatever
+    its shape, so a long chain takes a logarithmic number of ever cheaper steps, and a star takes one. A node that is
+    linked only to itself is a group of one.
     """
     links = links.toDF("node", "other")
     both_ways = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
@@ -38,8 +39,10 @@ def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(column: str):
         return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("name"))
 
-    best = F.min(F.least(ranked("node"), ranked("other")))
-    return edges.groupBy("node").agg(best["name"].alias("label"))
+    least_other = F.min(F.when(F.col("node") != F.col("other"), ranked("other")))["name"]
+    nearest = edges.groupBy("node").agg(F.coalesce(least_other, "node").alias("neighbour"))
+    two_steps = lookup(nearest, nearest.toDF("neighbour", "beyond"), ["neighbour"])
+    return two_steps.select("node", F.least(ranked("neighbour"), ranked("beyond"))["name"].alias("label"))
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:

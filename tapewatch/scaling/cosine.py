@@ -6,23 +6,26 @@ screened on a short run of bits inside the join, and the survivors are verified
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions.evaluation import computed_once
 from tapewatch.scaling.lookup import lookup
 from tapewatch.scaling.signatures import signature_matches
 from tapewatch.sinks.scratch import materialize
 
 HYPERPLANES = 2048
 SCREEN_WORDS = 4
+VECTORS_PER_PRODUCT = 512
 MIN_BAND_BITS, MAX_BAND_BITS = 12, 30
 
 
 def band_shape(vector_count: int, min_cosine: float, recall: float) -> tuple[int, int]:
-    """The number of bands and of bits in each, such that a pair at ``min_cosine`` shares a band with chance ``recall``."""
+    """How many bands of how many bits let a pair at ``min_cosine`` share a band with chance ``recall``."""
     bits = min(max(vector_count.bit_length() + 2, MIN_BAND_BITS), MAX_BAND_BITS)
     band_agrees = (1 - math.acos(min_cosine) / math.pi) ** bits
     return math.ceil(math.log1p(-recall) / math.log1p(-band_agrees)), bits
@@ -36,18 +39,27 @@ def similar_vectors(entries: DataFrame, min_cosine: float, min_entries: int = 1,
     """
     if not 0 < min_cosine < 1 or not 0 < recall < 1:
         raise ValueError("the least cosine and the recall must lie between 0 and 1")
-    vectors = entries.toDF("item", "axis", "weight").groupBy("item").agg(
-        F.collect_list(F.struct("axis", "weight")).alias("entry"), F.sqrt(F.sum(F.pow("weight", 2))).alias("norm")
-    )
-    vectors = vectors.where((F.size("entry") >= min_entries) & (F.col("norm") > 0) & (F.col("norm") < math.inf))
-    vectors = materialize(vectors.select("item", "norm", "entry.axis", "entry.weight"))
+    vectors = materialize(_vectors(entries.toDF("item", "axis", "weight"), min_entries))
+    candidates = materialize(_candidates(vectors, min_cosine, recall))
+    return _with_similarity(candidates, vectors).where(F.col("similarity") >= min_cosine)
 
+
+def _vectors(entries: DataFrame, min_entries: int) -> DataFrame:
+    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
+    vectors = entries.groupBy("item").agg(F.collect_list(F.struct("axis", "weight")).alias("entry"), norm.alias("norm"))
+    takes_part = (F.size("entry") >= min_entries) & (F.col("norm") > 0) & (F.col("norm") < math.inf)
+    return vectors.where(takes_part).select("item", "norm", "entry.axis", "entry.weight")
+
+
+def _candidates(vectors: DataFrame, min_cosine: float, recall: float) -> DataFrame:
     sketch = _sketcher(*band_shape(vectors.count(), min_cosine, recall))
     sketches = materialize(vectors.select("item", sketch("axis", "weight").alias("sketch")).select("item", "sketch.*"))
     signed = sketches.select(F.explode("bands").alias("signature"), "item", "screen")
     matches = signature_matches(signed, "item", lambda a, b: _passes_screen(a["screen"], b["screen"], min_cosine))
-    candidates = materialize(matches.select(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b")).distinct())
+    return matches.select(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b")).distinct()
+
 
+def _with_similarity(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
     pairs = candidates
     whole = vectors.select("item", "norm", F.map_from_arrays("axis", "weight"))
     for side in "ab":
@@ -55,9 +67,8 @@ def similar_vectors(entries: DataFrame, min_cosine: float, min_entries: int = 1,
         pairs = lookup(pairs, table, [f"item_{side}"], keys_like=candidates)
     products = F.map_values(F.map_zip_with("vector_a", "vector_b", lambda _, a, b: F.coalesce(a * b, F.lit(0.0))))
     dot = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    # Filters aren't pushed through a generator, so the product is computed once.
-    similarity = F.explode(F.array(dot / (F.col("norm_a") * F.col("norm_b"))))
-    return pairs.select("item_a", "item_b", similarity.alias("similarity")).where(F.col("similarity") >= min_cosine)
+    similarity = computed_once(dot / (F.col("norm_a") * F.col("norm_b")))
+    return pairs.select("item_a", "item_b", similarity.alias("similarity"))
 
 
 def _passes_screen(a: Column, b: Column, min_cosine: float) -> Column:
@@ -67,22 +78,31 @@ def _passes_screen(a: Column, b: Column, min_cosine: float) -> Column:
     return distance <= bits * differs + 4 * math.sqrt(bits * differs * (1 - differs))
 
 
-def _sketcher(bands: int, bits: int):
-    """The function from a vector to its ``bands`` and ``screen``. An axis seeds its own hyperplane coordinates."""
+def _sketcher(bands: int, bits: int) -> Callable[[str, str], Column]:
+    """The function from a vector to its ``bands`` and ``screen``.
+
+    Each axis seeds its own coordinates of the hyperplanes, so all tasks agree on them without sharing a matrix.
+    """
     picker = np.random.default_rng(0)
     picks = np.stack([picker.choice(HYPERPLANES, bits, replace=False) for _ in range(bands)], axis=1)
 
+    def sides_taken(axes: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
+        known = np.unique(np.concatenate(axes))
+        generators = [np.random.default_rng([1, seed]) for seed in known.astype(np.uint32)]
+        planes = np.stack([generator.standard_normal(HYPERPLANES, np.float32) for generator in generators])
+        sides = []
+        for first in range(0, len(axes), VECTORS_PER_PRODUCT):
+            dense = np.zeros((min(VECTORS_PER_PRODUCT, len(axes) - first), len(known)), np.float32)
+            for place, vector in enumerate(dense, start=first):
+                vector[np.searchsorted(known, axes[place])] = weights[place]
+            sides.append(dense @ planes > 0)
+        return np.concatenate(sides)
+
     @F.pandas_udf("bands array<bigint>, screen array<bigint>")
     def sketch(axes: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        known = np.unique(np.concatenate(axes.to_list()))
-        seeds = known.astype(np.uint32)
-        planes = np.stack([np.random.default_rng([1, seed]).standard_normal(HYPERPLANES, np.float32) for seed in seeds])
-        dense = np.zeros((len(axes), len(known)), np.float32)
-        dense[np.repeat(np.arange(len(axes)), axes.map(len)), np.searchsorted(known, np.concatenate(axes.to_list()))] = (
-            np.concatenate(weights.to_list())
-        )
-        sides = dense @ planes > 0
-        keys = np.tile(np.arange(bands, dtype=np.int64), (len(axes), 1))
+        sides = sides_taken(axes.to_list(), weights.to_list())
+        # A key is the band's number followed by its bits.
+        keys = np.tile(np.arange(bands, dtype=np.int64), (len(sides), 1))
         for pick in picks:
             keys = 2 * keys + sides[:, pick]
         screens = np.packbits(sides[:, : 64 * SCREEN_WORDS], axis=1).view(np.int64)

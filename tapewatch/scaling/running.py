@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewatch.functions.folds import Folds, aggregates
+from tapewatch.functions.folds import SUM, Folds, aggregates
 from tapewatch.scaling.quantiles import cut_points, heavy_values, slice_count, with_slice
+from tapewatch.sinks.scratch import materialize
 
 LAST_TIE_RANK = 2**31 - 1
 
@@ -17,21 +18,24 @@ def with_earlier(
     order_by: str,
     folds: Folds,
     tie_rank: Column | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``earlier_<column>`` for each folded column: its fold over the key's earlier rows, null for the first.
 
     A plain window would sort all rows of a key in one task. Here a key that fills more than a task's share is cut into
     chunks at the quantiles of the numeric column ``order_by``. Each chunk is a window of its own, and starts from the
-    merged totals of the chunks before it. Keys must not be null, and ``rows`` are read up to three times.
+    merged totals of the chunks before it. Keys must not be null.
+
+    Choosing the chunks takes a pass over ``rows``, or over ``keys_like``: a cheaper table with about the same keys and
+    order. The choice affects only the balance of the tasks, never the result.
 
     Where rows of a key can tie in ``order_by``, ``tie_rank`` orders them. It takes a few non-negative integers, and
     also splits a tie that is too large for a chunk.
     """
     order = [order_by] if tie_rank is None else [order_by, tie_rank]
     key_hash = F.hash(*keys)
-    hash_cuts, order_cuts = cut_points(
-        rows.select(key_hash.alias("key_hash"), order_by), ["key_hash", order_by], slice_count(rows.sparkSession)
-    )
+    profile = (rows if keys_like is None else keys_like).select(key_hash.alias("key_hash"), order_by)
+    hash_cuts, order_cuts = cut_points(profile, profile.columns, slice_count(rows.sparkSession))
     hot = heavy_values(hash_cuts)
     if not hot:
         return rows.withColumns({f"earlier_{name}": value for name, value in _earlier(folds, keys, order).items()})
@@ -58,6 +62,19 @@ def so_far(folds: Folds) -> dict[str, Column]:
     return {name: fold.combine(F.col(f"earlier_{name}"), F.col(name)) for name, fold in folds.items()}
 
 
+def with_offsets(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], size: str) -> DataFrame:
+    """Add ``offset``: the sum of ``size`` over the key's earlier rows, in an order of any columns that has no ties.
+
+    Spark's range partitioning cuts the chunks. It samples at random, so they are stored before being read twice.
+    """
+    chunked = materialize(rows.repartitionByRange(*keys, *order_by).withColumn("chunk", F.spark_partition_id()))
+    chunk_keys, total = [*keys, "chunk"], {size: SUM}
+    chunks = chunked.groupBy(*chunk_keys).agg(*aggregates(total))
+    carried = chunks.select(*chunk_keys, _earlier(total, keys, ["chunk"])[size].alias("carry"))
+    offset = F.zeroifnull("carry") + F.zeroifnull(_earlier(total, chunk_keys, order_by)[size])
+    return chunked.join(carried, chunk_keys).select(*rows.columns, offset.alias("offset"))
+
+
 def _earlier(folds: Folds, keys: Sequence[str], order: Sequence[Column | str]) -> dict[str, Column]:
     frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return {name: fold.aggregate(name).over(frame) for name, fold in folds.items()}

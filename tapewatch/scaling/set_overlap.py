@@ -30,7 +30,7 @@ def token_sets(memberships: DataFrame, min_size: int) -> DataFrame:
 
 
 def overlapping_sets(sets: DataFrame, min_shared: int, min_overlap: float) -> DataFrame:
-    """Every pair of ``token_sets`` whose ``shared`` tokens number ``min_shared`` and make ``min_overlap`` of the union."""
+    """All pairs of ``token_sets`` that share at least ``min_shared`` tokens, and ``min_overlap`` of their union."""
     if min_shared < 2 or not 0 < min_overlap <= 1:
         raise ValueError("sets must share at least two tokens, and a part of their union between 0 and 1")
 

@@ -12,7 +12,7 @@ def apply_once(table: BatchTable, lines: DataFrame, apply: Callable[[DataFrame,
     """Call ``apply(new_lines, batch_id, receipt)`` with the lines of the files that ``table`` hasn't taken in yet.
 
     A file is known by its ``file_name``. ``apply`` writes the batch with the receipt, which lists these files and is
-    committed in the same step, so no crash can leave a file counted but unrecorded. Without new files nothing is written.
+    committed in the same step, so no crash can leave a file counted but unrecorded. Without new files there is no call.
     """
     batch_id = table.batch_count()
     if table.has_receipts():

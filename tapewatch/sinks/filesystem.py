@@ -19,7 +19,10 @@ def children(spark: SparkSession, path: str) -> list[str]:
     filesystem, target = _resolve(spark, path)
     if not filesystem.exists(target):
         return []
-    return [status.getPath().getName() for status in filesystem.listStatus(target)]
+    # Joined in the JVM: a call per entry would make a long-running stream's folders slow to list.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(target))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return [entry.rpartition("/")[2] for entry in listing.splitlines()]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -35,10 +38,18 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not rename {source} to {destination}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends. An existing folder is refused."""
-    filesystem, target = _resolve(spark, path)
-    if filesystem.exists(target):
-        raise FileExistsError(path)
-    filesystem.mkdirs(target)
-    filesystem.deleteOnExit(target)
+class TemporaryFolder:
+    """A folder made here and now, which goes away when the application ends. An existing folder is refused."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._filesystem, self._target = _resolve(spark, path)
+        if self._filesystem.exists(self._target):
+            raise FileExistsError(path)
+        self._filesystem.mkdirs(self._target)
+        self._filesystem.deleteOnExit(self._target)
+
+    def remove(self) -> None:
+        """Remove it already."""
+        self._filesystem.delete(self._target, True)
+        self._filesystem.cancelDeleteOnExit(self._target)

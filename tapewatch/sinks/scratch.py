@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewatch.sinks import filesystem
+from tapewatch.sinks.filesystem import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -20,10 +25,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/tapewatch-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    """A new, empty folder under ``spark.checkpoint.dir``. It lasts as long as the application, or ``scratch_scope``."""
+    folder = TemporaryFolder(spark, f"{_shared_folder(spark).rstrip('/')}/tapewatch-{uuid.uuid4().hex}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a ``with`` block at its end, so that an endless job fills no disk."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from tapewatch.functions.folds import Folds
 from tapewatch.scaling.latest import latest
+from tapewatch.scaling.lookup import fits_broadcast
 from tapewatch.sinks import filesystem
+from tapewatch.sinks.scratch import materialize
 
 BATCH_PREFIX = "batch="
 RECEIPT = "_input/receipt"
@@ -101,7 +103,7 @@ class KeyedTable(BatchTable):
     """A table of one row per key. A batch holds only the rows that it upserts; the newest wins when reading.
 
     Rows carry the ``batch_id`` that wrote them. ``newest_by`` names another column to decide instead, for input that
-    may come out of order. With a ``period``, a date among the keys, ``merge`` reads only the dates that it changes.
+    may come out of order. With a ``period``, a date among the keys, a change reads only the dates that it touches.
     """
 
     def __init__(
@@ -128,23 +130,50 @@ class KeyedTable(BatchTable):
         """Fold ``partials``, at most one per key, into the stored rows, and return the rows upserted."""
         if batch_id == 0:
             return self.write(partials.select(*self.keys, *folds), batch_id, receipt)
-        partials = partials.persist()
-        try:
-            stored = self.read(before=batch_id).select(*self.keys, F.struct(*folds).alias("stored"))
-            if self.period is not None:
-                stored = stored.where(F.col(self.period).between(*_date_span(partials, self.period)))
-            merged = [fold.combine(F.col("stored")[name], F.col(name)).alias(name) for name, fold in folds.items()]
-            return self.write(partials.join(stored, self.keys, "left").select(*self.keys, *merged), batch_id, receipt)
-        finally:
-            partials.unpersist()
+        partials = materialize(partials)
+        stored = self.read_near(partials, before=batch_id).select(*self.keys, F.struct(*folds).alias("stored"))
+        merged = [fold.combine(F.col("stored")[name], F.col(name)).alias(name) for name, fold in folds.items()]
+        return self.write(partials.join(stored, self.keys, "left").select(*self.keys, *merged), batch_id, receipt)
+
+    def insert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return those of ``rows``, at most one per key, whose key the table doesn't hold yet."""
+        if batch_id > 0:
+            rows = materialize(rows)
+            rows = rows.join(self._history_near(rows, batch_id), self.keys, "left_anti")
+        return self.write(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of each key, or the row that it had ``before`` a batch."""
         end = self.batch_count() if before is None else before
         if end == 0:
             raise FileNotFoundError(f"{self.path} holds no batch yet")
-        rows = self._scan(*self._folders(end))
-        return rows if end == 1 else latest(rows, self.keys, [self.newest_by])
+        *recent, oldest = self._folders(end)
+        if recent and self.newest_by == "batch_id":
+            # A few changes on top of a large table are laid over it without shuffling the table.
+            changes = self._scan(*recent)
+            if fits_broadcast(keys := changes.select(*self.keys)):
+                untouched = self._scan(oldest).join(F.broadcast(keys), self.keys, "left_anti")
+                return self._newest(changes, len(recent)).unionByName(untouched)
+        return self._newest(self._scan(*recent, oldest), len(recent) + 1)
+
+    def read_near(self, rows: DataFrame, before: int) -> DataFrame:
+        """Like ``read``, for a join with ``rows`` on the key columns that they have.
+
+        Rows that can't match are left out wherever that takes no shuffle, which keeps a small batch cheap.
+        """
+        return self._newest(self._history_near(rows, before), before)
+
+    def _history_near(self, rows: DataFrame, before: int) -> DataFrame:
+        history = self._scan(*self._folders(before))
+        keys = rows.select(*[key for key in self.keys if key in rows.columns])
+        if self.period in keys.columns:
+            history = history.where(F.col(self.period).between(*_date_span(keys, self.period)))
+        return history.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else history
+
+    def _newest(self, history: DataFrame, writes: int) -> DataFrame:
+        if writes == 1:
+            return history
+        return latest(history, self.keys, [self.newest_by]).select(*history.columns)
 
     def _compacted(self, start: int, end: int) -> str:
         return f"{self.path}/_compacted/{start}-{end - 1}"
@@ -164,9 +193,8 @@ class KeyedTable(BatchTable):
         if not spans:
             return
         start = end - spans[0]
-        rows = latest(self._scan(*self._folders(end, start)), self.keys, [self.newest_by])
-        rows = rows.select(*self._schema.names).sortWithinPartitions(self.period or self.keys[0])
-        commit(rows, self._compacted(start, end))
+        rows = self._newest(self._scan(*self._folders(end, start)), end - start)
+        commit(rows.sortWithinPartitions(self.period or self.keys[0]), self._compacted(start, end))
 
 
 def _spans(end: int) -> list[int]:

@@ -20,6 +20,9 @@ SCHEMAS = {
 # How much of an archived table one micro-batch takes on.
 BATCH_BYTES = 256 * 2**30
 
+# By default a file stream passes over a new file whose timestamp is a week older than the newest, as a copy's can be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of the archive."""
@@ -28,6 +31,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of the archive as a stream of its files, for jobs to which the order of rows doesn't matter."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=BATCH_BYTES, **ANY_FILE_AGE)
     # The braces make the path a pattern, which the file source accepts for a single file as well as for a folder.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")

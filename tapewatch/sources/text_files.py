@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.dates import in_utc
 from tapewatch.scaling.lookup import lookup
+from tapewatch.scaling.running import with_offsets
 from tapewatch.sinks.scratch import materialize
+from tapewatch.sources.archive import ANY_FILE_AGE
 
 # Each delivery numbers its lines within a range of this size, so that ids rise from one delivery to the next.
 IDS_PER_DELIVERY = 2**40
@@ -29,7 +31,7 @@ def read_text_lines(
 
 def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The text of a folder's files, oldest file first, as they land. Pass each micro-batch to ``number_lines``."""
-    reader = spark.readStream
+    reader = spark.readStream.options(**ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _with_origin(reader.text(folder))
@@ -48,23 +50,21 @@ def number_lines(text: DataFrame, feed_id: int = 0, delivery_no: int = 0) -> Dat
     """Give freshly scanned lines their ``line_no`` in the file, and a ``line_id`` in sorted path order.
 
     A large file is read by many tasks. Each numbers its own split, and the splits' line counts tell where each one
-    starts, so the lines themselves are not sorted. Only the list of splits is, which Spark holds in one place anyway.
+    starts, so the lines themselves are neither sorted nor shuffled.
     """
-    scanned = materialize(text.withColumn("position", F.monotonically_increasing_id()))
-    split = ["file_name", "split_start"]
-    sizes = scanned.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-    last_in_file = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    last_in_delivery = F.sum("lines").over(Window.orderBy(*split))
-    shifts = sizes.select(
-        *split,
-        (last_in_file - F.col("last_position")).alias("in_file"),
-        (last_in_delivery - F.col("last_position")).alias("in_delivery"),
-    )
-    return lookup(scanned, materialize(shifts), split).select(
-        (F.col("position") + F.col("in_delivery") + delivery_no * IDS_PER_DELIVERY).alias("line_id"),
-        F.lit(feed_id).cast("long").alias("feed_id"),
+    origin = {"feed_id": F.lit(feed_id).cast("long"), "position": F.monotonically_increasing_id()}
+    scanned = materialize(text.withColumns(origin))
+    split = ["feed_id", "file_name", "split_start"]
+    sizes = scanned.groupBy(*split).agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
+    splits = with_offsets(sizes, ["feed_id"], ["file_name", "split_start"], "lines")
+    splits = materialize(splits.withColumn("file_offset", F.min("offset").over(Window.partitionBy("file_name"))))
+
+    number = F.col("offset") + F.col("position") - F.col("first_position") + 1
+    return lookup(scanned, splits, split).select(
+        (number + delivery_no * IDS_PER_DELIVERY).alias("line_id"),
+        "feed_id",
         "file_name",
-        (F.col("position") + F.col("in_file")).cast("int").alias("line_no"),
+        (number - F.col("file_offset")).cast("int").alias("line_no"),
         "received_at",
         "line",
     )

@@ -16,9 +16,8 @@ from tapewatch.operators.quotes import parse_quotes, valid_ticks
 from tapewatch.operators.records import anomaly_records
 from tapewatch.operators.symbols import with_names
 from tapewatch.operators.windows import DEFAULT_RULE, RANGE, AnomalyRule, only_anomalous
-from tapewatch.plans.inputs import read_quote_lines
+from tapewatch.plans.inputs import read_quote_lines, read_raw_ticks
 from tapewatch.sinks.tables import BatchTable, KeyedTable, SnapshotTable
-from tapewatch.sources.archive import read_table
 from tapewatch.sources.topics import ANOMALY_TOPIC, open_topic
 from tapewatch.streaming.inputs import load_names
 from tapewatch.streaming.job import Names, ResultSink, StreamJob, cached
@@ -168,7 +167,7 @@ class WatermarkedAnomalies(StreamJob):
 def stream_price_anomalies(
     spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE, slices: int | None = None
 ) -> DataFrame:
-    """From raw lines, report the windows in which a stock's price range is too wide. Late quotes miss closed windows."""
+    """From raw lines, report the windows with too wide a price range. Late quotes miss the closed windows."""
     job = PriceAnomalies(spark, load_names(spark, data_dir), rule=rule)
     return replay_through(job, [read_quote_lines(spark, data_dir)], F.col("line_id"), slices).result()
 
@@ -177,7 +176,7 @@ def stream_closed_anomalies(
     spark: SparkSession, data_dir: str, rule: AnomalyRule = WEEK_OF_GRACE, slices: int | None = None
 ) -> DataFrame:
     """Emit each anomaly once and for good when its window closes, after some days of grace for late quotes."""
-    ticks = read_table(spark, data_dir, "ticks")
+    ticks = read_raw_ticks(spark, data_dir)
     return replay_through(ClosedAnomalies(spark, rule=rule), [ticks], F.col("tick_id"), slices).result()
 
 

@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from tapewatch.functions.folds import aggregates
 from tapewatch.operators.quotes import NUMBERS, valid_ticks
 from tapewatch.operators.windows import RANGE
+from tapewatch.plans.inputs import read_raw_ticks
 from tapewatch.scaling.latest import latest
 from tapewatch.scaling.lookup import lookup
 from tapewatch.scaling.running import with_earlier
 from tapewatch.sinks.tables import BatchTable, KeyedTable
-from tapewatch.sources.archive import read_table, stream_table
+from tapewatch.sources.archive import stream_table
 from tapewatch.streaming.inputs import load_names
 from tapewatch.streaming.job import Names, StreamJob, cached
 from tapewatch.streaming.replay import replay_through
 
 
 class LatestQuotes(StreamJob):
-    """Upserts each listed stock's quote of its latest day. A correction replaces it; a quote of an older day doesn't."""
+    """Upserts each listed stock's quote of its latest day. A correction replaces it; an older day's quote doesn't."""
 
     output_mode = "update"
 
@@ -59,11 +60,7 @@ class NewExtremes(StreamJob):
         outside = F.col("stored").isNull() | _beats("low", F.col("stored.low")) | _beats("high", F.col("stored.high"))
 
         with cached(ticks.where(outside)) as contenders:
-            alerts = with_earlier(contenders, ["stock"], "tick_id", RANGE).select(
-                "tick_id", "stock", "trade_date", F.inline(F.array(*map(_alert, RANGE)))
-            )
-            alerts = alerts.where(F.col("kind").isNotNull())
-            self.alerts.write(alerts.select("tick_id", "kind", "stock", "trade_date", "price", "previous_price"), batch_id)
+            self.alerts.write(_alerts(contenders), batch_id)
             widened = {kind: fold.combine(F.col("stored")[kind], F.col(kind)) for kind, fold in RANGE.items()}
             self.extremes.write(contenders.withColumns(widened).groupBy("stock").agg(*aggregates(RANGE)), batch_id)
 
@@ -75,10 +72,17 @@ def _beats(kind: str, extreme: Column) -> Column:
     return F.col(kind) > extreme if kind == "high" else F.col(kind) < extreme
 
 
-def _alert(kind: str) -> Column:
-    previous = RANGE[kind].combine(F.col("stored")[kind], F.col(f"earlier_{kind}"))
-    alert = F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("price"), previous.alias("previous_price"))
-    return F.when(_beats(kind, previous), alert)
+def _alerts(ticks: DataFrame) -> DataFrame:
+    """One row for each extreme that a tick beats, be it ``stored`` or set by an earlier tick of the same batch."""
+
+    def alert(kind: str) -> Column:
+        previous = RANGE[kind].combine(F.col("stored")[kind], F.col(f"earlier_{kind}"))
+        details = F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("price"), previous.alias("previous_price"))
+        return F.when(_beats(kind, previous), details)
+
+    compared = with_earlier(ticks, ["stock"], "tick_id", RANGE)
+    alerts = compared.select("*", F.inline(F.array(alert("high"), alert("low")))).where(F.col("kind").isNotNull())
+    return alerts.select("tick_id", "kind", "stock", "trade_date", "price", "previous_price")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -89,4 +93,4 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str, destination: str |
 
 def stream_new_extremes(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Raise an alert whenever a streamed quote sets a new all-time high or low for its stock."""
-    return replay_through(NewExtremes(spark), [read_table(spark, data_dir, "ticks")], F.col("tick_id"), slices).result()
+    return replay_through(NewExtremes(spark), [read_raw_ticks(spark, data_dir)], F.col("tick_id"), slices).result()

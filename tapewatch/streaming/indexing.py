@@ -14,6 +14,10 @@ from tapewatch.streaming.job import StreamJob, cached
 RECORD = ["record_id", "record_key", "record_value"]
 STOCK_MONTH = ["stock", "year", "month"]
 
+# What the join of the two topics needs of each side's records.
+ANOMALY_PART = ANOMALY_DOCUMENT.only("start_date", "high_low_diff")
+MONTHLY_PART = MONTHLY_DOCUMENT.only(*STOCK_MONTH, "close_avg", "volume_sum")
+
 
 class RecordIndex(StreamJob):
     """Upserts each key's last usable record into ``documents``, and sets the unusable records aside in ``rejected``.
@@ -49,7 +53,7 @@ class AnomalyContext(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.anomalies = KeyedTable(spark, f"{self.folder}/anomalies", ["record_key"], newest_by="record_id")
+        self.anomalies = KeyedTable(spark, f"{self.folder}/anomalies", ["stock", "record_key"], newest_by="record_id")
         self.months = KeyedTable(spark, f"{self.folder}/months", STOCK_MONTH, newest_by="record_id")
         self.context = KeyedTable(spark, f"{self.folder}/context", ["record_key"])
 
@@ -58,21 +62,20 @@ class AnomalyContext(StreamJob):
         return anomalies.unionByName(monthly_records.select(*RECORD, F.lit(False).alias("is_anomaly")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        anomalies = ANOMALY_DOCUMENT.only("start_date", "high_low_diff").newest(batch.where("is_anomaly"))
+        anomalies = ANOMALY_PART.newest(batch.where("is_anomaly"))
         anomalies = anomalies.select("*", stock_in_anomaly_key(), *year_and_month("start_date"))
-        summary = MONTHLY_DOCUMENT.only(*STOCK_MONTH, "close_avg", "volume_sum")
-        months = summary.newest(batch.where(~F.col("is_anomaly")), STOCK_MONTH)
-
-        new_anomalies = self.anomalies.write(anomalies, batch_id)
-        new_months = self.months.write(months, batch_id)
-        touched = new_anomalies.select(*STOCK_MONTH).union(new_months.select(*STOCK_MONTH)).distinct()
-
-        all_anomalies = self.anomalies.read()
-        affected = lookup(all_anomalies, touched, STOCK_MONTH, "left_semi")
-        joined = lookup(affected, self.months.read().select(*summary.members), STOCK_MONTH, "left", all_anomalies)
-        self.context.write(
-            joined.select("record_key", "stock", "start_date", "high_low_diff", "close_avg", "volume_sum"), batch_id
-        )
+        months = MONTHLY_PART.newest(batch.where(~F.col("is_anomaly")), STOCK_MONTH)
+        by_anomalies = self.anomalies.write(anomalies, batch_id).select(*STOCK_MONTH)
+        by_months = self.months.write(months, batch_id).select(*STOCK_MONTH)
+        self.context.write(self._joined(by_anomalies.union(by_months).distinct(), batch_id), batch_id)
+
+    def _joined(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """The current anomalies of the ``touched`` months, each with its month's current summary."""
+        anomalies = self.anomalies.read_near(touched, before=batch_id + 1)
+        months = self.months.read_near(touched, before=batch_id + 1).select(*MONTHLY_PART.members)
+        affected = lookup(anomalies, touched, STOCK_MONTH, "left_semi")
+        joined = lookup(affected, months, STOCK_MONTH, "left", keys_like=anomalies)
+        return joined.select("record_key", "stock", "start_date", "high_low_diff", "close_avg", "volume_sum")
 
     def result(self) -> DataFrame:
         return self.context.read().drop("batch_id")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.sinks import filesystem
-from tapewatch.sinks.scratch import scratch_folder
+from tapewatch.sinks.scratch import scratch_folder, scratch_scope
 from tapewatch.sinks.tables import KeyedTable
 from tapewatch.sources.topics import Topic
 
@@ -55,7 +55,7 @@ class StreamJob(ABC):
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.process)
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
             .start()
         )
@@ -65,6 +65,10 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.process(batch, batch_id)
+
 
 @contextmanager
 def running(jobs: Sequence[tuple[StreamJob, DataFrame]], interval: str | None) -> Iterator[list[StreamingQuery]]:

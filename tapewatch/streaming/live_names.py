@@ -6,7 +6,7 @@ timestamps decide which came first, so the results don't depend on where the bat
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.dates import epoch_micros
@@ -14,11 +14,10 @@ from tapewatch.functions.folds import MIN
 from tapewatch.operators.monthly import TOTALS, monthly_summary, monthly_totals
 from tapewatch.operators.quotes import valid_ticks
 from tapewatch.operators.symbols import name_lines, with_names_at_arrival
-from tapewatch.plans.inputs import read_symbol_lines
+from tapewatch.plans.inputs import read_raw_ticks, read_symbol_lines
 from tapewatch.scaling.latest import latest
 from tapewatch.scaling.lookup import lookup
 from tapewatch.sinks.tables import BatchTable, KeyedTable
-from tapewatch.sources.archive import read_table
 from tapewatch.streaming.job import StreamJob
 from tapewatch.streaming.replay import replay_through
 
@@ -104,23 +103,22 @@ class HeldTicks(TickAndNameJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ticks, names = self.split(batch)
-        first_lines = names.groupBy("stock").agg(F.min(F.struct("received_at", "line_id", "stock_name")).alias("listing"))
-        self.listings.merge(first_lines, {"listing": MIN}, batch_id)
+        first_line = F.min(F.struct("received_at", "line_id", "stock_name"))
+        self.listings.merge(names.groupBy("stock").agg(first_line.alias("listing")), {"listing": MIN}, batch_id)
         if batch_id:
             held = self.outcomes.batch(batch_id - 1).where(F.col("status") == "held")
             ticks = ticks.unionByName(held.select(*self.tick_columns))
+        listed = lookup(ticks, self.listings.read(before=batch_id + 1).drop("batch_id"), ["stock"], "left")
+        self.outcomes.write(self._outcomes(listed, now=batch.agg(F.max("received_at")).scalar()), batch_id)
 
+    def _outcomes(self, ticks: DataFrame, now: Column) -> DataFrame:
+        """What has become by ``now`` of the ticks that came before their ``listing``."""
         listed_at, deadline = F.col("listing.received_at"), F.col("received_at") + F.lit(self.max_hold)
-        status = (
-            F.when(listed_at <= deadline, "released")
-            .when(batch.agg(F.max("received_at")).scalar() > deadline, "expired")
-            .otherwise("held")
-        )
-        listings = self.listings.read(before=batch_id + 1).drop("batch_id")
-        early = lookup(ticks, listings, ["stock"], "left").where(listed_at.isNull() | (listed_at > F.col("received_at")))
+        early = ticks.where(listed_at.isNull() | (listed_at > F.col("received_at")))
+        status = F.when(listed_at <= deadline, "released").when(now > deadline, "expired").otherwise("held")
         release = F.when(listed_at <= deadline, F.col("listing"))
         outcome = {"status": status, "stock_name": release["stock_name"], "released_at": release["received_at"]}
-        self.outcomes.write(early.withColumns(outcome).drop("listing"), batch_id)
+        return early.withColumns(outcome).drop("listing")
 
     def result(self) -> DataFrame:
         """Every tick that had to wait, with its ``status`` now."""
@@ -130,7 +128,7 @@ class HeldTicks(TickAndNameJob):
 
 
 def _replay_both(job: TickAndNameJob, data_dir: str, slices: int | None) -> DataFrame:
-    tables = [read_table(job.spark, data_dir, "ticks"), read_symbol_lines(job.spark, data_dir)]
+    tables = [read_raw_ticks(job.spark, data_dir), read_symbol_lines(job.spark, data_dir)]
     return replay_through(job, tables, epoch_micros(F.col("received_at")), slices).result()
 
 

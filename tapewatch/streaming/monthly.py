@@ -1,6 +1,6 @@
 """The monthly summary as a stream.
 
-Months don't depend on the order of quotes and never close, so these jobs are streaming aggregates without a watermark,
+Months don't depend on the order of quotes and never close, so the totals are a streaming aggregate without a watermark,
 held in Spark's state store. Each task pre-aggregates, so a busy stock reaches the state as one row per task.
 """
 
@@ -11,8 +11,9 @@ from tapewatch.functions.dates import year_and_month
 from tapewatch.operators.monthly import TOTALS, measures, monthly_totals
 from tapewatch.operators.quotes import NUMBERS, parse_quotes, valid_ticks
 from tapewatch.operators.records import monthly_records
+from tapewatch.plans.inputs import read_raw_ticks
 from tapewatch.sinks.tables import KeyedTable
-from tapewatch.sources.archive import read_table, stream_table
+from tapewatch.sources.archive import stream_table
 from tapewatch.sources.topics import MONTHLY_TOPIC, open_topic
 from tapewatch.streaming.inputs import load_names, stream_lines
 from tapewatch.streaming.job import Names, ResultSink, StreamJob
@@ -73,25 +74,21 @@ def saved_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
 class DeduplicatedMonthly(StreamJob):
     """Counts each distinct quote once, however often and however much later it is sent again.
 
-    ``dropDuplicates`` would shuffle every copy of a quote to one task. An aggregate folds the copies first, and a quote
-    is new in the batch that is both the first and the last to have seen it.
+    ``dropDuplicates`` would shuffle every copy of a quote to one task, and hold all quotes ever seen in the executors'
+    state. Here a batch folds its own copies first, and the quotes seen rest in a table that is read by date.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
+        self.seen = KeyedTable(spark, f"{self.folder}/seen", ["stock", "trade_date", *NUMBERS], period="trade_date")
         self.months = KeyedTable(spark, f"{self.folder}/months", ["stock", "month_start"], period="month_start")
 
     def prepare(self, ticks: DataFrame) -> DataFrame:
-        # Adding zero turns -0.0 into 0.0. In a stream, the current time is the batch's own, and is kept for a replay.
-        numbers = [(F.col(name) + 0.0).alias(name) for name in NUMBERS]
-        quotes = valid_ticks(ticks).select("stock", "trade_date", *numbers, F.current_timestamp().alias("batch_time"))
-        is_new = F.min("batch_time") == F.max("batch_time")
-        return quotes.groupBy("stock", "trade_date", *NUMBERS).agg(is_new.alias("is_new"))
+        return valid_ticks(ticks).select(*self.seen.keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.months.merge(monthly_totals(batch.where("is_new")), TOTALS, batch_id)
+        new_quotes = self.seen.insert(batch.distinct(), batch_id)
+        self.months.merge(monthly_totals(new_quotes), TOTALS, batch_id)
 
     def result(self) -> DataFrame:
         return self.months.read().select(
@@ -107,7 +104,7 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str, destination: str
 
 def stream_monthly_resume(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Stop the monthly stream midway through the ticks, resume it, and export the running totals that it has saved."""
-    ticks = read_table(spark, data_dir, "ticks")
+    ticks = read_raw_ticks(spark, data_dir)
     return replay_through(MonthlyTotals(spark), [ticks], F.col("tick_id"), slices).result()
 
 

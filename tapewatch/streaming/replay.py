@@ -31,7 +31,8 @@ class Replay:
         self.folders = [scratch_folder(self.spark) for _ in tables]
         self.streams = []
         for table, rows, folder in zip(tables, placed, self.folders):
-            with_slice(rows, "place", cuts, "slice").drop("place").write.partitionBy("slice").parquet(f"{folder}/waiting")
+            sliced = with_slice(rows, "place", cuts, "slice").drop("place")
+            sliced.write.partitionBy("slice").parquet(f"{folder}/waiting")
             filesystem.make_folder(self.spark, f"{folder}/released")
             reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
             self.streams.append(reader.parquet(f"{folder}/released"))
@@ -52,8 +53,8 @@ class Replay:
         return sorted(int(name.removeprefix("slice=")) for name in names if name.startswith("slice="))
 
 
-def replay_through[Job: StreamJob](job: Job, tables: Sequence[DataFrame], order: Column, slices: int | None = None) -> Job:
-    """Replay ``tables`` through a new job, which stops after each slice and resumes from its checkpoint for the next."""
+def replay_through(job: StreamJob, tables: Sequence[DataFrame], order: Column, slices: int | None = None) -> StreamJob:
+    """Replay ``tables`` through a new job, which stops after each slice and resumes from its checkpoint."""
     replay = Replay(tables, order, slices)
     for _ in replay:
         job.catch_up(*replay.streams)

@@ -200,7 +200,8 @@ def _monthly_record(chance: random.Random) -> tuple[str, dict]:
     name = chance.choice(['"Acme', '"Acme', "Semi; Colon", ""])
     numbers = {"close_avg": chance.random(), "low": chance.randint(1, 3), "high": 9.5, "volume_sum": 1e22}
     numbers["volume_sum"] *= chance.randint(1, 3)
-    return f"2020-{month};{stock};{name}", {**numbers, "year": "2020", "month": month, "stock": stock, "stock_name": name}
+    labels = {"year": "2020", "month": month, "stock": stock, "stock_name": name}
+    return f"2020-{month};{stock};{name}", {**numbers, **labels}
 
 
 def _anomaly_record(chance: random.Random) -> tuple[str, dict]:

@@ -92,11 +92,13 @@ def test_loading_a_folder_again_takes_only_its_new_files(spark, tmp_path):
     quotes = BatchTable(spark, f"{tables}/quotes")
     assert [stock for _, stock in rows(quotes.read(), "line_id", "stock")] == ["FIRST", "SECOND"]
     assert quotes.batch_count() == 2
-    assert rows(BatchTable(spark, f"{tables}/quarantine").read(), "line_no", "line", "reason") == [(3, "junk", "no_match")]
+    quarantine = BatchTable(spark, f"{tables}/quarantine")
+    assert rows(quarantine.read(), "line_no", "line", "reason") == [(3, "junk", "no_match")]
 
 
 def test_a_named_job_runs_with_another_rule(spark, odd_archive, tmp_path):
-    command("run", "backfill_price_anomalies", odd_archive, "--window-days", 5, "--percent", 90, "--output", tmp_path / "out")
+    rule = ("--window-days", 5, "--percent", 90)
+    command("run", "backfill_price_anomalies", odd_archive, *rule, "--output", tmp_path / "out")
     anomalies = rows(spark.read.parquet(str(tmp_path / "out")), "start_date", "end_date", "high_low_diff")
     assert anomalies and all((end - start).days == 5 and swing > 0.9 for start, end, swing in anomalies)
     with pytest.raises(SystemExit, match="takes no rule"):

@@ -32,7 +32,9 @@ def test_smoothing_holds_over_a_history_of_many_blocks(spark, weight):
 @pytest.mark.parametrize("deviations", [1.5, 3])
 def test_clipping_in_one_pass_ends_where_repeated_clipping_does(spark, deviations):
     chance = random.Random(2)
-    series = {f"S{size}": [round(chance.paretovariate(1.2) / 1000, 4) for _ in range(size)] for size in range(1, 150, 3)}
+    series = {
+        f"S{size}": [round(chance.paretovariate(1.2) / 1000, 4) for _ in range(size)] for size in range(1, 150, 3)
+    }
     series["EQUAL"] = [0.1] * 30
     series["EQUAL_BUT_ONE"] = [0.1] * 30 + [0.9]
 
@@ -58,5 +60,6 @@ def test_trailing_ranges_by_blocks_are_those_of_a_sliding_window(spark, span):
         inside = [row for row in days if 0 <= (today - row[1]).days < span]
         _, high_date, _, high = max(inside, key=lambda row: row[3])
         expected.append((today, min(row[2] for row in inside), high, high_date, high_date == today and len(inside) > 1))
-    ranges = trailing_ranges(spark.createDataFrame(days, "stock string, trade_date date, low double, high double"), span)
+    frame = spark.createDataFrame(days, "stock string, trade_date date, low double, high double")
+    ranges = trailing_ranges(frame, span)
     assert rows(ranges, "trade_date", "low", "high", "high_date", "is_new_high") == expected

@@ -120,12 +120,22 @@ def test_a_crash_between_the_writes_of_a_batch_publishes_each_record_once(spark,
 def test_a_record_value_holds_exactly_its_rows_members(spark, odd_archive, name, document):
     result = getattr(jobs, name)(spark, odd_archive)
     for row in result.toArrow().to_pylist():
-        members = {member: str(row[member]) if kind == "date" else row[member] for member, kind in document.members.items()}
-        assert json.loads(row["record_value"]) == members
+        members = json.dumps({member: row[member] for member in document.members}, default=date.isoformat)
+        assert json.loads(row["record_value"]) == json.loads(members)
     records = result.select("record_key", "record_value", F.lit(0).alias("record_id"))
     assert rows(document.usable(records), *document.members) == rows(result, *document.members)
 
 
+def test_backfilled_topics_seed_an_index_with_the_backfilled_rows(spark, odd_archive, tmp_path):
+    jobs.backfill_result_topics(spark, odd_archive, str(tmp_path))
+    for topic, document, backfill in (
+        (MONTHLY_TOPIC, MONTHLY_DOCUMENT, jobs.backfill_monthly_summary),
+        (ANOMALY_TOPIC, ANOMALY_DOCUMENT, jobs.backfill_price_anomalies),
+    ):
+        index = RecordIndex(spark, document).catch_up(FolderTopic(spark, f"{tmp_path}/{topic}").stream())
+        assert_same_rows(rows(index.result(), *document.members), rows(backfill(spark, odd_archive), *document.members))
+
+
 def test_a_resumed_job_reads_only_the_input_that_remained(spark, odd_archive):
     ticks = read_table(spark, odd_archive, "ticks")
     replay, job = Replay([ticks], F.col("tick_id")), MonthlyTotals(spark)
@@ -168,7 +178,8 @@ class Inbox:
 
 def test_sending_the_same_ticks_again_changes_no_month(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "ticks"), DeduplicatedMonthly(spark)
-    ticks = in_arrival_order([tick("A", "2020-01-01"), tick("A", "2020-01-01", feed_id=5), tick("A", "2020-01-01", 8.0)])
+    quote = tick("A", "2020-01-01")
+    ticks = in_arrival_order([quote, {**quote, "feed_id": 5}, {**quote, "low_price": 8.0}])
     for batch in (ticks[:2], ticks, ticks):
         inbox.add(batch)
         job.catch_up(inbox.stream)
@@ -199,7 +210,8 @@ def test_a_watermark_closes_a_window_one_batch_after_the_exact_rule(spark, tmp_p
     ]
     names = spark.createDataFrame([(batch[0]["stock"], "Acme") for batch in batches], "stock string, stock_name string")
     inbox, job = Inbox(spark, tmp_path, "quote_lines"), job_type(spark, lambda: names, rule=AnomalyRule(window_days=1))
-    lines = iter(in_arrival_order(file_of("a.csv", [quote_line(row) for batch in batches for row in batch]), "line_id")[1:])
+    delivered = file_of("a.csv", [quote_line(row) for batch in batches for row in batch])
+    lines = iter(in_arrival_order(delivered, "line_id")[1:])
     for batch in batches:
         inbox.add([next(lines) for _ in batch])
         job.catch_up(inbox.stream)
@@ -225,4 +237,5 @@ def test_a_running_monitor_publishes_interim_values_and_ends_at_the_final_ones(s
         SELECT '{MONTHLY_TOPIC}', record_key, low, high FROM quote_months
         UNION ALL SELECT '{ANOMALY_TOPIC}', record_key, low, high FROM quote_anomalies
     """
-    assert_same_rows([(*key, value["low"], value["high"]) for key, value in final.items()], query(odd_archive, expected))
+    ranges = [(*key, value["low"], value["high"]) for key, value in final.items()]
+    assert_same_rows(ranges, query(odd_archive, expected))

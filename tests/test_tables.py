@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapewatch import jobs
 from tapewatch.functions.folds import MAX, SUM
 from tapewatch.sinks import filesystem, tables
-from tapewatch.sinks.scratch import scratch_folder
+from tapewatch.sinks.scratch import scratch_folder, scratch_scope
 from tapewatch.sinks.tables import BatchTable, KeyedTable, SnapshotTable
 from tests.archives import odd_tables, write_archive
 from tests.compare import assert_as_defined, rows
@@ -87,6 +87,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert folder != scratch_folder(spark)
 
 
+def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+    after = scratch_folder(spark)
+    assert [filesystem.exists(spark, folder) for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        filesystem.make_temporary_folder(spark, str(tmp_path))
+        filesystem.TemporaryFolder(spark, str(tmp_path))
