@@ -5,17 +5,20 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapewatch.functions.prices import relative_range
 from tapewatch.operators.quotes import daily_quotes
 from tapewatch.operators.series import by_date
 from tapewatch.plans.inputs import read_ticks
 from tapewatch.scaling.lookup import lookup
 from tapewatch.sinks.scratch import materialize
 
-FEATURES = ["log_range", "log_return", "log_volume"]
+FEATURES = ["swing", "log_return", "log_volume"]
 PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
 
-SMALLEST_RANGE = 1e-3
+# Stands in for a price of 0, which has no logarithm.
+SMALLEST_PRICE = 1e-6
+
+# Ticks that score above this at first are left out of the final pattern, so that outliers don't hide each other.
+OUTLIER_SCORE = 5
 
 # A stock's pattern is blended with the market's as if it had this many ticks more, which steadies short histories.
 PRIOR_TICKS = 20
@@ -24,17 +27,25 @@ PRIOR_TICKS = 20
 VARIANCE_FLOOR = 1e-6
 
 
+def _log_price(name: str) -> Column:
+    return F.ln(F.greatest(F.col(name), F.lit(SMALLEST_PRICE)))
+
+
 def tick_features(ticks: DataFrame) -> DataFrame:
-    """Each tick's range, its return on the stock's close of the day before (0 without one), and its volume, as logs."""
+    """Each tick's ``swing``, its ``log_return`` on the stock's previous daily close (or 0), and its ``log_volume``.
+
+    The swing is the signed square root of the log range: about symmetric on usual days, yet large for a wild one.
+    """
     close = F.nullif(F.col("adj_close"), F.lit(0.0))
     before = F.last(close, ignorenulls=True).over(by_date().rowsBetween(Window.unboundedPreceding, -1))
     previous = daily_quotes(ticks).select("stock", "trade_date", before.alias("previous_close"))
+    log_range = _log_price("high_price") - _log_price("low_price")
     return lookup(ticks, previous, ["stock", "trade_date"]).select(
         "tick_id",
         "stock",
         "trade_date",
-        F.ln(F.greatest(relative_range("low_price", "high_price"), F.lit(SMALLEST_RANGE))).alias("log_range"),
-        F.zeroifnull(F.ln(close) - F.ln("previous_close")).alias("log_return"),
+        (F.signum(log_range) * F.sqrt(F.abs(log_range))).alias("swing"),
+        F.zeroifnull(_log_price("adj_close") - F.ln("previous_close")).alias("log_return"),
         F.log1p("volume").alias("log_volume"),
     )
 
@@ -81,6 +92,13 @@ def _main_cause() -> Column:
     return F.greatest(*[deviation(i, name) for i, name in enumerate(FEATURES)])["name"]
 
 
+def scored(features: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Add each tick's ``score`` against its stock's pattern, and its ``main_cause``."""
+    compared = lookup(features, patterns, ["stock"]).withColumn("main_cause", _main_cause())
+    squared = sum(F.pow(f"residual_{i}", 2) / F.col(f"cov_{i}{i}") for i in range(len(FEATURES)))
+    return _with_residuals(compared).select(*features.columns, F.sqrt(squared).alias("score"), "main_cause")
+
+
 def unusual_tick_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each valid tick by its Mahalanobis distance from its stock's joint pattern of range, return and volume.
 
@@ -88,8 +106,5 @@ def unusual_tick_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score above 4. ``main_cause`` names the feature that is furthest from usual on its own.
     """
     features = materialize(tick_features(read_ticks(spark, data_dir)))
-    judged = lookup(features, usual_patterns(features), ["stock"]).withColumn("main_cause", _main_cause())
-    squared = sum(F.pow(f"residual_{i}", 2) / F.col(f"cov_{i}{i}") for i in range(len(FEATURES)))
-    return _with_residuals(judged).select(
-        "tick_id", "stock", "trade_date", *FEATURES, F.sqrt(squared).alias("score"), "main_cause"
-    )
+    ordinary = scored(features, usual_patterns(features)).where(F.col("score") <= OUTLIER_SCORE)
+    return scored(features, usual_patterns(ordinary))

@@ -64,7 +64,7 @@ def with_names_at_arrival(ticks: DataFrame, versions: DataFrame) -> DataFrame:
     named = versions.select("stock", "received_at", F.struct("received_at", "line_id", "stock_name").alias("name"))
     time_line = ticks.unionByName(named, allowMissingColumns=True)
     time_line = time_line.withColumn("instant", epoch_micros(F.col("received_at")))
-    spread = F.pmod(F.xxhash64("tick_id"), F.lit(slice_count(ticks.sparkSession)))
+    spread = F.pmod(F.xxhash64("tick_id"), F.lit(slice_count(ticks)))
     names_first = F.when(F.col("name").isNotNull(), 0).otherwise(1 + spread)
     carried = with_earlier(time_line, ["stock"], "instant", {"name": MAX}, tie_rank=names_first)
     found = carried.where(F.col("name").isNull() & F.col("earlier_name").isNotNull())

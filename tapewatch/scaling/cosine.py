@@ -55,7 +55,9 @@ def _candidates(vectors: DataFrame, min_cosine: float, recall: float) -> DataFra
     sketch = _sketcher(*band_shape(vectors.count(), min_cosine, recall))
     sketches = materialize(vectors.select("item", sketch("axis", "weight").alias("sketch")).select("item", "sketch.*"))
     signed = sketches.select(F.explode("bands").alias("signature"), "item", "screen")
-    matches = signature_matches(signed, "item", lambda a, b: _passes_screen(a["screen"], b["screen"], min_cosine))
+    matches = signature_matches(
+        signed, lambda a, b: (a["item"] < b["item"]) & _passes_screen(a["screen"], b["screen"], min_cosine)
+    )
     return matches.select(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b")).distinct()
 
 

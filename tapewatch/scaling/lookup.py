@@ -6,22 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.scaling.quantiles import cut_points, heavy_values, slice_count
+from tapewatch.scaling.sizes import fits_broadcast
 
 # A stream can't be searched for its hot keys beforehand, so each of its keys is spread this many ways.
 STREAM_SALTS = 8
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size for ``rows``: that of the files behind them, taking no credit for filters or grouping."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -40,9 +30,10 @@ def lookup(
     if rows.isStreaming:
         salts, is_hot = STREAM_SALTS, F.lit(True)
     else:
-        salts = slice_count(rows.sparkSession)
-        hashes = (rows if keys_like is None else keys_like).select(F.hash(*keys).alias("key_hash"))
-        hot = heavy_values(cut_points(hashes, ["key_hash"], salts)[0])
+        profiled = rows if keys_like is None else keys_like
+        salts = slice_count(profiled)
+        (hash_cuts,) = cut_points(profiled.select(F.hash(*keys).alias("key_hash")), salts)
+        hot = heavy_values(hash_cuts)
         if not hot:
             return rows.join(table, list(keys), how)
         is_hot = F.hash(*keys).isin(hot)

@@ -5,28 +5,41 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from tapewatch.scaling.sizes import estimated_bytes
 
 SLICES_PER_TASK = 4
-MAX_SLICES = 16_384
+MIN_SLICES, MAX_SLICES = 32, 16_384
+MIN_SLICE_BYTES = 2**16
+
+# The sketch is fed some hundred rows per slice. Sizes can be overestimated, so it is never fed less than this share.
+SAMPLE_BYTES_PER_SLICE = 2**13
+MIN_SAMPLE_SHARE = 0.001
 
 
-def slice_count(spark: SparkSession) -> int:
-    """Into how many equal slices to cut a table, so that each is well below the share of one shuffle task."""
+def slice_count(rows: DataFrame) -> int:
+    """Into how many equal slices to cut ``rows``, so that each is either tiny or well below a shuffle task's share."""
+    spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(SLICES_PER_TASK * tasks, MAX_SLICES)
+    return max(MIN_SLICES, min(SLICES_PER_TASK * tasks, estimated_bytes(rows) // MIN_SLICE_BYTES, MAX_SLICES))
+
 
+def cut_points(numbers: DataFrame, slices: int) -> list[list[float]]:
+    """For each column, the values that cut the rows into about equal slices, all found in one pass.
 
-def cut_points(rows: DataFrame, columns: Sequence[str], slices: int) -> list[list[float]]:
-    """For each numeric column, the values that cut the rows into about equal slices, all found in one pass."""
+    Cut points only divide the work. No result depends on them, so they can come from a sample.
+    """
     if slices == 1:
-        return [[] for _ in columns]
-    return rows.approxQuantile(list(columns), [cut / slices for cut in range(1, slices)], min(0.01, 0.25 / slices))
+        return [[] for _ in numbers.columns]
+    share = max(slices * SAMPLE_BYTES_PER_SLICE / max(estimated_bytes(numbers), 1), MIN_SAMPLE_SHARE)
+    sample = numbers if share >= 1 else numbers.sample(share, seed=0)
+    return sample.approxQuantile(numbers.columns, [cut / slices for cut in range(1, slices)], min(0.01, 0.25 / slices))
 
 
-def heavy_values(cuts: Sequence[float]) -> list[int]:
-    """The values at which two cut points fall together, which every value that fills three slices is sure to do."""
-    return sorted({int(cut) for cut, following in pairwise(cuts) if cut == following})
+def heavy_values(cuts: Sequence[float]) -> list[float]:
+    """The values at which two cut points fall together, as they do for any value that fills three slices."""
+    return sorted({cut for cut, following in pairwise(cuts) if cut == following})
 
 
 def with_slice(rows: DataFrame, column: str, cuts: Sequence[float], name: str) -> DataFrame:

@@ -34,15 +34,16 @@ def with_earlier(
     """
     order = [order_by] if tie_rank is None else [order_by, tie_rank]
     key_hash = F.hash(*keys)
-    profile = (rows if keys_like is None else keys_like).select(key_hash.alias("key_hash"), order_by)
-    hash_cuts, order_cuts = cut_points(profile, profile.columns, slice_count(rows.sparkSession))
+    profiled = rows if keys_like is None else keys_like
+    hash_cuts, order_cuts = cut_points(profiled.select(key_hash.alias("key_hash"), order_by), slice_count(profiled))
     hot = heavy_values(hash_cuts)
     if not hot:
         return rows.withColumns({f"earlier_{name}": value for name, value in _earlier(folds, keys, order).items()})
 
     chunk = F.col("chunk")
     if tie_rank is not None:
-        chunk = F.shiftleft(chunk, 31) + F.when(F.col(order_by).isin(order_cuts), tie_rank).otherwise(LAST_TIE_RANK)
+        in_large_tie = F.col(order_by).isin(heavy_values(order_cuts))
+        chunk = F.shiftleft(chunk, 31) + F.when(in_large_tie, tie_rank).otherwise(LAST_TIE_RANK)
     chunked = with_slice(rows, order_by, order_cuts, "chunk")
     chunked = chunked.withColumn("chunk", F.when(key_hash.isin(hot), chunk).otherwise(0))
     chunk_keys = [*keys, "chunk"]

@@ -1,9 +1,10 @@
-"""An exact search for sets that mostly overlap, by pairs of tokens as signatures (Wang et al., SIGMOD 2016).
+"""An exact search for sets that mostly overlap, by prefix and position filtering (Xiao et al., WWW 2008).
 
-Put the tokens of all sets in one order, rarest first, and deal the tokens into ``m`` classes. Two sets that share more
-than ``m`` tokens have two of one class among their first ``m + 1`` shared ones, and the more they must share, the
-nearer the front of both sets those lie. So each set signs only the same-class pairs near its front, and no qualifying
-pair of sets is missed. Single tokens would not do here: there are few dates, and each is held by very many stocks.
+Put the tokens of all sets in one order, rarest first. The more two sets must share, the nearer the front of both their
+first shared tokens lie, so a set need sign only for its front, and no qualifying pair is missed. There are few dates,
+though, and even a rare one is held by many stocks. So a small set signs with two tokens at once: those that could be
+the first and the last of the ``min_shared`` that any match has. A large set would have too many such pairs, and signs
+with single tokens.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from tapewatch.sinks.scratch import materialize
 # Keeps a product such as 0.1 * 30 from being rounded up to the next whole number.
 ROUNDING_SLACK = 1e-9
 
+# Two sets meet on pairs of tokens if neither is larger than this, and otherwise on single tokens.
+SMALL_SET = 48
+
 
 def token_sets(memberships: DataFrame, min_size: int) -> DataFrame:
     """Distinct rows of an item and an integer token, as each ``item`` with its ``tokens``, rarest first.
@@ -34,46 +38,44 @@ def overlapping_sets(sets: DataFrame, min_shared: int, min_overlap: float) -> Da
     if min_shared < 2 or not 0 < min_overlap <= 1:
         raise ValueError("sets must share at least two tokens, and a part of their union between 0 and 1")
 
-    def shared(a: Column, b: Column) -> Column:
-        return F.size(F.array_intersect(a["tokens"], b["tokens"]))
+    def needed(size_a: Column, size_b: Column) -> Column:
+        return F.greatest(F.lit(min_shared), (size_a + size_b) * (min_overlap / (1 + min_overlap)) - ROUNDING_SLACK)
 
     def accept(a: Column, b: Column) -> Column:
-        needed = (F.size(a["tokens"]) + F.size(b["tokens"])) * (min_overlap / (1 + min_overlap)) - ROUNDING_SLACK
-        possible = (a["own_level"] | b["own_level"]) & (F.least(a["most_shared"], b["most_shared"]) >= needed)
-        return F.when(possible, shared(a, b) >= F.greatest(needed, F.lit(min_shared)))
+        smaller_first = F.struct(a["size"], a["item"]) < F.struct(b["size"], b["item"])
+        enough = needed(a["size"], b["size"])
+        return F.when(smaller_first & (F.least(a["most_shared"], b["most_shared"]) >= enough), _shared(a, b) >= enough)
 
+    # The smaller set of a pair has to share at least as much as with a set of its own size.
+    can_be_smaller = F.col("most_shared") >= needed(F.col("size"), F.col("size"))
     a, b = F.col("a"), F.col("b")
-    pairs = signature_matches(_signed(sets, min_shared, min_overlap), "item", accept).select(
-        a["item"].alias("item_a"),
-        b["item"].alias("item_b"),
-        shared(a, b).cast("long").alias("shared"),
-        (shared(a, b) / F.size(F.array_union(a["tokens"], b["tokens"]))).alias("overlap"),
+    pairs = signature_matches(_signed(sets, min_shared, min_overlap), accept, can_be_smaller).select(
+        F.least(a["item"], b["item"]).alias("item_a"),
+        F.greatest(a["item"], b["item"]).alias("item_b"),
+        _shared(a, b).cast("long").alias("shared"),
+        (_shared(a, b) / (a["size"] + b["size"] - _shared(a, b))).alias("overlap"),
     )
     return pairs.distinct().where(F.col("overlap") >= min_overlap)
 
 
+def _shared(a: Column, b: Column) -> Column:
+    return F.size(F.array_intersect(a["tokens"], b["tokens"]))
+
+
 def _signed(sets: DataFrame, min_shared: int, min_overlap: float) -> DataFrame:
-    """Each set once per signature.
+    """Each set once per signature: a guess that its first shared token is at ``first``, and ``span`` more by ``last``.
 
-    Larger sets must share more and can use more classes, which keeps a set's signatures about as many as its tokens.
-    The classes double from level to level. Two sets meet at the larger one's own level, so a set also signs for the
-    levels of the larger sets that it could match.
+    ``most_shared`` is how many tokens it can share in all if that guess is right.
     """
-    size = F.size("tokens")
+    size, span, last = F.col("size"), F.col("span"), F.col("last")
+    meets_large_sets = size > SMALL_SET * min_overlap
+    spans = F.array_compact(F.array(F.when(size <= SMALL_SET, min_shared - 1), F.when(meets_large_sets, 0)))
     must_share = F.greatest(F.lit(min_shared), F.ceil(size * min_overlap - ROUNDING_SLACK)).cast("int")
-
-    def level_of(count: Column) -> Column:
-        return F.length(F.bin(F.floor(count / min_shared))) - 1
-
-    levelled = sets.withColumn("level", F.explode(F.sequence(level_of(must_share), level_of(size))))
-    enough = (min_shared * F.pow(2, "level")).cast("int")
-    front = F.slice("tokens", 1, size - F.greatest(must_share, enough) + enough)
-    later = levelled.select("*", F.posexplode(front).alias("place", "later"))
-    both = later.withColumn("sooner", F.explode(F.slice("tokens", 1, F.col("place"))))
-    return both.where((F.col("later") - F.col("sooner")) % (enough - 1) == 0).select(
-        F.xxhash64("level", "sooner", "later").alias("signature"),
-        "item",
-        "tokens",
-        (F.col("level") == level_of(must_share)).alias("own_level"),
-        F.least(size, enough + size - F.col("place") - 1).alias("most_shared"),
+    guesses = (
+        sets.withColumn("size", F.size("tokens"))
+        .withColumn("span", F.explode(spans))
+        .withColumn("last", F.explode(F.sequence(span, size - must_share + span)))
+        .withColumn("first", F.explode(F.sequence(F.when(span == 0, last).otherwise(0), last - span)))
     )
+    signature = F.xxhash64(F.get("tokens", F.col("first")), F.get("tokens", last)).alias("signature")
+    return guesses.select(signature, "item", "size", "tokens", (size - last + span).alias("most_shared"))

@@ -13,25 +13,29 @@ TILE_ROWS = 1024
 
 def signature_matches(
     signed: DataFrame,
-    item: str,
     accept: Callable[[Column, Column], Column],
+    can_lead: Column | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """The rows ``a`` and ``b``, as structs, that share a ``signature`` and pass ``accept``; ``a`` has the lesser item.
+    """The rows of two ``item``s, as structs ``a`` and ``b``, that share a ``signature`` and pass ``accept``.
 
-    ``accept`` is part of the join, so refused pairs are never emitted. A crowded signature is cut into tiles of about
-    ``tile_rows`` rows a side, which bounds the work under any join key without dropping a pair.
+    Only rows that pass ``can_lead`` are tried as ``a``. ``accept`` is part of the join, so refused pairs are never
+    emitted. A crowded signature is cut into tiles of about ``tile_rows`` rows a side, which bounds the work under any
+    join key without dropping a pair.
     """
-    sizes = signed.groupBy("signature").count().where(F.col("count") > tile_rows)
-    crowded = materialize(sizes.select("signature", F.ceil(F.col("count") / tile_rows).alias("tiles")))
-    tiled = lookup(signed, crowded, ["signature"], "left").fillna({"tiles": 1})
-
+    can_lead = F.lit(True) if can_lead is None else can_lead
+    tile_counts = signed.groupBy("signature").agg(
+        F.ceil(F.count_if(can_lead) / tile_rows).alias("tiles_a"), F.ceil(F.count("*") / tile_rows).alias("tiles_b")
+    )
+    crowded = materialize(tile_counts.where(F.col("tiles_b") > 1))
+    tiled = lookup(signed, crowded, ["signature"], "left").fillna({"tiles_a": 1, "tiles_b": 1})
     row = F.struct(*[name for name in signed.columns if name != "signature"])
-    own_tile = F.pmod(F.xxhash64(item), F.col("tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    left = tiled.select("signature", own_tile.alias("tile_a"), every_tile.alias("tile_b"), row.alias("a"))
-    right = tiled.select("signature", every_tile.alias("tile_a"), own_tile.alias("tile_b"), row.alias("b"))
 
-    a, b = F.col("a"), F.col("b")
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_tile = F.pmod(F.xxhash64("item"), F.col(f"tiles_{own}")).alias(f"tile_{own}")
+        every_tile = F.explode(F.sequence(F.lit(0), F.col(f"tiles_{other}") - 1)).alias(f"tile_{other}")
+        return rows.select("signature", own_tile, every_tile, row.alias(own))
+
+    left, right = side(tiled.where(can_lead), "a", "b"), side(tiled.where(F.col("tiles_a") > 0), "b", "a")
     matches = left.join(right.hint("merge"), ["signature", "tile_a", "tile_b"])
-    return matches.where((a[item] < b[item]) & accept(a, b)).select("a", "b")
+    return matches.where(accept(F.col("a"), F.col("b"))).select("a", "b")

@@ -1,5 +1,7 @@
 """The few folder operations that the tables need, on whichever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -39,13 +41,11 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
 
 
 class TemporaryFolder:
-    """A folder made here and now, which goes away when the application ends. An existing folder is refused."""
+    """A new folder with a random name inside ``parent``. It, and nothing else, goes away when the application ends."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._filesystem, self._target = _resolve(spark, path)
-        if self._filesystem.exists(self._target):
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/tapewatch-{uuid.uuid4().hex}"
+        self._filesystem, self._target = _resolve(spark, self.path)
         self._filesystem.mkdirs(self._target)
         self._filesystem.deleteOnExit(self._target)
 

@@ -1,7 +1,6 @@
 """Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -26,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under ``spark.checkpoint.dir``. It lasts as long as the application, or ``scratch_scope``."""
-    folder = TemporaryFolder(spark, f"{_shared_folder(spark).rstrip('/')}/tapewatch-{uuid.uuid4().hex}")
+    folder = TemporaryFolder(spark, _shared_folder(spark))
     if scope := _scope.get():
         scope.callback(folder.remove)
     return folder.path

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tapewatch.functions.folds import Folds
 from tapewatch.scaling.latest import latest
-from tapewatch.scaling.lookup import fits_broadcast
+from tapewatch.scaling.sizes import fits_broadcast
 from tapewatch.sinks import filesystem
 from tapewatch.sinks.scratch import materialize
 

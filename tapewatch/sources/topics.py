@@ -5,7 +5,9 @@ Both kinds take ``record_key`` and ``record_value``, and stream them back with t
 """
 
 import uuid
+from collections.abc import Mapping
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +42,13 @@ class Topic(Protocol):
 
 
 def open_topic(spark: SparkSession, address: str, name: str) -> Topic:
-    """The topic ``name`` at ``kafka://host:port[,host:port]``, or in the folder that any other address names."""
+    """The topic ``name`` at ``kafka://host:port[,host:port]``, or in the folder that any other address names.
+
+    A Kafka address can end in options for the connector, such as ``?kafka.security.protocol=SSL``.
+    """
     if address.startswith(KAFKA_SCHEME):
-        return KafkaTopic(spark, address.removeprefix(KAFKA_SCHEME), name)
+        servers, _, options = address.removeprefix(KAFKA_SCHEME).partition("?")
+        return KafkaTopic(spark, servers, name, dict(parse_qsl(options)))
     return FolderTopic(spark, f"{address.rstrip('/')}/{name}")
 
 
@@ -103,9 +109,16 @@ class KafkaTopic:
 
     FORMAT = "kafka"
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, records_per_send: int = 2_000_000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        name: str,
+        options: Mapping[str, str] | None = None,
+        records_per_send: int = 2_000_000,
+    ):
         self.spark = spark
-        self.servers = servers
+        self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
         self.name = name
         self.records_per_send = records_per_send
 
@@ -122,7 +135,7 @@ class KafkaTopic:
             self._send(ordered, F.col("feed_id").cast("int").alias("partition"))
 
     def stream(self) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        options = {"startingOffsets": "earliest", **self.options, "subscribe": self.name}
         messages = self.spark.readStream.format(self.FORMAT).options(**options).load()
         return messages.select(
             F.col("partition").cast("long").alias("feed_id"),
@@ -133,6 +146,6 @@ class KafkaTopic:
         )
 
     def _send(self, records: DataFrame, *routing: Column) -> None:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
+        options = {"kafka.acks": "all", **self.options, "topic": self.name}
         messages = records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"), *routing)
         messages.write.format(self.FORMAT).options(**options).mode("append").save()

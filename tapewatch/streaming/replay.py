@@ -5,8 +5,8 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from tapewatch.scaling.lookup import estimated_bytes
 from tapewatch.scaling.quantiles import cut_points, with_slice
+from tapewatch.scaling.sizes import estimated_bytes
 from tapewatch.sinks import filesystem
 from tapewatch.sinks.scratch import scratch_folder
 from tapewatch.sources.archive import BATCH_BYTES
@@ -27,7 +27,7 @@ class Replay:
         self.spark = tables[0].sparkSession
         slices = slices or max(MIN_SLICES, math.ceil(estimated_bytes(tables[0]) / BATCH_BYTES))
         placed = [table.withColumn("place", order) for table in tables]
-        (cuts,) = cut_points(placed[0], ["place"], slices)
+        (cuts,) = cut_points(placed[0].select("place"), slices)
         self.folders = [scratch_folder(self.spark) for _ in tables]
         self.streams = []
         for table, rows, folder in zip(tables, placed, self.folders):

@@ -55,9 +55,9 @@ def file_of(file_name: str, lines: list[str | None], feed_id: int = 0, received_
     return [{**origin, "line_no": number, "line": line} for number, line in enumerate(["header", *lines], start=1)]
 
 
-def odd_tables() -> dict[str, list[dict]]:
+def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Tables with a hot stock, feed, file, key and instant, with every kind of dirt, and stored in no order."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     tables = {
         "ticks": in_arrival_order(_odd_ticks(chance)),
         "quote_lines": in_arrival_order(_odd_quote_lines(chance), "line_id"),

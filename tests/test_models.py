@@ -80,20 +80,35 @@ def test_clusters_are_tight_and_settled(spark, archive):
     assert own.sum() <= 0.5 * (points.to_numpy() ** 2).sum()
 
 
-def test_scores_are_mahalanobis_distances(spark, odd_archive):
-    scores = jobs.unusual_tick_scores(spark, odd_archive).toArrow().to_pandas()
-    assert_same_rows([(tick_id,) for tick_id in scores.tick_id], query(odd_archive, "SELECT tick_id FROM valid_ticks"))
-    features = {stock: own[unusual_ticks.FEATURES].to_numpy() for stock, own in scores.groupby("stock")}
-    covariances = {stock: np.cov(values.T, ddof=0) for stock, values in features.items()}
+def mahalanobis(features: dict[str, np.ndarray], usual: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    covariances = {stock: np.cov(values.T, ddof=0) for stock, values in usual.items()}
     market = np.mean(list(covariances.values()), axis=0)
-    for stock, values in features.items():
+    distances = {}
+    for stock, values in usual.items():
         own = len(values) / (len(values) + unusual_ticks.PRIOR_TICKS)
         blended = own * covariances[stock] + (1 - own) * market + unusual_ticks.VARIANCE_FLOOR * np.eye(3)
-        centred = values - values.mean(axis=0)
-        expected = np.sqrt((centred @ np.linalg.inv(blended) * centred).sum(axis=1))
+        centred = features[stock] - values.mean(axis=0)
+        distances[stock] = np.sqrt((centred @ np.linalg.inv(blended) * centred).sum(axis=1))
+    return distances
+
+
+def test_scores_are_mahalanobis_distances_from_the_ordinary_ticks(spark, odd_archive):
+    scores = jobs.unusual_tick_scores(spark, odd_archive).toArrow().to_pandas()
+    assert_same_rows([(tick_id,) for tick_id in scores.tick_id], query(odd_archive, "SELECT tick_id FROM valid_ticks"))
+    features = {stock: own[unusual_ticks.FEATURES].to_numpy() for stock, own in scores.groupby("stock")}
+    at_first = mahalanobis(features, features)
+    ordinary = {stock: values[at_first[stock] <= unusual_ticks.OUTLIER_SCORE] for stock, values in features.items()}
+    for stock, expected in mahalanobis(features, ordinary).items():
         assert scores.score[scores.stock == stock].to_numpy() == pytest.approx(expected)
 
 
+def test_misprinted_highs_are_among_the_highest_scores(spark, sample_archive):
+    misprints = "SELECT tick_id FROM valid_ticks WHERE low_price > 0 AND high_price > 50 * low_price"
+    scores = jobs.unusual_tick_scores(spark, sample_archive).toArrow().to_pandas()
+    ranks = scores.set_index("tick_id").score.rank(pct=True)
+    assert ranks[[tick_id for (tick_id,) in query(sample_archive, misprints)]].min() > 0.98
+
+
 def test_the_same_swing_is_unusual_only_for_a_calm_stock(spark, tmp_path):
     chance = np.random.default_rng(6)
     days = [date(2021, 1, 1) + timedelta(days=day) for day in range(301)]
@@ -105,7 +120,7 @@ def test_the_same_swing_is_unusual_only_for_a_calm_stock(spark, tmp_path):
     ]
     ticks += [tick(stock, days[-1], 80.0, 100.0, volume=3000.0) for stock in usual_range]
     scores = jobs.unusual_tick_scores(spark, write_archive(tmp_path, ticks=in_arrival_order(ticks)))
-    assert rows(scores.where("score > 5"), "stock", "trade_date", "main_cause") == [("CALM", days[-1], "log_range")]
+    assert rows(scores.where("score > 5"), "stock", "trade_date", "main_cause") == [("CALM", days[-1], "swing")]
 
 
 def test_models_with_nothing_to_learn_from_still_answer(spark, tmp_path):

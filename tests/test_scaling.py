@@ -70,10 +70,10 @@ def test_a_large_tie_is_split_by_its_rank(skewed):
 
 
 def test_tiles_of_a_crowded_signature_meet_each_pair_once(spark):
-    signed = spark.range(40).select((F.col("id") < 35).cast("long").alias("signature"), "id")
-    matches = signature_matches(signed, "id", lambda a, b: (a["id"] + b["id"]) % 3 == 0, tile_rows=6)
-    expected = [(a, b) for a, b in combinations(range(40), 2) if (a < 35) == (b < 35) and (a + b) % 3 == 0]
-    assert rows(matches, "a.id", "b.id") == expected
+    signed = spark.range(40).select((F.col("id") < 35).cast("long").alias("signature"), F.col("id").alias("item"))
+    matches = signature_matches(signed, lambda a, b: a["item"] < b["item"], F.col("item") % 2 == 0, tile_rows=6)
+    expected = [(a, b) for a, b in combinations(range(40), 2) if (a < 35) == (b < 35) and a % 2 == 0]
+    assert rows(matches, "a.item", "b.item") == expected
 
 
 @pytest.mark.parametrize(("min_shared", "min_overlap"), [(6, 0.5), (2, 0.2), (3, 0.9), (4, 1.0)])

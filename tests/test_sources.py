@@ -85,7 +85,7 @@ def stand_in_connector(spark, tmp_path, monkeypatch):
 
     class Reader(SimpleDataSourceStreamReader):
         def __init__(self, options):
-            assert options["startingOffsets"] == "earliest"
+            assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("earliest", "100")
             self.folder = Path(root, options["kafka.bootstrap.servers"], options["subscribe"])
 
         def initialOffset(self):
@@ -124,7 +124,8 @@ def test_each_feed_reaches_its_kafka_partition_in_order(spark, stand_in_connecto
     sender = KafkaTopic(spark, "broker.invalid:9092", "lines", records_per_send=3)
     sender.publish_in_order(spark.createDataFrame(records, FolderTopic.SCHEMA))
 
-    lines = drain(as_lines(open_topic(spark, "kafka://broker.invalid:9092", "lines").stream()), tmp_path)
+    topic = open_topic(spark, "kafka://broker.invalid:9092?maxOffsetsPerTrigger=100", "lines")
+    lines = drain(as_lines(topic.stream()), tmp_path)
     received = [(feed, line) for feed, _, line in rows(lines, "feed_id", "line_id", "line")]
     assert received == [(feed, f"é{number}") for feed in (0, 1) for number in range(5)]
     assert set(rows(lines, "received_at")) == {(datetime(2021, 6, 1, 12),)}

@@ -95,6 +95,7 @@ def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
     assert [filesystem.exists(spark, folder) for folder in (before, inside, after)] == [True, False, True]
 
 
-def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        filesystem.TemporaryFolder(spark, str(tmp_path))
+def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
+    (tmp_path / "kept").touch()
+    filesystem.TemporaryFolder(spark, str(tmp_path)).remove()
+    assert filesystem.children(spark, str(tmp_path)) == ["kept"]
