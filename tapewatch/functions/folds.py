@@ -28,3 +28,11 @@ Folds = Mapping[str, Fold]
 def aggregates(folds: Folds) -> list[Column]:
     """One aggregate per folded column, under that column's name."""
     return [fold.aggregate(name).alias(name) for name, fold in folds.items()]
+
+
+def place_by_place(fold: Fold, size: int) -> Fold:
+    """The same fold for arrays of ``size`` values, each place on its own."""
+    return Fold(
+        lambda arrays: F.array(*[fold.aggregate(F.get(arrays, place)) for place in range(size)]),
+        lambda left, right: F.coalesce(F.zip_with(left, right, lambda a, b: fold.combine(a, b)), left, right),
+    )

@@ -8,6 +8,7 @@ from tapewatch.plans.anomaly_reports import (
     anomaly_aftermath,
     anomaly_episodes,
     anomaly_parameter_sweep,
+    false_alarms,
     hopping_window_ranges,
     market_stress_windows,
     split_adjusted_anomalies,
@@ -23,6 +24,7 @@ from tapewatch.plans.daily_reports import (
     daily_market_breadth,
     max_drawdown,
     rolling_close_stats,
+    share_splits,
     smoothed_daily_range,
     trailing_year_range,
 )
@@ -52,6 +54,7 @@ from tapewatch.plans.monthly_reports import (
 )
 from tapewatch.plans.published import newest_anomalies, newest_months, published_key_catalog, record_regressions
 from tapewatch.plans.quality import (
+    feed_health,
     file_delivery_report,
     missing_trading_days,
     replayed_quote_lines,
@@ -87,6 +90,8 @@ __all__ = [
     "daily_market_breadth",
     "enriched_ticks",
     "exchange_monthly_totals",
+    "false_alarms",
+    "feed_health",
     "file_delivery_report",
     "grace_period_sweep",
     "hopping_window_ranges",
@@ -113,6 +118,7 @@ __all__ = [
     "record_regressions",
     "replayed_quote_lines",
     "rolling_close_stats",
+    "share_splits",
     "smoothed_daily_range",
     "split_adjusted_anomalies",
     "stock_profile_clusters",

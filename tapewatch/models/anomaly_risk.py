@@ -3,14 +3,14 @@
 import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.prices import relative_range
 from tapewatch.models import TRAINING_END
-from tapewatch.operators.windows import DEFAULT_RULE, AnomalyRule, daily_ranges
+from tapewatch.models.linear import fit_linear
+from tapewatch.operators.series import by_date, daily_ranges
+from tapewatch.operators.windows import DEFAULT_RULE, AnomalyRule
 from tapewatch.plans.inputs import read_ticks
 from tapewatch.sinks.scratch import materialize
 
@@ -20,7 +20,7 @@ SMALLEST_RANGE = 1e-3
 
 def _features(rule: AnomalyRule) -> dict[str, Column]:
     """What is known of a stock at the end of a day. No frame reaches past the current row."""
-    history = Window.partitionBy("stock").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    history = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     recent = history.rowsBetween(1 - RECENT_DAYS, Window.currentRow)
     log_range = F.ln(F.greatest(relative_range(), F.lit(SMALLEST_RANGE)))
     wild_days = F.count_if(rule.exceeded_by(relative_range())).over(history)
@@ -37,8 +37,8 @@ def _features(rule: AnomalyRule) -> dict[str, Column]:
 
 def labelled_days(ticks: DataFrame, rule: AnomalyRule) -> DataFrame:
     """Each stock's days with their features, and as ``outcome`` whether the window that follows is anomalous."""
-    days = daily_ranges(ticks).withColumn("day", F.unix_date("trade_date"))
-    ahead = Window.partitionBy("stock").orderBy("day").rangeBetween(1, rule.window_days)
+    days = daily_ranges(ticks)
+    ahead = by_date().rangeBetween(1, rule.window_days)
     features = _features(rule)
     days = days.withColumns({**features, "next_low": F.min("low").over(ahead), "next_high": F.max("high").over(ahead)})
     outcome = rule.exceeded_by(relative_range("next_low", "next_high")).eqNullSafe(True)
@@ -54,15 +54,11 @@ def anomaly_risk_model(
     With nothing to tell the outcomes apart by, the risk is their smoothed rate.
     """
     days = materialize(labelled_days(read_ticks(spark, data_dir), rule))
-    examples = VectorAssembler(inputCols=list(_features(rule)), outputCol="features").transform(days)
-    training = examples.where(F.col("trade_date") < training_end - datetime.timedelta(days=rule.window_days))
-    later = examples.where(F.col("trade_date") >= training_end)
-
+    training = days.where(F.col("trade_date") < training_end - datetime.timedelta(days=rule.window_days))
     count, anomalous = training.agg(F.count("*"), F.count_if("outcome")).first()
     if 0 < anomalous < count:
         learner = LogisticRegression(regParam=1 / count, maxIter=25, tol=1e-4)
-        model = learner.fit(training.withColumn("label", F.col("outcome").cast("double")))
-        scored = model.transform(later).withColumn("risk", vector_to_array(F.col("probability"))[1])
+        risk = 1 / (1 + F.exp(-fit_linear(learner, training, list(_features(rule)), "outcome")))
     else:
-        scored = later.withColumn("risk", F.lit((anomalous + 1) / (count + 2)))
-    return scored.select("stock", "trade_date", "outcome", "risk")
+        risk = F.lit((anomalous + 1) / (count + 2))
+    return days.where(F.col("trade_date") >= training_end).select("stock", "trade_date", "outcome", risk.alias("risk"))

@@ -2,13 +2,13 @@
 
 import datetime
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.dates import month_number, month_start, year_and_month
 from tapewatch.models import TRAINING_END
+from tapewatch.models.linear import fit_linear
 from tapewatch.plans.inputs import read_ticks
 from tapewatch.sinks.scratch import materialize
 
@@ -73,15 +73,13 @@ def next_month_volume_forecast(
     With too little to train on, the forecast is the month's own volume.
     """
     months = materialize(monthly_examples(read_ticks(spark, data_dir)))
-    examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(months)
-    training = examples.where((F.add_months("month_start", 2) <= training_end) & F.col("growth").isNotNull())
-    later = examples.where(F.col("month_start") >= training_end)
-
+    training = months.where((F.add_months("month_start", 2) <= training_end) & F.col("growth").isNotNull())
     count, spread = training.agg(F.count("*"), F.stddev("growth")).first()
     if count > len(FEATURES) + 1 and spread > 0:
-        scored = LinearRegression(labelCol="growth", regParam=1 / count, solver="normal").fit(training).transform(later)
+        growth = fit_linear(LinearRegression(regParam=1 / count, solver="normal"), training, FEATURES, "growth")
     else:
-        scored = later.withColumn("prediction", F.lit(0.0))
-    log_forecast = F.least(_log(F.col("volume_sum")) + F.col("prediction"), F.lit(MAX_LOG_VOLUME))
+        growth = F.lit(0.0)
+    log_forecast = F.least(_log(F.col("volume_sum")) + growth, F.lit(MAX_LOG_VOLUME))
     forecast = F.greatest(F.expm1(log_forecast), F.lit(0.0)).alias("forecast")
-    return scored.select(*year_and_month(), "stock", "volume_sum", "next_volume", forecast)
+    later = months.where(F.col("month_start") >= training_end)
+    return later.select(*year_and_month(), "stock", "volume_sum", "next_volume", forecast)

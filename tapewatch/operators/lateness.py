@@ -5,17 +5,20 @@ feed: it can only move at the first quote of each date, so a table of one row pe
 settles every quote with a lookup.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewatch.functions.folds import aggregates
-from tapewatch.operators.windows import RANGE, AnomalyRule, daily_ranges, spread_over_windows
+from tapewatch.functions.dates import FIRST_DATE
+from tapewatch.operators.windows import AnomalyRule, window_entries
 from tapewatch.scaling.lookup import lookup
 
 BEFORE_ALL_IDS = -(2**63)
 
+# The strides of a binary search over a feed's dates. They span more days than there are up to the year 9999.
+SEARCH_STRIDES = [2**power for power in reversed(range(22))]
+
 
 def first_arrivals(quotes: DataFrame, arrival: str, previous: DataFrame | None = None) -> DataFrame:
     """The ``first_id`` in the column ``arrival`` of each ``feed_id`` and ``trade_date``.
@@ -50,7 +53,9 @@ def with_days_late(
     return judged.withColumn("days_late", F.greatest(F.lit(0), *reached)).drop("overtaken_at")
 
 
-def with_stream_date(quotes: DataFrame, arrivals: DataFrame, arrival: str) -> DataFrame:
+def with_stream_date(
+    quotes: DataFrame, arrivals: DataFrame, arrival: str, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add the exact ``stream_date`` at each quote. This searches the feed's dates, so pass only quotes that need it."""
     newer = Window.partitionBy("feed_id").orderBy(F.desc("trade_date"))
     advances = arrivals.withColumn("advances", F.col("first_id") == F.min("first_id").over(newer)).where("advances")
@@ -58,23 +63,22 @@ def with_stream_date(quotes: DataFrame, arrivals: DataFrame, arrival: str) -> Da
     in_order = F.sort_array(F.collect_list(F.struct("first_id", "trade_date")))
     steps = advances.groupBy("feed_id").agg(in_order.alias("step"))
     steps = steps.select("feed_id", F.col("step.first_id").alias("ids"), F.col("step.trade_date").alias("dates"))
-    passed = F.size(F.filter("ids", lambda first_id: first_id <= F.col(arrival)))
-    return lookup(quotes, steps, ["feed_id"]).select(*quotes.columns, F.get("dates", passed - 1).alias("stream_date"))
 
+    def advance(place: Column, stride: Column) -> Column:
+        return F.when(F.get("ids", place + stride) <= F.col(arrival), place + stride).otherwise(place)
 
-def enters_window(rule: AnomalyRule) -> Column:
-    """For a quote with ``days_late`` and one of its windows: whether the window was still open when it arrived."""
-    return F.datediff(rule.end_date(), "trade_date") + rule.grace_days > F.col("days_late")
+    last_step = F.aggregate(F.lit(SEARCH_STRIDES), F.lit(0), advance)
+    searched = lookup(quotes, steps, ["feed_id"], keys_like=keys_like)
+    return searched.select(*quotes.columns, F.get("dates", last_step).alias("stream_date"))
 
 
-def judged_days(quotes: DataFrame, rule: AnomalyRule, by: Sequence[str] = ("stock",)) -> DataFrame:
-    """Daily ranges of quotes with ``days_late``, kept apart by their lateness and spread over their windows."""
-    return spread_over_windows(daily_ranges(quotes, by=[*by, "days_late"]).repartition(*by), rule)
+def first_open_start(rule: AnomalyRule) -> Column:
+    """For a quote with ``days_late``: the start of its earliest window that was still open, or else the next day."""
+    lost = F.greatest(F.col("days_late") - rule.grace_days, F.lit(0))
+    return F.greatest(F.date_add("trade_date", lost + 1 - rule.window_days), F.lit(FIRST_DATE))
 
 
-def on_time_ranges(
-    quotes: DataFrame, arrivals: DataFrame, arrival: str, rule: AnomalyRule, by: Sequence[str] = ("stock",)
-) -> DataFrame:
-    """``low`` and ``high`` per stock and window, of the quotes that arrived while the window was open."""
-    days = judged_days(with_days_late(quotes, arrivals, arrival, closing_delays(rule)), rule, by)
-    return days.where(enters_window(rule)).groupBy(*by, "start_date").agg(*aggregates(RANGE))
+def on_time_entries(quotes: DataFrame, arrivals: DataFrame, arrival: str, rule: AnomalyRule) -> DataFrame:
+    """The ``window_entries`` of quotes, narrowed to the windows that were open when each quote arrived."""
+    judged = with_days_late(quotes, arrivals, arrival, closing_delays(rule))
+    return window_entries(judged, rule).withColumn("first_start", first_open_start(rule))

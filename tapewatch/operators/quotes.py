@@ -1,13 +1,13 @@
 """What makes a quote usable, both as a delivered text line and as a typed tick of the archive."""
 
+import math
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.dates import DATE_PATTERN, FIRST_DATE
-from tapewatch.functions.prices import is_amount
 from tapewatch.functions.text import leading_fields
 from tapewatch.scaling.latest import latest
 
@@ -17,7 +17,7 @@ NUMBERS = (*PRICES, "adj_close", "volume")
 
 # The rough shape of a quote line: six plain numbers in a row, anywhere after the date. (?d) lets only \n end a line.
 LINE_SHAPE = r"(?d)^\d{4}-\d{2}-\d{2}T.*,(\d+(\.\d+)?,){6}.+$"
-NUMBERS_IN_PLACE = rf"\A{DATE_PATTERN}T[^,]*+,(?:\d++(?:\.\d++)?,){{6}}"
+NUMBERS_IN_PLACE = rf"\A{DATE_PATTERN}T[^,]*," + r"\d+(?:,|\.\d+,)" * len(NUMBERS)
 FIELDS_IN_PLACE = rf"{NUMBERS_IN_PLACE}[^,]"
 
 
@@ -65,26 +65,31 @@ def _is_complete() -> Column:
 
 
 def _has_amounts() -> Column:
-    return reduce(and_, [is_amount(F.col(name)) for name in NUMBERS])
+    """Whether no number is negative or infinite. Spark sorts NaN above infinity, so NaN fails too."""
+    return (F.least(*NUMBERS) >= 0) & (F.greatest(*NUMBERS) < math.inf)
+
+
+def is_valid_tick() -> Column:
+    """Whether a tick has no null column, a stock, a date from 1960 on, and six finite, non-negative numbers."""
+    return _is_complete() & _has_amounts() & (F.col("trade_date") >= FIRST_DATE)
 
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:
-    """The ticks with no null column, a stock, a date from 1960 on, and six finite, non-negative numbers."""
-    return ticks.where(_is_complete() & _has_amounts() & (F.col("trade_date") >= FIRST_DATE))
+    """The ticks that pass ``is_valid_tick``."""
+    return ticks.where(is_valid_tick())
 
 
-def tick_problems(ticks: DataFrame) -> DataFrame:
-    """The ticks that are invalid or whose prices contradict each other, each with its first ``problem``."""
+def tick_problem() -> Column:
+    """The first reason why a tick is invalid, or why its prices contradict each other; null if there is none."""
     low, high = F.col("low_price"), F.col("high_price")
-    problem = (
+    return (
         F.when(~_is_complete(), "missing")
         .when(~_has_amounts(), "bad_number")
         .when(F.col("trade_date") < FIRST_DATE, "before_1960")
-        .when(reduce(or_, [F.col(name) == 0 for name in PRICES]), "zero_price")
+        .when(F.least(*PRICES) == 0, "zero_price")
         .when(high < low, "high_below_low")
         .when(~F.col("open_price").between(low, high) | ~F.col("close_price").between(low, high), "outside_range")
     )
-    return ticks.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
 def daily_quotes(quotes: DataFrame, arrival: str = "tick_id") -> DataFrame:

@@ -63,7 +63,8 @@ class Document:
 def _typed(member: Column, kind: str) -> Column:
     if kind == "double":
         return member
-    text = F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    # Of all JSON values, only a string can be cast to binary.
+    text = member.try_cast("binary").cast("string")
     return calendar_date(text) if kind == "date" else text
 
 
@@ -147,9 +148,11 @@ def line_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Da
     blocked = lines.where(F.col("line").isNotNull()).withColumn("block", F.floor(F.col("line_no") / lines_per_block))
     starts = with_offsets(blocked.groupBy(*block).count(), ["feed_id"], ["file_name", "block"], "count")
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy("line_no", "line_id")) - 1
-    return blocked.join(starts, block).select(
+    # Numbering leaves the lines sorted by block, so a merge join adds no work on their side.
+    numbered = blocked.withColumn("in_block", in_block).join(starts.hint("merge"), block)
+    return numbered.select(
         "feed_id",
-        (F.col("offset") + in_block).alias("record_no"),
+        (F.col("offset") + F.col("in_block")).alias("record_no"),
         line_hash(F.col("line")).alias("record_key"),
         F.col("line").alias("record_value"),
     )

@@ -4,21 +4,30 @@ They all take one row per stock and day, so a window over a stock is bounded by
 """
 
 import math
+from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapewatch.functions.prices import relative_range
+from tapewatch.functions.dates import FIRST_DATE
+from tapewatch.functions.prices import RANGE, relative_range
 from tapewatch.operators.quotes import daily_quotes
-from tapewatch.operators.windows import daily_ranges
 
 # exp() of this still fits a double with room to spare, while exp() of its negative no longer counts in a sum.
 SAFE_EXPONENT = 500
 
 
 def by_date() -> WindowSpec:
-    """A stock's days in calendar order."""
-    return Window.partitionBy("stock").orderBy("trade_date")
+    """A stock's days in calendar order. The bounds of a ``rangeBetween`` count days."""
+    return Window.partitionBy("stock").orderBy(F.unix_date("trade_date"))
+
+
+def daily_ranges(quotes: DataFrame, *extra: Column) -> DataFrame:
+    """``low``, ``high`` and any ``extra`` aggregates per stock and ``trade_date``."""
+    prices = [F.min("low_price").alias("low"), F.max("high_price").alias("high")]
+    return quotes.groupBy("stock", "trade_date").agg(*prices, *extra)
 
 
 def adjusted_closes(ticks: DataFrame) -> DataFrame:
@@ -89,6 +98,29 @@ def trailing_ranges(days: DataFrame, span_days: int) -> DataFrame:
     )
 
 
+def ranges_by_length(days: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """From ``daily_ranges``, the ``low_<length>`` and ``high_<length>`` of the windows from each day number ``start``.
+
+    A stock's days are padded with the quoteless days on which a window can start; a window without quotes is null.
+    Each length is pieced together from a few windows of the next shorter one, so long windows cost no more than short.
+    """
+    day = F.unix_date("trade_date")
+    first_start = F.greatest(day - (max(lengths) - 1), F.lag(day).over(by_date()) + 1, F.unix_date(F.lit(FIRST_DATE)))
+    padded = days.withColumn("first_start", first_start).withColumn("start", F.explode(F.sequence("first_start", day)))
+    one_day = [F.when(F.col("start") == day, F.col(name)).alias(f"{name}_1") for name in RANGE]
+    windows = padded.select("stock", "start", *one_day)
+    by_start = Window.partitionBy("stock").orderBy("start")
+
+    def pieced(name: str, shorter: int, length: int) -> Column:
+        offsets = [*range(shorter, length - shorter, shorter), length - shorter]
+        piece = F.col(f"{name}_{shorter}")
+        return reduce(RANGE[name].combine, [F.lead(piece, offset).over(by_start) for offset in offsets], piece)
+
+    for shorter, length in pairwise(sorted({1, *lengths})):
+        windows = windows.withColumns({f"{name}_{length}": pieced(name, shorter, length) for name in RANGE})
+    return windows
+
+
 def deepest_falls(closes: DataFrame) -> DataFrame:
     """Each stock's greatest ``drawdown`` from an earlier peak, with the days of peak, trough and recovery."""
     peaked = closes.withColumn("peak", F.max(_earliest_greatest(F.col("adj_close"))).over(by_date()))
@@ -105,6 +137,26 @@ def deepest_falls(closes: DataFrame) -> DataFrame:
     )
 
 
+def adjustment_steps(quotes: DataFrame, least_ratio: float) -> DataFrame:
+    """The ``daily_quotes`` at which the printed close shifts against the adjusted one by a ``ratio``, and stays there.
+
+    A wrong adjusted close shifts it too, but only for one quote. So the quotes before and after must show no shift.
+    """
+    priced = quotes.where((F.col("close_price") > 0) & (F.col("adj_close") > 0))
+    factors = priced.withColumn("factor", F.col("adj_close") / F.col("close_price"))
+
+    def ratio(quotes_back: int) -> Column:
+        newer, older = (F.lag("factor", back).over(by_date()) for back in (quotes_back, quotes_back + 1))
+        return F.try_divide(newer, older)
+
+    def shifts(name: str) -> Column:
+        return (F.col(name) >= least_ratio) | (F.col(name) * least_ratio <= 1)
+
+    compared = factors.withColumns({"ratio_before": ratio(1), "ratio": ratio(0), "ratio_after": ratio(-1)})
+    lasting = compared.where(shifts("ratio") & ~shifts("ratio_before") & ~shifts("ratio_after"))
+    return lasting.select(*quotes.columns, "ratio")
+
+
 def exponentially_smoothed(ranges: DataFrame, weight: float) -> DataFrame:
     """Add ``smoothed``: the first ``day_range``, then ``weight`` of each new one plus the rest of the previous result.
 

@@ -1,6 +1,6 @@
 """The symbol directory: which stocks are listed, and under which name."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.dates import epoch_micros
@@ -18,6 +18,9 @@ NO_NAME = "Not Found"
 # The fields of a symbol line, in order.
 FIELDS = ("traded", "symbol", "name", "exchange", "is_fund", "lot_size")
 
+# A stock's history of names is kept in one row if it is no longer than this.
+SHORT_HISTORY = 32
+
 
 def name_or_default(name: Column) -> Column:
     """The name, or ``Not Found`` where it is null or empty."""
@@ -58,9 +61,30 @@ def only_listed(quotes: DataFrame, names: DataFrame, keys_like: DataFrame | None
 def with_names_at_arrival(ticks: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the ``stock_name`` and ``line_id`` in force at each tick's ``received_at``; drop the ticks without any.
 
-    ``versions`` holds one name per stock and ``received_at``. Names and ticks are laid on one time line per stock, and
-    the newest name is carried along it, so the work is their sum rather than their product.
+    ``versions`` holds one name per stock and ``received_at``. Nearly all stocks have few, and their ticks pick from
+    that short list. The others take a way whose work is the sum of their ticks and names rather than the product.
     """
+    often_named = versions.groupBy("stock").count().where(F.col("count") > SHORT_HISTORY).select("stock")
+    if often_named.isEmpty():
+        return _named_from_list(ticks, versions)
+    often_named = materialize(often_named)
+    listed = _named_from_list(ticks, materialize(lookup(versions, often_named, ["stock"], "left_anti")))
+    their_ticks, their_versions = (lookup(rows, often_named, ["stock"], "left_semi") for rows in (ticks, versions))
+    return listed.unionByName(_named_along_time_line(materialize(their_ticks), their_versions))
+
+
+def _named_from_list(ticks: DataFrame, versions: DataFrame) -> DataFrame:
+    until = F.lead("received_at").over(Window.partitionBy("stock").orderBy("received_at"))
+    period = F.struct(F.col("received_at").alias("since"), "until", "stock_name", "line_id")
+    histories = versions.withColumn("until", until).groupBy("stock").agg(F.collect_list(period).alias("periods"))
+    choices = lookup(ticks, histories, ["stock"]).select(*ticks.columns, F.inline("periods"))
+    arrival, until = F.col("received_at"), F.col("until")
+    in_force = choices.where((F.col("since") <= arrival) & (until.isNull() | (arrival < until)))
+    return in_force.select(*ticks.columns, "stock_name", "line_id")
+
+
+def _named_along_time_line(ticks: DataFrame, versions: DataFrame) -> DataFrame:
+    """Lay a stock's names and ticks on one time line, and carry the newest name along it."""
     named = versions.select("stock", "received_at", F.struct("received_at", "line_id", "stock_name").alias("name"))
     time_line = ticks.unionByName(named, allowMissingColumns=True)
     time_line = time_line.withColumn("instant", epoch_micros(F.col("received_at")))

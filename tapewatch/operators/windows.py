@@ -1,9 +1,11 @@
 """Hopping windows of calendar days, and the rule that makes one anomalous.
 
-Quotes are first folded into one row per stock and day. From there on a stock's rows are bounded by the calendar,
-however often it is quoted, so they can share a partition, and the windows are built without another shuffle.
+A quote lies in as many windows as a window has days. Instead of being copied once for each, it is folded into one row
+per stock and week, which holds the seven windows that start in that week side by side. That is a single aggregate with
+no sort. Each task folds its own quotes first, so a busy stock reaches the shuffle as one row per task and week.
 """
 
+import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,10 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.dates import FIRST_DATE
-from tapewatch.functions.folds import MAX, MIN, SUM, aggregates
-from tapewatch.functions.prices import relative_range
+from tapewatch.functions.folds import MAX, MIN, SUM, Folds, aggregates
+from tapewatch.functions.prices import RANGE, relative_range
+from tapewatch.scaling.lookup import lookup
+from tapewatch.sinks.scratch import materialize
 
-RANGE = {"low": MIN, "high": MAX}
+# Weeks begin on Saturday, so that all three-day windows of a weekday's quote start in the same week.
+FIRST_WEEK = datetime.date(1959, 12, 26)
+WEEK_DAYS = 7
+
+# A relative range only grows as quotes are added to it, but rounding can take back this much.
+ROUNDING_SLACK = 1e-12
 
 
 @dataclass(frozen=True)
@@ -41,6 +50,14 @@ class AnomalyRule:
         """Whether a relative range is anomalous. Exactly the threshold is not; a null range gives null."""
         return price_range > self.threshold
 
+    def reached_by(self, price_range: Column) -> Column:
+        """Whether some of the quotes behind a relative range, taken on their own, could be anomalous."""
+        return price_range > self.threshold - ROUNDING_SLACK
+
+    def first_start(self) -> Column:
+        """The first day of the earliest window that holds ``trade_date``."""
+        return F.greatest(F.date_sub("trade_date", self.window_days - 1), F.lit(FIRST_DATE))
+
     def end_date(self) -> Column:
         """The first day after the window that begins on ``start_date``."""
         return F.date_add("start_date", self.window_days)
@@ -49,29 +66,53 @@ class AnomalyRule:
 DEFAULT_RULE = AnomalyRule()
 
 
-def daily_ranges(quotes: DataFrame, *extra: Column, by: Sequence[str] = ("stock",)) -> DataFrame:
-    """``low``, ``high``, ``tick_count`` and any ``extra`` aggregates per stock and ``trade_date``."""
-    return quotes.groupBy(*by, "trade_date").agg(
-        F.min("low_price").alias("low"), F.max("high_price").alias("high"), F.count("*").alias("tick_count"), *extra
-    )
+def window_entries(quotes: DataFrame, rule: AnomalyRule) -> DataFrame:
+    """Add the ``low`` and ``high`` that each quote brings to the windows from ``first_start`` to ``last_start``."""
+    prices = {"low": F.col("low_price"), "high": F.col("high_price")}
+    return quotes.withColumns({**prices, "first_start": rule.first_start(), "last_start": F.col("trade_date")})
 
 
-def spread_over_windows(days: DataFrame, rule: AnomalyRule) -> DataFrame:
-    """Repeat each row for every window that holds its ``trade_date``, with that window's ``start_date``."""
-    offsets = days.withColumn("day_in_window", F.explode(F.sequence(F.lit(0), F.lit(rule.window_days - 1))))
-    spread = offsets.withColumn("start_date", F.date_sub("trade_date", "day_in_window")).drop("day_in_window")
-    return spread.where(F.col("start_date") >= FIRST_DATE)
+def fold_weeks(entries: DataFrame, folds: Folds = RANGE, by: Sequence[str] = ("stock",)) -> DataFrame:
+    """Fold ``window_entries`` per stock and ``week``. Each folded column becomes an array, with a place per window."""
+    first, last = (F.datediff(bound, F.lit(FIRST_WEEK)) for bound in ("first_start", "last_start"))
+    week_days = F.sequence(first - first % WEEK_DAYS, last, F.lit(WEEK_DAYS))
+    week_day = F.col("week_day")
+    weeks = entries.where(first <= last).withColumn("week_day", F.explode(week_days))
+    weeks = weeks.select(*by, *folds, week_day, (first - week_day).alias("first"), (last - week_day).alias("last"))
 
+    entered = [F.expr(f"first <= {place} AND last >= {place}") for place in range(WEEK_DAYS)]
 
-def describe_windows(windows: DataFrame, rule: AnomalyRule) -> DataFrame:
-    """Add ``end_date`` and ``high_low_diff`` to rows of ``start_date``, ``low`` and ``high``."""
-    return windows.withColumns({"end_date": rule.end_date(), "high_low_diff": relative_range()})
+    def side_by_side(name: str) -> Column:
+        value = F.col(name)
+        return F.array(*[folds[name].aggregate(F.when(is_in, value)) for is_in in entered]).alias(name)
+
+    week = F.date_add(F.lit(FIRST_WEEK), week_day).alias("week")
+    return weeks.groupBy(*by, week).agg(*map(side_by_side, folds))
+
+
+def unpack_weeks(weeks: DataFrame, folds: Folds = RANGE) -> DataFrame:
+    """From ``fold_weeks``, one row per window that holds a quote, with its ``start_date``."""
+    place = F.col("place")
+    windows = weeks.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WEEK_DAYS - 1))))
+    own_values = {name: F.get(name, place) for name in folds}
+    windows = windows.withColumns({"start_date": F.date_add("week", place), **own_values})
+    return windows.where(F.col("high").isNotNull()).drop("week", "place")
+
+
+def fold_windows(entries: DataFrame, folds: Folds = RANGE) -> DataFrame:
+    """Fold ``window_entries`` per stock and ``start_date``."""
+    return unpack_weeks(fold_weeks(entries, folds), folds)
 
 
 def window_ranges(quotes: DataFrame, rule: AnomalyRule) -> DataFrame:
     """The price range and ``tick_count`` of every stock and window that holds a quote."""
-    spread = spread_over_windows(daily_ranges(quotes).repartition("stock"), rule)
-    return describe_windows(spread.groupBy("stock", "start_date").agg(*aggregates({**RANGE, "tick_count": SUM})), rule)
+    entries = window_entries(quotes, rule).withColumn("tick_count", F.lit(1))
+    return describe_windows(fold_windows(entries, {**RANGE, "tick_count": SUM}), rule)
+
+
+def describe_windows(windows: DataFrame, rule: AnomalyRule) -> DataFrame:
+    """Add ``end_date`` and ``high_low_diff`` to rows of ``start_date``, ``low`` and ``high``."""
+    return windows.withColumns({"end_date": rule.end_date(), "high_low_diff": relative_range()})
 
 
 def only_anomalous(windows: DataFrame, rule: AnomalyRule) -> DataFrame:
@@ -81,7 +122,12 @@ def only_anomalous(windows: DataFrame, rule: AnomalyRule) -> DataFrame:
 
 def anomalous_windows(quotes: DataFrame, rule: AnomalyRule) -> DataFrame:
     """Every anomalous stock and window, counting all quotes however late they came."""
-    return only_anomalous(window_ranges(quotes, rule), rule)
+    return only_anomalous(fold_windows(window_entries(quotes, rule)), rule)
+
+
+def with_each_day(spans: DataFrame) -> DataFrame:
+    """Repeat each row for every ``trade_date`` from its ``start_date`` up to, but without, its ``end_date``."""
+    return spans.withColumn("trade_date", F.explode(F.sequence("start_date", F.date_sub("end_date", 1))))
 
 
 def episodes(quotes: DataFrame, rule: AnomalyRule) -> DataFrame:
@@ -96,8 +142,7 @@ def episodes(quotes: DataFrame, rule: AnomalyRule) -> DataFrame:
         .agg(*aggregates({"start_date": MIN, "end_date": MAX}), F.count("*").alias("window_count"), *aggregates(RANGE))
         .drop("episode")
     )
-    days = daily_ranges(quotes).repartition("stock").withColumnsRenamed({"low": "day_low", "high": "day_high"})
+    inside = lookup(quotes, materialize(with_each_day(merged)), ["stock", "trade_date"])
     day = F.col("trade_date")
-    first_hits = [F.min(F.when(F.col(f"day_{side}") == F.col(side), day)).alias(f"{side}_date") for side in RANGE]
-    inside = merged.join(days, "stock").where((day >= F.col("start_date")) & (day < F.col("end_date")))
+    first_hits = [F.min(F.when(F.col(f"{side}_price") == F.col(side), day)).alias(f"{side}_date") for side in RANGE]
     return inside.groupBy(*merged.columns).agg(*first_hits)

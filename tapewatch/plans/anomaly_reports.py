@@ -3,21 +3,20 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.functions.dates import FIRST_DATE
 from tapewatch.functions.folds import MAX, MIN, aggregates
-from tapewatch.functions.prices import relative_range
-from tapewatch.operators.series import by_date
+from tapewatch.functions.prices import RANGE, relative_range
+from tapewatch.operators.quotes import tick_problem
+from tapewatch.operators.series import by_date, daily_ranges, ranges_by_length
 from tapewatch.operators.windows import (
     DEFAULT_RULE,
-    RANGE,
     AnomalyRule,
-    daily_ranges,
     episodes,
+    fold_windows,
     only_anomalous,
-    spread_over_windows,
+    window_entries,
     window_ranges,
 )
 from tapewatch.plans.inputs import read_ticks
@@ -40,28 +39,36 @@ def split_adjusted_anomalies(spark: SparkSession, data_dir: str, rule: AnomalyRu
     """Measure each window on printed and on split-adjusted prices, to tell real swings from share splits."""
     ticks = read_ticks(spark, data_dir).where((F.col("close_price") > 0) & (F.col("adj_close") > 0))
     factor = F.col("adj_close") / F.col("close_price")
-    days = daily_ranges(
-        ticks,
-        F.min(F.col("low_price") * factor).alias("adjusted_low"),
-        F.max(F.col("high_price") * factor).alias("adjusted_high"),
-    )
-    windows = (
-        spread_over_windows(days.repartition("stock"), rule)
-        .groupBy("stock", "start_date")
-        .agg(*aggregates({**RANGE, "adjusted_low": MIN, "adjusted_high": MAX}))
-        .select(
-            "stock",
-            "start_date",
-            rule.end_date().alias("end_date"),
-            relative_range().alias("printed_diff"),
-            relative_range("adjusted_low", "adjusted_high").alias("adjusted_diff"),
-        )
+    entries = window_entries(ticks, rule).withColumns({f"adjusted_{side}": F.col(side) * factor for side in RANGE})
+    windows = fold_windows(entries, {**RANGE, "adjusted_low": MIN, "adjusted_high": MAX}).select(
+        "stock",
+        "start_date",
+        rule.end_date().alias("end_date"),
+        relative_range().alias("printed_diff"),
+        relative_range("adjusted_low", "adjusted_high").alias("adjusted_diff"),
     )
     printed, adjusted = rule.exceeded_by(F.col("printed_diff")), rule.exceeded_by(F.col("adjusted_diff"))
     verdict = F.when(printed & adjusted, "both").when(printed, "printed_only").otherwise("adjusted_only")
     return windows.where(printed | adjusted).withColumn("verdict", verdict)
 
 
+def false_alarms(
+    spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE, misprint_factor: float = 10
+) -> DataFrame:
+    """List the anomalies that only bad quotes cause, with the ``sound_diff`` that is left without those.
+
+    A quote is bad if its prices contradict each other, or if its high is over ``misprint_factor`` times its low.
+    """
+    is_sound = tick_problem().isNull() & (F.col("high_price") <= misprint_factor * F.col("low_price"))
+    entries = window_entries(read_ticks(spark, data_dir), rule)
+    entries = entries.withColumns({f"sound_{side}": F.when(is_sound, F.col(side)) for side in RANGE})
+    anomalies = only_anomalous(fold_windows(entries, {**RANGE, "sound_low": MIN, "sound_high": MAX}), rule)
+    sound_diff = relative_range("sound_low", "sound_high")
+    return anomalies.where(~rule.exceeded_by(sound_diff).eqNullSafe(True)).select(
+        "stock", "start_date", "end_date", "high_low_diff", sound_diff.alias("sound_diff")
+    )
+
+
 def market_stress_windows(spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE) -> DataFrame:
     """Show for each window what share of the quoted stocks was anomalous, and which of them swung most."""
     swing = F.col("high_low_diff")
@@ -87,7 +94,7 @@ def anomaly_aftermath(
 ) -> DataFrame:
     """Measure how the adjusted close moved in the trading days after each anomalous window.
 
-    Every day carries its later closes into its windows, and a window keeps those of its last day, which saves a join.
+    The days near a wide swing carry their later closes into their windows, and a window keeps those of its last day.
     """
     days = daily_ranges(read_ticks(spark, data_dir), F.max_by("adj_close", "tick_id").alias("base_close"))
     ratios = {
@@ -95,8 +102,15 @@ def anomaly_aftermath(
         for horizon in horizons
     }
     of_last_day = [F.max_by(name, "trade_date").alias(name) for name in ["base_close", *ratios]]
-    spread = spread_over_windows(days.withColumns(ratios), rule)
-    windows = spread.groupBy("stock", "start_date").agg(*aggregates(RANGE), *of_last_day)
+    around = by_date().rangeBetween(1 - rule.window_days, rule.window_days - 1)
+    nearby = {f"{side}_nearby": fold.aggregate(side).over(around) for side, fold in RANGE.items()}
+    windows = (
+        days.withColumns({**ratios, **nearby})
+        .where(rule.reached_by(relative_range("low_nearby", "high_nearby")))
+        .withColumn("start_date", F.explode(F.sequence(rule.first_start(), "trade_date")))
+        .groupBy("stock", "start_date")
+        .agg(*aggregates(RANGE), *of_last_day)
+    )
     return only_anomalous(windows, rule).select("stock", "start_date", "high_low_diff", "base_close", *ratios)
 
 
@@ -106,26 +120,11 @@ def anomaly_parameter_sweep(
     lengths: Sequence[int] = (1, 3, 7, 14, 30),
     percents: Sequence[int] = (10, 20, 40, 60),
 ) -> DataFrame:
-    """Count the anomalies that each window length and percent would give, to help choose the two.
-
-    All choices share one pass. A stock's days are padded with the quoteless days on which a window can start, and each
-    length is a frame over those rows, so the rows don't multiply with the lengths.
-    """
-    day = F.unix_date("trade_date")
-    first_start = F.greatest(day - (max(lengths) - 1), F.lag(day).over(by_date()) + 1, F.unix_date(F.lit(FIRST_DATE)))
-    days = daily_ranges(read_ticks(spark, data_dir)).withColumn("first_start", first_start)
-    padded = days.withColumn("start", F.explode(F.sequence("first_start", day)))
-    padded = padded.withColumns({name: F.when(F.col("start") == day, F.col(name)) for name in RANGE})
-
-    by_start = Window.partitionBy("stock").orderBy("start")
-    frames = {
-        f"{name}_{length}": fold.aggregate(name).over(by_start.rangeBetween(Window.currentRow, length - 1))
-        for length, (name, fold) in product(lengths, RANGE.items())
-    }
+    """Count the anomalies that each window length and percent would give, in one pass, to help choose the two."""
     rules = {f"anomalies_{place}": AnomalyRule(*choice) for place, choice in enumerate(product(lengths, percents))}
     ranges = {length: relative_range(f"low_{length}", f"high_{length}") for length in lengths}
     stocks = (
-        padded.withColumns(frames)
+        ranges_by_length(daily_ranges(read_ticks(spark, data_dir)), lengths)
         .groupBy("stock")
         .agg(
             *[F.count(f"high_{length}").alias(f"windows_{length}") for length in lengths],

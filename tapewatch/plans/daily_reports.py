@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.folds import SUM
 from tapewatch.operators import series
-from tapewatch.operators.windows import daily_ranges
+from tapewatch.operators.quotes import daily_quotes
 from tapewatch.plans.inputs import read_ticks
 from tapewatch.scaling.running import so_far, with_earlier
 from tapewatch.sinks.scratch import materialize
@@ -19,7 +19,7 @@ def rolling_close_stats(spark: SparkSession, data_dir: str, trading_days: int =
 
 def trailing_year_range(spark: SparkSession, data_dir: str, span_days: int = 365) -> DataFrame:
     """Track each stock's low, high and range over the year up to each day, and mark new yearly highs."""
-    return series.trailing_ranges(daily_ranges(read_ticks(spark, data_dir)), span_days)
+    return series.trailing_ranges(series.daily_ranges(read_ticks(spark, data_dir)), span_days)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,13 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.deepest_falls(series.adjusted_closes(read_ticks(spark, data_dir)))
 
 
+def share_splits(spark: SparkSession, data_dir: str, least_ratio: float = 1.2) -> DataFrame:
+    """Find the share splits, which look like anomalies in printed prices. ``ratio`` is new shares for an old one."""
+    steps = series.adjustment_steps(daily_quotes(read_ticks(spark, data_dir)), least_ratio)
+    kind = F.when(F.col("ratio") > 1, "split").otherwise("reverse_split")
+    return steps.select("stock", "trade_date", "ratio", kind.alias("kind"))
+
+
 def smoothed_daily_range(spark: SparkSession, data_dir: str, weight: float = 0.1) -> DataFrame:
     """Track each stock's exponentially smoothed daily price range, as a moving yardstick for its swings."""
     return series.exponentially_smoothed(series.day_ranges(read_ticks(spark, data_dir)), weight)

@@ -7,33 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.dates import FIRST_DATE
-from tapewatch.functions.folds import aggregates
-from tapewatch.functions.prices import relative_range
+from tapewatch.functions.folds import MAX, MIN
+from tapewatch.functions.prices import RANGE, relative_range
 from tapewatch.operators.lateness import (
     closing_delays,
-    enters_window,
     first_arrivals,
-    judged_days,
+    first_open_start,
     with_days_late,
     with_stream_date,
 )
 from tapewatch.operators.symbols import only_listed
 from tapewatch.operators.windows import (
     DEFAULT_RULE,
-    RANGE,
     AnomalyRule,
+    fold_windows,
     only_anomalous,
-    spread_over_windows,
+    window_entries,
     window_ranges,
+    with_each_day,
 )
 from tapewatch.plans.inputs import read_names, read_raw_ticks, read_ticks
 from tapewatch.scaling.lookup import lookup
 from tapewatch.scaling.running import so_far, with_earlier
 from tapewatch.sinks.scratch import materialize
 
-# A window's relative range only grows as quotes enter it, but rounding can take back this much.
-ROUNDING_SLACK = 1e-12
-
 
 def _judge_ticks(spark: SparkSession, data_dir: str, delays: Iterable[int]) -> tuple[DataFrame, DataFrame]:
     """The listed stocks' ticks with their ``days_late``, and the feeds' first arrivals. Other ticks move no clock."""
@@ -46,8 +43,10 @@ def _judge_ticks(spark: SparkSession, data_dir: str, delays: Iterable[int]) -> t
 def late_window_audit(spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE) -> DataFrame:
     """List each pair of quote and window that the anomaly stream rejects because the window had already closed."""
     ticks, arrivals = _judge_ticks(spark, data_dir, closing_delays(rule))
-    late = ticks.where(F.col("days_late") > 0).select("tick_id", "feed_id", "stock", "trade_date", "days_late")
-    missed = spread_over_windows(with_stream_date(late, arrivals, "tick_id"), rule).where(~enters_window(rule))
+    late = ticks.where(first_open_start(rule) > rule.first_start())
+    late = with_stream_date(late, arrivals, "tick_id", keys_like=read_raw_ticks(spark, data_dir))
+    missed_starts = F.sequence(rule.first_start(), F.date_sub(first_open_start(rule), 1))
+    missed = late.withColumn("start_date", F.explode(missed_starts))
     end_date = rule.end_date().alias("end_date")
     return missed.select("tick_id", "feed_id", "stock", "trade_date", "start_date", end_date, "stream_date")
 
@@ -79,10 +78,19 @@ def grace_period_sweep(
 def anomalies_changed_by_late_ticks(spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE) -> DataFrame:
     """Reconcile stream with batch: list the anomalies that late quotes made the stream miss or understate."""
     ticks, _ = _judge_ticks(spark, data_dir, closing_delays(rule))
-    on_time = [
-        fold.aggregate(F.when(enters_window(rule), F.col(name))).alias(f"stream_{name}") for name, fold in RANGE.items()
-    ]
-    windows = judged_days(ticks, rule).groupBy("stock", "start_date").agg(*aggregates(RANGE), *on_time)
+    first_open = first_open_start(rule)
+    # A quote enters twice: the windows that it missed on the stream, and those that it reached.
+    on_time = F.col("on_time")
+    twice = window_entries(ticks, rule).withColumn("on_time", F.explode(F.lit([False, True])))
+    entries = twice.withColumns(
+        {
+            "first_start": F.when(on_time, first_open).otherwise(F.col("first_start")),
+            "last_start": F.when(on_time, F.col("last_start")).otherwise(F.date_sub(first_open, 1)),
+            **{f"stream_{side}": F.when(on_time, F.col(side)) for side in RANGE},
+        }
+    )
+    windows = fold_windows(entries, {**RANGE, "stream_low": MIN, "stream_high": MAX})
+    windows = windows.select("stock", "start_date", "low", "high", "stream_low", "stream_high")
     same = F.col("stream_low").eqNullSafe(F.col("low")) & F.col("stream_high").eqNullSafe(F.col("high"))
     effect = F.when(rule.exceeded_by(relative_range("stream_low", "stream_high")), "understated").otherwise("missed")
     return windows.where(rule.exceeded_by(relative_range()) & ~same).withColumn("effect", effect)
@@ -93,16 +101,15 @@ def anomaly_update_log(spark: SparkSession, data_dir: str, rule: AnomalyRule = D
 
     Few windows ever become anomalous. They are found by aggregation first, and only their quotes are put in order.
     """
-    suspects = window_ranges(read_ticks(spark, data_dir), rule)
-    suspects = suspects.where(F.col("high_low_diff") > rule.threshold - ROUNDING_SLACK)
-    days = suspects.withColumn("trade_date", F.explode(F.sequence("start_date", F.date_sub("end_date", 1))))
-    days = materialize(days.groupBy("stock", "trade_date").agg(F.collect_list("start_date").alias("start_dates")))
+    suspects = window_ranges(read_ticks(spark, data_dir), rule).where(rule.reached_by(F.col("high_low_diff")))
+    start_dates = F.collect_list("start_date").alias("start_dates")
+    days = materialize(with_each_day(suspects).groupBy("stock", "trade_date").agg(start_dates))
 
     ticks, _ = _judge_ticks(spark, data_dir, closing_delays(rule))
     entries = materialize(
         lookup(ticks, days, ["stock", "trade_date"], keys_like=read_raw_ticks(spark, data_dir))
         .withColumn("start_date", F.explode("start_dates"))
-        .where(enters_window(rule))
+        .where(F.col("start_date") >= first_open_start(rule))
         .select("tick_id", "stock", "start_date", F.col("low_price").alias("low"), F.col("high_price").alias("high"))
     )
     states = with_earlier(entries, ["stock", "start_date"], "tick_id", RANGE).withColumns(so_far(RANGE))

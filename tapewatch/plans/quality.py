@@ -2,10 +2,10 @@
 
 import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapewatch.operators.quotes import is_quote_line, parse_quotes, quote_fields, tick_problems
+from tapewatch.operators.quotes import is_quote_line, is_valid_tick, parse_quotes, quote_fields, tick_problem
 from tapewatch.operators.series import by_date
 from tapewatch.plans.inputs import read_names, read_quote_lines, read_raw_ticks, read_ticks
 from tapewatch.scaling.lookup import lookup
@@ -77,7 +77,8 @@ def unlisted_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the archived ticks that are unusable, or whose prices contradict each other and would distort ranges."""
-    return tick_problems(read_raw_ticks(spark, data_dir)).select("tick_id", "stock", "trade_date", "problem")
+    judged = read_raw_ticks(spark, data_dir).select("tick_id", "stock", "trade_date", tick_problem().alias("problem"))
+    return judged.where(F.col("problem").isNotNull())
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +102,33 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("day_no") - F.lag("day_no").over(by_date()) - 1).cast("long").alias("missing_days"),
     )
     return gaps.where(F.col("missing_days") > 0)
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each feed's days of delivery: how much came, how much of it was invalid, and how the feed's clock moved.
+
+    The clock is the newest valid trade date so far. It closes the anomaly windows, so a large ``days_advanced`` cuts
+    off the quotes still on their way, while ``silent_days`` and ``days_behind`` give away a feed that stalls or lags.
+    """
+    valid = is_valid_tick()
+    days = (
+        read_raw_ticks(spark, data_dir)
+        .groupBy("feed_id", F.to_date("received_at").alias("received_date"))
+        .agg(
+            F.count("*").alias("tick_count"),
+            F.count_if(~valid).alias("invalid_count"),
+            F.max(F.when(valid, F.col("trade_date"))).alias("newest_date"),
+        )
+    )
+    in_order = Window.partitionBy("feed_id").orderBy("received_date")
+
+    def days_since_previous(name: str) -> Column:
+        return F.datediff(name, F.lag(name).over(in_order))
+
+    return days.withColumn("newest_date", F.max("newest_date").over(in_order)).withColumns(
+        {
+            "silent_days": days_since_previous("received_date") - 1,
+            "days_advanced": days_since_previous("newest_date"),
+            "days_behind": F.datediff("received_date", "newest_date"),
+        }
+    )

@@ -46,7 +46,8 @@ def similar_vectors(entries: DataFrame, min_cosine: float, min_entries: int = 1,
 
 def _vectors(entries: DataFrame, min_entries: int) -> DataFrame:
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
-    vectors = entries.groupBy("item").agg(F.collect_list(F.struct("axis", "weight")).alias("entry"), norm.alias("norm"))
+    by_axis = F.sort_array(F.collect_list(F.struct("axis", "weight")))
+    vectors = entries.groupBy("item").agg(by_axis.alias("entry"), norm.alias("norm"))
     takes_part = (F.size("entry") >= min_entries) & (F.col("norm") > 0) & (F.col("norm") < math.inf)
     return vectors.where(takes_part).select("item", "norm", "entry.axis", "entry.weight")
 
@@ -54,23 +55,33 @@ def _vectors(entries: DataFrame, min_entries: int) -> DataFrame:
 def _candidates(vectors: DataFrame, min_cosine: float, recall: float) -> DataFrame:
     sketch = _sketcher(*band_shape(vectors.count(), min_cosine, recall))
     sketches = materialize(vectors.select("item", sketch("axis", "weight").alias("sketch")).select("item", "sketch.*"))
-    signed = sketches.select(F.explode("bands").alias("signature"), "item", "screen")
-    matches = signature_matches(
-        signed, lambda a, b: (a["item"] < b["item"]) & _passes_screen(a["screen"], b["screen"], min_cosine)
-    )
+    bands = sketches.select("*", F.posexplode("bands").alias("band", "signature"))
+    signed = bands.select("signature", "item", "screen", F.get("bands", F.col("band") - 1).alias("previous"))
+
+    def accept(a: Column, b: Column) -> Column:
+        # Copies agree in every band. A pair that agreed in the band before has been reported already.
+        is_new = a["previous"].isNull() | (a["previous"] != b["previous"])
+        return (a["item"] < b["item"]) & is_new & _passes_screen(a["screen"], b["screen"], min_cosine)
+
+    matches = signature_matches(signed, accept)
     return matches.select(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b")).distinct()
 
 
 def _with_similarity(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
+    def dot_product(axes_a: np.ndarray, weights_a: np.ndarray, axes_b: np.ndarray, weights_b: np.ndarray) -> float:
+        nearest = np.searchsorted(axes_b[:-1], axes_a)
+        return weights_a @ (weights_b[nearest] * (axes_b[nearest] == axes_a))
+
+    @F.pandas_udf("double")
+    def dot_products(axes_a: pd.Series, weights_a: pd.Series, axes_b: pd.Series, weights_b: pd.Series) -> pd.Series:
+        return pd.Series(map(dot_product, axes_a, weights_a, axes_b, weights_b), dtype=float)
+
     pairs = candidates
-    whole = vectors.select("item", "norm", F.map_from_arrays("axis", "weight"))
     for side in "ab":
-        table = whole.toDF(f"item_{side}", f"norm_{side}", f"vector_{side}")
+        table = vectors.toDF(*[f"{name}_{side}" for name in vectors.columns])
         pairs = lookup(pairs, table, [f"item_{side}"], keys_like=candidates)
-    products = F.map_values(F.map_zip_with("vector_a", "vector_b", lambda _, a, b: F.coalesce(a * b, F.lit(0.0))))
-    dot = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    similarity = computed_once(dot / (F.col("norm_a") * F.col("norm_b")))
-    return pairs.select("item_a", "item_b", similarity.alias("similarity"))
+    similarity = dot_products("axis_a", "weight_a", "axis_b", "weight_b") / (F.col("norm_a") * F.col("norm_b"))
+    return pairs.select("item_a", "item_b", computed_once(similarity).alias("similarity"))
 
 
 def _passes_screen(a: Column, b: Column, min_cosine: float) -> Column:

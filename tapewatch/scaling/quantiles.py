@@ -25,16 +25,16 @@ def slice_count(rows: DataFrame) -> int:
     return max(MIN_SLICES, min(SLICES_PER_TASK * tasks, estimated_bytes(rows) // MIN_SLICE_BYTES, MAX_SLICES))
 
 
+def sample_for_cuts(rows: DataFrame, slices: int) -> DataFrame:
+    """Enough of ``rows`` to find their cut points. These only divide the work: no result depends on them."""
+    share = max(slices * SAMPLE_BYTES_PER_SLICE / max(estimated_bytes(rows), 1), MIN_SAMPLE_SHARE)
+    return rows if share >= 1 else rows.sample(share, seed=0)
+
+
 def cut_points(numbers: DataFrame, slices: int) -> list[list[float]]:
-    """For each column, the values that cut the rows into about equal slices, all found in one pass.
-
-    Cut points only divide the work. No result depends on them, so they can come from a sample.
-    """
-    if slices == 1:
-        return [[] for _ in numbers.columns]
-    share = max(slices * SAMPLE_BYTES_PER_SLICE / max(estimated_bytes(numbers), 1), MIN_SAMPLE_SHARE)
-    sample = numbers if share >= 1 else numbers.sample(share, seed=0)
-    return sample.approxQuantile(numbers.columns, [cut / slices for cut in range(1, slices)], min(0.01, 0.25 / slices))
+    """For each column, the values that cut the rows into about equal slices, all found in one pass."""
+    shares = [cut / slices for cut in range(1, slices)]
+    return sample_for_cuts(numbers, slices).approxQuantile(numbers.columns, shares, min(0.01, 0.25 / slices))
 
 
 def heavy_values(cuts: Sequence[float]) -> list[float]:

@@ -130,16 +130,16 @@ class KeyedTable(BatchTable):
         """Fold ``partials``, at most one per key, into the stored rows, and return the rows upserted."""
         if batch_id == 0:
             return self.write(partials.select(*self.keys, *folds), batch_id, receipt)
-        partials = materialize(partials)
-        stored = self.read_near(partials, before=batch_id).select(*self.keys, F.struct(*folds).alias("stored"))
+        partials, history = self._meet(partials, batch_id)
+        stored = self._newest(history, batch_id).select(*self.keys, F.struct(*folds).alias("stored"))
         merged = [fold.combine(F.col("stored")[name], F.col(name)).alias(name) for name, fold in folds.items()]
         return self.write(partials.join(stored, self.keys, "left").select(*self.keys, *merged), batch_id, receipt)
 
     def insert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store and return those of ``rows``, at most one per key, whose key the table doesn't hold yet."""
         if batch_id > 0:
-            rows = materialize(rows)
-            rows = rows.join(self._history_near(rows, batch_id), self.keys, "left_anti")
+            rows, history = self._meet(rows, batch_id)
+            rows = rows.join(history, self.keys, "left_anti")
         return self.write(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -161,10 +161,17 @@ class KeyedTable(BatchTable):
 
         Rows that can't match are left out wherever that takes no shuffle, which keeps a small batch cheap.
         """
-        return self._newest(self._history_near(rows, before), before)
+        return self._newest(self._near(self._scan(*self._folders(before)), rows), before)
 
-    def _history_near(self, rows: DataFrame, before: int) -> DataFrame:
+    def _meet(self, rows: DataFrame, before: int) -> tuple[DataFrame, DataFrame]:
+        """New ``rows`` and the stored rows that they may match. Narrowing a large table down takes a copy of them."""
         history = self._scan(*self._folders(before))
+        if fits_broadcast(history):
+            return rows, history
+        rows = materialize(rows)
+        return rows, self._near(history, rows)
+
+    def _near(self, history: DataFrame, rows: DataFrame) -> DataFrame:
         keys = rows.select(*[key for key in self.keys if key in rows.columns])
         if self.period in keys.columns:
             history = history.where(F.col(self.period).between(*_date_span(keys, self.period)))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapewatch.sinks import filesystem
+
 RECORD_SCHEMA = "record_id bigint, published_at timestamp_ntz, record_key string, record_value string"
 
 SCHEMAS = {
@@ -29,8 +31,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of the archive as a stream of its files, for jobs to which the order of rows doesn't matter."""
-    reader = spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=BATCH_BYTES, **ANY_FILE_AGE)
+def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """One table of the archive as a stream of its files, and of those that land later.
+
+    Batches of ``batch_bytes`` follow the files' ages, which suits the jobs to which the order of rows doesn't matter.
+    Without that limit, a batch holds all files at hand.
+    """
+    if not filesystem.exists(spark, f"{data_dir}/{table}.parquet"):
+        raise FileNotFoundError(f"the archive {data_dir} has no table {table}")
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The braces make the path a pattern, which the file source accepts for a single file as well as for a folder.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+
+
+def withheld_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A stream that finds no files. It keeps the place of a ``stream_table`` in a checkpoint, for a later run."""
+    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{data_dir}/{{{table}.withheld}}")

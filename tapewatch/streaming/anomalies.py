@@ -9,19 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.dates import FIRST_DATE
-from tapewatch.functions.folds import aggregates
-from tapewatch.functions.prices import relative_range
-from tapewatch.operators.lateness import first_arrivals, on_time_ranges
+from tapewatch.functions.folds import MAX, place_by_place
+from tapewatch.functions.prices import RANGE, relative_range
+from tapewatch.operators.lateness import first_arrivals, on_time_entries
 from tapewatch.operators.quotes import parse_quotes, valid_ticks
 from tapewatch.operators.records import anomaly_records
 from tapewatch.operators.symbols import with_names
-from tapewatch.operators.windows import DEFAULT_RULE, RANGE, AnomalyRule, only_anomalous
-from tapewatch.plans.inputs import read_quote_lines, read_raw_ticks
+from tapewatch.operators.windows import (
+    DEFAULT_RULE,
+    WEEK_DAYS,
+    AnomalyRule,
+    fold_weeks,
+    fold_windows,
+    only_anomalous,
+    unpack_weeks,
+)
 from tapewatch.sinks.tables import BatchTable, KeyedTable, SnapshotTable
 from tapewatch.sources.topics import ANOMALY_TOPIC, open_topic
 from tapewatch.streaming.inputs import load_names
 from tapewatch.streaming.job import Names, ResultSink, StreamJob, cached
-from tapewatch.streaming.replay import replay_through
+from tapewatch.streaming.replay import replay
 
 WEEK_OF_GRACE = AnomalyRule(grace_days=7)
 
@@ -29,6 +36,9 @@ NAMED_STOCK = ["stock", "stock_name"]
 NAMED_WINDOW = [*NAMED_STOCK, "start_date"]
 SECONDS_PER_DAY = 86_400
 
+# What is stored of each window: its range, and the last batch that had a quote for it.
+WEEK_STATE = {name: place_by_place(fold, WEEK_DAYS) for name, fold in {**RANGE, "entered_in": MAX}.items()}
+
 
 def anomaly_sink(spark: SparkSession, folder: str, address: str | None = None) -> ResultSink:
     """The ``anomalies`` table in ``folder``, and the anomaly topic at ``address`` or else in that folder too."""
@@ -36,11 +46,6 @@ def anomaly_sink(spark: SparkSession, folder: str, address: str | None = None) -
     return ResultSink(spark, f"{folder}/anomalies", NAMED_WINDOW, topic)
 
 
-def _windows_path(folder: str, rule: AnomalyRule) -> str:
-    """The length is part of the path, so that resuming with another length fails instead of mixing windows."""
-    return f"{folder}/windows_of_{rule.window_days}_days"
-
-
 def _record_arrivals(table: SnapshotTable, quotes: DataFrame, arrival: str, batch_id: int) -> DataFrame:
     previous = table.batch(batch_id - 1) if batch_id else None
     return table.write(first_arrivals(quotes, arrival, previous), batch_id)
@@ -50,7 +55,7 @@ class PriceAnomalies(StreamJob):
     """Publishes and upserts every anomalous window that a batch of quote lines enters, for the listed stocks.
 
     A window is never forgotten, since a feed that lags behind the others may still have it open. It rests in a table,
-    of which a batch reads only the dates that it touches. Each feed's lines must come in ``line_id`` order.
+    of which a batch reads only the weeks that it touches. Each feed's lines must come in ``line_id`` order.
     """
 
     def __init__(
@@ -64,8 +69,9 @@ class PriceAnomalies(StreamJob):
         super().__init__(spark, folder)
         self.names = names
         self.rule = rule
+        self.fix_setting("window_days", rule.window_days)
         self.arrivals = SnapshotTable(spark, f"{self.folder}/arrivals")
-        self.windows = KeyedTable(spark, _windows_path(self.folder, rule), NAMED_WINDOW, period="start_date")
+        self.windows = KeyedTable(spark, f"{self.folder}/windows", [*NAMED_STOCK, "week"], period="week")
         self.anomalies = anomaly_sink(spark, self.folder, address)
 
     def prepare(self, quote_lines: DataFrame) -> DataFrame:
@@ -78,8 +84,10 @@ class PriceAnomalies(StreamJob):
     def update(self, quotes: DataFrame, batch_id: int) -> None:
         """Take in one batch of named quotes."""
         arrivals = _record_arrivals(self.arrivals, quotes, "line_id", batch_id)
-        entered = on_time_ranges(quotes, arrivals, "line_id", self.rule, by=NAMED_STOCK)
-        windows = self.windows.merge(entered, RANGE, batch_id)
+        weeks = fold_weeks(on_time_entries(quotes, arrivals, "line_id", self.rule), by=NAMED_STOCK)
+        weeks = weeks.withColumn("entered_in", F.transform("high", lambda high: F.when(high.isNotNull(), batch_id)))
+        stored = self.windows.merge(weeks, WEEK_STATE, batch_id)
+        windows = unpack_weeks(stored, WEEK_STATE).where(F.col("entered_in") == batch_id)
         self.anomalies.write(anomaly_records(only_anomalous(windows, self.rule)), batch_id)
 
     def result(self) -> DataFrame:
@@ -95,8 +103,9 @@ class ClosedAnomalies(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, rule: AnomalyRule = WEEK_OF_GRACE):
         super().__init__(spark, folder)
         self.rule = rule
+        self.fix_setting("window_days", rule.window_days)
         self.arrivals = SnapshotTable(spark, f"{self.folder}/arrivals")
-        self.windows = SnapshotTable(spark, _windows_path(self.folder, rule))
+        self.windows = SnapshotTable(spark, f"{self.folder}/windows")
         self.anomalies = BatchTable(spark, f"{self.folder}/anomalies")
 
     def prepare(self, ticks: DataFrame) -> DataFrame:
@@ -105,10 +114,12 @@ class ClosedAnomalies(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = _record_arrivals(self.arrivals, batch, "tick_id", batch_id)
-        windows = on_time_ranges(batch, arrivals, "tick_id", self.rule)
+        entries = on_time_entries(batch, arrivals, "tick_id", self.rule)
+        entries = entries.select("stock", *RANGE, "first_start", "last_start")
         if batch_id:
-            carried = self.windows.batch(batch_id - 1).where("is_open").drop("is_open")
-            windows = windows.unionByName(carried).groupBy("stock", "start_date").agg(*aggregates(RANGE))
+            carried = self.windows.batch(batch_id - 1).where("is_open")
+            entries = entries.union(carried.select("stock", *RANGE, "start_date", "start_date"))
+        windows = fold_windows(entries)
 
         stream_date = arrivals.agg(F.max("trade_date")).scalar()
         judged = windows.withColumn("is_open", F.date_add(self.rule.end_date(), self.rule.grace_days) > stream_date)
@@ -141,6 +152,7 @@ class WatermarkedAnomalies(StreamJob):
         super().__init__(spark, folder)
         self.names = names
         self.rule = rule
+        self.fix_setting("window_days", rule.window_days)
         self.anomalies = anomaly_sink(spark, self.folder, address)
 
     def prepare(self, quote_lines: DataFrame) -> DataFrame:
@@ -165,24 +177,35 @@ class WatermarkedAnomalies(StreamJob):
 
 
 def stream_price_anomalies(
-    spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE, slices: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    rule: AnomalyRule = DEFAULT_RULE,
+    slices: int | None = None,
 ) -> DataFrame:
     """From raw lines, report the windows with too wide a price range. Late quotes miss the closed windows."""
-    job = PriceAnomalies(spark, load_names(spark, data_dir), rule=rule)
-    return replay_through(job, [read_quote_lines(spark, data_dir)], F.col("line_id"), slices).result()
+    job = PriceAnomalies(spark, load_names(spark, data_dir), destination, rule=rule)
+    return replay(job, data_dir, ["quote_lines"], "line_id", slices).result()
 
 
 def stream_closed_anomalies(
-    spark: SparkSession, data_dir: str, rule: AnomalyRule = WEEK_OF_GRACE, slices: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    rule: AnomalyRule = WEEK_OF_GRACE,
+    slices: int | None = None,
 ) -> DataFrame:
     """Emit each anomaly once and for good when its window closes, after some days of grace for late quotes."""
-    ticks = read_raw_ticks(spark, data_dir)
-    return replay_through(ClosedAnomalies(spark, rule=rule), [ticks], F.col("tick_id"), slices).result()
+    return replay(ClosedAnomalies(spark, destination, rule), data_dir, ["ticks"], "tick_id", slices).result()
 
 
 def stream_watermarked_anomalies(
-    spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE, slices: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    rule: AnomalyRule = DEFAULT_RULE,
+    slices: int | None = None,
 ) -> DataFrame:
     """From raw lines, report anomalies with bounded state, letting a watermark close the windows batch by batch."""
-    job = WatermarkedAnomalies(spark, load_names(spark, data_dir), rule=rule)
-    return replay_through(job, [read_quote_lines(spark, data_dir)], F.col("line_id"), slices).result()
+    job = WatermarkedAnomalies(spark, load_names(spark, data_dir), destination, rule=rule)
+    return replay(job, data_dir, ["quote_lines"], "line_id", slices).result()

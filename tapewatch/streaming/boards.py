@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.folds import aggregates
+from tapewatch.functions.prices import RANGE
 from tapewatch.operators.quotes import NUMBERS, valid_ticks
-from tapewatch.operators.windows import RANGE
-from tapewatch.plans.inputs import read_raw_ticks
 from tapewatch.scaling.latest import latest
 from tapewatch.scaling.lookup import lookup
 from tapewatch.scaling.running import with_earlier
@@ -14,7 +13,7 @@ from tapewatch.sinks.tables import BatchTable, KeyedTable
 from tapewatch.sources.archive import stream_table
 from tapewatch.streaming.inputs import load_names
 from tapewatch.streaming.job import Names, StreamJob, cached
-from tapewatch.streaming.replay import replay_through
+from tapewatch.streaming.replay import replay
 
 
 class LatestQuotes(StreamJob):
@@ -91,6 +90,8 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str, destination: str |
     return job.catch_up(stream_table(spark, data_dir, "ticks")).result()
 
 
-def stream_new_extremes(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
+def stream_new_extremes(
+    spark: SparkSession, data_dir: str, destination: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Raise an alert whenever a streamed quote sets a new all-time high or low for its stock."""
-    return replay_through(NewExtremes(spark), [read_raw_ticks(spark, data_dir)], F.col("tick_id"), slices).result()
+    return replay(NewExtremes(spark, destination), data_dir, ["ticks"], "tick_id", slices).result()

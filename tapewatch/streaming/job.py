@@ -3,9 +3,12 @@
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
 from typing import Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,7 +50,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval`` until stopped; without one, run until the input at hand is used up."""
-        contents = filesystem.children(self.spark, self.folder)
+        contents = [name for name in filesystem.children(self.spark, self.folder) if not name.startswith("_")]
         if contents and "checkpoint" not in contents:
             raise FileExistsError(f"{self.folder} is not empty, but holds no checkpoint to resume from")
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
@@ -65,6 +68,13 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self
 
+    def fix_setting(self, name: str, value: object) -> None:
+        """Note a setting on which the job's state depends, and refuse a folder that was begun with another value."""
+        for entry in filesystem.children(self.spark, self.folder):
+            if entry.startswith(f"_{name}=") and entry != f"_{name}={value}":
+                raise ValueError(f"{self.folder} was begun with {entry[1:]}; use a new folder for {name}={value}")
+        filesystem.make_folder(self.spark, f"{self.folder}/_{name}={value}")
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             self.process(batch, batch_id)
@@ -133,3 +143,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def together(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run a batch's independent writes side by side, so that none waits for another's last tasks and commit."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for outcome in [pool.submit(copy_context().run, inherit(write)) for write in writes]:
+            outcome.result()

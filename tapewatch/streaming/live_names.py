@@ -9,17 +9,15 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.functions.dates import epoch_micros
 from tapewatch.functions.folds import MIN
 from tapewatch.operators.monthly import TOTALS, monthly_summary, monthly_totals
 from tapewatch.operators.quotes import valid_ticks
 from tapewatch.operators.symbols import name_lines, with_names_at_arrival
-from tapewatch.plans.inputs import read_raw_ticks, read_symbol_lines
 from tapewatch.scaling.latest import latest
 from tapewatch.scaling.lookup import lookup
 from tapewatch.sinks.tables import BatchTable, KeyedTable
 from tapewatch.streaming.job import StreamJob
-from tapewatch.streaming.replay import replay_through
+from tapewatch.streaming.replay import replay
 
 NAME_LINE = ["stock", "received_at", "line_id", "stock_name"]
 MAX_HOLD = datetime.timedelta(days=30)
@@ -128,20 +126,25 @@ class HeldTicks(TickAndNameJob):
 
 
 def _replay_both(job: TickAndNameJob, data_dir: str, slices: int | None) -> DataFrame:
-    tables = [read_raw_ticks(job.spark, data_dir), read_symbol_lines(job.spark, data_dir)]
-    return replay_through(job, tables, epoch_micros(F.col("received_at")), slices).result()
+    return replay(job, data_dir, ["ticks", "symbol_lines"], "received_at", slices).result()
 
 
-def stream_name_at_arrival(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
+def stream_name_at_arrival(
+    spark: SparkSession, data_dir: str, destination: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Name each streamed quote by the name that its stock had when the quote arrived."""
-    return _replay_both(NamedTicks(spark), data_dir, slices)
+    return _replay_both(NamedTicks(spark, destination), data_dir, slices)
 
 
-def stream_monthly_live_names(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
+def stream_monthly_live_names(
+    spark: SparkSession, data_dir: str, destination: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Keep the monthly summary while symbols change, splitting a renamed stock's month by the name at each arrival."""
-    return _replay_both(MonthlyByLiveName(spark), data_dir, slices)
+    return _replay_both(MonthlyByLiveName(spark, destination), data_dir, slices)
 
 
-def stream_held_ticks(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
+def stream_held_ticks(
+    spark: SparkSession, data_dir: str, destination: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Hold quotes that arrive before their symbol for up to 30 days. Those still held when the archive ends expire."""
-    return _replay_both(HeldTicks(spark), data_dir, slices).replace("held", "expired", subset=["status"])
+    return _replay_both(HeldTicks(spark, destination), data_dir, slices).replace("held", "expired", subset=["status"])

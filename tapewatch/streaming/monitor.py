@@ -2,15 +2,18 @@
 
 import threading
 from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.functions.folds import aggregates
+from tapewatch.functions.prices import RANGE
+from tapewatch.functions.text import line_hash
 from tapewatch.operators.monthly import TOTALS, monthly_totals
 from tapewatch.operators.records import monthly_records
-from tapewatch.operators.windows import DEFAULT_RULE, RANGE, AnomalyRule
+from tapewatch.operators.windows import DEFAULT_RULE, AnomalyRule
 from tapewatch.plans.inputs import read_quote_lines
 from tapewatch.sinks.scratch import scratch_folder
 from tapewatch.sinks.tables import KeyedTable
@@ -26,11 +29,11 @@ from tapewatch.sources.topics import (
 )
 from tapewatch.streaming.anomalies import NAMED_STOCK, PriceAnomalies
 from tapewatch.streaming.inputs import stream_lines
-from tapewatch.streaming.job import Names, run_jobs, running
+from tapewatch.streaming.job import Names, run_jobs, running, together
 from tapewatch.streaming.monthly import monthly_sink
 from tapewatch.streaming.names import NameKeeper
 from tapewatch.streaming.publisher import FilePublisher
-from tapewatch.streaming.replay import Replay, replay_through
+from tapewatch.streaming.replay import in_slices, replay
 
 
 class QuoteMonitor(PriceAnomalies):
@@ -49,7 +52,9 @@ class QuoteMonitor(PriceAnomalies):
         self.months = monthly_sink(spark, self.folder, address)
 
     def update(self, quotes: DataFrame, batch_id: int) -> None:
-        super().update(quotes, batch_id)
+        together(self.spark, partial(super().update, quotes, batch_id), partial(self._update_months, quotes, batch_id))
+
+    def _update_months(self, quotes: DataFrame, batch_id: int) -> None:
         totals = self.totals.merge(monthly_totals(quotes, by=NAMED_STOCK), TOTALS, batch_id)
         self.months.write(monthly_records(totals), batch_id)
 
@@ -109,26 +114,36 @@ def run_monitor(
 
 
 def stream_monitor_app(
-    spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE, slices: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    rule: AnomalyRule = DEFAULT_RULE,
+    slices: int | None = None,
 ) -> DataFrame:
-    """Run the whole application over the archived lines, restarting it midway, and give each published key's range."""
-    monitor = Monitor(spark, rule=rule)
+    """Run the whole application over the archived lines, restarting it midway, and give each published key's range.
+
+    ``run_monitor`` is the same application on topics or folders of text files.
+    """
+    monitor = Monitor(spark, destination, rule=rule)
     monitor.symbols.catch_up(stream_lines(spark, data_dir, "symbol_lines"))
-    return replay_through(monitor.quotes, [read_quote_lines(spark, data_dir)], F.col("line_id"), slices).result()
+    return replay(monitor.quotes, data_dir, ["quote_lines"], "line_id", slices).result()
 
 
 def stream_live_refresh(
     spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE, slices: int | None = None
 ) -> DataFrame:
-    """Keep the application running while the archived quote lines trickle in, and give every record it publishes.
+    """Keep the application running while archived lines reach its quote topic, and give every record it publishes.
 
     A key appears once for each ``refresh`` that changed it, so the rows are its interim values and then its final one.
     ``run_monitor`` is the same loop on live topics, without an end.
     """
     monitor = Monitor(spark, rule=rule)
-    replay = Replay([read_quote_lines(spark, data_dir)], F.col("line_id"), slices)
-    with monitor.running(stream_lines(spark, data_dir, "symbol_lines"), *replay.streams, "100 milliseconds") as queries:
-        for _ in replay:
+    quotes = open_topic(spark, monitor.folder, QUOTE_TOPIC)
+    record = {"record_no": F.col("line_id"), "record_key": line_hash(F.col("line")), "record_value": F.col("line")}
+    symbol_lines = stream_lines(spark, data_dir, "symbol_lines")
+    with monitor.running(symbol_lines, as_lines(quotes.stream()), "100 milliseconds") as queries:
+        for lines in in_slices(read_quote_lines(spark, data_dir), F.col("line_id"), slices):
+            quotes.publish_in_order(lines.withColumns(record))
             for query in queries:
                 query.processAllAvailable()
 

@@ -1,61 +1,74 @@
-"""Playing archived tables back as streams, in the order in which their rows once arrived."""
+"""Streaming archived tables in the order in which their rows once arrived.
+
+The archive's files need not follow that order, so it is cut into slices by a column instead. Rows of a slice are in no
+order among themselves: the jobs order a micro-batch by its ids and timestamps.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tapewatch.scaling.quantiles import cut_points, with_slice
+from tapewatch.scaling.quantiles import sample_for_cuts
 from tapewatch.scaling.sizes import estimated_bytes
-from tapewatch.sinks import filesystem
-from tapewatch.sinks.scratch import scratch_folder
-from tapewatch.sources.archive import BATCH_BYTES
+from tapewatch.sinks.tables import SnapshotTable
+from tapewatch.sources.archive import BATCH_BYTES, read_table, stream_table, withheld_table
+from tapewatch.sources.text_files import without_headers
 from tapewatch.streaming.job import StreamJob
 
-MIN_SLICES = 2
+# Each slice opens all of a table's files. It skips most of their data only if they are stored in arrival order.
+MIN_SLICES, MAX_SLICES = 2, 8
+
+
+def _cuts(table: DataFrame, order: Column, slices: int | None) -> DataFrame:
+    """One row with the quantiles of ``order``, as text, which holds ids and timestamps alike without loss."""
+    slices = slices or min(max(math.ceil(estimated_bytes(table) / BATCH_BYTES), MIN_SLICES), MAX_SLICES)
+    quantiles = F.percentile_approx("place", [cut / slices for cut in range(1, slices + 1)])
+    places = sample_for_cuts(table.select(order.alias("place")), slices)
+    return places.agg(F.slice(quantiles, 1, slices - 1).cast("array<string>").alias("cuts"))
+
+
+def _between(table: DataFrame, order: Column, cuts: DataFrame) -> list[Column]:
+    kind = table.select(order).schema[0].dataType
+    bounds = [F.lit(cut).cast(kind) for cut in dict.fromkeys(cuts.first().cuts or [])]
+    from_lower = [F.lit(True), *[order >= bound for bound in bounds]]
+    below_upper = [*[order < bound for bound in bounds], F.lit(True)]
+    return [lower & upper for lower, upper in zip(from_lower, below_upper)]
 
 
-class Replay:
-    """``streams`` over some tables, into which iterating releases one slice of the numeric ``order`` at a time.
+def in_slices(table: DataFrame, order: Column, slices: int | None = None) -> list[DataFrame]:
+    """A table as successive slices of about equal size, by an ``order`` that is never null."""
+    return [table.where(inside) for inside in _between(table, order, _cuts(table, order, slices))]
 
-    All tables are cut at the same quantiles of the first one, in a single write each and without a shuffle. Rows of a
-    slice are in no order among themselves: the jobs order a batch by its ids. By default the slices are as many as it
-    takes to keep a batch to ``BATCH_BYTES``.
+
+def replay_steps(
+    job: StreamJob, data_dir: str, tables: Sequence[str], order: Column, slices: int | None = None
+) -> Iterator[list[DataFrame]]:
+    """The streams of ``tables`` for successive runs of a job, each reaching one slice of ``order`` further.
+
+    Nothing is copied. Each slice is a file source of its own, over the whole table but filtered to its range, and is
+    withheld until its turn. All tables are cut where the first one is. The cuts are kept in the job's folder, so a
+    replay can be resumed, and a later one takes in just the files that have landed since.
     """
+    spark, leading = job.spark, read_table(job.spark, data_dir, tables[0])
+    saved = SnapshotTable(spark, f"{job.folder}/_slices")
+    cuts = saved.read() if saved.batch_count() else saved.write(_cuts(leading, order, slices))
+    ranges = _between(leading, order, cuts)
+
+    def reaching(table: str, turn: int) -> DataFrame:
+        opened = [stream_table(spark, data_dir, table, batch_bytes=None) for _ in ranges[:turn]]
+        withheld = [withheld_table(spark, data_dir, table) for _ in ranges[turn:]]
+        rows = reduce(DataFrame.union, [source.where(inside) for source, inside in zip(opened + withheld, ranges)])
+        return without_headers(rows) if "line_no" in rows.columns else rows
+
+    for turn in range(1, len(ranges) + 1):
+        yield [reaching(table, turn) for table in tables]
+
 
-    def __init__(self, tables: Sequence[DataFrame], order: Column, slices: int | None = None):
-        self.spark = tables[0].sparkSession
-        slices = slices or max(MIN_SLICES, math.ceil(estimated_bytes(tables[0]) / BATCH_BYTES))
-        placed = [table.withColumn("place", order) for table in tables]
-        (cuts,) = cut_points(placed[0].select("place"), slices)
-        self.folders = [scratch_folder(self.spark) for _ in tables]
-        self.streams = []
-        for table, rows, folder in zip(tables, placed, self.folders):
-            sliced = with_slice(rows, "place", cuts, "slice").drop("place")
-            sliced.write.partitionBy("slice").parquet(f"{folder}/waiting")
-            filesystem.make_folder(self.spark, f"{folder}/released")
-            reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-            self.streams.append(reader.parquet(f"{folder}/released"))
-        if not self._waiting():
-            # A job makes its tables in its first batch, so even empty tables are given one.
-            tables[0].write.parquet(f"{self.folders[0]}/waiting/slice=0")
-
-    def __iter__(self) -> Iterator[int]:
-        for number in self._waiting():
-            for folder in self.folders:
-                waiting = f"{folder}/waiting/slice={number}"
-                if filesystem.exists(self.spark, waiting):
-                    filesystem.rename(self.spark, waiting, f"{folder}/released/{number}")
-            yield number
-
-    def _waiting(self) -> list[int]:
-        names = {name for folder in self.folders for name in filesystem.children(self.spark, f"{folder}/waiting")}
-        return sorted(int(name.removeprefix("slice=")) for name in names if name.startswith("slice="))
-
-
-def replay_through(job: StreamJob, tables: Sequence[DataFrame], order: Column, slices: int | None = None) -> StreamJob:
-    """Replay ``tables`` through a new job, which stops after each slice and resumes from its checkpoint."""
-    replay = Replay(tables, order, slices)
-    for _ in replay:
-        job.catch_up(*replay.streams)
+def replay(job: StreamJob, data_dir: str, tables: Sequence[str], order: str, slices: int | None = None) -> StreamJob:
+    """Stream archived ``tables`` through a job, which stops after each slice and resumes from its checkpoint."""
+    for streams in replay_steps(job, data_dir, tables, F.col(order), slices):
+        job.catch_up(*streams)
     return job

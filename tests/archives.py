@@ -97,6 +97,8 @@ def _odd_ticks(chance: random.Random) -> list[dict]:
         tick("ZERO", days[-1], 0.0, 0.0, volume=0.0, **last),
         tick("ZERO", days[-1], -0.0, 0.0, volume=0.0, **last),
         *[tick("FLAT", day, 0.7, 1.0, feed_id=9, **last) for day in days[-25:]],
+        *[tick("SPLIT", day, 19.0, 20.0, adj_close=10.0, feed_id=8, **last) for day in days[-6:-3]],
+        *[tick("SPLIT", day, 9.5, 10.0, feed_id=8, **last) for day in days[-3:]],
     ]
 
 
@@ -191,6 +193,8 @@ def _odd_symbol_lines(chance: random.Random) -> list[dict]:
         datetime(2021, 3, 28, 2, 30): [*chain, *renames[30:60]],
         # A file whose ids are newer than its time.
         datetime(2021, 1, 25, 6): renames[60:],
+        # A history of names that is too long for one row.
+        **{datetime(2021, 3, 16, 3) + timedelta(hours=12 * step): [renames[step]] for step in range(40)},
     }
     return [row for moment, lines in files.items() for row in file_of(f"{moment:%F}.csv", lines, received_at=moment)]
 

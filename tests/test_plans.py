@@ -26,12 +26,17 @@ def test_validation_reaches_the_scan_and_unused_columns_are_not_read(plan_of):
     assert not re.search("ReadSchema: .*(tick_id|feed_id|received_at)", plan)
 
 
+@pytest.mark.parametrize("name", ["hopping_window_ranges", "split_adjusted_anomalies", "false_alarms"])
+def test_windows_take_one_shuffle_of_partial_results_and_no_sort(plan_of, name):
+    plan = plan_of(name)
+    assert [operators(plan, operator) for operator in ("HashAggregate", "Exchange", "Sort")] == [2, 1, 0]
+
+
 @pytest.mark.parametrize(
     "name",
     [
-        "hopping_window_ranges",
-        "split_adjusted_anomalies",
         "anomaly_aftermath",
+        "share_splits",
         "rolling_close_stats",
         "trailing_year_range",
         "max_drawdown",

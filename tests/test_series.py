@@ -7,7 +7,7 @@ from itertools import accumulate
 
 import pytest
 
-from tapewatch.operators.series import clipped_baselines, exponentially_smoothed, trailing_ranges
+from tapewatch.operators.series import adjustment_steps, clipped_baselines, exponentially_smoothed, trailing_ranges
 from tests.compare import assert_same_rows, rows
 
 FIRST = date(1965, 1, 1)
@@ -63,3 +63,15 @@ def test_trailing_ranges_by_blocks_are_those_of_a_sliding_window(spark, span):
     frame = spark.createDataFrame(days, "stock string, trade_date date, low double, high double")
     ranges = trailing_ranges(frame, span)
     assert rows(ranges, "trade_date", "low", "high", "high_date", "is_new_high") == expected
+
+
+def test_a_lasting_step_in_the_adjustment_is_a_split_but_a_misprint_is_not(spark):
+    closes = {"SPLIT": [40, 40, 10, 10], "REVERSE": [1, 1, 0, 5, 5], "MISPRINT": [10, 10, 90, 10, 10], "NEW": [9, 9, 3]}
+    days = [
+        (stock, FIRST + timedelta(days=day), float(close), 10.0)
+        for stock in closes
+        for day, close in enumerate(closes[stock])
+    ]
+    quotes = spark.createDataFrame(days, "stock string, trade_date date, close_price double, adj_close double")
+    steps = rows(adjustment_steps(quotes, 1.2), "stock", "trade_date", "ratio")
+    assert steps == [("REVERSE", date(1965, 1, 4), 0.2), ("SPLIT", date(1965, 1, 3), 4.0)]

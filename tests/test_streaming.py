@@ -4,15 +4,14 @@ import json
 from dataclasses import dataclass
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tapewatch import jobs
-from tapewatch.functions.dates import epoch_micros
 from tapewatch.operators.records import ANOMALY_DOCUMENT, MONTHLY_DOCUMENT
 from tapewatch.operators.windows import AnomalyRule
-from tapewatch.plans.inputs import read_quote_lines
 from tapewatch.sinks import filesystem
 from tapewatch.sources.archive import SCHEMAS, read_table, stream_table
 from tapewatch.sources.text_files import without_headers
@@ -25,8 +24,8 @@ from tapewatch.streaming.live_names import HeldTicks, MonthlyByLiveName, NamedTi
 from tapewatch.streaming.monitor import QuoteMonitor
 from tapewatch.streaming.monthly import DeduplicatedMonthly, MonthlySummary, MonthlyTotals
 from tapewatch.streaming.names import NameKeeper
-from tapewatch.streaming.replay import Replay
-from tests.archives import file_of, in_arrival_order, quote_line, tick
+from tapewatch.streaming.replay import in_slices, replay_steps
+from tests.archives import file_of, in_arrival_order, odd_tables, quote_line, tick, write_archive
 from tests.compare import assert_as_defined, assert_same_rows, query, rows
 
 
@@ -71,20 +70,18 @@ def crash_after_processing(job):
 @pytest.mark.parametrize("name", CASES)
 def test_restarts_and_a_crash_change_nothing(spark, odd_archive, tmp_path, name):
     case = CASES[name]
-    tables = [read_table(spark, odd_archive, table) for table in case.tables]
-    tables = [without_headers(table) if "line_no" in table.columns else table for table in tables]
-    orders = {"any": F.hash(tables[0].columns[0]), "received_at": epoch_micros(F.col("received_at"))}
-    replay = Replay(tables, orders.get(case.order, F.col(case.order)), slices=4)
+    id_column = read_table(spark, odd_archive, case.tables[0]).columns[0]
+    order = F.hash(id_column) if case.order == "any" else F.col(case.order)
     arguments = (load_names(spark, odd_archive),) if case.needs_names else case.arguments
 
     def new_job():
         return case.job(spark, *arguments, folder=str(tmp_path))
 
-    for step, _ in enumerate(replay):
+    for step, streams in enumerate(replay_steps(new_job(), odd_archive, case.tables, order, slices=4)):
         if step == 1:
             with pytest.raises(StreamingQueryException, match="staged crash"):
-                crash_after_processing(new_job()).catch_up(*replay.streams)
-        new_job().catch_up(*replay.streams)
+                crash_after_processing(new_job()).catch_up(*streams)
+        new_job().catch_up(*streams)
 
     assert step >= 2
     result = new_job().result()
@@ -92,7 +89,6 @@ def test_restarts_and_a_crash_change_nothing(spark, odd_archive, tmp_path, name)
 
 
 def test_a_crash_between_the_writes_of_a_batch_publishes_each_record_once(spark, odd_archive, tmp_path, monkeypatch):
-    replay = Replay([read_quote_lines(spark, odd_archive)], F.col("line_id"))
     job = QuoteMonitor(spark, load_names(spark, odd_archive), str(tmp_path))
     rename = filesystem.rename
 
@@ -101,11 +97,11 @@ def test_a_crash_between_the_writes_of_a_batch_publishes_each_record_once(spark,
             raise OSError("staged crash")
         rename(session, source, destination)
 
-    for _ in replay:
+    for streams in replay_steps(job, odd_archive, ["quote_lines"], F.col("line_id")):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged crash"):
             patch.setattr(filesystem, "rename", crash_before_publishing)
-            job.catch_up(*replay.streams)
-        job.catch_up(*replay.streams)
+            job.catch_up(*streams)
+        job.catch_up(*streams)
 
     assert_as_defined(job.months.read(), "stream_monthly_summary", odd_archive)
     assert_as_defined(job.anomalies.read(), "stream_price_anomalies", odd_archive)
@@ -136,23 +132,74 @@ def test_backfilled_topics_seed_an_index_with_the_backfilled_rows(spark, odd_arc
         assert_same_rows(rows(index.result(), *document.members), rows(backfill(spark, odd_archive), *document.members))
 
 
-def test_a_resumed_job_reads_only_the_input_that_remained(spark, odd_archive):
-    ticks = read_table(spark, odd_archive, "ticks")
-    replay, job = Replay([ticks], F.col("tick_id")), MonthlyTotals(spark)
+def rows_read(job, *streams) -> int:
+    """Let a job catch up, and count the rows that its sources read."""
+    run = job.start(*streams)
+    run.awaitTermination()
+    return sum(progress.numInputRows for progress in run.recentProgress)
+
+
+def test_a_resumed_job_reads_only_the_input_that_remained(spark, odd_archive, tmp_path):
+    ticks, job = read_table(spark, odd_archive, "ticks"), MonthlyTotals(spark)
     read = []
-    for _ in replay:
-        run = job.start(*replay.streams)
-        run.awaitTermination()
-        read.append(sum(progress.numInputRows for progress in run.recentProgress))
+    for delivery in in_slices(ticks, F.col("tick_id")):
+        delivery.write.mode("append").parquet(f"{tmp_path}/ticks.parquet")
+        read.append(rows_read(job, stream_table(spark, str(tmp_path), "ticks")))
     assert len(read) == 2 and min(read) > 0 and sum(read) == ticks.count()
 
 
+def test_replaying_a_table_stored_in_arrival_order_reads_it_about_once(spark, odd_archive, tmp_path):
+    ticks, job = pq.read_table(f"{odd_archive}/ticks.parquet").sort_by("tick_id"), MonthlyTotals(spark)
+    pq.write_table(ticks, tmp_path / "ticks.parquet", row_group_size=100)
+    read = [rows_read(job, *streams) for streams in replay_steps(job, str(tmp_path), ["ticks"], F.col("tick_id"), 3)]
+    assert len(read) == 3 and min(read) > 0 and sum(read) <= ticks.num_rows + 2 * 100
+
+
+def test_a_replay_run_again_takes_in_just_the_files_that_landed_since(spark, odd_archive, tmp_path):
+    ticks, table = pq.read_table(f"{odd_archive}/ticks.parquet").sort_by("tick_id"), tmp_path / "ticks.parquet"
+    table.mkdir()
+    for name, delivery in {"old": ticks[:300], "new": ticks[300:]}.items():
+        pq.write_table(delivery, table / f"{name}.parquet")
+        alerts = jobs.stream_new_extremes(spark, str(tmp_path), f"{tmp_path}/state")
+    assert_as_defined(alerts, "stream_new_extremes", odd_archive)
+
+
+def test_a_replay_that_crashed_in_a_later_slice_is_resumed_from_its_start(spark, odd_archive, tmp_path):
+    job = ClosedAnomalies(spark, str(tmp_path))
+    first, second, _ = replay_steps(job, odd_archive, ["ticks"], F.col("tick_id"), slices=3)
+    job.catch_up(*first)
+    job.process = lambda batch, batch_id: batch.select(F.raise_error("staged crash")).collect()
+    with pytest.raises(StreamingQueryException, match="staged crash"):
+        job.catch_up(*second)
+    resumed = jobs.stream_closed_anomalies(spark, odd_archive, str(tmp_path))
+    assert_as_defined(resumed, "stream_closed_anomalies", odd_archive)
+
+
+def test_stored_windows_are_not_resumed_with_another_length(spark, tmp_path):
+    for percent in (40, 25):
+        ClosedAnomalies(spark, str(tmp_path), AnomalyRule(3, percent))
+    with pytest.raises(ValueError, match="begun with window_days=3"):
+        ClosedAnomalies(spark, str(tmp_path), AnomalyRule(30))
+
+
+def test_streaming_a_missing_table_fails_at_once(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table monthly_records"):
+        jobs.index_monthly_records(spark, str(tmp_path))
+
+
 def test_tables_without_their_checkpoint_are_not_written_to(spark, odd_archive, tmp_path):
     (tmp_path / "names").mkdir()
     with pytest.raises(FileExistsError):
         jobs.symbol_files_to_name_table(spark, odd_archive, str(tmp_path))
 
 
+@pytest.mark.parametrize("name", ["stream_monthly_summary", "stream_watermarked_anomalies", "stream_latest_quotes"])
+def test_state_is_saved_even_if_no_stock_is_listed(spark, tmp_path, name):
+    archive = write_archive(tmp_path, **{**odd_tables(), "symbol_lines": []})
+    assert getattr(jobs, name)(spark, archive, f"{tmp_path}/state").isEmpty()
+    assert not spark.read.format("statestore").load(f"{tmp_path}/state/checkpoint").isEmpty()
+
+
 def test_unusable_input_is_set_aside(spark, odd_archive):
     keeper = NameKeeper(spark).catch_up(stream_lines(spark, odd_archive, "symbol_lines"))
     unusable = "SELECT line_id FROM symbol_lines WHERE line_no > 1 EXCEPT SELECT line_id FROM name_lines"

@@ -45,6 +45,20 @@ def test_merges_survive_compaction_and_read_few_folders(spark, tmp_path, monkeyp
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"0-3", "4-5", "batch=6"}
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "20k", "-1"])
+def test_a_few_changes_meet_their_rows_in_a_table_of_any_size(spark, configured, tmp_path, broadcast_limit):
+    def totals(start, end):
+        day = F.date_add(F.lit(date(1969, 12, 1)), (F.col("id") % 90).cast("int"))
+        return spark.range(start, end, numPartitions=1).select("id", day.alias("day"), F.col("id").alias("total"))
+
+    table = KeyedTable(spark, str(tmp_path), ["id", "day"], period="day")
+    table.write(totals(0, 50_000))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert rows(table.merge(totals(49_999, 50_001), {"total": SUM}, 1), "total") == [(50_000,), (99_998,)]
+        assert rows(table.insert(totals(49_998, 50_002), 2), "id") == [(50_001,)]
+        assert rows(table.read().agg(F.count("*"), F.sum("total"))) == [(50_002, sum(range(50_002)) + 49_999)]
+
+
 def test_a_version_column_outranks_the_order_of_batches(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], newest_by="id")
     for version in (7, 3):

@@ -4,10 +4,19 @@ import random
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapewatch.functions.dates import FIRST_DATE
-from tapewatch.operators.lateness import first_arrivals, on_time_ranges
-from tapewatch.operators.windows import DEFAULT_RULE, AnomalyRule, anomalous_windows, episodes, window_ranges
+from tapewatch.operators.lateness import first_arrivals, on_time_entries
+from tapewatch.operators.series import daily_ranges, ranges_by_length
+from tapewatch.operators.windows import (
+    DEFAULT_RULE,
+    AnomalyRule,
+    anomalous_windows,
+    episodes,
+    fold_windows,
+    window_ranges,
+)
 from tapewatch.sources.archive import SCHEMAS
 from tests.archives import in_arrival_order, tick
 from tests.compare import assert_same_rows, rows
@@ -28,6 +37,29 @@ def test_windows_end_exclusively_and_none_starts_before_1960(spark):
     ]
 
 
+@pytest.mark.parametrize("length", [1, 2, 7, 9, 45])
+def test_windows_of_any_length_hold_just_the_quotes_of_their_days(spark, length):
+    chance = random.Random(length)
+    days = [FIRST_DATE + timedelta(days=chance.choice([0, 70, 3640]) + chance.randrange(25)) for _ in range(90)]
+    ticks = [tick(chance.choice("AB"), day, chance.random(), 1 + chance.random()) for day in days]
+    members = {}
+    for row in ticks:
+        for start in (row["trade_date"] - timedelta(days=back) for back in range(length)):
+            members.setdefault((row["stock"], start), []).append((row["low_price"], row["high_price"]))
+    expected = [
+        (stock, start, min(low for low, _ in prices), max(high for _, high in prices), len(prices))
+        for (stock, start), prices in members.items()
+        if start >= FIRST_DATE
+    ]
+
+    frame = ticks_of(spark, *ticks)
+    folded = window_ranges(frame, AnomalyRule(length))
+    assert_same_rows(rows(folded, "stock", "start_date", "low", "high", "tick_count"), expected)
+    pieced = ranges_by_length(daily_ranges(frame), [4, length]).withColumn("start", F.date_from_unix_date("start"))
+    pieced = pieced.select("stock", "start", f"low_{length}", f"high_{length}").dropna()
+    assert_same_rows(rows(pieced), [row[:4] for row in expected])
+
+
 def test_exactly_the_threshold_and_a_zero_high_are_no_anomaly(spark):
     prices = {"AT": (60.0, 100.0), "ABOVE": (59.99, 100.0), "ZERO": (0.0, 0.0), "INVERTED": (5.0, 1.0)}
     ticks = ticks_of(spark, *[tick(stock, "2020-01-01", *pair) for stock, pair in prices.items()])
@@ -64,5 +96,6 @@ def test_lateness_is_that_of_reading_each_feed_quote_by_quote(spark, rule):
                 expected[row["stock"], start] = (min(low, row["low_price"]), max(high, row["high_price"]))
 
     frame = ticks_of(spark, *ticks)
-    windows = on_time_ranges(frame, first_arrivals(frame, "tick_id"), "tick_id", rule)
-    assert_same_rows(rows(windows), [(*key, *prices) for key, prices in expected.items()])
+    windows = fold_windows(on_time_entries(frame, first_arrivals(frame, "tick_id"), "tick_id", rule))
+    found = rows(windows, "stock", "start_date", "low", "high")
+    assert_same_rows(found, [(*key, *prices) for key, prices in expected.items()])
