@@ -16,6 +16,7 @@ from tapewatch.operators.windows import AnomalyRule
 from tapewatch.plans.deliveries import load_folder, publish_folder
 from tapewatch.plans.published import top_anomalies, top_months
 from tapewatch.session import build_session
+from tapewatch.sinks.search import SearchIndex
 from tapewatch.sources.text_files import stream_text_files
 from tapewatch.sources.topics import ANOMALY_TOPIC, MONTHLY_TOPIC, open_topic
 from tapewatch.streaming.indexing import RecordIndex
@@ -54,14 +55,15 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Feed the two result topics into tables of the newest document per key."""
-    indexes = [(job, open_topic(spark, args.address, topic).stream()) for topic, job in _indexes(spark, args).items()]
+    indexes = _indexes(spark, args.state, args.search)
+    feeds = [(job, open_topic(spark, args.address, topic).stream()) for topic, job in indexes.items()]
     with _stop_signal() as stop:
-        run_jobs(indexes, args.interval, stop)
+        run_jobs(feeds, args.interval, stop)
 
 
 def newest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the newest months and anomalies in the tables that the index command keeps."""
-    indexes = _indexes(spark, args)
+    indexes = _indexes(spark, args.state)
     top_months(indexes[MONTHLY_TOPIC].result(), args.count).show(args.count, truncate=False)
     top_anomalies(indexes[ANOMALY_TOPIC].result(), args.count).show(args.count, truncate=False)
 
@@ -70,7 +72,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named job on the archive, and show or save its result."""
     job = getattr(jobs, args.job)
     accepted = inspect.signature(job).parameters
-    options = {"destination": args.destination, "rule": _rule_settings(args)}
+    options = {"destination": args.destination, "slices": args.slices, "rule": _rule_settings(args)}
     options = {name: value for name, value in options.items() if value}
     if refused := sorted(options.keys() - accepted.keys()):
         raise SystemExit(f"{args.job} takes no {' or '.join(refused)}")
@@ -83,9 +85,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.write.parquet(args.output)
 
 
-def _indexes(spark: SparkSession, args: argparse.Namespace) -> dict[str, RecordIndex]:
-    documents = {MONTHLY_TOPIC: MONTHLY_DOCUMENT, ANOMALY_TOPIC: ANOMALY_DOCUMENT}
-    return {topic: RecordIndex(spark, document, f"{args.state}/{topic}_index") for topic, document in documents.items()}
+def _indexes(spark: SparkSession, state: str, search: str | None = None) -> dict[str, RecordIndex]:
+    return {
+        topic: RecordIndex(spark, document, f"{state}/{topic}_index", SearchIndex(search, topic) if search else None)
+        for topic, document in {MONTHLY_TOPIC: MONTHLY_DOCUMENT, ANOMALY_TOPIC: ANOMALY_DOCUMENT}.items()
+    }
 
 
 def _rule_settings(args: argparse.Namespace) -> dict:
@@ -145,6 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(index, live)
     options.add_argument("address", help=ADDRESS_HELP)
     options.add_argument("state", help=STATE_HELP)
+    options.add_argument("--search", help="also upsert the changed documents into Elasticsearch at this host:port")
 
     options = command(newest)
     options.add_argument("state", help="the state folder of the index command")
@@ -154,6 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=jobs.__all__, metavar="job", help="one of: %(choices)s")
     options.add_argument("data_dir", help="the archive's folder")
     options.add_argument("--destination", help="where a job that stores tables keeps them")
+    options.add_argument("--slices", type=int, help="in how many batches an ordered stream replays the archive")
     options.add_argument("--output", help="save the result in this new Parquet folder instead of showing it")
     return parser
 

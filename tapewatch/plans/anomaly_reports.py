@@ -72,11 +72,12 @@ def false_alarms(
 def market_stress_windows(spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE) -> DataFrame:
     """Show for each window what share of the quoted stocks was anomalous, and which of them swung most."""
     swing = F.col("high_low_diff")
-    anomaly = F.when(rule.exceeded_by(swing), F.struct((-swing).alias("rank"), "stock", swing))
-    market = (
-        window_ranges(read_ticks(spark, data_dir), rule)
-        .groupBy("start_date", "end_date")
-        .agg(F.count("*").alias("stock_count"), F.count(anomaly).alias("anomaly_count"), F.min(anomaly).alias("worst"))
+    if_anomalous = [F.when(rule.exceeded_by(swing), F.col(name)).alias(name) for name in ("stock", "high_low_diff")]
+    # Finding the worst takes a sort, so the many calm stocks of a window are first counted into a single row.
+    counted = window_ranges(read_ticks(spark, data_dir), rule).groupBy("start_date", "end_date", *if_anomalous).count()
+    worst = F.min(F.when(swing.isNotNull(), F.struct((-swing).alias("rank"), "stock", swing)))
+    market = counted.groupBy("start_date", "end_date").agg(
+        F.sum("count").alias("stock_count"), F.count(swing).alias("anomaly_count"), worst.alias("worst")
     )
     return market.select(
         "start_date",

@@ -41,25 +41,25 @@ def quote_files_to_topic(
     return topic.read().drop("batch")
 
 
-def load_lines(lines: DataFrame, destination: str) -> DataFrame:
+def load_lines(lines: DataFrame, destination: str, header_lines: int = 1) -> DataFrame:
     """Add the sound lines of files not loaded before to the typed quote table at ``destination``; return the table."""
     table = BatchTable(lines.sparkSession, destination)
 
     def load(new_lines: DataFrame, batch_id: int, receipt: DataFrame) -> None:
-        quotes = parse_quotes(new_lines).select("line_id", "feed_id", "trade_date", *NUMBERS, "stock")
-        table.write(quotes, batch_id, receipt)
+        quotes = parse_quotes(without_headers(new_lines, header_lines))
+        table.write(quotes.select("line_id", "feed_id", "trade_date", *NUMBERS, "stock"), batch_id, receipt)
 
     apply_once(table, lines, load)
     return table.read()
 
 
-def quarantine_lines(lines: DataFrame, destination: str) -> DataFrame:
+def quarantine_lines(lines: DataFrame, destination: str, header_lines: int = 1) -> DataFrame:
     """Add the unusable lines of files not seen before to the quarantine table at ``destination``; return the table."""
     table = BatchTable(lines.sparkSession, destination)
 
     def set_aside(new_lines: DataFrame, batch_id: int, receipt: DataFrame) -> None:
-        rejected = rejected_lines(new_lines).select("line_id", "file_name", "line_no", "line", "reason")
-        table.write(rejected, batch_id, receipt)
+        rejected = rejected_lines(without_headers(new_lines, header_lines))
+        table.write(rejected.select("line_id", "file_name", "line_no", "line", "reason"), batch_id, receipt)
 
     apply_once(table, lines, set_aside)
     return table.read()
@@ -71,10 +71,10 @@ def load_folder(
     """Load the new text files of a folder into ``destination``'s ``quotes`` and ``quarantine``; return the quotes."""
     quotes = BatchTable(spark, f"{destination}/quotes")
     loaded = quotes.receipts() if quotes.has_receipts() else None
-    lines = without_headers(read_text_lines(spark, folder, feed_id, quotes.batch_count(), skip=loaded), header_lines)
+    lines = read_text_lines(spark, folder, feed_id, quotes.batch_count(), known=loaded)
     # The quotes go last: their receipt is what makes the next run skip a file.
-    quarantine_lines(lines, f"{destination}/quarantine")
-    return load_lines(lines, quotes.path)
+    quarantine_lines(lines, f"{destination}/quarantine", header_lines)
+    return load_lines(lines, quotes.path, header_lines)
 
 
 def load_quote_files(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from tapewatch.operators.quotes import is_quote_line, is_valid_tick, parse_quote
 from tapewatch.operators.series import by_date
 from tapewatch.plans.inputs import read_names, read_quote_lines, read_raw_ticks, read_ticks
 from tapewatch.scaling.lookup import lookup
+from tapewatch.sinks.scratch import materialize
 from tapewatch.sources.archive import read_table
 
 
@@ -39,9 +40,14 @@ def file_delivery_report(spark: SparkSession, data_dir: str, header_lines: int =
 
 
 def replayed_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the quote lines that were delivered more than once, and the volume that their copies add to the sums."""
+    """Find the quote lines that were delivered more than once, and the volume that their copies add to the sums.
+
+    Only the lines whose hash occurs twice are shuffled and compared as text.
+    """
+    lines = read_quote_lines(spark, data_dir).withColumn("digest", F.xxhash64("line"))
+    repeated = materialize(lines.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
     copies = (
-        read_quote_lines(spark, data_dir)
+        lookup(lines, repeated, ["digest"], "left_semi")
         .groupBy("line")
         .agg(
             F.min("line_id").alias("first_line_id"),

@@ -1 +1 @@
-"""Where results go: Parquet tables that can be written twice without harm, and shared scratch space."""
+"""Where results go: Parquet tables that can be written twice without harm, search indexes, and scratch space."""

@@ -148,13 +148,10 @@ class KeyedTable(BatchTable):
         if end == 0:
             raise FileNotFoundError(f"{self.path} holds no batch yet")
         *recent, oldest = self._folders(end)
-        if recent and self.newest_by == "batch_id":
-            # A few changes on top of a large table are laid over it without shuffling the table.
-            changes = self._scan(*recent)
-            if fits_broadcast(keys := changes.select(*self.keys)):
-                untouched = self._scan(oldest).join(F.broadcast(keys), self.keys, "left_anti")
-                return self._newest(changes, len(recent)).unionByName(untouched)
-        return self._newest(self._scan(*recent, oldest), len(recent) + 1)
+        if not recent or self.newest_by != "batch_id":
+            return self._newest(self._scan(*recent, oldest), len(recent) + 1)
+        changes = self._scan(*recent)
+        return self._newest(changes, len(recent)).unionByName(self._without(self._scan(oldest), changes))
 
     def read_near(self, rows: DataFrame, before: int) -> DataFrame:
         """Like ``read``, for a join with ``rows`` on the key columns that they have.
@@ -163,6 +160,18 @@ class KeyedTable(BatchTable):
         """
         return self._newest(self._near(self._scan(*self._folders(before)), rows), before)
 
+    def _without(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows of ``base`` that ``changes`` don't replace, shuffling as few of them as possible."""
+        keys = changes.select(*self.keys)
+        if fits_broadcast(keys):
+            return base.join(F.broadcast(keys), self.keys, "left_anti")
+        if self.period is None:
+            return base.join(keys, self.keys, "left_anti")
+        # These are at most 366 dates a year.
+        dates = F.broadcast(keys.select(self.period).distinct())
+        contested = base.join(dates, self.period, "left_semi").join(keys, self.keys, "left_anti")
+        return base.join(dates, self.period, "left_anti").unionByName(contested)
+
     def _meet(self, rows: DataFrame, before: int) -> tuple[DataFrame, DataFrame]:
         """New ``rows`` and the stored rows that they may match. Narrowing a large table down takes a copy of them."""
         history = self._scan(*self._folders(before))

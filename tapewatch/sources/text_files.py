@@ -14,19 +14,19 @@ IDS_PER_DELIVERY = 2**40
 
 
 def read_text_lines(
-    spark: SparkSession, folder: str, feed_id: int = 0, delivery_no: int = 0, skip: DataFrame | None = None
+    spark: SparkSession, folder: str, feed_id: int = 0, delivery_no: int = 0, known: DataFrame | None = None
 ) -> DataFrame:
     """The lines of a folder's files, with the columns of the archive's ``quote_lines``.
 
-    Files whose ``file_name`` is in ``skip`` are not even opened.
+    ``known`` lists the ``file_name`` of files that needn't be read. Those older than every other file are not opened.
     """
-    text = _with_origin(spark.read.text(folder))
-    if skip is not None:
-        files = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_path").alias("file_name"))
-        # The result is a part of the folder's listing, which Spark holds in this process in any case.
-        new_files = [row.file_name for row in files.join(skip, "file_name", "left_anti").collect()]
-        text = text.where(F.col("file_name").isin(new_files))
-    return number_lines(text, feed_id, delivery_no)
+    text, modified = spark.read.text(folder), F.col("_metadata.file_modification_time")
+    if known is not None:
+        files = spark.read.format("binaryFile").load(folder)
+        files = files.select(F.col("_metadata.file_path").alias("file_name"), F.unix_micros(modified).alias("modified"))
+        (oldest_new,) = files.join(known, "file_name", "left_anti").agg(F.min("modified")).first()
+        text = text.where(modified >= F.timestamp_micros(F.lit(oldest_new).cast("long")))
+    return number_lines(_with_origin(text), feed_id, delivery_no)
 
 
 def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

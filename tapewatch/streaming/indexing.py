@@ -7,6 +7,7 @@ from tapewatch.functions.dates import year_and_month
 from tapewatch.operators.records import ANOMALY_DOCUMENT, MONTHLY_DOCUMENT, Document, stock_in_anomaly_key
 from tapewatch.scaling.latest import latest
 from tapewatch.scaling.lookup import lookup
+from tapewatch.sinks.search import SearchIndex
 from tapewatch.sinks.tables import BatchTable, KeyedTable
 from tapewatch.sources.archive import stream_table
 from tapewatch.streaming.job import StreamJob, cached
@@ -22,12 +23,16 @@ MONTHLY_PART = MONTHLY_DOCUMENT.only(*STOCK_MONTH, "close_avg", "volume_sum")
 class RecordIndex(StreamJob):
     """Upserts each key's last usable record into ``documents``, and sets the unusable records aside in ``rejected``.
 
-    The greatest ``record_id`` wins, so neither the reading order nor a redelivery changes the table.
+    The greatest ``record_id`` wins, so neither the reading order nor a redelivery changes the table. A ``mirror``
+    is sent the documents that win.
     """
 
-    def __init__(self, spark: SparkSession, document: Document, folder: str | None = None):
+    def __init__(
+        self, spark: SparkSession, document: Document, folder: str | None = None, mirror: SearchIndex | None = None
+    ):
         super().__init__(spark, folder)
         self.document = document
+        self.mirror = mirror
         self.documents = KeyedTable(spark, f"{self.folder}/documents", ["record_key"], newest_by="record_id")
         self.rejected = BatchTable(spark, f"{self.folder}/rejected")
 
@@ -38,7 +43,10 @@ class RecordIndex(StreamJob):
         with cached(batch) as parsed:
             self.rejected.write(parsed.where(~F.col("usable")).select(*RECORD), batch_id)
             usable = parsed.where("usable").drop("usable", "record_value")
-            self.documents.write(latest(usable, ["record_key"], ["record_id"]), batch_id)
+            written = self.documents.write(latest(usable, ["record_key"], ["record_id"]), batch_id)
+        if self.mirror is not None:
+            winners = self.documents.read_near(written, before=batch_id + 1).where(F.col("batch_id") == batch_id)
+            self.mirror.upsert(winners.select("record_key", *self.document.members))
 
     def result(self) -> DataFrame:
         return self.documents.read().drop("batch_id")

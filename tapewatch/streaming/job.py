@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 import threading
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,9 @@ from tapewatch.sources.topics import Topic
 
 HEALTH_CHECK_SECONDS = 1
 
+# A query that is asked to stop gets this long to finish its batch. A batch cut off after that is replayed on resuming.
+SHUTDOWN_SECONDS = 30
+
 # Gives the ``stock`` and ``stock_name`` table to use for the next micro-batch.
 Names = Callable[[], DataFrame]
 
@@ -82,15 +86,26 @@ class StreamJob(ABC):
 
 @contextmanager
 def running(jobs: Sequence[tuple[StreamJob, DataFrame]], interval: str | None) -> Iterator[list[StreamingQuery]]:
-    """Keep jobs running on their streams for the length of a ``with`` block. A batch cut off at its end is replayed."""
+    """Keep jobs running on their streams for the length of a ``with`` block, and then stop them in good order."""
     with ExitStack() as started:
         queries = []
         for job, stream in jobs:
             queries.append(job.start(stream, interval=interval))
-            started.callback(queries[-1].stop)
+            started.callback(_finish_batch_and_stop, queries[-1])
         yield queries
 
 
+def _finish_batch_and_stop(query: StreamingQuery) -> None:
+    def last_report() -> str | None:
+        progress = query.lastProgress
+        return progress and progress.timestamp
+
+    reported, deadline = last_report(), time.monotonic() + SHUTDOWN_SECONDS
+    while query.status["isTriggerActive"] and last_report() == reported and time.monotonic() < deadline:
+        time.sleep(0.05)
+    query.stop()
+
+
 def run_jobs(
     jobs: Sequence[tuple[StreamJob, DataFrame]], interval: str | None = None, stop: threading.Event | None = None
 ) -> None:

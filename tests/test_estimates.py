@@ -6,7 +6,7 @@ import pytest
 
 from tapewatch import jobs
 from tapewatch.sinks.tables import SnapshotTable
-from tests.archives import in_arrival_order, tick, write_archive
+from tests.archives import in_arrival_order, odd_tables, tick, write_archive
 from tests.compare import query, rows
 
 
@@ -56,7 +56,21 @@ def test_heavy_stocks(spark, archive):
         assert month_ticks == total and count >= 0.005 * total >= abs(estimate - count)
 
 
-def test_similar_stocks(spark, large_archive):
+@pytest.fixture(scope="module")
+def archive_with_twins(tmp_path_factory):
+    """The odd ticks, with three copies of two stocks at other price levels."""
+    ticks = sorted(odd_tables()["ticks"], key=lambda row: row["tick_id"])
+    originals = [row for row in ticks if row["stock"] in ("AAA", "HOT") and row["adj_close"] is not None]
+    twins = [
+        {**row, "stock": f"{row['stock']}{level}", "adj_close": level * row["adj_close"]}
+        for level in (2, 3, 5)
+        for row in originals
+    ]
+    return write_archive(tmp_path_factory.mktemp("twins"), ticks=in_arrival_order(ticks + twins))
+
+
+@pytest.mark.parametrize("archive", ["archive_with_twins", "large_archive"], indirect=True)
+def test_similar_stocks(spark, archive):
     cosines = """
         WITH returns AS (
             SELECT stock, trade_date, r / sqrt(sum(r * r) OVER (PARTITION BY stock)) AS unit
@@ -67,7 +81,7 @@ def test_similar_stocks(spark, large_archive):
         FROM returns a JOIN returns b ON a.trade_date = b.trade_date AND a.stock < b.stock
         GROUP BY ALL HAVING cosine >= 0.9
     """
-    exact = {(a, b): cosine for a, b, cosine in query(large_archive, cosines)}
-    found = rows(jobs.approx_similar_stocks(spark, large_archive))
+    exact = {(a, b): cosine for a, b, cosine in query(archive, cosines)}
+    found = rows(jobs.approx_similar_stocks(spark, archive))
     assert all(similarity == pytest.approx(exact[a, b], rel=1e-9) for a, b, similarity in found)
     assert len(set(found)) == len(found) >= 0.95 * len(exact) > 0

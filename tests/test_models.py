@@ -62,6 +62,28 @@ def test_later_ticks_change_no_prediction(spark, sample_archive, tmp_path, name,
     assert [row[2] for row in shortened] == pytest.approx([row[2] for row in whole], rel=1e-6)
 
 
+def test_odd_rows_get_their_true_outcomes_and_a_sound_risk(spark, odd_archive):
+    outcomes = """
+        SELECT d.stock, d.trade_date, a.stock IS NOT NULL AS outcome
+        FROM stock_days d LEFT JOIN anomalies a ON a.stock = d.stock AND a.start_date = d.trade_date + 1
+        WHERE d.trade_date >= DATE '2021-03-01'
+    """
+    result = jobs.anomaly_risk_model(spark, odd_archive, training_end=date(2021, 3, 1))
+    assert_same_rows(rows(result.drop("risk")), query(odd_archive, outcomes))
+    scored = result.toArrow().to_pandas()
+    assert scored.risk.between(0, 1).all() and scored.risk[scored.outcome].mean() > scored.risk[~scored.outcome].mean()
+
+
+def test_odd_rows_get_their_true_volumes_and_a_sound_forecast(spark, odd_archive):
+    volumes = "SELECT year, month, stock, volume_sum FROM stock_months WHERE year || month >= '202103'"
+    result = jobs.next_month_volume_forecast(spark, odd_archive, training_end=date(2021, 3, 1))
+    assert_same_rows(rows(result.drop("next_volume", "forecast")), query(odd_archive, volumes))
+    months = result.toArrow().to_pandas()
+    assert np.isfinite(months.forecast).all() and (months.forecast >= 0).all()
+    assert not np.allclose(months.forecast, months.volume_sum)
+
+
+@pytest.mark.parametrize("archive", ["odd_archive", "sample_archive", "large_archive"], indirect=True)
 def test_clusters_are_tight_and_settled(spark, archive):
     profiles = """
         SELECT stock, ln(1 + avg(close_price)), ln(1 + avg(volume)), avg((high_price - low_price) / high_price)

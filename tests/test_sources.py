@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 import time
 from datetime import UTC, datetime
 from pathlib import Path
@@ -36,6 +37,16 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configured, tmp_p
     assert rows(lines, "line_id", "line_no", "line") == [(place, *line) for place, line in enumerate(in_order, start=1)]
 
 
+def test_known_files_older_than_all_new_ones_are_not_read(spark, tmp_path):
+    for age, name in enumerate(["known_newest", "new", "known_oldest"]):
+        (tmp_path / name).write_text(name)
+        os.utime(tmp_path / name, (0, 1_600_000_000 - age))
+    files = read_text_lines(spark, str(tmp_path))
+    known = files.where("line != 'new'").select("file_name")
+    assert rows(read_text_lines(spark, str(tmp_path), known=known), "line") == [("known_newest",), ("new",)]
+    assert read_text_lines(spark, str(tmp_path), known=files.select("file_name")).isEmpty()
+
+
 def test_records_are_numbered_across_the_blocks_of_a_file(spark, odd_archive):
     records = line_records(read_quote_lines(spark, odd_archive), lines_per_block=50)
     assert_as_defined(records, "quote_files_to_topic", odd_archive)

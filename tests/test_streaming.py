@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however their input is cut, and whenever they are stopped or crash."""
 
 import json
+import threading
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -8,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from tapewatch import jobs
 from tapewatch.operators.records import ANOMALY_DOCUMENT, MONTHLY_DOCUMENT
 from tapewatch.operators.windows import AnomalyRule
 from tapewatch.sinks import filesystem
+from tapewatch.sinks.search import SearchIndex
 from tapewatch.sources.archive import SCHEMAS, read_table, stream_table
 from tapewatch.sources.text_files import without_headers
 from tapewatch.sources.topics import ANOMALY_TOPIC, MONTHLY_TOPIC, FolderTopic
@@ -20,6 +23,7 @@ from tapewatch.streaming.anomalies import ClosedAnomalies, PriceAnomalies, Water
 from tapewatch.streaming.boards import LatestQuotes, NewExtremes
 from tapewatch.streaming.indexing import AnomalyContext, RecordIndex
 from tapewatch.streaming.inputs import load_names, stream_lines
+from tapewatch.streaming.job import running
 from tapewatch.streaming.live_names import HeldTicks, MonthlyByLiveName, NamedTicks
 from tapewatch.streaming.monitor import QuoteMonitor
 from tapewatch.streaming.monthly import DeduplicatedMonthly, MonthlySummary, MonthlyTotals
@@ -175,6 +179,22 @@ def test_a_replay_that_crashed_in_a_later_slice_is_resumed_from_its_start(spark,
     assert_as_defined(resumed, "stream_closed_anomalies", odd_archive)
 
 
+def test_a_job_asked_to_stop_finishes_its_batch_first(spark, odd_archive):
+    job, symbol_lines, begun = NameKeeper(spark), stream_lines(spark, odd_archive, "symbol_lines"), threading.Event()
+    process = job.process
+
+    def announce_and_process(batch, batch_id):
+        begun.set()
+        process(batch, batch_id)
+
+    job.process = announce_and_process
+    with running([(job, symbol_lines)], "1 second") as (run,):
+        assert begun.wait(120)
+    assert not run.isActive and run.exception() is None
+    assert_as_defined(job.result(), "symbol_files_to_name_table", odd_archive)
+    assert rows_read(job, symbol_lines) == 0
+
+
 def test_stored_windows_are_not_resumed_with_another_length(spark, tmp_path):
     for percent in (40, 25):
         ClosedAnomalies(spark, str(tmp_path), AnomalyRule(3, percent))
@@ -234,6 +254,41 @@ def test_sending_the_same_ticks_again_changes_no_month(spark, tmp_path):
     assert job.months.batch(2).isEmpty()
 
 
+def test_a_search_index_is_sent_only_the_documents_that_win(spark, tmp_path, monkeypatch):
+    class Writer(DataSourceWriter):
+        """Stands in for the connector: it takes the same options, and keeps each document in a file named by its id."""
+
+        def __init__(self, options):
+            self.options = options
+
+        def write(self, documents):
+            folder = tmp_path / self.options["es.nodes"] / self.options["es.resource"]
+            folder.mkdir(parents=True, exist_ok=True)
+            for row in documents:
+                kept = {name: row[name] for name in row.asDict() if name != self.options["es.mapping.exclude"]}
+                (folder / row[self.options["es.mapping.id"]]).write_text(json.dumps(kept))
+            return WriterCommitMessage()
+
+    class SearchStandIn(DataSource):
+        def writer(self, schema, overwrite):
+            return Writer(self.options)
+
+    def document(record_id):
+        period = {"start_date": "2020-01-01", "end_date": "2020-01-04"}
+        return {**period, "low": 1.0, "high": float(record_id), "high_low_diff": 0.5, "stock_name": "Acme"}
+
+    spark.dataSource.register(SearchStandIn)
+    monkeypatch.setattr(SearchIndex, "FORMAT", SearchStandIn.name())
+    # The address is made up; nothing connects to it.
+    job = RecordIndex(spark, ANOMALY_DOCUMENT, mirror=SearchIndex("search.invalid:9200?es.net.ssl=true", ANOMALY_TOPIC))
+    inbox = Inbox(spark, tmp_path, "anomaly_records")
+    for batch in ({"A": 5, "B": 6}, {"A": 4, "B": 7}):
+        inbox.add([(number, datetime(2021, 1, 1), key, json.dumps(document(number))) for key, number in batch.items()])
+        job.catch_up(inbox.stream)
+    stored = (tmp_path / "search.invalid:9200" / ANOMALY_TOPIC).iterdir()
+    assert {file.name: json.loads(file.read_text()) for file in stored} == {"A": document(5), "B": document(7)}
+
+
 def test_a_held_tick_is_released_or_expires_while_the_stream_runs(spark, tmp_path):
     ticks, symbols, job = Inbox(spark, tmp_path, "ticks"), Inbox(spark, tmp_path, "symbol_lines"), HeldTicks(spark)
 
