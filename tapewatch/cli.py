@@ -159,7 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=jobs.__all__, metavar="job", help="one of: %(choices)s")
     options.add_argument("data_dir", help="the archive's folder")
     options.add_argument("--destination", help="where a job that stores tables keeps them")
-    options.add_argument("--slices", type=int, help="in how many batches an ordered stream replays the archive")
+    options.add_argument("--slices", type=int, help="in how many batches a stream replays the archive")
     options.add_argument("--output", help="save the result in this new Parquet folder instead of showing it")
     return parser
 

@@ -10,6 +10,7 @@ from tapewatch.scaling.latest import latest
 from tapewatch.scaling.lookup import lookup
 from tapewatch.scaling.quantiles import slice_count
 from tapewatch.scaling.running import so_far, with_earlier
+from tapewatch.scaling.sizes import fits_broadcast
 from tapewatch.sinks.scratch import materialize
 
 # The name of a stock that is listed without one.
@@ -64,6 +65,8 @@ def with_names_at_arrival(ticks: DataFrame, versions: DataFrame) -> DataFrame:
     ``versions`` holds one name per stock and ``received_at``. Nearly all stocks have few, and their ticks pick from
     that short list. The others take a way whose work is the sum of their ticks and names rather than the product.
     """
+    if not fits_broadcast(versions):
+        versions = materialize(versions)
     often_named = versions.groupBy("stock").count().where(F.col("count") > SHORT_HISTORY).select("stock")
     if often_named.isEmpty():
         return _named_from_list(ticks, versions)

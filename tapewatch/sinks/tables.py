@@ -122,7 +122,8 @@ class KeyedTable(BatchTable):
     def write(self, rows: DataFrame, batch_id: int | None = None, receipt: DataFrame | None = None) -> DataFrame:
         """Upsert ``rows``, at most one per key, and return them as stored."""
         batch_id = self.batch_count() if batch_id is None else batch_id
-        stored = super().write(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, receipt)
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        stored = super().write(self._clustered(rows), batch_id, receipt)
         self._compact(batch_id + 1)
         return stored
 
@@ -191,6 +192,10 @@ class KeyedTable(BatchTable):
             return history
         return latest(history, self.keys, [self.newest_by]).select(*history.columns)
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Order each file by date, so that Parquet's statistics let a reader skip the other dates."""
+        return rows if self.period is None else rows.sortWithinPartitions(self.period)
+
     def _compacted(self, start: int, end: int) -> str:
         return f"{self.path}/_compacted/{start}-{end - 1}"
 
@@ -210,7 +215,7 @@ class KeyedTable(BatchTable):
             return
         start = end - spans[0]
         rows = self._newest(self._scan(*self._folders(end, start)), end - start)
-        commit(rows.sortWithinPartitions(self.period or self.keys[0]), self._compacted(start, end))
+        commit(self._clustered(rows), self._compacted(start, end))
 
 
 def _spans(end: int) -> list[int]:

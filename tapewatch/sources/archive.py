@@ -1,5 +1,7 @@
 """The archive: a folder that holds each table as a Parquet file or folder named ``<table>.parquet``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.sinks import filesystem
@@ -21,6 +23,7 @@ SCHEMAS = {
 
 # How much of an archived table one micro-batch takes on.
 BATCH_BYTES = 256 * 2**30
+BATCH_LIMIT = {"maxBytesPerTrigger": BATCH_BYTES}
 
 # By default a file stream passes over a new file whose timestamp is a week older than the newest, as a copy's can be.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -31,17 +34,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, batch_limit: Mapping[str, int] = BATCH_LIMIT
+) -> DataFrame:
     """One table of the archive as a stream of its files, and of those that land later.
 
-    Batches of ``batch_bytes`` follow the files' ages, which suits the jobs to which the order of rows doesn't matter.
-    Without that limit, a batch holds all files at hand.
+    ``batch_limit`` holds the file source's options for the size of a batch. Batches follow the files' ages, which suits
+    the jobs to which the order of rows doesn't matter. With no limit, a batch holds all files at hand.
     """
     if not filesystem.exists(spark, f"{data_dir}/{table}.parquet"):
         raise FileNotFoundError(f"the archive {data_dir} has no table {table}")
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE)
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE, **batch_limit)
     # The braces make the path a pattern, which the file source accepts for a single file as well as for a folder.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 

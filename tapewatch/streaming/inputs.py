@@ -1,10 +1,12 @@
 """The archive's tables as the inputs of streaming jobs."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.plans.inputs import read_names
-from tapewatch.sinks.scratch import materialize
-from tapewatch.sources.archive import stream_table
+from tapewatch.sinks.scratch import materialize, scratch_folder
+from tapewatch.sources.archive import read_table, stream_table
 from tapewatch.sources.text_files import without_headers
 from tapewatch.streaming.job import Names
 
@@ -14,6 +16,16 @@ def stream_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return without_headers(stream_table(spark, data_dir, table))
 
 
+def stream_in_batches(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
+    """A table as a stream of about so many ``batches``. A batch takes whole files, so too few are split first."""
+    rows = read_table(spark, data_dir, table)
+    if len(rows.inputFiles()) < batches:
+        data_dir = scratch_folder(spark)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(f"{data_dir}/{table}.parquet")
+    files = len(read_table(spark, data_dir, table).inputFiles())
+    return stream_table(spark, data_dir, table, {"maxFilesPerTrigger": math.ceil(files / batches)})
+
+
 def load_names(spark: SparkSession, data_dir: str) -> Names:
     """Load the current names once, ahead of the quotes."""
     names = materialize(read_names(spark, data_dir))

@@ -19,6 +19,10 @@ from tapewatch.sinks.tables import KeyedTable
 from tapewatch.sources.topics import Topic
 
 HEALTH_CHECK_SECONDS = 1
+POLL_SECONDS = 0.05
+
+# A query runs its first batch at once. With this interval it then waits for good.
+NEVER_AGAIN = "36500 days"
 
 # A query that is asked to stop gets this long to finish its batch. A batch cut off after that is replayed on resuming.
 SHUTDOWN_SECONDS = 30
@@ -72,6 +76,16 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self
 
+    def take_one_batch(self, *streams: DataFrame) -> Self:
+        """Process a single micro-batch, then stop, however much input remains."""
+        query = self.start(*streams, interval=NEVER_AGAIN)
+        try:
+            while query.lastProgress is None and not query.awaitTermination(POLL_SECONDS):
+                pass
+        finally:
+            query.stop()
+        return self
+
     def fix_setting(self, name: str, value: object) -> None:
         """Note a setting on which the job's state depends, and refuse a folder that was begun with another value."""
         for entry in filesystem.children(self.spark, self.folder):
@@ -102,7 +116,7 @@ def _finish_batch_and_stop(query: StreamingQuery) -> None:
 
     reported, deadline = last_report(), time.monotonic() + SHUTDOWN_SECONDS
     while query.status["isTriggerActive"] and last_report() == reported and time.monotonic() < deadline:
-        time.sleep(0.05)
+        time.sleep(POLL_SECONDS)
     query.stop()
 
 

@@ -11,14 +11,11 @@ from tapewatch.functions.dates import year_and_month
 from tapewatch.operators.monthly import TOTALS, measures, monthly_totals
 from tapewatch.operators.quotes import NUMBERS, parse_quotes, valid_ticks
 from tapewatch.operators.records import monthly_records
-from tapewatch.plans.inputs import read_raw_ticks
-from tapewatch.sinks.scratch import scratch_folder
 from tapewatch.sinks.tables import KeyedTable
 from tapewatch.sources.archive import stream_table
 from tapewatch.sources.topics import MONTHLY_TOPIC, open_topic
-from tapewatch.streaming.inputs import load_names, stream_lines
+from tapewatch.streaming.inputs import load_names, stream_in_batches, stream_lines
 from tapewatch.streaming.job import Names, ResultSink, StreamJob
-from tapewatch.streaming.replay import in_slices
 
 SAVED_TOTALS = "struct<close_count: bigint, close_sum: double, low: double, high: double, volume_sum: double>"
 
@@ -103,17 +100,14 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str, destination: str
     return job.catch_up(stream_lines(spark, data_dir, "quote_lines")).result()
 
 
-def stream_monthly_resume(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
-    """Stop the monthly stream midway through the ticks, resume it, and export the running totals that it has saved.
+def stream_monthly_resume(spark: SparkSession, data_dir: str, slices: int = 2) -> DataFrame:
+    """Stop the monthly stream after its first batch of ticks, resume it, and export the running totals that it saved.
 
-    The ticks reach an inbox in slices, with a new job after each. All that it knows of the earlier ones, the files
-    already read and their totals, comes from the checkpoint.
+    All that the second job knows of the first, the files already read and their totals, comes from the checkpoint.
     """
-    inbox, folder = scratch_folder(spark), scratch_folder(spark)
-    for ticks in in_slices(read_raw_ticks(spark, data_dir), F.col("tick_id"), slices):
-        ticks.select("stock", "trade_date", *NUMBERS).write.mode("append").parquet(f"{inbox}/ticks.parquet")
-        MonthlyTotals(spark, folder).catch_up(stream_table(spark, inbox, "ticks"))
-    return MonthlyTotals(spark, folder).result()
+    ticks = stream_in_batches(spark, data_dir, "ticks", slices)
+    stopped = MonthlyTotals(spark).take_one_batch(ticks)
+    return MonthlyTotals(spark, stopped.folder).catch_up(ticks).result()
 
 
 def stream_deduplicated_monthly(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

@@ -58,7 +58,7 @@ def replay_steps(
     ranges = _between(leading, order, cuts)
 
     def reaching(table: str, turn: int) -> DataFrame:
-        opened = [stream_table(spark, data_dir, table, batch_bytes=None) for _ in ranges[:turn]]
+        opened = [stream_table(spark, data_dir, table, batch_limit={}) for _ in ranges[:turn]]
         withheld = [withheld_table(spark, data_dir, table) for _ in ranges[turn:]]
         rows = reduce(DataFrame.union, [source.where(inside) for source, inside in zip(opened + withheld, ranges)])
         return without_headers(rows) if "line_no" in rows.columns else rows

@@ -22,13 +22,13 @@ from tapewatch.sources.topics import ANOMALY_TOPIC, MONTHLY_TOPIC, FolderTopic
 from tapewatch.streaming.anomalies import ClosedAnomalies, PriceAnomalies, WatermarkedAnomalies
 from tapewatch.streaming.boards import LatestQuotes, NewExtremes
 from tapewatch.streaming.indexing import AnomalyContext, RecordIndex
-from tapewatch.streaming.inputs import load_names, stream_lines
+from tapewatch.streaming.inputs import load_names, stream_in_batches, stream_lines
 from tapewatch.streaming.job import running
 from tapewatch.streaming.live_names import HeldTicks, MonthlyByLiveName, NamedTicks
 from tapewatch.streaming.monitor import QuoteMonitor
 from tapewatch.streaming.monthly import DeduplicatedMonthly, MonthlySummary, MonthlyTotals
 from tapewatch.streaming.names import NameKeeper
-from tapewatch.streaming.replay import in_slices, replay_steps
+from tapewatch.streaming.replay import replay_steps
 from tests.archives import file_of, in_arrival_order, odd_tables, quote_line, tick, write_archive
 from tests.compare import assert_as_defined, assert_same_rows, query, rows
 
@@ -143,13 +143,13 @@ def rows_read(job, *streams) -> int:
     return sum(progress.numInputRows for progress in run.recentProgress)
 
 
-def test_a_resumed_job_reads_only_the_input_that_remained(spark, odd_archive, tmp_path):
-    ticks, job = read_table(spark, odd_archive, "ticks"), MonthlyTotals(spark)
-    read = []
-    for delivery in in_slices(ticks, F.col("tick_id")):
-        delivery.write.mode("append").parquet(f"{tmp_path}/ticks.parquet")
-        read.append(rows_read(job, stream_table(spark, str(tmp_path), "ticks")))
-    assert len(read) == 2 and min(read) > 0 and sum(read) == ticks.count()
+def test_a_resumed_job_reads_only_the_input_that_remained(spark, tmp_path):
+    archive = write_archive(tmp_path, ticks=in_arrival_order([tick("A", "2020-01-01")] * 9))
+    ticks = stream_in_batches(spark, archive, "ticks", batches=3)
+    job = MonthlyTotals(spark).take_one_batch(ticks)
+    assert rows(job.result(), "close_count") == [(3,)]
+    assert rows_read(job, ticks) == 6
+    assert rows(job.take_one_batch(ticks).result(), "close_count") == [(9,)]
 
 
 def test_replaying_a_table_stored_in_arrival_order_reads_it_about_once(spark, odd_archive, tmp_path):
