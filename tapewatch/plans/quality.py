@@ -5,8 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapewatch.operators.gaps import quote_gaps
 from tapewatch.operators.quotes import is_quote_line, is_valid_tick, parse_quotes, quote_fields, tick_problem
-from tapewatch.operators.series import by_date
 from tapewatch.plans.inputs import read_names, read_quote_lines, read_raw_ticks, read_ticks
 from tapewatch.scaling.lookup import lookup
 from tapewatch.sinks.scratch import materialize
@@ -88,26 +88,8 @@ def suspect_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each run of market days on which a stock has no quote, between two days on which it has one.
-
-    A market day is a day on which any stock was quoted.
-    """
-    days = read_ticks(spark, data_dir).select("stock", "trade_date").distinct()
-    dates = days.agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
-    calendar = dates.select("dates", F.posexplode("dates").alias("day_no", "trade_date")).select(
-        "trade_date",
-        "day_no",
-        F.get("dates", F.col("day_no") - 1).alias("day_before"),
-        F.get("dates", F.col("day_no") + 1).alias("day_after"),
-    )
-    # The calendar has at most 366 short rows a year, however many quotes there are.
-    gaps = days.join(F.broadcast(calendar), "trade_date").select(
-        "stock",
-        F.lag("day_after").over(by_date()).alias("first_missing"),
-        F.col("day_before").alias("last_missing"),
-        (F.col("day_no") - F.lag("day_no").over(by_date()) - 1).cast("long").alias("missing_days"),
-    )
-    return gaps.where(F.col("missing_days") > 0)
+    """Find the runs of market days on which a stock has no quote, which leave its windows and months incomplete."""
+    return quote_gaps(read_ticks(spark, data_dir))
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
