@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.folds import SUM, Folds, aggregates
 from tapewatch.scaling.quantiles import cut_points, heavy_values, slice_count, with_slice
+from tapewatch.scaling.sizes import fits_broadcast
 from tapewatch.sinks.scratch import materialize
 
 LAST_TIE_RANK = 2**31 - 1
@@ -66,10 +67,13 @@ def so_far(folds: Folds) -> dict[str, Column]:
 def with_offsets(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], size: str) -> DataFrame:
     """Add ``offset``: the sum of ``size`` over the key's earlier rows, in an order of any columns that has no ties.
 
-    Spark's range partitioning cuts the chunks. It samples at random, so they are stored before being read twice.
+    A large table is cut into chunks by Spark's range partitioning. That samples at random, so the chunks are stored
+    before being read twice.
     """
-    chunked = materialize(rows.repartitionByRange(*keys, *order_by).withColumn("chunk", F.spark_partition_id()))
     chunk_keys, total = [*keys, "chunk"], {size: SUM}
+    if fits_broadcast(rows):
+        return rows.withColumn("offset", F.zeroifnull(_earlier(total, keys, order_by)[size]))
+    chunked = materialize(rows.repartitionByRange(*keys, *order_by).withColumn("chunk", F.spark_partition_id()))
     chunks = chunked.groupBy(*chunk_keys).agg(*aggregates(total))
     carried = chunks.select(*chunk_keys, _earlier(total, keys, ["chunk"])[size].alias("carry"))
     offset = F.zeroifnull("carry") + F.zeroifnull(_earlier(total, chunk_keys, order_by)[size])

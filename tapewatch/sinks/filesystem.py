@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, which must exist, is a folder."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.getFileStatus(target).isDirectory()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it doesn't exist."""
     filesystem, target = _resolve(spark, path)

@@ -42,11 +42,12 @@ def stream_table(
     ``batch_limit`` holds the file source's options for the size of a batch. Batches follow the files' ages, which suits
     the jobs to which the order of rows doesn't matter. With no limit, a batch holds all files at hand.
     """
-    if not filesystem.exists(spark, f"{data_dir}/{table}.parquet"):
+    path = f"{data_dir}/{table}.parquet"
+    if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"the archive {data_dir} has no table {table}")
     reader = spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE, **batch_limit)
-    # The braces make the path a pattern, which the file source accepts for a single file as well as for a folder.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    # The file source takes a single file only as a pattern, but finds partition columns only under a plain path.
+    return reader.parquet(path if filesystem.is_folder(spark, path) else f"{data_dir}/{{{table}.parquet}}")
 
 
 def withheld_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

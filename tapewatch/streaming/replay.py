@@ -49,8 +49,8 @@ def replay_steps(
     """The streams of ``tables`` for successive runs of a job, each reaching one slice of ``order`` further.
 
     Nothing is copied. Each slice is a file source of its own, over the whole table but filtered to its range, and is
-    withheld until its turn. All tables are cut where the first one is. The cuts are kept in the job's folder, so a
-    replay can be resumed, and a later one takes in just the files that have landed since.
+    withheld until its turn. All tables are cut where the first one is. The job's folder keeps the cuts and the turns
+    begun, so a replay can be resumed, and a later one takes in just the files that have landed since.
     """
     spark, leading = job.spark, read_table(job.spark, data_dir, tables[0])
     saved = SnapshotTable(spark, f"{job.folder}/_slices")
@@ -60,10 +60,13 @@ def replay_steps(
     def reaching(table: str, turn: int) -> DataFrame:
         opened = [stream_table(spark, data_dir, table, batch_limit={}) for _ in ranges[:turn]]
         withheld = [withheld_table(spark, data_dir, table) for _ in ranges[turn:]]
-        rows = reduce(DataFrame.union, [source.where(inside) for source, inside in zip(opened + withheld, ranges)])
+        sliced = [source.where(inside) for source, inside in zip(opened + withheld, ranges)]
+        rows = reduce(DataFrame.unionByName, sliced)
         return without_headers(rows) if "line_no" in rows.columns else rows
 
-    for turn in range(1, len(ranges) + 1):
+    begun = filesystem.children(spark, f"{job.folder}/_turns")
+    for turn in range(max(map(int, begun), default=1), len(ranges) + 1):
+        filesystem.make_folder(spark, f"{job.folder}/_turns/{turn}")
         yield [reaching(table, turn) for table in tables]
 
 

@@ -1,9 +1,13 @@
 """Every job with an exact result gives what its plain SQL statement gives."""
 
+from datetime import date
+
 import pytest
 
 from tapewatch import jobs
 from tapewatch.definitions import defined_jobs
+from tapewatch.sources.archive import read_table
+from tests.archives import in_arrival_order, odd_tables, tick, write_archive
 from tests.compare import assert_as_defined
 
 
@@ -25,3 +29,15 @@ def test_on_empty_tables(spark, empty_archive, name):
         assert_as_defined(result, name, empty_archive)
     else:
         assert result.isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name", ["backfill_price_anomalies", "stream_latest_quotes", "stream_closed_anomalies", "stream_monthly_resume"]
+)
+def test_on_ticks_stored_in_a_folder_per_stock(spark, tmp_path, name):
+    stocks = [(stock, date(2020, 1, day)) for day in range(1, 21) for stock in ("AAA", "BBB")]
+    ticks = in_arrival_order([tick(stock, day, low=float(day.day % 7 + 3)) for stock, day in stocks])
+    plain = write_archive(tmp_path / "plain", ticks=ticks, symbol_lines=odd_tables()["symbol_lines"])
+    read_table(spark, plain, "ticks").write.partitionBy("stock").parquet(f"{tmp_path}/ticks.parquet")
+    read_table(spark, plain, "symbol_lines").write.parquet(f"{tmp_path}/symbol_lines.parquet")
+    assert assert_as_defined(getattr(jobs, name)(spark, str(tmp_path)), name, plain) > 0

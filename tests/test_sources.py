@@ -27,11 +27,13 @@ def drain(stream, folder: Path):
     return stream.sparkSession.read.parquet(str(folder / "drained"))
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, configured, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, configured, tmp_path, broadcast_limit):
     files = {"a b.csv": [f"a{number}" * (number % 5) for number in range(1, 3000)], "b.csv.gz": ["b1", "", "b3"]}
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress("\n".join(files["b.csv.gz"]).encode()))
     (tmp_path / "a b.csv").write_bytes("\r\n".join(files["a b.csv"]).encode())
-    with configured({"spark.sql.files.maxPartitionBytes": "2000"}):
+    settings = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with configured(settings):
         lines = read_text_lines(spark, str(tmp_path))
     in_order = [numbered for text in files.values() for numbered in enumerate(text, start=1)]
     assert rows(lines, "line_id", "line_no", "line") == [(place, *line) for place, line in enumerate(in_order, start=1)]
@@ -47,8 +49,10 @@ def test_known_files_older_than_all_new_ones_are_not_read(spark, tmp_path):
     assert read_text_lines(spark, str(tmp_path), known=files.select("file_name")).isEmpty()
 
 
-def test_records_are_numbered_across_the_blocks_of_a_file(spark, odd_archive):
-    records = line_records(read_quote_lines(spark, odd_archive), lines_per_block=50)
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_records_are_numbered_across_the_blocks_of_a_file(spark, odd_archive, configured, broadcast_limit):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        records = line_records(read_quote_lines(spark, odd_archive), lines_per_block=50)
     assert_as_defined(records, "quote_files_to_topic", odd_archive)
 
 

@@ -168,14 +168,16 @@ def test_a_replay_run_again_takes_in_just_the_files_that_landed_since(spark, odd
     assert_as_defined(alerts, "stream_new_extremes", odd_archive)
 
 
-def test_a_replay_that_crashed_in_a_later_slice_is_resumed_from_its_start(spark, odd_archive, tmp_path):
-    job = ClosedAnomalies(spark, str(tmp_path))
-    first, second, _ = replay_steps(job, odd_archive, ["ticks"], F.col("tick_id"), slices=3)
-    job.catch_up(*first)
+@pytest.mark.parametrize("partitions", [[], ["trade_date"]])
+def test_a_replay_that_crashed_in_a_later_slice_is_resumed(spark, odd_archive, tmp_path, partitions):
+    read_table(spark, odd_archive, "ticks").write.partitionBy(partitions).parquet(f"{tmp_path}/ticks.parquet")
+    job = ClosedAnomalies(spark)
+    steps = replay_steps(job, str(tmp_path), ["ticks"], F.col("tick_id"), slices=3)
+    job.catch_up(*next(steps))
     job.process = lambda batch, batch_id: batch.select(F.raise_error("staged crash")).collect()
     with pytest.raises(StreamingQueryException, match="staged crash"):
-        job.catch_up(*second)
-    resumed = jobs.stream_closed_anomalies(spark, odd_archive, str(tmp_path))
+        job.catch_up(*next(steps))
+    resumed = jobs.stream_closed_anomalies(spark, str(tmp_path), job.folder)
     assert_as_defined(resumed, "stream_closed_anomalies", odd_archive)
 
 
