@@ -11,6 +11,7 @@ from tapewatch.plans.anomaly_reports import (
     false_alarms,
     hopping_window_ranges,
     market_stress_windows,
+    relative_anomalies,
     split_adjusted_anomalies,
 )
 from tapewatch.plans.backfill import (
@@ -52,7 +53,13 @@ from tapewatch.plans.monthly_reports import (
     monthly_volume_leaders,
     summary_rollup,
 )
-from tapewatch.plans.published import newest_anomalies, newest_months, published_key_catalog, record_regressions
+from tapewatch.plans.published import (
+    newest_anomalies,
+    newest_months,
+    published_key_catalog,
+    record_defects,
+    record_regressions,
+)
 from tapewatch.plans.quality import (
     feed_health,
     file_delivery_report,
@@ -115,7 +122,9 @@ __all__ = [
     "published_key_catalog",
     "quarantine_quote_lines",
     "quote_files_to_topic",
+    "record_defects",
     "record_regressions",
+    "relative_anomalies",
     "replayed_quote_lines",
     "rolling_close_stats",
     "share_splits",

@@ -109,10 +109,15 @@ def anomaly_rows(anomalies: DataFrame) -> DataFrame:
     return anomalies.select("stock", "stock_name", "start_date", "end_date", "low", "high", "high_low_diff")
 
 
+def anomaly_key() -> Column:
+    """The record key of a named window."""
+    return F.concat_ws(";", "stock", "stock_name", "start_date", "end_date")
+
+
 def anomaly_records(anomalies: DataFrame) -> DataFrame:
     """Named anomalous windows with their ``record_key`` and ``record_value``. The stock is only in the key."""
-    key = F.concat_ws(";", "stock", "stock_name", "start_date", "end_date")
-    return anomaly_rows(anomalies).withColumns({"record_key": key, "record_value": ANOMALY_DOCUMENT.to_json()})
+    record = {"record_key": anomaly_key(), "record_value": ANOMALY_DOCUMENT.to_json()}
+    return anomaly_rows(anomalies).withColumns(record)
 
 
 def stock_in_anomaly_key() -> Column:

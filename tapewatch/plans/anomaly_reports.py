@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.folds import MAX, MIN, aggregates
@@ -52,6 +52,21 @@ def split_adjusted_anomalies(spark: SparkSession, data_dir: str, rule: AnomalyRu
     return windows.where(printed | adjusted).withColumn("verdict", verdict)
 
 
+def relative_anomalies(
+    spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE, factor: float = 5
+) -> DataFrame:
+    """List the windows whose range is over ``factor`` times their stock's ``usual_diff``, its median range.
+
+    One percent for all stocks overlooks the swings of the calm ones. ``alerted`` marks those that the rule catches.
+    """
+    swing, usual = F.col("high_low_diff"), F.col("usual_diff")
+    windows = window_ranges(read_ticks(spark, data_dir), rule).where(swing >= 0)
+    # A stock has at most one window per day, however often it is quoted.
+    compared = windows.withColumn("usual_diff", F.median(swing).over(Window.partitionBy("stock")))
+    unusual = compared.where((usual > 0) & (swing > factor * usual))
+    return unusual.select("stock", "start_date", "end_date", swing, usual, rule.exceeded_by(swing).alias("alerted"))
+
+
 def false_alarms(
     spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE, misprint_factor: float = 10
 ) -> DataFrame:

@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.folds import MAX, MIN
-from tapewatch.operators.records import ANOMALY_DOCUMENT, MONTHLY_DOCUMENT, split_anomaly_key, split_monthly_key
+from tapewatch.operators.records import (
+    ANOMALY_DOCUMENT,
+    MONTHLY_DOCUMENT,
+    anomaly_key,
+    monthly_key,
+    split_anomaly_key,
+    split_monthly_key,
+    stock_in_anomaly_key,
+)
 from tapewatch.scaling.lookup import lookup
 from tapewatch.scaling.running import with_earlier
 from tapewatch.sinks.scratch import materialize
@@ -54,6 +62,26 @@ def published_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.unionByName(catalog("anomaly_records", ANOMALY_TOPIC, split_anomaly_key(key)))
 
 
+def record_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the published records that an index refuses, and those that it takes although key and value disagree."""
+
+    def defects(topic: str, parsed: DataFrame, key_from_value: Column) -> DataFrame:
+        key = F.col("record_key")
+        defect = (
+            F.when(key.isNull(), "no_key")
+            .when(~F.col("usable"), "bad_value")
+            .when(key != key_from_value, "key_mismatch")
+        )
+        judged = parsed.select(F.lit(topic).alias("topic"), "record_id", key, defect.alias("defect"))
+        return judged.where(F.col("defect").isNotNull()).distinct()
+
+    months = MONTHLY_DOCUMENT.parse(read_table(spark, data_dir, "monthly_records"))
+    anomalies = ANOMALY_DOCUMENT.parse(read_table(spark, data_dir, "anomaly_records"))
+    return defects(MONTHLY_TOPIC, months, monthly_key(F.concat_ws("-", "year", "month"))).unionByName(
+        defects(ANOMALY_TOPIC, anomalies.select("*", stock_in_anomaly_key()), anomaly_key())
+    )
+
+
 def record_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the monthly records that step back to an older state, as replays after a crash do.
 
