@@ -58,6 +58,8 @@ class PriceAnomalies(StreamJob):
     of which a batch reads only the weeks that it touches. Each feed's lines must come in ``line_id`` order.
     """
 
+    quote_columns: tuple[str, ...] = ("line_id", "feed_id", "stock", "trade_date", "low_price", "high_price")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -75,7 +77,7 @@ class PriceAnomalies(StreamJob):
         self.anomalies = anomaly_sink(spark, self.folder, address)
 
     def prepare(self, quote_lines: DataFrame) -> DataFrame:
-        return parse_quotes(quote_lines.select("line_id", "feed_id", "line")).drop("open_price", "adj_close")
+        return parse_quotes(quote_lines).select(*self.quote_columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(with_names(batch, self.names())) as quotes:

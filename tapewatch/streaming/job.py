@@ -64,7 +64,8 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.queryName(f"{type(self).__name__} in {self.folder}")
+            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._run_batch)
             .trigger(**trigger)

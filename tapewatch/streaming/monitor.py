@@ -39,6 +39,8 @@ from tapewatch.streaming.replay import in_slices, replay
 class QuoteMonitor(PriceAnomalies):
     """The anomaly job, extended to keep the monthly summary from the same validated and named quotes."""
 
+    quote_columns = (*PriceAnomalies.quote_columns, "close_price", "volume")
+
     def __init__(
         self,
         spark: SparkSession,
