@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, as a library other than Spark needs it."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.makeQualified(target).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, target = _resolve(spark, path)
