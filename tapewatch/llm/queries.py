@@ -6,20 +6,25 @@ output is as large as the corpus, its query reports sizes and digests of it.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.llm.columns import whole_text
 from tapewatch.llm.main_text import extract_main_text
 from tapewatch.llm.mixing import Recipe, plan_mix, repeating_weights
+from tapewatch.llm.near_duplicates import jaccard_components
+from tapewatch.llm.neighbours import build_index, search
 from tapewatch.llm.sentence_pieces import decode_pieces, encode_pieces
 from tapewatch.llm.sharding import assign_shards, links_within_groups
 from tapewatch.llm.staging import stage
 from tapewatch.llm.token_files import read_token_files, write_token_files
+from tapewatch.llm.toxicity import score_toxicity, train_toxicity
 from tapewatch.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from tapewatch.llm.window_model import WindowModel
 from tapewatch.sinks.scratch import scratch_folder
 
 SHARDS = 16
+NEIGHBOURS, QUERY_SPACING = 20, 20
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 RECIPE = Recipe(repeating_weights([5, 2, 1]), budget=1.5, max_epochs=2, shards=SHARDS)
@@ -46,6 +51,27 @@ FROM parts p LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND st
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC, length(r.host) DESC) = 1
 """
 
+DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                      '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five_words AS shingle FROM placed
+    WINDOW five_words AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n - 4, 1)),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+shared AS (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle)
+           GROUP BY ALL),
+links AS (
+    SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared.n >= 75 * (a.n + b.n - shared.n)),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id FROM reach JOIN sizes USING (doc_id) GROUP BY ALL
+"""
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -80,6 +106,23 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels are kept for measuring, and never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> WindowModel:
+    """The toxicity network, fitted to the labelled documents that aren't held out."""
+    labels = corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return train_toxicity(corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, the verdict on it, and whether its label was held out of training."""
+    scored = score_toxicity(corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, its length, and the container that it came from."""
     texts = extract_main_text(corpus_table(spark, data_dir, "pages"))
@@ -87,6 +130,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", n_chars, "path", "by_consensus")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner products that the graph search finds."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBOURS)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of each document: sources weigh 5, 2, 1 and share 150%, two epochs at most."""
     mix = plan_mix(corpus_table(spark, data_dir, "documents"), RECIPE)
@@ -107,3 +156,8 @@ def token_file_digests(
     write_token_files(corpus_table(spark, data_dir, "documents"), tokenizer, folder, END_ID)
     stored = read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and the least id that similarities of 75% or more lead to."""
+    return jaccard_components(corpus_table(spark, data_dir, "documents"))
