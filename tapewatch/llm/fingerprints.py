@@ -86,63 +86,82 @@ def table_masks(radius: int, n_fingerprints: int) -> list[int]:
     return [mask - 2**BITS if mask >> (BITS - 1) else mask for mask in masks]
 
 
+class _BlockTables:
+    """The buckets in which distinct fingerprints meet. A crowded bucket is cut into tiles that meet two by two."""
+
+    BUCKET = ("table", "key")
+
+    def __init__(self, distinct: DataFrame, radius: int, tile_size: int):
+        if not 0 <= radius < BITS:
+            raise ValueError(f"the radius must be between 0 and {BITS - 1}")
+        self.radius = radius
+        self.masks = F.lit(table_masks(radius, distinct.count())).cast("array<bigint>")
+        entries = distinct.select("fingerprint", F.posexplode(self.masks).alias("table", "mask"))
+        entries = entries.select("table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint")
+        shared = entries.groupBy(*self.BUCKET).count().where(F.col("count") > 1)
+        shared = stage(shared.select(*self.BUCKET, F.ceil(F.col("count") / tile_size).alias("tiles")))
+        tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))
+        self.entries = stage(lookup(entries, shared, self.BUCKET).withColumn("tile", tile))
+
+    def matches(self, described: DataFrame) -> DataFrame:
+        """Rows of ``one`` fingerprint and an array of ``others`` within the radius, as structs of ``described``'s columns.
+
+        Over all its rows, a fingerprint has each of its neighbours once: in the first table in which they meet.
+        """
+        members = self.entries.join(described, "fingerprint").groupBy(*self.BUCKET, "tiles", "tile")
+        tiles = members.agg(F.collect_list(F.struct(*described.columns)).alias("members"))
+        tiles = tiles.select(*self.BUCKET, "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), "members")
+        ones, others = tiles.toDF(*self.BUCKET, "row", "column", "ones"), tiles.toDF(*self.BUCKET, "column", "row", "others")
+        facing = ones.join(others, [*self.BUCKET, "row", "column"]).withColumn("one", F.explode("ones"))
+
+        def is_new_match(other: Column) -> Column:
+            differing = F.col("one.fingerprint").bitwiseXOR(other["fingerprint"])
+            first_table = F.array_position(F.transform(self.masks, lambda mask: differing.bitwiseAND(mask)), 0) - 1
+            return F.bit_count(differing).between(1, self.radius) & (first_table == F.col("table"))
+
+        return facing.select("one", F.filter("others", is_new_match).alias("others"))
+
+
 @staged_result
 def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
     """Every pair of different values of ``fingerprint`` within ``radius`` bits, once: ``left < right`` and ``distance``.
 
     Copies are folded into one value first, so a large group of them costs nothing. Nulls are ignored.
     """
-    if not 0 <= radius < BITS:
-        raise ValueError(f"the radius must be between 0 and {BITS - 1}")
     distinct = stage(fingerprints.select("fingerprint").dropna().distinct())
-    masks = F.lit(table_masks(radius, distinct.count())).cast("array<bigint>")
-    entries = distinct.select("fingerprint", F.posexplode(masks).alias("table", "mask"))
-    entries = entries.select("table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint")
-
-    bucket = ["table", "key"]
-    shared = entries.groupBy(*bucket).count().where(F.col("count") > 1)
-    shared = stage(shared.select(*bucket, F.ceil(F.col("count") / tile_size).alias("tiles")))
-    tiled = lookup(entries, shared, bucket).withColumn("tile", F.pmod(F.xxhash64("fingerprint"), F.col("tiles")))
-    tiles = tiled.groupBy(*bucket, "tiles", "tile").agg(F.collect_list("fingerprint").alias("members"))
-    later, earlier = F.sequence("tile", F.col("tiles") - 1), F.sequence(F.lit(0), "tile")
-    lefts = tiles.select(*bucket, "tile", F.explode(later), "members").toDF(*bucket, "row", "column", "lefts")
-    rights = tiles.select(*bucket, F.explode(earlier), "tile", "members").toDF(*bucket, "row", "column", "rights")
-    facing = lefts.join(rights, [*bucket, "row", "column"]).withColumn("left", F.explode("lefts"))
-
-    left, right = F.col("left"), F.col("right")
-
-    def is_new_match(other: Column) -> Column:
-        """A pair is reported by the first table in which it meets."""
-        differences = F.transform(masks, lambda mask: left.bitwiseXOR(other).bitwiseAND(mask))
-        is_first_table = F.array_position(differences, 0) == F.col("table") + 1
-        is_in_order = (F.col("row") != F.col("column")) | (left < other)
-        return (hamming_distance(left, other) <= radius) & is_in_order & is_first_table
-
-    pairs = facing.select("left", F.explode(F.filter("rights", is_new_match)).alias("right"))
-    ordered = [F.least(left, right).alias("left"), F.greatest(left, right).alias("right")]
-    return pairs.select(hamming_distance(left, right).alias("distance"), *ordered).select("left", "right", "distance")
+    matches = _BlockTables(distinct, radius, tile_size).matches(distinct)
+    pairs = matches.select("one.fingerprint", F.explode("others.fingerprint")).toDF("left", "right")
+    return pairs.where(pairs.left < pairs.right).withColumn("distance", hamming_distance(pairs.left, pairs.right))
 
 
 @staged_result
-def fingerprint_classes(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
+def fingerprint_classes(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
     """``doc_id``, ``fingerprint``, ``class_id`` and ``n_links`` for each row of a result of ``simhash``.
 
     Documents link if their fingerprints are within ``radius`` bits. ``class_id`` is the least id that links lead to,
     and ``n_links`` counts the other documents linked directly. No rows give no rows.
+
+    The pairs in a crowd of near copies never become rows. Each fingerprint first picks as its ``head`` the most copied
+    one around it, and then only the links between different heads are needed.
     """
     fingerprints = stage(fingerprints.select("doc_id", "fingerprint"))
-    copies = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
-    copies = stage(copies)
-    pairs = near_fingerprints(copies, radius).select("left", "right")
-
-    both_ways = pairs.union(pairs.select("right", "left")).toDF("node", "fingerprint")
-    near = lookup(both_ways, copies, ["fingerprint"]).groupBy("node").agg(F.sum("copies").alias("near"))
-    linked = connected_groups(pairs).join(near, "node").withColumnRenamed("node", "fingerprint")
-    linked = stage(linked.join(copies, "fingerprint"))
+    distinct = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
+    distinct = stage(distinct)
+    tables = _BlockTables(distinct, radius, tile_size)
+
+    copies_around = F.aggregate("others", F.lit(0).cast("long"), lambda total, other: total + other["copies"])
+    head = F.max(F.greatest("one", F.array_max("others")))["fingerprint"].alias("head")
+    around = tables.matches(distinct.select("copies", "fingerprint")).groupBy(F.col("one.fingerprint").alias("fingerprint"))
+    linked = stage(around.agg(F.sum(copies_around).alias("near"), head).where(F.col("near") > 0))
+
+    heads = linked.select("fingerprint", "head")
+    between_heads = tables.matches(heads).select("one.head", F.explode(F.array_distinct("others.head")))
+    groups = connected_groups(heads.union(between_heads).distinct()).withColumnRenamed("node", "fingerprint")
+    linked = stage(linked.join(groups, "fingerprint").join(distinct, "fingerprint"))
     class_ids = linked.groupBy("least_node").agg(F.min("least_id").alias("class_id"))
     linked = lookup(linked, class_ids, ["least_node"]).select("fingerprint", "class_id", "near")
 
-    described = copies.join(linked, "fingerprint", "left").select(
+    described = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint",
         F.coalesce("class_id", "least_id").alias("class_id"),
         (F.col("copies") - 1 + F.zeroifnull("near")).alias("n_links"),
