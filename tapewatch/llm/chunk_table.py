@@ -4,7 +4,7 @@ A join of one row per word would shuffle several times the corpus. The join here
 
 1. Each block is cut into chunks, and stored as its distinct chunks and the position of each occurrence among them.
 2. The distinct chunks go to hash buckets. A bucket segments each of its chunks once and answers every block that asked.
-3. A block meets its answers and looks the ids up by position.
+3. The answers come to where their block is stored, and it looks the ids up by position.
 
 However frequent a chunk is, it travels once per block, so there is no hot key.
 """
@@ -31,7 +31,7 @@ from tapewatch.llm.arrays import (
     text_blocks,
 )
 from tapewatch.llm.columns import whole_text
-from tapewatch.llm.staging import bucket_count, stage
+from tapewatch.llm.staging import bucket_count, stage_bucketed
 
 BLOCK_BYTES = 16 * 2**20
 INPUT_BYTES_PER_BUCKET = 16 * 2**20
@@ -80,7 +80,8 @@ def build_chunk_table(docs: DataFrame, cut: Cutter, segment: Segmenter, block_by
         return _answer(requests, segment)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    blocks = stage(texts.mapInArrow(cut_blocks, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id()))
+    blocks = texts.mapInArrow(cut_blocks, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
+    blocks = stage_bucketed(blocks, "block", buckets)
     requests = blocks.select("block", F.inline("requests"))
     answers = requests.groupBy("bucket").applyInArrow(answer, "block bigint, bucket int, lengths binary, ids binary")
     return ChunkTable(blocks.drop("requests"), answers)

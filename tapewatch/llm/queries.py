@@ -14,7 +14,7 @@ from tapewatch.llm.main_text import extract_main_text
 from tapewatch.llm.mixing import Recipe, plan_mix, repeating_weights
 from tapewatch.llm.near_duplicates import jaccard_components
 from tapewatch.llm.neighbours import build_index, search
-from tapewatch.llm.sentence_pieces import decode_pieces, encode_pieces
+from tapewatch.llm.sentence_pieces import encode_pieces
 from tapewatch.llm.sharding import assign_shards, links_within_groups
 from tapewatch.llm.staging import stage
 from tapewatch.llm.token_files import read_token_files, write_token_files
@@ -86,7 +86,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, and the SHA-256 of those ids and of the text that they decode to."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    decoded = decode_pieces(encode_pieces(corpus_table(spark, data_dir, "documents"), model), model)
+    decoded = encode_pieces(corpus_table(spark, data_dir, "documents"), model, decode=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -5,7 +5,6 @@ marker after another character, no piece can cross from a word into the markers
 those of its marked words, each a run of markers and what follows up to the next marker, laid end to end.
 """
 
-from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -21,6 +20,9 @@ from tapewatch.llm.arrays import Chunks, utf8_bytes
 from tapewatch.llm.chunk_table import BLOCK_BYTES, build_chunk_table
 
 MARKER = "▁"
+ROWS_AT_ONCE = 256
+ENCODED_SCHEMA = "doc_id bigint, ids array<int>"
+DECODED_SCHEMA = f"{ENCODED_SCHEMA}, text string"
 
 # A model that rewrites or squeezes any of this does more to a text than mark its spaces.
 NORMALISER_PROBE = " AＡ  ﬁ\t\n é "
@@ -45,7 +47,10 @@ class _Model:
         lone_marker = [self.processor.piece_to_id(MARKER)]
         return [ids or lone_marker for ids in self.processor.encode([word[1:] for word in marked_words], num_threads=1)]
 
-    def decode(self, ids: pa.ListScalar) -> str | None:
+    def with_text(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.append_column("text", pa.array(map(self._decode, batch["ids"]), pa.string()))
+
+    def _decode(self, ids: pa.ListScalar) -> str | None:
         if not ids.is_valid or ids.values.null_count:
             return None
         numbers = ids.values.to_numpy()
@@ -54,20 +59,25 @@ class _Model:
         return self.processor.decode(numbers.tolist()) if len(numbers) else ""
 
 
-def encode_pieces(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id`` and ``ids`` for each row of ``docs``: what the library's ``encode`` gives, without begin or end ids.
 
+    With ``decode``, the ``text`` of ``decode_pieces`` is added while the ids are still at hand.
+
     A null or empty text has no ids. Texts of any length are encoded whole. Null and repeated ``doc_id`` values pass
     through, other columns are ignored, and no rows give no rows. A model whose pieces can cross markers, or that
     normalises its input, is refused with ``ValueError``.
     """
     _require_separable(SentencePieceProcessor(model_file=model_path))
-    table = build_chunk_table(docs, marked_words, _Model.read(docs.sparkSession, model_path).segment, block_bytes)
+    model = _Model.read(docs.sparkSession, model_path)
 
     def documents(block: pa.Table, ids: pa.ListArray) -> pa.Table:
-        return pa.table({"doc_id": pc.list_flatten(block["doc_ids"]), "ids": ids})
+        rows = pa.table({"doc_id": pc.list_flatten(block["doc_ids"]), "ids": ids})
+        batches = rows.to_batches(ROWS_AT_ONCE)
+        return pa.Table.from_batches(map(model.with_text, batches) if decode else batches)
 
-    return table.map_blocks(documents, "doc_id bigint, ids array<int>")
+    table = build_chunk_table(docs, marked_words, model.segment, block_bytes)
+    return table.map_blocks(documents, DECODED_SCHEMA if decode else ENCODED_SCHEMA)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -76,13 +86,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     No ids give the empty text. The text is null where ``ids`` is null, or holds a null or an id that the model lacks.
     """
     model = _Model.read(encoded.sparkSession, model_path)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("text", pa.array(map(model.decode, batch["ids"]), pa.string()))
-
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(decode, "doc_id bigint, ids array<int>, text string")
+    return rows.mapInArrow(lambda batches: map(model.with_text, batches), DECODED_SCHEMA)
 
 
 def marked_words(texts: pa.Array) -> Chunks:

@@ -1,9 +1,11 @@
 """Intermediate tables of operators that take many steps. They lie in the shared folder and outlive any executor."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.sinks.scratch import scratch_folder, scratch_scope
 
@@ -12,19 +14,39 @@ MAX_BUCKETS = 2**20
 UNKNOWN_SIZE = 2**63 - 1
 
 
-def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them from there. Spark drops the shuffle files behind them at once."""
-    spark = rows.sparkSession
-    path = f"{folder or scratch_folder(spark)}/rows"
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, and not whenever they are garbage collected."""
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path)
+        yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to a scratch table and read them from there. The shuffle files behind them go at once."""
+    spark = rows.sparkSession
+    path = f"{folder or scratch_folder(spark)}/rows"
+    with _dropping_shuffles(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``stage``, but the rows can then be joined or grouped by ``key`` without a shuffle."""
+    spark, name = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with _dropping_shuffles(spark):
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
+    # Only a catalog entry can tell Spark about the buckets. Once the plan has them, the entry can go; the files stay.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def staged_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator store its result, and then give up the scratch tables that led to it."""
 
