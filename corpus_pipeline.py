@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapewatch.llm.mixing import mix_documents
 from tapewatch.llm.near_duplicates import drop_near_duplicates
 from tapewatch.llm.queries import PIECE_MODEL, RECIPE, corpus_table, tokenizer_file, toxicity_model
-from tapewatch.llm.sentence_pieces import decode_pieces, encode_pieces
+from tapewatch.llm.sentence_pieces import encode_pieces
 from tapewatch.llm.staging import stage
 from tapewatch.llm.toxicity import drop_toxic
 from tapewatch.sinks.scratch import scratch_folder, scratch_scope
@@ -33,8 +33,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``ids`` and the ``text`` that they decode to. A null text has no ids."""
-    model = tokenizer_file(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(docs, model), model)
+    decoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), decode=True)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
 
 
