@@ -16,14 +16,14 @@ from tapewatch.llm.attention_gru import Adam, Weights, gradients, initial_weight
 
 WINDOW, STRIDE = 32, 24
 WIDTH, UNITS = 8, 8
-GRAM_SIZES, GRAM_BITS = (3, 4, 5), 18
+GRAM_SIZES, GRAM_BITS, USUAL_GRAMS = (3, 4, 5), 18, 36
 MAX_WORDS, MIN_WORD_TEXTS = 2**16, 3
 
 BLOCK_BYTES = 4 * 2**20
 WINDOWS_AT_ONCE = 1024
 
 TEXTS_PER_CLASS, WINDOWS_PER_TEXT = 12, 12
-NETWORK_RATE, EMBEDDING_RATE, WORD_DROPOUT = 0.02, 0.1, 0.3
+NETWORK_RATE, EMBEDDING_RATE, WORD_DROPOUT = 0.01, 0.02, 0.3
 
 # A feature counts as evidence for label 1 from this likelihood-ratio statistic on, which chance reaches once in 10^4.
 SIGNIFICANCE = 15.0
@@ -55,7 +55,7 @@ class WindowModel:
         rows[:-1, :WIDTH] = self.word_table[:, entries].T
         for feature, table in enumerate(self.gram_table):
             rows[:-1, WIDTH + feature] = np.add.reduceat(table.take(grams), offsets[:-1])
-        rows[:-1, WIDTH:] /= np.sqrt(np.diff(offsets))[:, None]
+        rows[:-1, WIDTH:] /= _gram_norms(np.diff(offsets))
         return rows
 
     def _block_scores(self, texts: pa.Array) -> np.ndarray:
@@ -110,7 +110,7 @@ def fit(texts: pa.Array, labels: np.ndarray, prior: float, steps: int, seed: int
         word, change = worst[worst >= 0], -EMBEDDING_RATE * decay * d_inputs[worst >= 0].clip(-1, 1)
         np.add.at(model.word_table.T, known[word], change[:, :WIDTH])
         model.word_table[:, -1] = 0
-        per_gram = np.repeat(change[:, WIDTH:] / np.sqrt(sizes[word], dtype=np.float32)[:, None], sizes[word], axis=0)
+        per_gram = np.repeat(change[:, WIDTH:] / _gram_norms(sizes[word]), sizes[word], axis=0)
         np.add.at(model.gram_table.T, own_grams[ranges(own_offsets[word], sizes[word])], per_gram)
 
     model.network["output_bias"] += np.log(prior / (1 - prior))
@@ -136,6 +136,11 @@ def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.ravel(), offsets_of(places * len(GRAM_SIZES))
 
 
+def _gram_norms(counts: np.ndarray) -> np.ndarray:
+    """Long words are scaled down, but short ones not up: one n-gram shared with a telling word mustn't convict them."""
+    return np.sqrt(np.maximum(counts, USUAL_GRAMS), dtype=np.float32)[:, None]
+
+
 def _window_counts(words: Chunks) -> np.ndarray:
     lengths = np.diff(words.offsets)
     return (lengths > 0) - (-np.maximum(lengths - WINDOW, 0) // STRIDE)
