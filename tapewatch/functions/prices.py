@@ -9,5 +9,6 @@ RANGE = {"low": MIN, "high": MAX}
 
 
 def relative_range(low: str = "low", high: str = "high") -> Column:
-    """``(high - low) / high``: null where the high is 0, negative where it lies below the low."""
-    return F.try_divide(F.col(high) - F.col(low), F.col(high))
+    """``(high - low) / high``: null where the high is 0 or infinite, negative where it lies below the low."""
+    # Spark sorts NaN above every number, so it would exceed every threshold.
+    return F.nanvl(F.try_divide(F.col(high) - F.col(low), F.col(high)), F.lit(None))

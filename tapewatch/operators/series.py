@@ -141,6 +141,8 @@ def adjustment_steps(quotes: DataFrame, least_ratio: float) -> DataFrame:
     """The ``daily_quotes`` at which the printed close shifts against the adjusted one by a ``ratio``, and stays there.
 
     A wrong adjusted close shifts it too, but only for one quote. So the quotes before and after must show no shift.
+    A step thus needs two quotes on either side: at a stock's second quote it can't be told from a wrong first one, and
+    at its last quote not yet.
     """
     priced = quotes.where((F.col("close_price") > 0) & (F.col("adj_close") > 0))
     factors = priced.withColumn("factor", F.col("adj_close") / F.col("close_price"))

@@ -96,7 +96,7 @@ quote_anomalies AS (
     )
     WHERE start_date >= DATE '1960-01-01' AND start_date + 3 > stream_date
     GROUP BY stock, stock_name, start_date
-    HAVING high_low_diff > 0.4
+    HAVING high_low_diff > 0.4 AND NOT isnan(high_low_diff)
 ),
 ticks_named_at_arrival AS (
     SELECT t.*, n.stock_name, n.line_id

@@ -95,19 +95,27 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each feed's days of delivery: how much came, how much of it was invalid, and how the feed's clock moved.
 
-    The clock is the newest valid trade date so far. It closes the anomaly windows, so a large ``days_advanced`` cuts
-    off the quotes still on their way, while ``silent_days`` and ``days_behind`` give away a feed that stalls or lags.
+    The clock is the newest valid trade date of a listed stock so far. It closes the anomaly windows, so a large
+    ``days_advanced`` cuts off the quotes still on their way, while ``silent_days`` and ``days_behind`` give away a feed
+    that stalls or lags. A feed that is still silent on the archive's last day of arrivals has a row for that day, with
+    no ticks and its silence so far.
     """
-    valid = is_valid_tick()
-    days = (
-        read_raw_ticks(spark, data_dir)
+    ticks, valid = read_raw_ticks(spark, data_dir), is_valid_tick()
+    listed = read_names(spark, data_dir).select("stock", F.lit(True).alias("is_listed"))
+    days = materialize(
+        lookup(ticks, listed, ["stock"], "left")
         .groupBy("feed_id", F.to_date("received_at").alias("received_date"))
         .agg(
             F.count("*").alias("tick_count"),
             F.count_if(~valid).alias("invalid_count"),
-            F.max(F.when(valid, F.col("trade_date"))).alias("newest_date"),
+            F.max(F.when(valid & F.col("is_listed"), F.col("trade_date"))).alias("newest_date"),
         )
     )
+    last_day = days.agg(F.max("received_date")).scalar()
+    silent = days.groupBy("feed_id").agg(F.max("received_date").alias("last_heard")).where(
+        F.col("last_heard") < last_day
+    )
+    days = days.union(silent.select("feed_id", last_day, F.lit(0), F.lit(0), F.lit(None)))
     in_order = Window.partitionBy("feed_id").orderBy("received_date")
 
     def days_since_previous(name: str) -> Column:
@@ -115,7 +123,7 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return days.withColumn("newest_date", F.max("newest_date").over(in_order)).withColumns(
         {
-            "silent_days": days_since_previous("received_date") - 1,
+            "silent_days": days_since_previous("received_date") - (F.col("tick_count") > 0).cast("int"),
             "days_advanced": days_since_previous("newest_date"),
             "days_behind": F.datediff("received_date", "newest_date"),
         }

@@ -62,6 +62,23 @@ def test_later_ticks_change_no_prediction(spark, sample_archive, tmp_path, name,
     assert [row[2] for row in shortened] == pytest.approx([row[2] for row in whole], rel=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("anomaly_risk_model", ("stock", "trade_date", "risk")),
+        ("next_month_volume_forecast", ("stock", "month", "forecast")),
+    ],
+)
+def test_nothing_is_learnt_from_the_first_of_july_on(spark, sample_archive, tmp_path, name, columns):
+    ticks = pq.read_table(
+        f"{sample_archive}/ticks.parquet", filters=[[("trade_date", "<", date(2022, 7, 1))], [("stock", "<", "F")]]
+    )
+    alone = rows(getattr(jobs, name)(spark, write_archive(tmp_path, ticks=ticks.to_pylist())), *columns)
+    among_all = rows(getattr(jobs, name)(spark, sample_archive).where("stock < 'F'"), *columns)
+    assert alone and [row[:2] for row in alone] == [row[:2] for row in among_all]
+    assert [row[2] for row in alone] == pytest.approx([row[2] for row in among_all], rel=1e-6)
+
+
 def test_odd_rows_get_their_true_outcomes_and_a_sound_risk(spark, odd_archive):
     outcomes = """
         SELECT d.stock, d.trade_date, a.stock IS NOT NULL AS outcome
