@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,13 +69,17 @@ def _candidates(vectors: DataFrame, min_cosine: float, recall: float) -> DataFra
 
 
 def _with_similarity(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
-    def dot_product(axes_a: np.ndarray, weights_a: np.ndarray, axes_b: np.ndarray, weights_b: np.ndarray) -> float:
-        nearest = np.searchsorted(axes_b[:-1], axes_a)
-        return weights_a @ (weights_b[nearest] * (axes_b[nearest] == axes_a))
-
-    @F.pandas_udf("double")
-    def dot_products(axes_a: pd.Series, weights_a: pd.Series, axes_b: pd.Series, weights_b: pd.Series) -> pd.Series:
-        return pd.Series(map(dot_product, axes_a, weights_a, axes_b, weights_b), dtype=float)
+    def entries(axes: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All entries of a batch of vectors, under ascending keys of their row and axis."""
+        row = np.repeat(np.arange(len(axes)), axes.value_lengths().to_numpy())
+        return (row << 32) + 2**31 + axes.flatten().to_numpy(), weights.flatten().to_numpy()
+
+    @F.arrow_udf("double")
+    def dot_products(axes_a: pa.Array, weights_a: pa.Array, axes_b: pa.Array, weights_b: pa.Array) -> pa.Array:
+        (keys_a, values_a), (keys_b, values_b) = entries(axes_a, weights_a), entries(axes_b, weights_b)
+        nearest = np.searchsorted(keys_b[:-1], keys_a)
+        products = values_a * values_b[nearest] * (keys_b[nearest] == keys_a)
+        return pa.array(np.bincount(keys_a >> 32, products, len(axes_a)), pa.float64())
 
     pairs = candidates
     for side in "ab":
