@@ -8,21 +8,21 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import fields, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch import jobs
 from tapewatch.operators.records import ANOMALY_DOCUMENT, MONTHLY_DOCUMENT
 from tapewatch.operators.windows import AnomalyRule
 from tapewatch.plans.deliveries import load_folder, publish_folder
+from tapewatch.plans.inputs import read_ticks
 from tapewatch.plans.published import top_anomalies, top_months
 from tapewatch.session import build_session
 from tapewatch.sinks.search import SearchIndex
-from tapewatch.sources.text_files import stream_text_files
-from tapewatch.sources.topics import ANOMALY_TOPIC, MONTHLY_TOPIC, open_topic
+from tapewatch.sources.topics import ANOMALY_TOPIC, MONTHLY_TOPIC, QUOTE_TOPIC, SYMBOL_TOPIC, open_topic
 from tapewatch.streaming.indexing import RecordIndex
 from tapewatch.streaming.job import run_jobs
-from tapewatch.streaming.monitor import run_monitor
-from tapewatch.streaming.publisher import FilePublisher
+from tapewatch.streaming.monitor import RECORDS_PER_TRIGGER, run_monitor
+from tapewatch.streaming.publisher import FILES_PER_BATCH, FilePublisher
 
 ADDRESS_HELP = "where the topics are: kafka://host:port, or a shared folder"
 STATE_HELP = "shared folder for the checkpoints and tables; a restart on the same folder resumes"
@@ -30,15 +30,21 @@ STATE_HELP = "shared folder for the checkpoints and tables; a restart on the sam
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the lines of a folder of text files to a topic."""
-    topic = open_topic(spark, args.address, args.topic)
+    topic = open_topic(spark, args.address, args.topic, args.partitions)
     if args.state is None:
-        if args.interval or args.files_per_batch:
+        if args.interval or args.files_per_batch != FILES_PER_BATCH:
             raise SystemExit("--interval and --files-per-batch need --state")
         publish_folder(spark, args.folder, topic, args.header_lines, args.feed)
         return
-    publisher = FilePublisher(spark, topic, args.state, args.header_lines, args.feed)
+    publisher = FilePublisher(spark, topic, args.state, args.header_lines, args.feed, args.files_per_batch)
     with _stop_signal() as stop:
-        run_jobs([(publisher, stream_text_files(spark, args.folder, args.files_per_batch))], args.interval, stop)
+        run_jobs([publisher.watching(args.folder)], args.interval, stop)
+
+
+def produce(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a folder of symbol files and then one of quote files to the two input topics, each file once."""
+    with _stop_signal() as stop:
+        run_jobs(_producers(spark, args), args.interval, stop)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -49,8 +55,10 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the symbol and quote topics into the monthly and anomaly topics."""
     rule = AnomalyRule(**_rule_settings(args))
+    history = read_ticks(spark, args.seed) if args.seed else None
+    inputs = {"records_per_trigger": args.records_per_trigger, "history": history, "producers": _producers(spark, args)}
     with _stop_signal() as stop:
-        run_monitor(spark, args.address, args.state, rule, args.interval, stop, args.symbol_files, args.quote_files)
+        run_monitor(spark, args.address, args.state, rule, args.interval, stop, **inputs)
 
 
 def index(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,8 +80,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named job on the archive, and show or save its result."""
     job = getattr(jobs, args.job)
     accepted = inspect.signature(job).parameters
-    options = {"destination": args.destination, "slices": args.slices, "rule": _rule_settings(args)}
-    options = {name: value for name, value in options.items() if value}
+    options = {name: getattr(args, name) for name in ("destination", "address", "slices")}
+    options = {name: value for name, value in {**options, "rule": _rule_settings(args)}.items() if value}
     if refused := sorted(options.keys() - accepted.keys()):
         raise SystemExit(f"{args.job} takes no {' or '.join(refused)}")
     if "rule" in options:
@@ -85,6 +93,16 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.write.parquet(args.output)
 
 
+def _producers(spark: SparkSession, args: argparse.Namespace) -> list[tuple[FilePublisher, DataFrame]]:
+    def producer(name: str, folder: str, header_lines: int) -> tuple[FilePublisher, DataFrame]:
+        topic, state = open_topic(spark, args.address, name, args.partitions), f"{args.state}/{name}_publisher"
+        return FilePublisher(spark, topic, state, header_lines, files_per_batch=args.files_per_batch).watching(folder)
+
+    symbols = (SYMBOL_TOPIC, args.symbol_files, args.symbol_header_lines)
+    quotes = (QUOTE_TOPIC, args.quote_files, args.quote_header_lines)
+    return [producer(name, folder, header_lines) for name, folder, header_lines in (symbols, quotes) if folder]
+
+
 def _indexes(spark: SparkSession, state: str, search: str | None = None) -> dict[str, RecordIndex]:
     return {
         topic: RecordIndex(spark, document, f"{state}/{topic}_index", SearchIndex(search, topic) if search else None)
@@ -116,6 +134,14 @@ def build_parser() -> argparse.ArgumentParser:
     files.add_argument("--header-lines", type=int, default=1, help="lines to skip in each file (default: 1)")
     files.add_argument("--feed", type=int, default=0, help="the feed that delivered the files (default: 0)")
 
+    sending = argparse.ArgumentParser(add_help=False)
+    sending.add_argument("--partitions", type=int, default=1, help="partitions of a Kafka topic (default: 1)")
+    sending.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="files to publish at a time")
+
+    headers = argparse.ArgumentParser(add_help=False)
+    for kind in ("symbol", "quote"):
+        headers.add_argument(f"--{kind}-header-lines", type=int, default=1, help=f"lines to skip in each {kind} file")
+
     live = argparse.ArgumentParser(add_help=False)
     live.add_argument("--interval", help="keep running, with a batch this often, e.g. '10 seconds'")
 
@@ -132,19 +158,26 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    options = command(publish, files, live)
+    options = command(publish, files, sending, live)
     options.add_argument("address", help=ADDRESS_HELP)
     options.add_argument("topic")
     options.add_argument("--state", help="remember the published files in this folder, and publish only new ones")
-    options.add_argument("--files-per-batch", type=int, help="publish the files this many at a time, oldest first")
+
+    options = command(produce, headers, sending, live)
+    options.add_argument("symbol_files", help="folder of symbol files")
+    options.add_argument("quote_files", help="folder of quote files")
+    options.add_argument("address", help=ADDRESS_HELP)
+    options.add_argument("state", help=STATE_HELP)
 
     command(load, files).add_argument("destination", help="folder for the two tables")
 
-    options = command(monitor, rule, live)
+    options = command(monitor, rule, headers, sending, live)
     options.add_argument("address", help=ADDRESS_HELP)
     options.add_argument("state", help=STATE_HELP)
     options.add_argument("--symbol-files", help="also publish the symbol files that land in this folder")
     options.add_argument("--quote-files", help="also publish the quote files that land in this folder")
+    options.add_argument("--seed", help="start the monthly totals from the ticks of this archive")
+    options.add_argument("--records-per-trigger", type=int, default=RECORDS_PER_TRIGGER, help="limit for Kafka topics")
 
     options = command(index, live)
     options.add_argument("address", help=ADDRESS_HELP)
@@ -159,6 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=jobs.__all__, metavar="job", help="one of: %(choices)s")
     options.add_argument("data_dir", help="the archive's folder")
     options.add_argument("--destination", help="where a job that stores tables keeps them")
+    options.add_argument("--address", help=ADDRESS_HELP)
     options.add_argument("--slices", type=int, help="in how many batches a stream replays the archive")
     options.add_argument("--output", help="save the result in this new Parquet folder instead of showing it")
     return parser

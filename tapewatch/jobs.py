@@ -15,6 +15,7 @@ from tapewatch.plans.anomaly_reports import (
     split_adjusted_anomalies,
 )
 from tapewatch.plans.backfill import (
+    adjusted_price_history,
     backfill_monthly_summary,
     backfill_price_anomalies,
     backfill_result_topics,
@@ -23,6 +24,7 @@ from tapewatch.plans.backfill import (
 from tapewatch.plans.daily_reports import (
     clipped_range_baseline,
     daily_market_breadth,
+    market_sensitivity,
     max_drawdown,
     rolling_close_stats,
     share_splits,
@@ -74,10 +76,17 @@ from tapewatch.streaming.boards import stream_latest_quotes, stream_new_extremes
 from tapewatch.streaming.indexing import index_anomaly_records, index_monthly_records, stream_anomaly_month_context
 from tapewatch.streaming.live_names import stream_held_ticks, stream_monthly_live_names, stream_name_at_arrival
 from tapewatch.streaming.monitor import stream_live_refresh, stream_monitor_app
-from tapewatch.streaming.monthly import stream_deduplicated_monthly, stream_monthly_resume, stream_monthly_summary
+from tapewatch.streaming.monthly import (
+    stream_deduplicated_monthly,
+    stream_monthly_resume,
+    stream_monthly_summary,
+    stream_seeded_monthly,
+)
 from tapewatch.streaming.names import symbol_files_to_name_table
+from tapewatch.streaming.publisher import stream_folders_to_topics
 
 __all__ = [
+    "adjusted_price_history",
     "anomalies_changed_by_late_ticks",
     "anomaly_aftermath",
     "anomaly_episodes",
@@ -107,6 +116,7 @@ __all__ = [
     "issuer_groups",
     "late_window_audit",
     "load_quote_files",
+    "market_sensitivity",
     "market_stress_windows",
     "max_drawdown",
     "merge_delivery_into_monthly",
@@ -134,6 +144,7 @@ __all__ = [
     "stream_anomaly_month_context",
     "stream_closed_anomalies",
     "stream_deduplicated_monthly",
+    "stream_folders_to_topics",
     "stream_held_ticks",
     "stream_latest_quotes",
     "stream_live_refresh",
@@ -144,6 +155,7 @@ __all__ = [
     "stream_name_at_arrival",
     "stream_new_extremes",
     "stream_price_anomalies",
+    "stream_seeded_monthly",
     "stream_watermarked_anomalies",
     "summary_rollup",
     "suspect_ticks",

@@ -143,15 +143,19 @@ def _key_parts(stock: Column, name: Column, start: Column, end: Column) -> Colum
     return F.when(start.isNotNull() & end.isNotNull(), parts)
 
 
-def line_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def line_records(
+    lines: DataFrame, per: Sequence[str] = ("feed_id",), lines_per_block: int = LINES_PER_BLOCK
+) -> DataFrame:
     """Non-null lines as records keyed by their hash, with a gapless ``record_no`` per feed, in file and line order.
 
+    With an empty ``per``, all feeds are numbered together.
+
     Files are cut into blocks of bounded length. Each block is numbered on its own and shifted by the size of the
     blocks before it, so neither a feed nor a file is sorted in one task.
     """
-    block = ["feed_id", "file_name", "block"]
+    block = [*per, "file_name", "block"]
     blocked = lines.where(F.col("line").isNotNull()).withColumn("block", F.floor(F.col("line_no") / lines_per_block))
-    starts = with_offsets(blocked.groupBy(*block).count(), ["feed_id"], ["file_name", "block"], "count")
+    starts = with_offsets(blocked.groupBy(*block).count(), per, ["file_name", "block"], "count")
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy("line_no", "line_id")) - 1
     # Numbering leaves the lines sorted by block, so a merge join adds no work on their side.
     numbered = blocked.withColumn("in_block", in_block).join(starts.hint("merge"), block)

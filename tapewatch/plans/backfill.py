@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewatch.operators.market import adjusted_history
 from tapewatch.operators.monthly import monthly_summary, monthly_totals
 from tapewatch.operators.quotes import NUMBERS
 from tapewatch.operators.records import anomaly_records, anomaly_rows, monthly_records
@@ -16,13 +17,13 @@ from tapewatch.operators.symbols import with_names
 from tapewatch.operators.windows import DEFAULT_RULE, AnomalyRule, anomalous_windows
 from tapewatch.plans.inputs import read_names, read_raw_ticks, read_ticks
 from tapewatch.sinks.scratch import materialize, scratch_folder
-from tapewatch.sinks.tables import SnapshotTable
+from tapewatch.sinks.tables import ReplacedTable
 from tapewatch.sources.topics import ANOMALY_TOPIC, MONTHLY_TOPIC, open_topic
 
 
 def _replace(rows: DataFrame, destination: str | None) -> DataFrame:
     spark = rows.sparkSession
-    return SnapshotTable(spark, destination or scratch_folder(spark)).write(rows)
+    return ReplacedTable(spark, destination or scratch_folder(spark)).write(rows)
 
 
 def backfill_monthly_summary(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -63,3 +64,8 @@ def enriched_ticks(spark: SparkSession, data_dir: str, destination: str | None =
     """Store the valid ticks of listed stocks with their current names, as the shared input of later jobs."""
     named = with_names(read_ticks(spark, data_dir), read_names(spark, data_dir), read_raw_ticks(spark, data_dir))
     return _replace(named.select("tick_id", "stock", "stock_name", "trade_date", *NUMBERS), destination)
+
+
+def adjusted_price_history(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Store each stock's daily prices for charts and models: corrected, adjusted for splits and dividends, gapless."""
+    return _replace(adjusted_history(read_ticks(spark, data_dir)), destination)

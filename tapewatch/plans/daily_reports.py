@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.folds import SUM
 from tapewatch.operators import series
+from tapewatch.operators.market import market_betas
 from tapewatch.operators.quotes import daily_quotes
 from tapewatch.plans.inputs import read_ticks
 from tapewatch.scaling.running import so_far, with_earlier
@@ -44,6 +45,11 @@ def clipped_range_baseline(spark: SparkSession, data_dir: str, deviations: float
     return series.clipped_baselines(series.day_ranges(read_ticks(spark, data_dir)), deviations)
 
 
+def market_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how strongly each stock follows the market, to tell those that swing with it from those that don't."""
+    return market_betas(read_ticks(spark, data_dir))
+
+
 def daily_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's rising, falling and unchanged stocks, and give the exact median of their moves.
 

@@ -12,8 +12,9 @@ from tapewatch.operators.monthly import TOTALS, measures, monthly_totals
 from tapewatch.operators.quotes import NUMBERS, daily_quotes, parse_quotes, rejected_lines
 from tapewatch.operators.records import line_records
 from tapewatch.plans.inputs import read_quote_lines, read_ticks
+from tapewatch.scaling.lookup import lookup
 from tapewatch.sinks.deliveries import apply_once
-from tapewatch.sinks.scratch import scratch_folder
+from tapewatch.sinks.scratch import materialize, scratch_folder
 from tapewatch.sinks.tables import BatchTable, KeyedTable
 from tapewatch.sources.archive import read_table
 from tapewatch.sources.text_files import read_text_lines, without_headers
@@ -22,22 +23,31 @@ from tapewatch.sources.topics import FolderTopic, Topic
 MERGED_TOTALS = {**TOTALS, "delivered_count": SUM}
 
 
-def publish_lines(lines: DataFrame, topic: Topic, header_lines: int = 1, token: str | None = None) -> None:
-    """Publish every line after the headers, sound or not, in file order and keyed by its hash."""
-    topic.publish_in_order(line_records(without_headers(lines, header_lines)), token)
+def publish_folder(spark: SparkSession, folder: str, topic: Topic, header_lines: int = 1, feed_id: int = 0) -> None:
+    """Publish every line of a folder's files after the headers, sound or not, in path order and keyed by its hash."""
+    topic.publish_in_order(line_records(without_headers(read_text_lines(spark, folder, feed_id), header_lines)))
 
 
-def publish_folder(spark: SparkSession, folder: str, topic: Topic, header_lines: int = 1, feed_id: int = 0) -> None:
-    """Publish a folder of text files in sorted path order."""
-    publish_lines(read_text_lines(spark, folder, feed_id), topic, header_lines)
+def publish_new_files(lines: DataFrame, topic: FolderTopic, header_lines: int = 1) -> None:
+    """Publish the files that ``topic`` doesn't hold yet. Each feed's numbers go on from its last record."""
+
+    def publish(new_lines: DataFrame, batch_id: int, receipt: DataFrame) -> None:
+        records = line_records(without_headers(new_lines, header_lines))
+        if batch_id:
+            earlier = materialize(topic.read().groupBy("feed_id").agg((F.max("record_no") + 1).alias("earlier")))
+            records = lookup(records, earlier, ["feed_id"], "left", keys_like=new_lines)
+            records = records.withColumn("record_no", F.col("record_no") + F.zeroifnull("earlier"))
+        topic.publish_in_order(records, receipt=receipt)
+
+    apply_once(topic, lines, publish)
 
 
 def quote_files_to_topic(
     spark: SparkSession, data_dir: str, destination: str | None = None, header_lines: int = 1
 ) -> DataFrame:
-    """Publish the delivered quote files as the keyed records of a folder topic."""
+    """Publish the delivered quote files, each exactly once, as the keyed records of a folder topic."""
     topic = FolderTopic(spark, destination or scratch_folder(spark))
-    publish_lines(read_table(spark, data_dir, "quote_lines"), topic, header_lines)
+    publish_new_files(read_table(spark, data_dir, "quote_lines"), topic, header_lines)
     return topic.read().drop("batch")
 
 

@@ -8,7 +8,7 @@ from tapewatch.plans.inputs import read_symbol_lines
 from tapewatch.scaling.components import connected_groups
 from tapewatch.scaling.lookup import lookup
 from tapewatch.sinks.scratch import scratch_folder
-from tapewatch.sinks.tables import SnapshotTable
+from tapewatch.sinks.tables import ReplacedTable
 
 
 def symbol_directory(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -18,9 +18,9 @@ def symbol_directory(spark: SparkSession, data_dir: str, destination: str | None
     """
     destination = destination or scratch_folder(spark)
     lines = read_symbol_lines(spark, data_dir)
-    SnapshotTable(spark, f"{destination}/malformed").write(lines.where(~is_directory_line(F.col("line"))))
+    ReplacedTable(spark, f"{destination}/malformed").write(lines.where(~is_directory_line(F.col("line"))))
     entries = directory_entries(lines).withColumn("has_comma", F.col("stock_name").contains(","))
-    return SnapshotTable(spark, f"{destination}/directory").write(entries)
+    return ReplacedTable(spark, f"{destination}/directory").write(entries)
 
 
 def symbol_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,24 @@
 """Applying delivered files to a stored table exactly once."""
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from tapewatch.scaling.lookup import lookup
-from tapewatch.sinks.tables import BatchTable
 
 
-def apply_once(table: BatchTable, lines: DataFrame, apply: Callable[[DataFrame, int, DataFrame], object]) -> None:
+class Receiver(Protocol):
+    """A table or topic that keeps a receipt with each batch."""
+
+    def batch_count(self) -> int: ...
+
+    def has_receipts(self) -> bool: ...
+
+    def receipts(self) -> DataFrame: ...
+
+
+def apply_once(table: Receiver, lines: DataFrame, apply: Callable[[DataFrame, int, DataFrame], object]) -> None:
     """Call ``apply(new_lines, batch_id, receipt)`` with the lines of the files that ``table`` hasn't taken in yet.
 
     A file is known by its ``file_name``. ``apply`` writes the batch with the receipt, which lists these files and is

@@ -52,6 +52,30 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not rename {source} to {destination}")
 
 
+class NewFolder:
+    """A folder that isn't there yet. It is filled under the hidden name ``staging``, and then appears whole."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self.staging = f"{path.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
+        self._spark = spark
+        self._is_own = False
+
+    def commit(self) -> None:
+        """Give the folder its name."""
+        if exists(self._spark, self.path):
+            raise FileExistsError(f"another writer has made {self.path}")
+        rename(self._spark, self.staging, self.path)
+        self._is_own = True
+
+    def remove(self) -> None:
+        """Remove the folder again, if it was this object that committed it."""
+        if self._is_own:
+            filesystem, target = _resolve(self._spark, self.path)
+            filesystem.delete(target, True)
+            self._is_own = False
+
+
 class TemporaryFolder:
     """A new folder with a random name inside ``parent``. It, and nothing else, goes away when the application ends."""
 

@@ -1,13 +1,18 @@
 """Parquet tables that are written in numbered batches, one ``batch=<n>`` folder each.
 
 A batch is written under a hidden name and then renamed, so readers see all of it or nothing, and a batch that is
-replayed after a crash is stored once. Stored folders are never changed or removed. A table has one writer at a time.
+replayed after a crash is stored once. Stored folders are never changed. A table has one writer at a time.
+
+The state of a stream is opened as ``expiring``: such a table removes the folders that it has itself written, once later
+ones have replaced them and no replay can need them. It leaves alone whatever an earlier run wrote.
 """
 
-import uuid
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,28 +28,34 @@ RECEIPT = "_input/receipt"
 # A keyed table compacts every 16 batches into one folder, every 16 of those into one, and so on.
 COMPACTION_FAN_IN = 16
 
+# The dates that a batch touches reach the Parquet reader as so many ranges at most.
+PUSHED_RANGES = 32
+
 
-def commit(rows: DataFrame, folder: str, receipt: DataFrame | None = None) -> None:
-    """Make ``folder`` appear with all of ``rows`` in it, unless it is there already."""
+def commit(rows: DataFrame, folder: str, receipt: DataFrame | None = None) -> filesystem.NewFolder | None:
+    """Make ``folder`` appear with all of ``rows`` in it and return it, unless it is there already."""
     spark = rows.sparkSession
     if filesystem.exists(spark, folder):
         # A stateful stream saves its state only as its rows are computed, so a replayed batch still has to run.
         rows.write.format("noop").mode("append").save()
-        return
-    staging = f"{folder.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
-    rows.write.parquet(staging)
+        return None
+    new = filesystem.NewFolder(spark, folder)
+    rows.write.parquet(new.staging)
     if receipt is not None:
-        receipt.write.parquet(f"{staging}/{RECEIPT}")
-    filesystem.rename(spark, staging, folder)
+        receipt.write.parquet(f"{new.staging}/{RECEIPT}")
+    new.commit()
+    return new
 
 
 class BatchTable:
     """A table that only grows: it holds the rows of all its batches."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, expiring: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.expiring = expiring
         self._schema: StructType | None = None
+        self._written: list[filesystem.NewFolder] = []
 
     def batch_count(self) -> int:
         """The number of stored batches, which is also the id of the next one."""
@@ -59,7 +70,9 @@ class BatchTable:
         """
         batch_id = self.batch_count() if batch_id is None else batch_id
         self._schema = rows.schema
-        commit(rows, self._folder(batch_id), receipt)
+        self._commit(rows, self._folder(batch_id), receipt)
+        if len(self._written) > 2:
+            self._expire({self._folder(batch_id), *self._folders(batch_id)})
         return self.batch(batch_id)
 
     def batch(self, batch_id: int) -> DataFrame:
@@ -86,6 +99,21 @@ class BatchTable:
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_PREFIX}{batch_id}"
 
+    def _folders(self, end: int) -> list[str]:
+        """The folders that hold the table as it was before the batch ``end``."""
+        return [self._folder(batch_id) for batch_id in range(end)]
+
+    def _commit(self, rows: DataFrame, folder: str, receipt: DataFrame | None = None) -> None:
+        written = commit(rows, folder, receipt)
+        if written and self.expiring and receipt is None:
+            self._written.append(written)
+
+    def _expire(self, needed: set[str]) -> None:
+        for folder in self._written:
+            if folder.path not in needed:
+                folder.remove()
+        self._written = [folder for folder in self._written if folder.path in needed]
+
     def _scan(self, *folders: str) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         return reader.parquet(*folders)
@@ -98,6 +126,22 @@ class SnapshotTable(BatchTable):
         """The rows of the newest batch."""
         return self.batch(self.batch_count() - 1)
 
+    def _folders(self, end: int) -> list[str]:
+        return [self._folder(end - 1)]
+
+
+class ReplacedTable(SnapshotTable):
+    """A snapshot table for any Parquet reader: once a batch is stored, those before it are moved to ``_replaced``."""
+
+    def write(self, rows: DataFrame, batch_id: int | None = None, receipt: DataFrame | None = None) -> DataFrame:
+        stored = super().write(rows, batch_id, receipt)
+        newest = f"{BATCH_PREFIX}{self.batch_count() - 1}"
+        for name in filesystem.children(self.spark, self.path):
+            if name.startswith(BATCH_PREFIX) and name != newest:
+                filesystem.make_folder(self.spark, f"{self.path}/_replaced")
+                filesystem.rename(self.spark, f"{self.path}/{name}", f"{self.path}/_replaced/{name}")
+        return stored
+
 
 class KeyedTable(BatchTable):
     """A table of one row per key. A batch holds only the rows that it upserts; the newest wins when reading.
@@ -113,8 +157,9 @@ class KeyedTable(BatchTable):
         keys: Sequence[str],
         newest_by: str = "batch_id",
         period: str | None = None,
+        expiring: bool = False,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, expiring)
         self.keys = list(keys)
         self.newest_by = newest_by
         self.period = period
@@ -184,7 +229,7 @@ class KeyedTable(BatchTable):
     def _near(self, history: DataFrame, rows: DataFrame) -> DataFrame:
         keys = rows.select(*[key for key in self.keys if key in rows.columns])
         if self.period in keys.columns:
-            history = history.where(F.col(self.period).between(*_date_span(keys, self.period)))
+            history = history.where(_on_dates_of(keys, self.period))
         return history.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else history
 
     def _newest(self, history: DataFrame, writes: int) -> DataFrame:
@@ -215,7 +260,7 @@ class KeyedTable(BatchTable):
             return
         start = end - spans[0]
         rows = self._newest(self._scan(*self._folders(end, start)), end - start)
-        commit(self._clustered(rows), self._compacted(start, end))
+        self._commit(self._clustered(rows), self._compacted(start, end))
 
 
 def _spans(end: int) -> list[int]:
@@ -228,6 +273,17 @@ def _spans(end: int) -> list[int]:
     return spans
 
 
-def _date_span(rows: DataFrame, column: str) -> list:
-    days = rows.agg(F.min(F.unix_date(column)), F.max(F.unix_date(column))).first()
-    return [F.date_from_unix_date(F.lit(day)) for day in days]
+def _on_dates_of(rows: DataFrame, column: str) -> Column:
+    """A filter for exactly the dates in ``rows``, which are at most 366 a year.
+
+    Parquet's statistics skip data only by ranges. So the dates are also given as ranges, parted at their widest gaps.
+    """
+    days = sorted(rows.agg(F.collect_set(F.unix_date(column))).first()[0])
+    if not days:
+        return F.lit(False)
+    gaps = sorted(sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: PUSHED_RANGES - 1])
+    firsts, lasts = [days[0], *(after for _, after in gaps)], [*(before for before, _ in gaps), days[-1]]
+    ranges = [
+        F.col(column).between(*(F.date_from_unix_date(F.lit(day)) for day in span)) for span in zip(firsts, lasts)
+    ]
+    return reduce(or_, ranges) & F.unix_date(column).isin(days)

@@ -48,8 +48,3 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE, **batch_limit)
     # The file source takes a single file only as a pattern, but finds partition columns only under a plain path.
     return reader.parquet(path if filesystem.is_folder(spark, path) else f"{data_dir}/{{{table}.parquet}}")
-
-
-def withheld_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A stream that finds no files. It keeps the place of a ``stream_table`` in a checkpoint, for a later run."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{data_dir}/{{{table}.withheld}}")

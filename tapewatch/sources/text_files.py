@@ -1,5 +1,8 @@
 """Folders of delivered text files, as tables of numbered lines."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from tapewatch.sources.archive import ANY_FILE_AGE
 # Each delivery numbers its lines within a range of this size, so that ids rise from one delivery to the next.
 IDS_PER_DELIVERY = 2**40
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_text_lines(
     spark: SparkSession, folder: str, feed_id: int = 0, delivery_no: int = 0, known: DataFrame | None = None
@@ -29,12 +34,16 @@ def read_text_lines(
     return number_lines(_with_origin(text), feed_id, delivery_no)
 
 
-def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The text of a folder's files, oldest file first, as they land. Pass each micro-batch to ``number_lines``."""
-    reader = spark.readStream.options(**ANY_FILE_AGE)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder))
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the ``path`` of each file in a folder, and of each that lands there later. No file is opened."""
+    files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).options(**ANY_FILE_AGE)
+    return files.load(folder).select("path")
+
+
+def read_text_files(spark: SparkSession, paths: Sequence[str], feed_id: int = 0) -> DataFrame:
+    """The lines of the files at ``paths``, as ``read_text_lines`` gives them."""
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return number_lines(_with_origin(spark.read.text(literal_paths)), feed_id)
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

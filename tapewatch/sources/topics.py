@@ -1,7 +1,7 @@
 """Topics of keyed text records, on a Kafka cluster or in a shared folder.
 
-Both kinds take ``record_key`` and ``record_value``, and stream them back with their ``feed_id`` (the partition), a
-``record_id`` that rises within the feed, and ``published_at``.
+Both kinds take ``record_key`` and ``record_value``, and stream them back with their ``feed_id``, a ``record_id``
+that rises within the feed, and ``published_at``.
 """
 
 import uuid
@@ -15,8 +15,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tapewatch.functions.dates import in_utc
 from tapewatch.sinks import filesystem
-from tapewatch.sinks.scratch import materialize
-from tapewatch.sinks.tables import BATCH_PREFIX, commit
+from tapewatch.sinks.tables import BATCH_PREFIX, RECEIPT, commit
+from tapewatch.sources.archive import ANY_FILE_AGE
 from tapewatch.sources.text_files import IDS_PER_DELIVERY
 
 # The names of the application's two input topics and two result topics.
@@ -27,6 +27,9 @@ ANOMALY_TOPIC = "anomaly-stocks"
 
 KAFKA_SCHEME = "kafka://"
 
+# An unordered batch is written by so many tasks at most, each of which numbers its records in a range of its own.
+MAX_WRITERS = 2**12
+
 
 class Topic(Protocol):
     """What the jobs need of a topic. A ``token`` names a batch, so that a topic may know it when it is sent again."""
@@ -37,18 +40,22 @@ class Topic(Protocol):
     def publish_in_order(self, records: DataFrame, token: str | None = None) -> None:
         """Send each record to the partition of its ``feed_id``, in the order of ``record_no``."""
 
-    def stream(self) -> DataFrame:
-        """All records, from the earliest on."""
+    def stream(self, records_per_trigger: int | None = None) -> DataFrame:
+        """All records, from the earliest on; so many at a time, where the topic can be cut without losing its order."""
+
+    def read(self) -> DataFrame:
+        """The records published so far: ``feed_id``, ``record_no``, ``record_key`` and ``record_value``."""
 
 
-def open_topic(spark: SparkSession, address: str, name: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, name: str, partitions: int = 1) -> Topic:
     """The topic ``name`` at ``kafka://host:port[,host:port]``, or in the folder that any other address names.
 
-    A Kafka address can end in options for the connector, such as ``?kafka.security.protocol=SSL``.
+    A Kafka address can end in options for the connector, such as ``?kafka.security.protocol=SSL``. ``partitions``
+    is the number of a Kafka topic's partitions that ``publish_in_order`` may use.
     """
     if address.startswith(KAFKA_SCHEME):
         servers, _, options = address.removeprefix(KAFKA_SCHEME).partition("?")
-        return KafkaTopic(spark, servers, name, dict(parse_qsl(options)))
+        return KafkaTopic(spark, servers, name, dict(parse_qsl(options)), partitions)
     return FolderTopic(spark, f"{address.rstrip('/')}/{name}")
 
 
@@ -72,20 +79,35 @@ class FolderTopic:
         self.path = path
 
     def publish(self, records: DataFrame, token: str | None = None) -> None:
-        zero = F.lit(0).cast("long")
-        self.publish_in_order(records.withColumns({"feed_id": zero, "record_no": zero}), token)
-
-    def publish_in_order(self, records: DataFrame, token: str | None = None) -> None:
-        token = token or uuid.uuid4().hex
-        names = filesystem.children(self.spark, self.path)
-        batches = [name.removeprefix(BATCH_PREFIX).split("_", 1) for name in names if name.startswith(BATCH_PREFIX)]
-        if all(used != token for _, used in batches):
-            number = max((int(number) for number, _ in batches), default=-1) + 1
+        per_writer, in_task = IDS_PER_DELIVERY // MAX_WRITERS, F.col("position") % 2**33
+        number = F.shiftright("position", 33) * per_writer + in_task
+        checked = F.when(in_task < per_writer, number).otherwise(F.raise_error("too many records for one batch"))
+        placed = records.coalesce(MAX_WRITERS).withColumn("position", F.monotonically_increasing_id())
+        self.publish_in_order(placed.withColumns({"feed_id": F.lit(0).cast("long"), "record_no": checked}), token)
+
+    def publish_in_order(self, records: DataFrame, token: str | None = None, receipt: DataFrame | None = None) -> None:
+        """A ``receipt`` describes the input behind the batch. It is committed together with the records."""
+        token, batches = token or uuid.uuid4().hex, self._batches()
+        if token not in batches.values():
             records = records.select("feed_id", "record_no", "record_key", "record_value")
-            commit(records, f"{self.path}/{BATCH_PREFIX}{number}_{token}")
+            commit(records, f"{self.path}/{BATCH_PREFIX}{max(batches, default=-1) + 1}_{token}", receipt)
+
+    def batch_count(self) -> int:
+        """The number of batches published."""
+        return max(self._batches(), default=-1) + 1
+
+    def has_receipts(self) -> bool:
+        """Whether any batch came with a receipt."""
+        folders = (f"{self.path}/{BATCH_PREFIX}{number}_{token}" for number, token in self._batches().items())
+        return any(filesystem.exists(self.spark, f"{folder}/{RECEIPT}") for folder in folders)
+
+    def receipts(self) -> DataFrame:
+        """The receipts of all batches."""
+        return self.spark.read.parquet(f"{self.path}/{BATCH_PREFIX}*/{RECEIPT}")
 
-    def stream(self) -> DataFrame:
-        return self._open(self.spark.readStream).select(
+    def stream(self, records_per_trigger: int | None = None) -> DataFrame:
+        """A published batch has its order only as a whole, so a trigger takes whole batches whatever the limit."""
+        return self._open(self.spark.readStream.options(**ANY_FILE_AGE)).select(
             "feed_id",
             (F.col("batch") * IDS_PER_DELIVERY + F.col("record_no")).alias("record_id"),
             in_utc(F.col("_metadata.file_modification_time")).alias("published_at"),
@@ -97,6 +119,11 @@ class FolderTopic:
         """The records published so far, as they are stored, each with the number of its ``batch``."""
         return self._open(self.spark.read)
 
+    def _batches(self) -> dict[int, str]:
+        names = filesystem.children(self.spark, self.path)
+        batches = [name.removeprefix(BATCH_PREFIX).split("_", 1) for name in names if name.startswith(BATCH_PREFIX)]
+        return {int(number): token for number, token in batches}
+
     def _open(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         filesystem.make_folder(self.spark, self.path)
         files = reader.schema(self.SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
@@ -105,7 +132,10 @@ class FolderTopic:
 
 
 class KafkaTopic:
-    """A Kafka topic, through Spark's ``spark-sql-kafka-0-10`` connector. A retried task may send its records again."""
+    """A Kafka topic, through Spark's ``spark-sql-kafka-0-10`` connector. A retried task may send its records again.
+
+    Feeds share the partitions, so a message has its feed and number in headers. Else partition and offset stand in.
+    """
 
     FORMAT = "kafka"
 
@@ -115,37 +145,49 @@ class KafkaTopic:
         servers: str,
         name: str,
         options: Mapping[str, str] | None = None,
-        records_per_send: int = 2_000_000,
+        partitions: int = 1,
     ):
+        if partitions < 1:
+            raise ValueError("a topic has at least one partition")
         self.spark = spark
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
         self.name = name
-        self.records_per_send = records_per_send
+        self.partitions = partitions
 
     def publish(self, records: DataFrame, token: str | None = None) -> None:
         self._send(records)
 
     def publish_in_order(self, records: DataFrame, token: str | None = None) -> None:
-        # A partition keeps its order only under one sender at a time, so each feed goes out in bounded stretches.
-        records = materialize(records)
-        count = records.agg(F.max("record_no") + 1).first()[0] or 0
-        for first in range(0, count, self.records_per_send):
-            stretch = records.where(F.col("record_no").between(first, first + self.records_per_send - 1))
-            ordered = stretch.repartition("feed_id").sortWithinPartitions("feed_id", "record_no")
-            self._send(ordered, F.col("feed_id").cast("int").alias("partition"))
-
-    def stream(self) -> DataFrame:
-        options = {"startingOffsets": "earliest", **self.options, "subscribe": self.name}
-        messages = self.spark.readStream.format(self.FORMAT).options(**options).load()
-        return messages.select(
-            F.col("partition").cast("long").alias("feed_id"),
-            F.col("offset").alias("record_id"),
-            in_utc(F.col("timestamp")).alias("published_at"),
-            F.col("key").cast("string").alias("record_key"),
-            F.col("value").cast("string").alias("record_value"),
+        # A partition keeps its order only under one sender, so the topic's partitions are the number of tasks.
+        routed = records.withColumn("partition", F.pmod("feed_id", self.partitions).cast("int"))
+        ordered = routed.repartitionById(self.partitions, "partition").sortWithinPartitions("record_no", "feed_id")
+        headers = [
+            F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+            for name in ("feed_id", "record_no")
+        ]
+        self._send(ordered, F.col("partition"), F.array(*headers).alias("headers"))
+
+    def stream(self, records_per_trigger: int | None = None) -> DataFrame:
+        limit = {"maxOffsetsPerTrigger": records_per_trigger} if records_per_trigger else {}
+        published_at = in_utc(F.col("timestamp")).alias("published_at")
+        return self._open(self.spark.readStream.options(**limit), F.col("offset").alias("record_id"), published_at)
+
+    def read(self) -> DataFrame:
+        return self._open(self.spark.read, _header("record_no", "offset"))
+
+    def _open(self, reader: DataFrameReader | DataStreamReader, *position: Column) -> DataFrame:
+        options = {"startingOffsets": "earliest", **self.options, "includeHeaders": True, "subscribe": self.name}
+        record = [F.col(name).cast("string").alias(f"record_{name}") for name in ("key", "value")]
+        return reader.format(self.FORMAT).options(**options).load().select(
+            _header("feed_id", "partition"), *position, *record
         )
 
     def _send(self, records: DataFrame, *routing: Column) -> None:
         options = {"kafka.acks": "all", **self.options, "topic": self.name}
         messages = records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"), *routing)
         messages.write.format(self.FORMAT).options(**options).mode("append").save()
+
+
+def _header(name: str, fallback: str) -> Column:
+    value = F.get(F.filter("headers", lambda header: header["key"] == name), 0)["value"]
+    return F.coalesce(value.cast("string").try_cast("long"), F.col(fallback).cast("long")).alias(name)

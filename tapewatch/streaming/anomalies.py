@@ -14,7 +14,7 @@ from tapewatch.functions.prices import RANGE, relative_range
 from tapewatch.operators.lateness import first_arrivals, on_time_entries
 from tapewatch.operators.quotes import parse_quotes, valid_ticks
 from tapewatch.operators.records import anomaly_records
-from tapewatch.operators.symbols import with_names
+from tapewatch.operators.symbols import only_listed
 from tapewatch.operators.windows import (
     DEFAULT_RULE,
     WEEK_DAYS,
@@ -27,13 +27,12 @@ from tapewatch.operators.windows import (
 from tapewatch.sinks.tables import BatchTable, KeyedTable, SnapshotTable
 from tapewatch.sources.topics import ANOMALY_TOPIC, open_topic
 from tapewatch.streaming.inputs import load_names
-from tapewatch.streaming.job import Names, ResultSink, StreamJob, cached
-from tapewatch.streaming.replay import replay
+from tapewatch.streaming.job import Names, StreamJob, cached
+from tapewatch.streaming.replay import by_arrival_period, by_quantiles, replay
+from tapewatch.streaming.results import BatchNames, NameLog, ResultSink
 
 WEEK_OF_GRACE = AnomalyRule(grace_days=7)
 
-NAMED_STOCK = ["stock", "stock_name"]
-NAMED_WINDOW = [*NAMED_STOCK, "start_date"]
 SECONDS_PER_DAY = 86_400
 
 # What is stored of each window: its range, and the last batch that had a quote for it.
@@ -43,7 +42,9 @@ WEEK_STATE = {name: place_by_place(fold, WEEK_DAYS) for name, fold in {**RANGE,
 def anomaly_sink(spark: SparkSession, folder: str, address: str | None = None) -> ResultSink:
     """The ``anomalies`` table in ``folder``, and the anomaly topic at ``address`` or else in that folder too."""
     topic = open_topic(spark, address or folder, ANOMALY_TOPIC)
-    return ResultSink(spark, f"{folder}/anomalies", NAMED_WINDOW, topic)
+    return ResultSink(
+        KeyedTable(spark, f"{folder}/anomalies", ["stock", "start_date"], expiring=True), topic, anomaly_records
+    )
 
 
 def _record_arrivals(table: SnapshotTable, quotes: DataFrame, arrival: str, batch_id: int) -> DataFrame:
@@ -56,6 +57,8 @@ class PriceAnomalies(StreamJob):
 
     A window is never forgotten, since a feed that lags behind the others may still have it open. It rests in a table,
     of which a batch reads only the weeks that it touches. Each feed's lines must come in ``line_id`` order.
+
+    A quote whose stock isn't listed yet when its batch runs moves no clock and enters no window, then or later.
     """
 
     quote_columns: tuple[str, ...] = ("line_id", "feed_id", "stock", "trade_date", "low_price", "high_price")
@@ -70,30 +73,32 @@ class PriceAnomalies(StreamJob):
     ):
         super().__init__(spark, folder)
         self.names = names
+        self.name_log = NameLog(spark, self.folder, names)
         self.rule = rule
         self.fix_setting("window_days", rule.window_days)
-        self.arrivals = SnapshotTable(spark, f"{self.folder}/arrivals")
-        self.windows = KeyedTable(spark, f"{self.folder}/windows", [*NAMED_STOCK, "week"], period="week")
+        self.arrivals = SnapshotTable(spark, f"{self.folder}/arrivals", expiring=True)
+        self.windows = KeyedTable(spark, f"{self.folder}/windows", ["stock", "week"], period="week", expiring=True)
         self.anomalies = anomaly_sink(spark, self.folder, address)
 
     def prepare(self, quote_lines: DataFrame) -> DataFrame:
         return parse_quotes(quote_lines).select(*self.quote_columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(with_names(batch, self.names())) as quotes:
-            self.update(quotes, batch_id)
+        names = self.name_log.advance(batch_id)
+        with cached(only_listed(batch, names.current)) as quotes:
+            self.update_windows(quotes, names, batch_id)
 
-    def update(self, quotes: DataFrame, batch_id: int) -> None:
-        """Take in one batch of named quotes."""
+    def update_windows(self, quotes: DataFrame, names: BatchNames, batch_id: int) -> None:
+        """Take in one batch of quotes of listed stocks."""
         arrivals = _record_arrivals(self.arrivals, quotes, "line_id", batch_id)
-        weeks = fold_weeks(on_time_entries(quotes, arrivals, "line_id", self.rule), by=NAMED_STOCK)
+        weeks = fold_weeks(on_time_entries(quotes, arrivals, "line_id", self.rule))
         weeks = weeks.withColumn("entered_in", F.transform("high", lambda high: F.when(high.isNotNull(), batch_id)))
         stored = self.windows.merge(weeks, WEEK_STATE, batch_id)
         windows = unpack_weeks(stored, WEEK_STATE).where(F.col("entered_in") == batch_id)
-        self.anomalies.write(anomaly_records(only_anomalous(windows, self.rule)), batch_id)
+        self.anomalies.write(only_anomalous(windows.drop("entered_in"), self.rule), names, batch_id)
 
     def result(self) -> DataFrame:
-        return self.anomalies.read()
+        return self.anomalies.read(self.names())
 
 
 class ClosedAnomalies(StreamJob):
@@ -106,8 +111,8 @@ class ClosedAnomalies(StreamJob):
         super().__init__(spark, folder)
         self.rule = rule
         self.fix_setting("window_days", rule.window_days)
-        self.arrivals = SnapshotTable(spark, f"{self.folder}/arrivals")
-        self.windows = SnapshotTable(spark, f"{self.folder}/windows")
+        self.arrivals = SnapshotTable(spark, f"{self.folder}/arrivals", expiring=True)
+        self.windows = SnapshotTable(spark, f"{self.folder}/windows", expiring=True)
         self.anomalies = BatchTable(spark, f"{self.folder}/anomalies")
 
     def prepare(self, ticks: DataFrame) -> DataFrame:
@@ -137,8 +142,8 @@ class WatermarkedAnomalies(StreamJob):
     """Publishes and upserts anomalies from Spark's own hopping windows, with the rule's grace as the watermark delay.
 
     This is the lighter job for feeds that keep in step: closed windows leave the state, and a batch is a single pass.
-    The price is that lateness is judged per micro-batch and over all feeds and stocks at once. For quotes in date order
-    it gives the same result as ``PriceAnomalies``.
+    The price is that lateness is judged per micro-batch and over all feeds at once. For quotes in date order it gives
+    the same result as ``PriceAnomalies``. Only the stocks listed when the query starts count, and move the watermark.
     """
 
     output_mode = "update"
@@ -153,6 +158,7 @@ class WatermarkedAnomalies(StreamJob):
     ):
         super().__init__(spark, folder)
         self.names = names
+        self.name_log = NameLog(spark, self.folder, names)
         self.rule = rule
         self.fix_setting("window_days", rule.window_days)
         self.anomalies = anomaly_sink(spark, self.folder, address)
@@ -162,7 +168,7 @@ class WatermarkedAnomalies(StreamJob):
         event_time = F.timestamp_seconds(F.datediff("trade_date", F.lit(FIRST_DATE)).cast("long") * SECONDS_PER_DAY)
         start_day = (F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int")
         return (
-            parse_quotes(quote_lines)
+            only_listed(parse_quotes(quote_lines), self.names())
             .withColumn("event_time", event_time)
             .withWatermark("event_time", f"{self.rule.grace_days} days")
             .groupBy("stock", F.window("event_time", f"{self.rule.window_days} days", "1 day"))
@@ -172,10 +178,10 @@ class WatermarkedAnomalies(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         anomalies = only_anomalous(batch.where(F.col("start_date") >= FIRST_DATE), self.rule)
-        self.anomalies.write(anomaly_records(anomalies.join(self.names(), "stock")), batch_id)
+        self.anomalies.write(anomalies, self.name_log.advance(batch_id), batch_id)
 
     def result(self) -> DataFrame:
-        return self.anomalies.read()
+        return self.anomalies.read(self.names())
 
 
 def stream_price_anomalies(
@@ -187,7 +193,7 @@ def stream_price_anomalies(
 ) -> DataFrame:
     """From raw lines, report the windows with too wide a price range. Late quotes miss the closed windows."""
     job = PriceAnomalies(spark, load_names(spark, data_dir), destination, rule=rule)
-    return replay(job, data_dir, ["quote_lines"], "line_id", slices).result()
+    return replay(job, data_dir, ["quote_lines"], by_quantiles("line_id", slices)).result()
 
 
 def stream_closed_anomalies(
@@ -198,7 +204,8 @@ def stream_closed_anomalies(
     slices: int | None = None,
 ) -> DataFrame:
     """Emit each anomaly once and for good when its window closes, after some days of grace for late quotes."""
-    return replay(ClosedAnomalies(spark, destination, rule), data_dir, ["ticks"], "tick_id", slices).result()
+    job = ClosedAnomalies(spark, destination, rule)
+    return replay(job, data_dir, ["ticks"], by_quantiles("tick_id", slices)).result()
 
 
 def stream_watermarked_anomalies(
@@ -206,8 +213,12 @@ def stream_watermarked_anomalies(
     data_dir: str,
     destination: str | None = None,
     rule: AnomalyRule = DEFAULT_RULE,
-    slices: int | None = None,
+    period: str = "month",
 ) -> DataFrame:
-    """From raw lines, report anomalies with bounded state, letting a watermark close the windows batch by batch."""
+    """From raw lines, report anomalies with bounded state, letting a watermark close the windows period by period.
+
+    A batch is the lines received in one ``period``: an hour, a day, a week or a month. A quote misses the windows that
+    end on or before the newest date, less the grace, that a listed stock had in an earlier period.
+    """
     job = WatermarkedAnomalies(spark, load_names(spark, data_dir), destination, rule=rule)
-    return replay(job, data_dir, ["quote_lines"], "line_id", slices).result()
+    return replay(job, data_dir, ["quote_lines"], by_arrival_period(period)).result()

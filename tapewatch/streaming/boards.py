@@ -13,29 +13,32 @@ from tapewatch.sinks.tables import BatchTable, KeyedTable
 from tapewatch.sources.archive import stream_table
 from tapewatch.streaming.inputs import load_names
 from tapewatch.streaming.job import Names, StreamJob, cached
-from tapewatch.streaming.replay import replay
+from tapewatch.streaming.replay import by_quantiles, replay
 
 
 class LatestQuotes(StreamJob):
-    """Upserts each listed stock's quote of its latest day. A correction replaces it; an older day's quote doesn't."""
+    """Upserts each stock's quote of its latest day. A correction replaces it; an older day's quote doesn't.
+
+    The board is stored without names and gets them when it is read, so renames and new listings show at once.
+    """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, names: Names, folder: str | None = None):
         super().__init__(spark, folder)
         self.names = names
-        self.board = KeyedTable(spark, f"{self.folder}/board", ["stock"])
+        self.board = KeyedTable(spark, f"{self.folder}/board", ["stock"], expiring=True)
 
     def prepare(self, ticks: DataFrame) -> DataFrame:
         quotes = valid_ticks(ticks).select("stock", "tick_id", "trade_date", *NUMBERS)
         return latest(quotes, ["stock"], ["trade_date", "tick_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        named = batch.join(self.names(), "stock")
-        self.board.write(named.select("stock", "stock_name", "tick_id", "trade_date", *NUMBERS), batch_id)
+        self.board.write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.board.read().drop("batch_id")
+        named = self.board.read().join(self.names(), "stock")
+        return named.select("stock", "stock_name", "tick_id", "trade_date", *NUMBERS)
 
 
 class NewExtremes(StreamJob):
@@ -46,7 +49,7 @@ class NewExtremes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.extremes = KeyedTable(spark, f"{self.folder}/extremes", ["stock"])
+        self.extremes = KeyedTable(spark, f"{self.folder}/extremes", ["stock"], expiring=True)
         self.alerts = BatchTable(spark, f"{self.folder}/alerts")
 
     def prepare(self, ticks: DataFrame) -> DataFrame:
@@ -94,4 +97,4 @@ def stream_new_extremes(
     spark: SparkSession, data_dir: str, destination: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """Raise an alert whenever a streamed quote sets a new all-time high or low for its stock."""
-    return replay(NewExtremes(spark, destination), data_dir, ["ticks"], "tick_id", slices).result()
+    return replay(NewExtremes(spark, destination), data_dir, ["ticks"], by_quantiles("tick_id", slices)).result()

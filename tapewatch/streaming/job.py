@@ -15,8 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.sinks import filesystem
 from tapewatch.sinks.scratch import scratch_folder, scratch_scope
-from tapewatch.sinks.tables import KeyedTable
-from tapewatch.sources.topics import Topic
 
 HEALTH_CHECK_SECONDS = 1
 POLL_SECONDS = 0.05
@@ -149,22 +147,6 @@ def batch_token(spark: SparkSession, batch_id: int) -> str:
     return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
-class ResultSink:
-    """Where keyed results go: upserted into a table, and published to a topic."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], topic: Topic):
-        self.table = KeyedTable(spark, path, keys)
-        self.topic = topic
-
-    def write(self, records: DataFrame, batch_id: int) -> None:
-        """Store the changed records, then publish them from the stored copy, so they are computed once."""
-        self.topic.publish(self.table.write(records, batch_id), batch_token(records.sparkSession, batch_id))
-
-    def read(self) -> DataFrame:
-        """The newest record of each key."""
-        return self.table.read().drop("batch_id")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch in the executors while several writes use it. Lost blocks are read again from the source."""

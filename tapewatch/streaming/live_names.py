@@ -17,7 +17,7 @@ from tapewatch.scaling.latest import latest
 from tapewatch.scaling.lookup import lookup
 from tapewatch.sinks.tables import BatchTable, KeyedTable
 from tapewatch.streaming.job import StreamJob
-from tapewatch.streaming.replay import replay
+from tapewatch.streaming.replay import by_quantiles, replay
 
 NAME_LINE = ["stock", "received_at", "line_id", "stock_name"]
 MAX_HOLD = datetime.timedelta(days=30)
@@ -43,7 +43,8 @@ class ArrivalNaming(TickAndNameJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.versions = KeyedTable(spark, f"{self.folder}/versions", ["stock", "received_at"], newest_by="line_id")
+        keys = ["stock", "received_at"]
+        self.versions = KeyedTable(spark, f"{self.folder}/versions", keys, newest_by="line_id", expiring=True)
 
     def named_ticks(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's names, and name its ticks. Those that came before any name of their stock are dropped."""
@@ -76,7 +77,7 @@ class MonthlyByLiveName(ArrivalNaming):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         keys = ["stock", "stock_name", "month_start"]
-        self.months = KeyedTable(spark, f"{self.folder}/months", keys, period="month_start")
+        self.months = KeyedTable(spark, f"{self.folder}/months", keys, period="month_start", expiring=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         totals = monthly_totals(self.named_ticks(batch, batch_id), by=["stock", "stock_name"])
@@ -96,7 +97,7 @@ class HeldTicks(TickAndNameJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, max_hold: datetime.timedelta = MAX_HOLD):
         super().__init__(spark, folder)
         self.max_hold = max_hold
-        self.listings = KeyedTable(spark, f"{self.folder}/listings", ["stock"])
+        self.listings = KeyedTable(spark, f"{self.folder}/listings", ["stock"], expiring=True)
         self.outcomes = BatchTable(spark, f"{self.folder}/outcomes")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -126,7 +127,7 @@ class HeldTicks(TickAndNameJob):
 
 
 def _replay_both(job: TickAndNameJob, data_dir: str, slices: int | None) -> DataFrame:
-    return replay(job, data_dir, ["ticks", "symbol_lines"], "received_at", slices).result()
+    return replay(job, data_dir, ["ticks", "symbol_lines"], by_quantiles("received_at", slices)).result()
 
 
 def stream_name_at_arrival(

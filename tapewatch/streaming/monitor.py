@@ -1,43 +1,32 @@
 """The whole application: symbol lines keep the names, and one stream of quote lines feeds both result topics."""
 
 import threading
-from contextlib import AbstractContextManager
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.functions.folds import aggregates
 from tapewatch.functions.prices import RANGE
-from tapewatch.functions.text import line_hash
-from tapewatch.operators.monthly import TOTALS, monthly_totals
-from tapewatch.operators.records import monthly_records
 from tapewatch.operators.windows import DEFAULT_RULE, AnomalyRule
-from tapewatch.plans.inputs import read_quote_lines
+from tapewatch.scaling.lookup import lookup
 from tapewatch.sinks.scratch import scratch_folder
-from tapewatch.sinks.tables import KeyedTable
-from tapewatch.sources.text_files import stream_text_files
-from tapewatch.sources.topics import (
-    ANOMALY_TOPIC,
-    MONTHLY_TOPIC,
-    QUOTE_TOPIC,
-    SYMBOL_TOPIC,
-    FolderTopic,
-    as_lines,
-    open_topic,
-)
-from tapewatch.streaming.anomalies import NAMED_STOCK, PriceAnomalies
+from tapewatch.sources.topics import ANOMALY_TOPIC, MONTHLY_TOPIC, QUOTE_TOPIC, SYMBOL_TOPIC, as_lines, open_topic
+from tapewatch.streaming.anomalies import PriceAnomalies
 from tapewatch.streaming.inputs import stream_lines
-from tapewatch.streaming.job import Names, run_jobs, running, together
-from tapewatch.streaming.monthly import monthly_sink
+from tapewatch.streaming.job import Names, StreamJob, cached, run_jobs, together
+from tapewatch.streaming.monthly import MonthlyLedger
 from tapewatch.streaming.names import NameKeeper
-from tapewatch.streaming.publisher import FilePublisher
-from tapewatch.streaming.replay import in_slices, replay
+from tapewatch.streaming.publisher import stream_folders_to_topics
+from tapewatch.streaming.replay import by_quantiles, replay
+
+# The most records that a micro-batch takes from a Kafka topic. From a folder topic it takes whole published batches.
+RECORDS_PER_TRIGGER = 100_000_000
 
 
 class QuoteMonitor(PriceAnomalies):
-    """The anomaly job, extended to keep the monthly summary from the same validated and named quotes."""
+    """The anomaly job, extended to keep the monthly summary from the same validated quotes, and from a ``history``."""
 
     quote_columns = (*PriceAnomalies.quote_columns, "close_price", "volume")
 
@@ -48,23 +37,33 @@ class QuoteMonitor(PriceAnomalies):
         folder: str | None = None,
         address: str | None = None,
         rule: AnomalyRule = DEFAULT_RULE,
+        history: DataFrame | None = None,
     ):
         super().__init__(spark, names, folder, address, rule)
-        self.totals = KeyedTable(spark, f"{self.folder}/totals", [*NAMED_STOCK, "month_start"], period="month_start")
-        self.months = monthly_sink(spark, self.folder, address)
-
-    def update(self, quotes: DataFrame, batch_id: int) -> None:
-        together(self.spark, partial(super().update, quotes, batch_id), partial(self._update_months, quotes, batch_id))
-
-    def _update_months(self, quotes: DataFrame, batch_id: int) -> None:
-        totals = self.totals.merge(monthly_totals(quotes, by=NAMED_STOCK), TOTALS, batch_id)
-        self.months.write(monthly_records(totals), batch_id)
+        self.ledger = MonthlyLedger(self, address, history)
+        self.months = self.ledger.sink
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        names = self.name_log.advance(batch_id)
+        listed = names.current.select("stock", F.lit(True).alias("is_listed"))
+        with cached(lookup(batch, listed, ["stock"], "left")) as quotes:
+            update_windows = partial(self.update_windows, quotes.where("is_listed"), names, batch_id)
+            together(self.spark, update_windows, partial(self.ledger.add, quotes, names, batch_id))
+
+    def records(self) -> DataFrame:
+        """The newest ``record_value`` of each ``topic`` and ``record_key``, with its ``low`` and ``high``."""
+        if self.name_log.table.batch_count() == 0:
+            schema = "topic string, record_key string, record_value string, low double, high double"
+            return self.spark.createDataFrame([], schema)
+        months, anomalies = (
+            sink.read(self.names()).select(F.lit(topic).alias("topic"), "record_key", "record_value", *RANGE)
+            for topic, sink in ((MONTHLY_TOPIC, self.months), (ANOMALY_TOPIC, self.anomalies))
+        )
+        return months.unionByName(anomalies)
 
     def result(self) -> DataFrame:
         """The ``low`` and ``high`` that each key of the two topics has reached."""
-        months = self.months.read().select(F.lit(MONTHLY_TOPIC).alias("topic"), "record_key", *RANGE)
-        anomalies = self.anomalies.read().select(F.lit(ANOMALY_TOPIC).alias("topic"), "record_key", *RANGE)
-        return months.unionByName(anomalies).groupBy("topic", "record_key").agg(*aggregates(RANGE))
+        return self.records().groupBy("topic", "record_key").agg(*aggregates(RANGE))
 
 
 class Monitor:
@@ -76,17 +75,11 @@ class Monitor:
         folder: str | None = None,
         address: str | None = None,
         rule: AnomalyRule = DEFAULT_RULE,
+        history: DataFrame | None = None,
     ):
-        self.folder = folder or scratch_folder(spark)
-        self.symbols = NameKeeper(spark, f"{self.folder}/symbol_job")
-        self.quotes = QuoteMonitor(spark, self.symbols.result, f"{self.folder}/quote_job", address or self.folder, rule)
-
-    def running(
-        self, symbol_lines: DataFrame, quote_lines: DataFrame, interval: str
-    ) -> AbstractContextManager[list[StreamingQuery]]:
-        """Load the names at hand, then keep both jobs running for the length of a ``with`` block."""
-        self.symbols.catch_up(symbol_lines)
-        return running([(self.symbols, symbol_lines), (self.quotes, quote_lines)], interval)
+        folder = folder or scratch_folder(spark)
+        self.symbols = NameKeeper(spark, f"{folder}/symbol_job")
+        self.quotes = QuoteMonitor(spark, self.symbols.result, f"{folder}/quote_job", address or folder, rule, history)
 
 
 def run_monitor(
@@ -96,22 +89,22 @@ def run_monitor(
     rule: AnomalyRule = DEFAULT_RULE,
     interval: str | None = None,
     stop: threading.Event | None = None,
-    symbol_files: str | None = None,
-    quote_files: str | None = None,
+    records_per_trigger: int = RECORDS_PER_TRIGGER,
+    history: DataFrame | None = None,
+    producers: Sequence[tuple[StreamJob, DataFrame]] = (),
 ) -> Monitor:
     """Run the application on the four topics at ``address``, with its state in ``folder``.
 
     With an ``interval`` it runs until ``stop`` is set or a job fails; without one, until the input at hand is used up.
-    If folders of ``symbol_files`` or ``quote_files`` are named, it also publishes their text files to the input topics.
+    The monthly totals start from the valid ticks of ``history``. ``producers`` that feed the input topics run
+    alongside.
     """
-    monitor = Monitor(spark, folder, address, rule)
-    jobs = []
-    for name, files, job in ((SYMBOL_TOPIC, symbol_files, monitor.symbols), (QUOTE_TOPIC, quote_files, monitor.quotes)):
-        topic = open_topic(spark, address, name)
-        if files is not None:
-            jobs.append((FilePublisher(spark, topic, f"{folder}/{name}_publisher"), stream_text_files(spark, files)))
-        jobs.append((job, as_lines(topic.stream())))
-    run_jobs(jobs, interval, stop)
+    monitor = Monitor(spark, folder, address, rule, history)
+    consumers = [
+        (job, as_lines(open_topic(spark, address, name).stream(records_per_trigger)))
+        for name, job in ((SYMBOL_TOPIC, monitor.symbols), (QUOTE_TOPIC, monitor.quotes))
+    ]
+    run_jobs([*producers, *consumers], interval, stop)
     return monitor
 
 
@@ -124,33 +117,30 @@ def stream_monitor_app(
 ) -> DataFrame:
     """Run the whole application over the archived lines, restarting it midway, and give each published key's range.
 
-    ``run_monitor`` is the same application on topics or folders of text files.
+    ``run_monitor`` is the same application on topics.
     """
     monitor = Monitor(spark, destination, rule=rule)
     monitor.symbols.catch_up(stream_lines(spark, data_dir, "symbol_lines"))
-    return replay(monitor.quotes, data_dir, ["quote_lines"], "line_id", slices).result()
+    return replay(monitor.quotes, data_dir, ["quote_lines"], by_quantiles("line_id", slices)).result()
 
 
 def stream_live_refresh(
-    spark: SparkSession, data_dir: str, rule: AnomalyRule = DEFAULT_RULE, slices: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    address: str | None = None,
+    destination: str | None = None,
+    rule: AnomalyRule = DEFAULT_RULE,
+    interval: str | None = None,
+    stop: threading.Event | None = None,
+    records_per_trigger: int = RECORDS_PER_TRIGGER,
 ) -> DataFrame:
-    """Keep the application running while archived lines reach its quote topic, and give every record it publishes.
+    """Follow the input topics at ``address``, publish what each trigger changes, and give each key's last record.
 
-    A key appears once for each ``refresh`` that changed it, so the rows are its interim values and then its final one.
-    ``run_monitor`` is the same loop on live topics, without an end.
+    With an ``interval`` this runs until ``stop`` is set; without one, until the input at hand is used up. A run on the
+    same ``destination`` resumes. Without an address, the producer first fills folder topics there from the archive.
     """
-    monitor = Monitor(spark, rule=rule)
-    quotes = open_topic(spark, monitor.folder, QUOTE_TOPIC)
-    record = {"record_no": F.col("line_id"), "record_key": line_hash(F.col("line")), "record_value": F.col("line")}
-    symbol_lines = stream_lines(spark, data_dir, "symbol_lines")
-    with monitor.running(symbol_lines, as_lines(quotes.stream()), "100 milliseconds") as queries:
-        for lines in in_slices(read_quote_lines(spark, data_dir), F.col("line_id"), slices):
-            quotes.publish_in_order(lines.withColumns(record))
-            for query in queries:
-                query.processAllAvailable()
-
-    def published(topic: str) -> DataFrame:
-        log = FolderTopic(spark, f"{monitor.folder}/{topic}").read()
-        return log.select(F.lit(topic).alias("topic"), F.col("batch").alias("refresh"), "record_key", "record_value")
-
-    return published(MONTHLY_TOPIC).unionByName(published(ANOMALY_TOPIC))
+    destination = destination or scratch_folder(spark)
+    if address is None:
+        stream_folders_to_topics(spark, data_dir, destination)
+    monitor = run_monitor(spark, address or destination, destination, rule, interval, stop, records_per_trigger)
+    return monitor.quotes.records().drop(*RANGE)

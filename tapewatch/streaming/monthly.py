@@ -10,40 +10,95 @@ from pyspark.sql import functions as F
 from tapewatch.functions.dates import year_and_month
 from tapewatch.operators.monthly import TOTALS, measures, monthly_totals
 from tapewatch.operators.quotes import NUMBERS, parse_quotes, valid_ticks
-from tapewatch.operators.records import monthly_records
+from tapewatch.operators.records import monthly_key, monthly_records
+from tapewatch.plans.inputs import read_ticks
 from tapewatch.sinks.tables import KeyedTable
 from tapewatch.sources.archive import stream_table
 from tapewatch.sources.topics import MONTHLY_TOPIC, open_topic
 from tapewatch.streaming.inputs import load_names, stream_in_batches, stream_lines
-from tapewatch.streaming.job import Names, ResultSink, StreamJob
+from tapewatch.streaming.job import Names, StreamJob
+from tapewatch.streaming.results import BatchNames, NameLog, ResultSink
 
+MONTHLY_INPUT = ("stock", "trade_date", "close_price", "low_price", "high_price", "volume")
 SAVED_TOTALS = "struct<close_count: bigint, close_sum: double, low: double, high: double, volume_sum: double>"
 
 
 def monthly_sink(spark: SparkSession, folder: str, address: str | None = None) -> ResultSink:
     """The ``months`` table in ``folder``, and the monthly topic at ``address`` or else in that folder too."""
     topic = open_topic(spark, address or folder, MONTHLY_TOPIC)
-    return ResultSink(spark, f"{folder}/months", ["year", "month", "stock", "stock_name"], topic)
+    table = KeyedTable(spark, f"{folder}/months", ["stock", "month_start"], period="month_start", expiring=True)
+    return ResultSink(table, topic, monthly_records)
+
+
+class MonthlyLedger:
+    """A job's monthly totals in its ``months`` table. They start from the valid ticks of ``history``, if one is given.
+
+    The history goes in with the job's first batch, and so exactly once. A late quote then adds to its archived month.
+    """
+
+    def __init__(self, job: StreamJob, address: str | None = None, history: DataFrame | None = None):
+        self.sink = monthly_sink(job.spark, job.folder, address)
+        self.history = history
+        if history is not None or self.sink.table.batch_count() == 0:
+            job.fix_setting("seeded", history is not None)
+
+    def add(self, quotes: DataFrame, names: BatchNames, batch_id: int) -> None:
+        """Add a batch of quotes, listed or not, and publish the months of listed stocks that it changes."""
+        quotes = quotes.select(*MONTHLY_INPUT)
+        if batch_id == 0 and self.history is not None:
+            quotes = quotes.union(self.history.select(*MONTHLY_INPUT))
+        self.sink.publish(self.sink.table.merge(monthly_totals(quotes), TOTALS, batch_id), names, batch_id)
 
 
 class MonthlySummary(StreamJob):
-    """Publishes and upserts every month that a batch of quote lines changes, for the listed stocks."""
+    """Publishes and upserts every month that a batch of quote lines changes, for the listed stocks.
+
+    Unlisted stocks are totalled too, so a stock's months count its quotes from before it was listed.
+    """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, names: Names, folder: str | None = None, address: str | None = None):
         super().__init__(spark, folder)
         self.names = names
+        self.name_log = NameLog(spark, self.folder, names)
         self.sink = monthly_sink(spark, self.folder, address)
 
     def prepare(self, quote_lines: DataFrame) -> DataFrame:
         return monthly_totals(parse_quotes(quote_lines))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.sink.write(monthly_records(batch.join(self.names(), "stock")), batch_id)
+        self.sink.write(batch, self.name_log.advance(batch_id), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.sink.read(self.names())
+
+
+class SeededMonthly(StreamJob):
+    """The monthly half of the monitor: one running total per stock and month, over a ``history`` and new quotes."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        names: Names,
+        history: DataFrame,
+        folder: str | None = None,
+        address: str | None = None,
+    ):
+        super().__init__(spark, folder)
+        self.names = names
+        self.name_log = NameLog(spark, self.folder, names)
+        self.ledger = MonthlyLedger(self, address, history)
+
+    def prepare(self, quote_lines: DataFrame) -> DataFrame:
+        return parse_quotes(quote_lines).select(*MONTHLY_INPUT)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.ledger.add(batch, self.name_log.advance(batch_id), batch_id)
 
     def result(self) -> DataFrame:
-        return self.sink.read()
+        named = self.ledger.sink.table.read().join(self.names(), "stock")
+        return named.select(monthly_key().alias("record_key"), "tick_count", *measures())
 
 
 class MonthlyTotals(StreamJob):
@@ -78,8 +133,9 @@ class DeduplicatedMonthly(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.seen = KeyedTable(spark, f"{self.folder}/seen", ["stock", "trade_date", *NUMBERS], period="trade_date")
-        self.months = KeyedTable(spark, f"{self.folder}/months", ["stock", "month_start"], period="month_start")
+        quote, month = ["stock", "trade_date", *NUMBERS], ["stock", "month_start"]
+        self.seen = KeyedTable(spark, f"{self.folder}/seen", quote, period="trade_date", expiring=True)
+        self.months = KeyedTable(spark, f"{self.folder}/months", month, period="month_start", expiring=True)
 
     def prepare(self, ticks: DataFrame) -> DataFrame:
         return valid_ticks(ticks).select(*self.seen.keys)
@@ -100,6 +156,14 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str, destination: str
     return job.catch_up(stream_lines(spark, data_dir, "quote_lines")).result()
 
 
+def stream_seeded_monthly(
+    spark: SparkSession, data_dir: str, destination: str | None = None, address: str | None = None
+) -> DataFrame:
+    """Start the monthly totals from the tick archive, and stream the delivered quote lines into them."""
+    job = SeededMonthly(spark, load_names(spark, data_dir), read_ticks(spark, data_dir), destination, address)
+    return job.catch_up(stream_lines(spark, data_dir, "quote_lines")).result()
+
+
 def stream_monthly_resume(spark: SparkSession, data_dir: str, slices: int = 2) -> DataFrame:
     """Stop the monthly stream after its first batch of ticks, resume it, and export the running totals that it saved.
 

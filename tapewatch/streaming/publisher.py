@@ -1,33 +1,107 @@
-"""Publishing text files as they land in a folder."""
+"""The producer: it publishes the lines of delivered files to the input topics, in the order of the files' paths."""
+
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapewatch.plans.deliveries import publish_lines
-from tapewatch.sinks.tables import BatchTable
-from tapewatch.sources.text_files import number_lines
-from tapewatch.sources.topics import Topic
+from tapewatch.operators.records import line_records
+from tapewatch.sinks.scratch import scratch_folder, scratch_scope
+from tapewatch.sinks.tables import BatchTable, SnapshotTable
+from tapewatch.sources.text_files import read_text_files, watch_folder, without_headers
+from tapewatch.sources.topics import QUOTE_TOPIC, SYMBOL_TOPIC, Topic, open_topic
 from tapewatch.streaming.job import StreamJob, batch_token
+from tapewatch.streaming.replay import by_file_name, replay
+
+FILES_PER_BATCH = 10_000
 
 
 class FilePublisher(StreamJob):
-    """Publishes the lines of each file of ``stream_text_files`` once, and lists the files published in ``files``."""
+    """Publishes the lines of each file of ``watch_folder`` once, and lists the files published in ``files``.
+
+    The files at hand go out in sorted path order whatever their ages, ``files_per_batch`` at a time.
+    """
 
     def __init__(
-        self, spark: SparkSession, topic: Topic, folder: str | None = None, header_lines: int = 1, feed_id: int = 0
+        self,
+        spark: SparkSession,
+        topic: Topic,
+        folder: str | None = None,
+        header_lines: int = 1,
+        feed_id: int = 0,
+        files_per_batch: int = FILES_PER_BATCH,
     ):
         super().__init__(spark, folder)
         self.topic = topic
         self.header_lines = header_lines
         self.feed_id = feed_id
+        self.files_per_batch = files_per_batch
+        # A replay knows the batches that went out before a crash only by their numbers.
+        self.fix_setting("files_per_batch", files_per_batch)
         self.files = BatchTable(spark, f"{self.folder}/files")
 
-    def prepare(self, text: DataFrame) -> DataFrame:
-        return text
+    def watching(self, folder: str) -> tuple["FilePublisher", DataFrame]:
+        """This job with the stream of a folder's files, as ``run_jobs`` takes them."""
+        return self, watch_folder(self.spark, folder)
+
+    def prepare(self, paths: DataFrame) -> DataFrame:
+        return paths
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch, self.feed_id)
-        publish_lines(lines, self.topic, self.header_lines, batch_token(self.spark, batch_id))
-        self.files.write(lines.groupBy("file_name").count().withColumnRenamed("count", "line_count"), batch_id)
+        # The file source holds these paths in memory already. It repeats some if their names look like patterns.
+        paths = sorted(self.files.write(batch.distinct(), batch_id).toArrow()["path"].to_pylist())
+        for part, files in enumerate(batched(paths, self.files_per_batch)):
+            with scratch_scope():
+                lines = without_headers(read_text_files(self.spark, files, self.feed_id), self.header_lines)
+                self.topic.publish_in_order(line_records(lines), f"{batch_token(self.spark, batch_id)}-{part}")
 
     def result(self) -> DataFrame:
         return self.files.log()
+
+
+class LinePublisher(StreamJob):
+    """Publishes batches of whole files from a table of lines, numbering the records of all feeds without gaps."""
+
+    def __init__(self, spark: SparkSession, topic: Topic, folder: str | None = None):
+        super().__init__(spark, folder)
+        self.topic = topic
+        self.sent = SnapshotTable(spark, f"{self.folder}/sent", expiring=True)
+
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return lines if "feed_id" in lines.columns else lines.withColumn("feed_id", F.lit(0).cast("long"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        earlier = self.sent.batch(batch_id - 1).first().records if batch_id else 0
+        records = line_records(batch, per=()).withColumn("record_no", F.col("record_no") + earlier)
+        self.topic.publish_in_order(records, batch_token(self.spark, batch_id))
+        self.sent.write(batch.agg((F.count("line") + earlier).alias("records")), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.topic.read()
+
+
+def stream_folders_to_topics(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    address: str | None = None,
+    symbol_header_lines: int = 1,
+    quote_header_lines: int = 1,
+    partitions: int = 1,
+    slices: int | None = None,
+) -> DataFrame:
+    """Stream the archived symbol files and then the quote files, in path order, into their topics; give what they hold.
+
+    The topics are at ``address``, or beside the producer's state in ``destination``. The ``produce`` command does the
+    same for two folders of text files.
+    """
+    destination = destination or scratch_folder(spark)
+
+    def publish(name: str, table: str, header_lines: int) -> DataFrame:
+        topic = open_topic(spark, address or destination, name, partitions)
+        job = LinePublisher(spark, topic, f"{destination}/{name}_publisher")
+        held = replay(job, data_dir, [table], by_file_name(slices), header_lines).result()
+        return held.select(F.lit(name).alias("topic"), "record_no", "record_key", "record_value")
+
+    symbols = publish(SYMBOL_TOPIC, "symbol_lines", symbol_header_lines)
+    return symbols.union(publish(QUOTE_TOPIC, "quote_lines", quote_header_lines))

@@ -1,78 +1,164 @@
 """Streaming archived tables in the order in which their rows once arrived.
 
-The archive's files need not follow that order, so it is cut into slices by a column instead. Rows of a slice are in no
-order among themselves: the jobs order a micro-batch by its ids and timestamps.
+The archive's files need not follow that order. So they are read once and written as slices, of which there can be any
+number, and the slices are moved in turn into the folder that the stream watches. Rows of a slice are in no order among
+themselves: the jobs order a micro-batch by its ids and timestamps.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.scaling.quantiles import sample_for_cuts
+from tapewatch.scaling.running import with_offsets
 from tapewatch.scaling.sizes import estimated_bytes
 from tapewatch.sinks import filesystem
-from tapewatch.sinks.tables import SnapshotTable
-from tapewatch.sources.archive import BATCH_BYTES, read_table, stream_table, withheld_table
+from tapewatch.sinks.tables import BATCH_PREFIX, RECEIPT, BatchTable
+from tapewatch.sources import archive
 from tapewatch.sources.text_files import without_headers
 from tapewatch.streaming.job import StreamJob
 
-# Each slice opens all of a table's files. It skips most of their data only if they are stored in arrival order.
-MIN_SLICES, MAX_SLICES = 2, 8
+MIN_SLICES = 2
+SLICE_PREFIX = "slice="
 
+# Beyond this size a table is range-partitioned on its way into slices. Else each task could write a file for each
+# slice.
+SHUFFLE_BYTES = 2**30
 
-def _cuts(table: DataFrame, order: Column, slices: int | None) -> DataFrame:
-    """One row with the quantiles of ``order``, as text, which holds ids and timestamps alike without loss."""
-    slices = slices or min(max(math.ceil(estimated_bytes(table) / BATCH_BYTES), MIN_SLICES), MAX_SLICES)
-    quantiles = F.percentile_approx("place", [cut / slices for cut in range(1, slices + 1)])
-    places = sample_for_cuts(table.select(order.alias("place")), slices)
-    return places.agg(F.slice(quantiles, 1, slices - 1).cast("array<string>").alias("cuts"))
+# From a table, the expression for the number of each row's slice.
+Slicer = Callable[[DataFrame], Column]
 
 
-def _between(table: DataFrame, order: Column, cuts: DataFrame) -> list[Column]:
-    kind = table.select(order).schema[0].dataType
-    bounds = [F.lit(cut).cast(kind) for cut in dict.fromkeys(cuts.first().cuts or [])]
-    from_lower = [F.lit(True), *[order >= bound for bound in bounds]]
-    below_upper = [*[order < bound for bound in bounds], F.lit(True)]
-    return [lower & upper for lower, upper in zip(from_lower, below_upper)]
+def by_quantiles(order: Column | str, slices: int | None = None) -> Slicer:
+    """Equal ranges of an ``order`` that is never null: so many, or else enough to give each about ``BATCH_BYTES``.
 
+    For jobs whose result doesn't depend on where the batches fall.
+    """
+    order = F.col(order) if isinstance(order, str) else order
 
-def in_slices(table: DataFrame, order: Column, slices: int | None = None) -> list[DataFrame]:
-    """A table as successive slices of about equal size, by an ``order`` that is never null."""
-    return [table.where(inside) for inside in _between(table, order, _cuts(table, order, slices))]
+    def slice_of(table: DataFrame) -> Column:
+        count, places = slices or _slice_count(table), table.select(order.alias("place"))
+        quantiles = F.percentile_approx("place", [cut / count for cut in range(1, count + 1)], max(10_000, 20 * count))
+        # As text, which holds ids and timestamps alike without loss.
+        cuts = sample_for_cuts(places, count).agg(quantiles.cast("array<string>")).first()[0] or []
+        return _cuts_passed(order, [F.lit(cut).cast(places.schema[0].dataType) for cut in cuts[:-1]])
 
+    return slice_of
 
-def replay_steps(
-    job: StreamJob, data_dir: str, tables: Sequence[str], order: Column, slices: int | None = None
-) -> Iterator[list[DataFrame]]:
-    """The streams of ``tables`` for successive runs of a job, each reaching one slice of ``order`` further.
 
-    Nothing is copied. Each slice is a file source of its own, over the whole table but filtered to its range, and is
-    withheld until its turn. All tables are cut where the first one is. The job's folder keeps the cuts and the turns
-    begun, so a replay can be resumed, and a later one takes in just the files that have landed since.
-    """
-    spark, leading = job.spark, read_table(job.spark, data_dir, tables[0])
-    saved = SnapshotTable(spark, f"{job.folder}/_slices")
-    cuts = saved.read() if saved.batch_count() else saved.write(_cuts(leading, order, slices))
-    ranges = _between(leading, order, cuts)
+def by_file_name(slices: int | None = None) -> Slicer:
+    """Like ``by_quantiles``, for tables of lines: runs of whole files, in the order of their names."""
+
+    def slice_of(lines: DataFrame) -> Column:
+        lines_each = max(1, math.ceil(lines.count() / (slices or _slice_count(lines))))
+        files = with_offsets(lines.groupBy("file_name").count(), [], ["file_name"], "count")
+        firsts = files.groupBy(F.floor(F.col("offset") / lines_each)).agg(F.min("file_name")).collect()
+        return _cuts_passed(F.col("file_name"), [F.lit(name) for _, name in sorted(firsts)[1:]])
+
+    return slice_of
+
 
-    def reaching(table: str, turn: int) -> DataFrame:
-        opened = [stream_table(spark, data_dir, table, batch_limit={}) for _ in ranges[:turn]]
-        withheld = [withheld_table(spark, data_dir, table) for _ in ranges[turn:]]
-        sliced = [source.where(inside) for source, inside in zip(opened + withheld, ranges)]
-        rows = reduce(DataFrame.unionByName, sliced)
-        return without_headers(rows) if "line_no" in rows.columns else rows
+def by_arrival_period(unit: str) -> Slicer:
+    """A slice for each ``hour``, ``day``, ``week`` or ``month`` of ``received_at``, whatever the size of the table."""
 
-    begun = filesystem.children(spark, f"{job.folder}/_turns")
-    for turn in range(max(map(int, begun), default=1), len(ranges) + 1):
-        filesystem.make_folder(spark, f"{job.folder}/_turns/{turn}")
-        yield [reaching(table, turn) for table in tables]
+    def slice_of(_: DataFrame) -> Column:
+        day = F.to_date("received_at")
+        first_day = day if unit in ("hour", "day") else F.trunc(day, unit)
+        return 24 * F.unix_date(first_day) + (F.hour("received_at") if unit == "hour" else 0)
 
+    if unit not in ("hour", "day", "week", "month"):
+        raise ValueError(f"a period is an hour, a day, a week or a month, not {unit!r}")
+    return slice_of
 
-def replay(job: StreamJob, data_dir: str, tables: Sequence[str], order: str, slices: int | None = None) -> StreamJob:
+
+def replay_steps(
+    job: StreamJob, data_dir: str, tables: Sequence[str], slicer: Slicer, header_lines: int = 1
+) -> Iterator[list[DataFrame]]:
+    """The streams of ``tables`` for successive runs of a job, each reaching one slice further.
+
+    All tables are cut where the first one is. The job's folder keeps the slices and the names of the files behind them,
+    so a replay can be resumed, and a later one takes in just the files that have landed since.
+    """
+    spark, root = job.spark, f"{job.folder}/_replay"
+    deliveries = BatchTable(spark, f"{root}/waiting")
+    _slice_new_files(deliveries, {table: archive.read_table(spark, data_dir, table) for table in tables}, slicer)
+
+    def watching(table: str) -> DataFrame:
+        filesystem.make_folder(spark, f"{root}/{table}")
+        reader = spark.readStream.schema(archive.SCHEMAS[table]).options(**archive.ANY_FILE_AGE)
+        rows = reader.option("recursiveFileLookup", True).parquet(f"{root}/{table}")
+        return without_headers(rows, header_lines) if "line_no" in rows.columns else rows
+
+    streams, steps = [watching(table) for table in tables], 0
+    for delivery in range(deliveries.batch_count()):
+        folder = f"{deliveries.path}/{BATCH_PREFIX}{delivery}"
+        waiting = {table: _slices_in(spark, f"{folder}/{table}") for table in tables}
+        for number in sorted(set().union(*waiting.values())):
+            for table in (table for table in tables if number in waiting[table]):
+                filesystem.rename(
+                    spark, f"{folder}/{table}/{SLICE_PREFIX}{number}", f"{root}/{table}/{delivery}.{number}"
+                )
+            steps += 1
+            yield streams
+    if not steps:
+        # The last slice may have been handed over, but not finished.
+        yield streams
+
+
+def replay(job: StreamJob, data_dir: str, tables: Sequence[str], slicer: Slicer, header_lines: int = 1) -> StreamJob:
     """Stream archived ``tables`` through a job, which stops after each slice and resumes from its checkpoint."""
-    for streams in replay_steps(job, data_dir, tables, F.col(order), slices):
+    for streams in replay_steps(job, data_dir, tables, slicer, header_lines):
         job.catch_up(*streams)
     return job
+
+
+def _slice_count(table: DataFrame) -> int:
+    return max(math.ceil(estimated_bytes(table) / archive.BATCH_BYTES), MIN_SLICES)
+
+
+def _cuts_passed(value: Column, cuts: Sequence[Column], before: int = 0) -> Column:
+    """How many of the ascending ``cuts`` are at or below ``value``, by binary search."""
+    if not cuts:
+        return F.lit(before)
+    middle = len(cuts) // 2
+    below, above = _cuts_passed(value, cuts[:middle], before), _cuts_passed(
+        value, cuts[middle + 1 :], before + middle + 1
+    )
+    return F.when(value < cuts[middle], below).otherwise(above)
+
+
+def _slices_in(spark: SparkSession, folder: str) -> set[int]:
+    names = filesystem.children(spark, folder)
+    return {int(name.removeprefix(SLICE_PREFIX)) for name in names if name.startswith(SLICE_PREFIX)}
+
+
+def _slice_new_files(deliveries: BatchTable, tables: Mapping[str, DataFrame], slicer: Slicer) -> None:
+    """Store the rows of the files that no delivery has taken yet as the next one, together with the files' names."""
+    spark, number = deliveries.spark, deliveries.batch_count()
+    taken = set(deliveries.receipts().toArrow()["file"].to_pylist()) if number else set()
+    # A row's metadata spells its file without an empty authority.
+    new_files = sorted(
+        {file.replace(":///", ":/", 1) for rows in tables.values() for file in rows.inputFiles()} - taken
+    )
+    if number:
+        if not new_files:
+            return
+        tables = {name: rows.where(F.col("_metadata.file_path").isin(new_files)) for name, rows in tables.items()}
+
+    delivery = filesystem.NewFolder(spark, f"{deliveries.path}/{BATCH_PREFIX}{number}")
+    slice_of = slicer(next(iter(tables.values())))
+    for name, rows in tables.items():
+        folder, sliced = f"{delivery.staging}/{name}", rows.withColumn("slice", slice_of)
+        if estimated_bytes(rows) > SHUFFLE_BYTES:
+            sliced = sliced.repartitionByRange("slice", rows.columns[0])
+        sliced.write.partitionBy("slice").parquet(folder)
+        if not number and not _slices_in(spark, folder):
+            # A job has its tables only after a batch, so it gets one even if there are no rows.
+            first = min(_slices_in(spark, f"{delivery.staging}/{next(iter(tables))}"), default=0)
+            rows.write.parquet(f"{folder}/{SLICE_PREFIX}{first}")
+    receipt = spark.createDataFrame(pa.table({"file": pa.array(new_files, pa.string())}))
+    receipt.coalesce(1).write.parquet(f"{delivery.staging}/{RECEIPT}")
+    delivery.commit()

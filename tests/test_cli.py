@@ -1,5 +1,6 @@
 """The commands, from text files to the newest documents. All quotes and names here are made up for the tests."""
 
+import json
 import os
 import signal
 import threading
@@ -10,7 +11,7 @@ import pytest
 from tapewatch.cli import main
 from tapewatch.sinks.tables import BatchTable
 from tapewatch.sources.topics import ANOMALY_TOPIC, MONTHLY_TOPIC, QUOTE_TOPIC, SYMBOL_TOPIC, FolderTopic
-from tests.archives import quote_line, tick
+from tests.archives import in_arrival_order, quote_line, tick, write_archive
 from tests.compare import rows
 
 
@@ -81,6 +82,18 @@ def test_a_live_monitor_picks_up_new_files_and_stops_on_a_signal(spark, tmp_path
     assert FolderTopic(spark, f"{topics}/{ANOMALY_TOPIC}").read().count() == 3
 
 
+def test_the_producer_and_a_seeded_monitor_add_a_straggler_to_its_archived_month(spark, tmp_path):
+    symbols, quotes, topics, state = (tmp_path / name for name in ("symbols", "quotes", "topics", "state"))
+    archive = write_archive(tmp_path / "archive", ticks=in_arrival_order([tick("AAA", "2022-12-01")]))
+    deliver(symbols, "1.csv", "Y,AAA,Acme")
+    deliver(quotes, "1.csv", quote_line(tick("AAA", "2022-11-01")), quote_line(tick("AAA", "2022-12-30")))
+    for _ in range(2):
+        command("produce", symbols, quotes, topics, state, "--quote-header-lines", 2)
+        command("monitor", topics, state, "--seed", archive)
+    ((key, value),) = rows(FolderTopic(spark, f"{topics}/{MONTHLY_TOPIC}").read(), "record_key", "record_value")
+    assert (key, json.loads(value)["volume_sum"]) == ("2022-12;AAA;Acme", 200.0)
+
+
 def test_loading_a_folder_again_takes_only_its_new_files(spark, tmp_path):
     folder, tables = tmp_path / "delivered files", tmp_path / "tables"
     deliver(folder, "b.csv", quote_line(tick("FIRST", "2020-01-01")), "junk")

@@ -17,6 +17,8 @@ from tapewatch.plans.inputs import read_names, read_quote_lines
 from tapewatch.sources.archive import read_table, stream_table
 from tapewatch.sources.text_files import read_text_lines
 from tapewatch.sources.topics import FolderTopic, KafkaTopic, as_lines, open_topic
+from tapewatch.streaming.job import run_jobs
+from tapewatch.streaming.publisher import FilePublisher
 from tests.compare import assert_as_defined, rows
 
 
@@ -68,6 +70,29 @@ def test_a_folder_topic_streams_back_what_was_published_in_order(spark, tmp_path
     assert [row[1:] for row in published] == [(4, line) for line in ["a", "", "b", "c", "d", "e"]]
 
 
+def test_a_folder_topic_streams_old_batches_and_gives_each_record_its_own_id(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    for token in ("new", "restored"):
+        topic.publish(spark.range(5).selectExpr("string(id) AS record_key", "'' AS record_value"), token)
+        for file in tmp_path.glob("topic/*_restored/*"):
+            os.utime(file, (0, time.time() - 10 * 86_400))
+        streamed = drain(topic.stream(), tmp_path)
+    assert len(set(rows(streamed, "record_id"))) == 10
+
+
+def test_watched_files_go_out_in_path_order_whatever_their_ages(spark, tmp_path):
+    names, folder, topic = ["a [1].csv", "b*.csv", "c%20{x}.csv"], tmp_path / "files", FolderTopic(
+        spark, f"{tmp_path}/topic"
+    )
+    folder.mkdir()
+    for age, name in enumerate(names):
+        (folder / name).write_text(f"header\n{name}\n")
+        os.utime(folder / name, (0, 1_600_000_000 - 1_000_000 * age))
+    run_jobs([FilePublisher(spark, topic, files_per_batch=2).watching(str(folder))])
+    published = rows(topic.read(), "batch", "record_no", "record_value")
+    assert published == [(0, 0, names[0]), (0, 1, names[1]), (1, 0, names[2])]
+
+
 def test_a_folder_topic_takes_each_token_once(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     for token in ("job-0", "other-0", "job-0", "job-1"):
@@ -86,7 +111,10 @@ def test_naming_a_stream_is_the_same_as_naming_a_table(spark, odd_archive, confi
 
 @pytest.fixture
 def stand_in_connector(spark, tmp_path, monkeypatch):
-    """Replaces the Kafka connector by one with the same options and columns that keeps its messages in files."""
+    """Replaces the Kafka connector by one with the same options and columns that keeps its messages in files.
+
+    A topic's name ends in its number of partitions.
+    """
     root = str(tmp_path / "brokers")
 
     class Writer(DataSourceWriter):
@@ -95,7 +123,9 @@ def stand_in_connector(spark, tmp_path, monkeypatch):
 
         def write(self, messages):
             self.folder.mkdir(parents=True, exist_ok=True)
-            (self.folder / str(time.monotonic_ns())).write_text(json.dumps([row.asDict() for row in messages]))
+            sent = [row.asDict() for row in messages]
+            assert all(message["partition"] < int(self.folder.name.rpartition("-")[2]) for message in sent)
+            (self.folder / str(time.monotonic_ns())).write_text(json.dumps(sent, default=bytes.decode))
             return WriterCommitMessage()
 
     class Reader(SimpleDataSourceStreamReader):
@@ -111,6 +141,7 @@ def stand_in_connector(spark, tmp_path, monkeypatch):
             moment = datetime(2021, 6, 1, 12, tzinfo=UTC)
             messages = [
                 (message["key"].encode(), message["value"].encode(), message["partition"], offset, moment)
+                + ([(name, value.encode()) for name, value in message["headers"]],)
                 for offset, message in enumerate(sent)
             ]
             return iter(messages[start["read"] :]), {"read": len(messages)}
@@ -121,7 +152,8 @@ def stand_in_connector(spark, tmp_path, monkeypatch):
             return "kafka_stand_in"
 
         def schema(self):
-            return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+            headers = "headers array<struct<key string, value binary>>"
+            return f"key binary, value binary, partition int, offset bigint, timestamp timestamp, {headers}"
 
         def writer(self, schema, overwrite):
             return Writer(self.options)
@@ -133,14 +165,14 @@ def stand_in_connector(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KafkaTopic, "FORMAT", Connector.name())
 
 
-def test_each_feed_reaches_its_kafka_partition_in_order(spark, stand_in_connector, tmp_path):
+@pytest.mark.parametrize("partitions", [1, 2])
+def test_each_feed_reaches_a_kafka_topic_in_order(spark, stand_in_connector, tmp_path, partitions):
     # The broker address is made up; nothing connects to it.
-    records = [(feed, number, "key", f"é{number}") for number in (4, 0, 3, 1, 2) for feed in (0, 1)]
-    sender = KafkaTopic(spark, "broker.invalid:9092", "lines", records_per_send=3)
-    sender.publish_in_order(spark.createDataFrame(records, FolderTopic.SCHEMA))
+    records = [(feed, number, "key", f"é{number}") for number in (4, 0, 3, 1, 2) for feed in (0, 7)]
+    topic = open_topic(spark, "kafka://broker.invalid:9092?maxOffsetsPerTrigger=100", f"lines-{partitions}", partitions)
+    topic.publish_in_order(spark.createDataFrame(records, FolderTopic.SCHEMA))
 
-    topic = open_topic(spark, "kafka://broker.invalid:9092?maxOffsetsPerTrigger=100", "lines")
     lines = drain(as_lines(topic.stream()), tmp_path)
     received = [(feed, line) for feed, _, line in rows(lines, "feed_id", "line_id", "line")]
-    assert received == [(feed, f"é{number}") for feed in (0, 1) for number in range(5)]
+    assert received == [(feed, f"é{number}") for feed in (0, 7) for number in range(5)]
     assert set(rows(lines, "received_at")) == {(datetime(2021, 6, 1, 12),)}

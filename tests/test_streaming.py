@@ -2,8 +2,11 @@
 
 import json
 import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +21,7 @@ from tapewatch.sinks import filesystem
 from tapewatch.sinks.search import SearchIndex
 from tapewatch.sources.archive import SCHEMAS, read_table, stream_table
 from tapewatch.sources.text_files import without_headers
-from tapewatch.sources.topics import ANOMALY_TOPIC, MONTHLY_TOPIC, FolderTopic
+from tapewatch.sources.topics import ANOMALY_TOPIC, MONTHLY_TOPIC, QUOTE_TOPIC, SYMBOL_TOPIC, FolderTopic
 from tapewatch.streaming.anomalies import ClosedAnomalies, PriceAnomalies, WatermarkedAnomalies
 from tapewatch.streaming.boards import LatestQuotes, NewExtremes
 from tapewatch.streaming.indexing import AnomalyContext, RecordIndex
@@ -28,7 +31,7 @@ from tapewatch.streaming.live_names import HeldTicks, MonthlyByLiveName, NamedTi
 from tapewatch.streaming.monitor import QuoteMonitor
 from tapewatch.streaming.monthly import DeduplicatedMonthly, MonthlySummary, MonthlyTotals
 from tapewatch.streaming.names import NameKeeper
-from tapewatch.streaming.replay import replay_steps
+from tapewatch.streaming.replay import by_quantiles, replay_steps
 from tests.archives import file_of, in_arrival_order, odd_tables, quote_line, tick, write_archive
 from tests.compare import assert_as_defined, assert_same_rows, query, rows
 
@@ -81,7 +84,7 @@ def test_restarts_and_a_crash_change_nothing(spark, odd_archive, tmp_path, name)
     def new_job():
         return case.job(spark, *arguments, folder=str(tmp_path))
 
-    for step, streams in enumerate(replay_steps(new_job(), odd_archive, case.tables, order, slices=4)):
+    for step, streams in enumerate(replay_steps(new_job(), odd_archive, case.tables, by_quantiles(order, 4))):
         if step == 1:
             with pytest.raises(StreamingQueryException, match="staged crash"):
                 crash_after_processing(new_job()).catch_up(*streams)
@@ -101,17 +104,20 @@ def test_a_crash_between_the_writes_of_a_batch_publishes_each_record_once(spark,
             raise OSError("staged crash")
         rename(session, source, destination)
 
-    for streams in replay_steps(job, odd_archive, ["quote_lines"], F.col("line_id")):
+    for streams in replay_steps(job, odd_archive, ["quote_lines"], by_quantiles("line_id")):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged crash"):
             patch.setattr(filesystem, "rename", crash_before_publishing)
             job.catch_up(*streams)
         job.catch_up(*streams)
 
-    assert_as_defined(job.months.read(), "stream_monthly_summary", odd_archive)
-    assert_as_defined(job.anomalies.read(), "stream_price_anomalies", odd_archive)
+    assert_as_defined(job.months.read(job.names()), "stream_monthly_summary", odd_archive)
+    assert_as_defined(job.anomalies.read(job.names()), "stream_price_anomalies", odd_archive)
     for topic, sink in {MONTHLY_TOPIC: job.months, ANOMALY_TOPIC: job.anomalies}.items():
-        record = ("batch", "record_key", "record_value")
-        assert rows(FolderTopic(spark, f"{tmp_path}/{topic}").read(), *record) == rows(sink.table.log(), *record)
+        published, stored = FolderTopic(spark, f"{tmp_path}/{topic}"), sink.table.log().join(job.names(), "stock")
+        assert published.batch_count() == sink.table.batch_count() == 2
+        for in_batch in ("batch = 0", "batch = 1"):
+            expected = rows(sink.to_records(stored.where(in_batch)), "record_key", "record_value")
+            assert rows(published.read().where(in_batch), "record_key", "record_value") == expected
 
 
 @pytest.mark.parametrize(
@@ -152,11 +158,30 @@ def test_a_resumed_job_reads_only_the_input_that_remained(spark, tmp_path):
     assert rows(job.take_one_batch(ticks).result(), "close_count") == [(9,)]
 
 
-def test_replaying_a_table_stored_in_arrival_order_reads_it_about_once(spark, odd_archive, tmp_path):
-    ticks, job = pq.read_table(f"{odd_archive}/ticks.parquet").sort_by("tick_id"), MonthlyTotals(spark)
-    pq.write_table(ticks, tmp_path / "ticks.parquet", row_group_size=100)
-    read = [rows_read(job, *streams) for streams in replay_steps(job, str(tmp_path), ["ticks"], F.col("tick_id"), 3)]
-    assert len(read) == 3 and min(read) > 0 and sum(read) <= ticks.num_rows + 2 * 100
+def test_a_shuffled_table_is_replayed_in_many_batches_that_read_only_their_rows(spark, odd_archive, monkeypatch):
+    table, job = Path(odd_archive, "ticks.parquet"), ClosedAnomalies(spark)
+    monkeypatch.setattr("tapewatch.sources.archive.BATCH_BYTES", table.stat().st_size // 20)
+    read = [rows_read(job, *streams) for streams in replay_steps(job, odd_archive, ["ticks"], by_quantiles("tick_id"))]
+    # The job passes over each batch twice: for the stream date, and for the windows.
+    assert len(read) >= 20 and sum(read) == 2 * pq.read_metadata(table).num_rows and max(read) < 1.2 * min(read)
+    assert_as_defined(job.result(), "stream_closed_anomalies", odd_archive)
+    assert len(filesystem.children(spark, job.windows.path)) == 2
+
+
+@pytest.mark.parametrize("name", ["stream_price_anomalies", "stream_folders_to_topics", "stream_live_refresh"])
+def test_the_size_of_a_batch_changes_no_row(spark, odd_archive, monkeypatch, name):
+    def outcome() -> list[tuple]:
+        result = getattr(jobs, name)(spark, odd_archive)
+        if name == "stream_live_refresh":
+            numbers = F.from_json("record_value", "low double, high double, close_avg double, volume_sum double")
+            result = result.withColumn("value", numbers).select("topic", "record_key", "value.*")
+        return rows(result)
+
+    in_two_batches = outcome()
+    monkeypatch.setattr(
+        "tapewatch.sources.archive.BATCH_BYTES", Path(odd_archive, "quote_lines.parquet").stat().st_size // 4
+    )
+    assert_same_rows(outcome(), in_two_batches)
 
 
 def test_a_replay_run_again_takes_in_just_the_files_that_landed_since(spark, odd_archive, tmp_path):
@@ -172,7 +197,7 @@ def test_a_replay_run_again_takes_in_just_the_files_that_landed_since(spark, odd
 def test_a_replay_that_crashed_in_a_later_slice_is_resumed(spark, odd_archive, tmp_path, partitions):
     read_table(spark, odd_archive, "ticks").write.partitionBy(partitions).parquet(f"{tmp_path}/ticks.parquet")
     job = ClosedAnomalies(spark)
-    steps = replay_steps(job, str(tmp_path), ["ticks"], F.col("tick_id"), slices=3)
+    steps = replay_steps(job, str(tmp_path), ["ticks"], by_quantiles("tick_id", 3))
     job.catch_up(*next(steps))
     job.process = lambda batch, batch_id: batch.select(F.raise_error("staged crash")).collect()
     with pytest.raises(StreamingQueryException, match="staged crash"):
@@ -219,7 +244,9 @@ def test_tables_without_their_checkpoint_are_not_written_to(spark, odd_archive,
 def test_state_is_saved_even_if_no_stock_is_listed(spark, tmp_path, name):
     archive = write_archive(tmp_path, **{**odd_tables(), "symbol_lines": []})
     assert getattr(jobs, name)(spark, archive, f"{tmp_path}/state").isEmpty()
-    assert not spark.read.format("statestore").load(f"{tmp_path}/state/checkpoint").isEmpty()
+    state = spark.read.format("statestore").load(f"{tmp_path}/state/checkpoint")
+    # Unlisted stocks are dropped ahead of a watermark, which they mustn't move.
+    assert (state.count() == 0) == (name == "stream_watermarked_anomalies")
 
 
 def test_unusable_input_is_set_aside(spark, odd_archive):
@@ -329,17 +356,47 @@ def test_a_watermark_drops_nothing_within_a_single_batch(spark, odd_archive):
         FROM (SELECT *, trade_date - unnest([0, 1, 2]) AS start_date FROM quotes JOIN names USING (stock))
         WHERE start_date >= DATE '1960-01-01' GROUP BY ALL HAVING (high - low) / nullif(high, 0) > 0.4
     """
-    result = jobs.stream_watermarked_anomalies(spark, odd_archive, slices=1)
+    result = jobs.stream_watermarked_anomalies(spark, odd_archive)
     assert_same_rows(rows(result, "stock", "start_date", "low", "high"), query(odd_archive, everything))
 
 
-def test_a_running_monitor_publishes_interim_values_and_ends_at_the_final_ones(spark, odd_archive):
-    published = rows(jobs.stream_live_refresh(spark, odd_archive, slices=3))
-    final = {(topic, key): json.loads(value) for topic, _, key, value in published}
-    assert {refresh for _, refresh, _, _ in published} == {0, 1, 2} and len(published) > len(final)
-    expected = f"""
-        SELECT '{MONTHLY_TOPIC}', record_key, low, high FROM quote_months
-        UNION ALL SELECT '{ANOMALY_TOPIC}', record_key, low, high FROM quote_anomalies
-    """
-    ranges = [(*key, value["low"], value["high"]) for key, value in final.items()]
-    assert_same_rows(ranges, query(odd_archive, expected))
+@pytest.mark.parametrize("batch_bytes", [1, 2**40])
+def test_a_watermark_moves_by_months_of_arrival_and_only_by_listed_stocks(spark, tmp_path, monkeypatch, batch_bytes):
+    monkeypatch.setattr("tapewatch.sources.archive.BATCH_BYTES", batch_bytes)
+    deliveries = {
+        datetime(2021, 1, 10): [tick("A", "2021-01-10"), tick("UNLISTED", "2030-01-01")],
+        datetime(2021, 1, 31): [tick("A", "2021-01-05", 1.0)],
+        datetime(2021, 2, 1): [tick("A", "2021-01-09", 1.0), tick("A", "2021-01-10", 1.0)],
+    }
+    lines = [row for at, sent in deliveries.items() for row in file_of(str(at), list(map(quote_line, sent)), 0, at)]
+    symbols = in_arrival_order(file_of("s.csv", ["Y,A,Acme"]), "line_id")
+    archive = write_archive(tmp_path, quote_lines=in_arrival_order(lines, "line_id"), symbol_lines=symbols)
+    result = jobs.stream_watermarked_anomalies(spark, archive, rule=AnomalyRule(window_days=1))
+    assert rows(result, "start_date") == [(date(2021, 1, 5),), (date(2021, 1, 10),)]
+
+
+def test_a_live_monitor_publishes_after_each_quote_and_resumes_after_a_stop(spark, tmp_path):
+    address, state, stop = str(tmp_path / "topics"), str(tmp_path / "state"), threading.Event()
+    months = FolderTopic(spark, f"{address}/{MONTHLY_TOPIC}")
+
+    def send(topic: str, line: str) -> None:
+        record = "SELECT 'key' AS record_key, :line AS record_value"
+        FolderTopic(spark, f"{address}/{topic}").publish(spark.sql(record, {"line": line}))
+
+    def volumes(records) -> list[float]:
+        return [json.loads(value)["volume_sum"] for (value,) in rows(records, "record_value")]
+
+    send(SYMBOL_TOPIC, "Y,A,Acme")
+    with ThreadPoolExecutor() as pool:
+        live = pool.submit(jobs.stream_live_refresh, spark, "", address, state, interval="200 milliseconds", stop=stop)
+        deadline = time.monotonic() + 180
+        for sent in (1, 2):
+            send(QUOTE_TOPIC, quote_line(tick("A", "2020-01-01")))
+            while months.batch_count() < sent and not live.done() and time.monotonic() < deadline:
+                time.sleep(0.1)
+        stop.set()
+    assert volumes(live.result()) == [200.0]
+
+    send(QUOTE_TOPIC, quote_line(tick("A", "2020-01-02")))
+    assert volumes(jobs.stream_live_refresh(spark, "", address, state)) == [300.0]
+    assert volumes(months.read()) == [100.0, 200.0, 300.0]

@@ -11,7 +11,8 @@ from tapewatch import jobs
 from tapewatch.functions.folds import MAX, SUM
 from tapewatch.sinks import filesystem, tables
 from tapewatch.sinks.scratch import scratch_folder, scratch_scope
-from tapewatch.sinks.tables import BatchTable, KeyedTable, SnapshotTable
+from tapewatch.sinks.tables import BatchTable, KeyedTable, ReplacedTable, SnapshotTable
+from tapewatch.sources.topics import FolderTopic
 from tests.archives import odd_tables, write_archive
 from tests.compare import assert_as_defined, rows
 
@@ -32,6 +33,38 @@ def test_a_failed_rewrite_leaves_the_previous_rows(spark, tmp_path):
     assert rows(table.read()) == [(5,)]
 
 
+def test_any_parquet_reader_finds_only_the_last_successful_rewrite(spark, tmp_path):
+    table = ReplacedTable(spark, str(tmp_path))
+    for first in (0, 5):
+        table.write(spark.range(first, first + 1))
+    with pytest.raises(PySparkException):
+        table.write(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
+    assert rows(spark.read.parquet(str(tmp_path)), "id") == [(5,)]
+
+
+def test_an_expiring_table_keeps_few_folders_and_all_of_an_earlier_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 2)
+    one = spark.range(1, 2).select("id", F.col("id").alias("total"))
+    KeyedTable(spark, str(tmp_path), ["id"], expiring=True).merge(one, {"total": SUM}, 0)
+    table = KeyedTable(spark, str(tmp_path), ["id"], expiring=True)
+    for batch_id in [1, 2, 3, 3, 4, 4, 5, 6, 7, 8]:
+        assert rows(table.merge(one, {"total": SUM}, batch_id), "total") == [(batch_id + 1,)]
+    assert {file.parent.name for file in tmp_path.rglob("*.parquet")} == {"batch=0", "0-7", "batch=8"}
+
+
+def test_an_old_and_a_new_date_read_nothing_of_the_years_between(spark, configured, no_broadcast, tmp_path):
+    day = F.date_add(F.lit(date(1960, 1, 1)), (F.col("id") / 50).cast("int")).alias("day")
+    history, table = spark.range(1_000_000).select("id", day), KeyedTable(
+        spark, str(tmp_path), ["id", "day"], period="day"
+    )
+    table.write(history)
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        near = table.read_near(history.where("id IN (0, 999999)"), before=1)
+        assert len(near.collect()) == 100
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_merges_survive_compaction_and_read_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 2)
     table = KeyedTable(spark, str(tmp_path), ["day"], period="day")
@@ -66,11 +99,11 @@ def test_a_version_column_outranks_the_order_of_batches(spark, tmp_path):
     assert rows(table.read(), "key", "id") == [("k", 7)]
 
 
-@pytest.mark.parametrize("name", ["backfill_monthly_summary", "backfill_price_anomalies"])
+@pytest.mark.parametrize("name", ["backfill_monthly_summary", "backfill_price_anomalies", "enriched_ticks"])
 def test_a_backfill_rerun_replaces_the_rows(spark, sample_archive, odd_archive, tmp_path, name):
     for archive in (sample_archive, odd_archive):
         getattr(jobs, name)(spark, archive, str(tmp_path))
-    assert_as_defined(SnapshotTable(spark, str(tmp_path)).read(), name, odd_archive)
+    assert_as_defined(spark.read.parquet(str(tmp_path)).drop("batch"), name, odd_archive)
 
 
 @pytest.mark.parametrize(
@@ -88,6 +121,14 @@ def test_overlapping_deliveries_count_each_file_once(spark, odd_archive, tmp_pat
     assert rows(BatchTable(spark, destination).receipts()) == sorted(with_lines)
 
 
+def test_publishing_again_adds_only_new_files_and_numbers_on(spark, odd_archive, tmp_path):
+    early = [row for row in odd_tables()["quote_lines"] if row["file_name"] < "c"]
+    for archive in (write_archive(tmp_path / "early", quote_lines=early), odd_archive, odd_archive):
+        result = jobs.quote_files_to_topic(spark, archive, f"{tmp_path}/topic")
+    assert_as_defined(result, "quote_files_to_topic", odd_archive)
+    assert FolderTopic(spark, f"{tmp_path}/topic").batch_count() == 2
+
+
 def test_malformed_symbol_lines_are_stored_beside_the_directory(spark, odd_archive, tmp_path):
     jobs.symbol_directory(spark, odd_archive, str(tmp_path))
     malformed = {line for (line,) in rows(SnapshotTable(spark, f"{tmp_path}/malformed").read(), "line")}
