@@ -100,7 +100,7 @@ def _propagate(placement: DataFrame, edges: DataFrame, shards: int, capacity: fl
         granted, refusing = _grant(lots, loads, capacity)
         if not granted and refusing <= closed:
             break
-        # A shard that refused moves is closed for a step, so that its neighbours' documents can come out instead.
+        # A shard that refused most moves is closed for a step, so that its neighbours' documents can come out instead.
         closed = refusing if granted else closed | refusing
         if granted:
             lot_ids = placement.sparkSession.createDataFrame(pa.table({"lot": pa.array(granted, pa.int64())}))
@@ -111,10 +111,10 @@ def _propagate(placement: DataFrame, edges: DataFrame, shards: int, capacity: fl
 
 
 def _wanted_moves(placement: DataFrame, edges: DataFrame, closed: Collection[int], step: int) -> DataFrame:
-    """The documents that have more neighbours in a ``target`` shard than in their own, no two of them neighbours.
+    """The documents that have more neighbours in a ``target`` shard than in their own, by ``gain``.
 
-    Neighbours that moved at once could swap places for ever. The one with fewer links goes first, so each move lowers
-    the cut by exactly its ``gain``.
+    Neighbours that moved at once could swap places for ever. Where one would leave the shard that the other is bound for,
+    only the one with fewer links moves. So every step lowers the cut by the sum of its gains at least.
     """
     beside = lookup(edges, placement.select(F.col("node").alias("other"), F.col("shard").alias("target")), ["other"])
     votes = beside.groupBy("node", "target").agg(F.count("*").alias("votes"), F.min("other").alias("leader"))
@@ -126,10 +126,12 @@ def _wanted_moves(placement: DataFrame, edges: DataFrame, closed: Collection[int
     turn = F.struct("degree", F.xxhash64(F.lit(step), "node").alias("draw"), "node").alias("turn")
     wishes = stage(choices.select("node", "size", "shard", "best.target", "best.leader", gain, turn).where("gain > 0"))
 
-    rivals = lookup(edges, wishes.select(F.col("node").alias("other"), F.col("turn").alias("rival")), ["other"])
-    first_rivals = rivals.groupBy("node").agg(F.min("rival").alias("rival"))
-    goes_first = F.col("rival").isNull() | (F.col("turn") < F.col("rival"))
-    return wishes.join(first_rivals, "node", "left").where(goes_first).drop("turn", "rival")
+    rivals = wishes.select("node", "shard", "target", "turn").toDF("other", "leaves", "enters", "rival_turn")
+    rivals = lookup(edges, rivals, ["other"]).groupBy(F.col("node").alias("beside"), "leaves", "enters")
+    rivals = rivals.agg(F.min("rival_turn").alias("rival_turn"))
+    clashes = (F.col("leaves") == F.col("target")) | (F.col("enters") == F.col("shard"))
+    must_wait = (F.col("beside") == F.col("node")) & clashes & (F.col("rival_turn") < F.col("turn"))
+    return wishes.join(rivals, must_wait, "left_anti").drop("turn")
 
 
 def _lots(shards: int, step: int) -> dict[str, Column]:
@@ -141,24 +143,25 @@ def _lots(shards: int, step: int) -> dict[str, Column]:
 
 
 def _grant(lots: Sequence[Row], loads: Counter, capacity: float) -> tuple[list[int], set[int]]:
-    """The lots that may move, and the shards that refused any. ``loads`` is brought up to date.
+    """The lots that may move, and the shards that refused most of what came. ``loads`` is brought up to date.
 
     All are granted at first, so that full shards can exchange documents. Then an overfull shard sends lots back: those
     that gain least, and among them those of the largest crowd, which leaves small groups whole.
     """
     limits = {lot.target: max(capacity, loads[lot.target]) for lot in lots}
-    crowds, arrivals, refusing = Counter(), defaultdict(list), set()
+    asked, crowds, arrivals = Counter(), Counter(), defaultdict(list)
     for lot in lots:
+        asked[lot.target] += lot.size
         crowds[lot.target, lot.crowd] += lot.size
         loads.update({lot.target: lot.size, lot.shard: -lot.size})
     for lot in sorted(lots, key=lambda lot: (-lot.level, crowds[lot.target, lot.crowd], lot.lot)):
         arrivals[lot.target].append(lot)
     while overfull := [shard for shard in sorted(limits) if loads[shard] > limits[shard]]:
-        refusing.update(overfull)
         for shard in overfull:
             while loads[shard] > limits[shard]:
                 lot = arrivals[shard].pop()
                 loads.update({lot.target: -lot.size, lot.shard: lot.size})
+    refusing = {shard for shard, kept in arrivals.items() if 2 * sum(lot.size for lot in kept) < asked[shard]}
     return [lot.lot for kept in arrivals.values() for lot in kept], refusing
 
 
