@@ -100,8 +100,11 @@ def _best_container(page: Outline, fixed_paths: Collection[int] = ()) -> Element
         bonus = ARTICLE_TAG_BONUS if container.in_article else ARTICLE_NAME_BONUS if container.named_article else 1
         return bonus * scores[container] * (1 - container.link_characters / (container.characters + 1))
 
-    # The densest text may be one section of an article, or its body without the headline.
+    # The densest text may be one paragraph or section of an article, or its body without the headline.
     lineage = max(page.containers, key=merit).lineage()
+    is_one_block = sum(container is lineage[0] for container, _ in page.blocks) == 1
+    if is_one_block and lineage[0].step.startswith("div[") and len(lineage) > 2:
+        lineage = lineage[1:]
     articles = [container for container in lineage if container.tag == "article"]
     headed = [container for container in lineage[:-1][:2] if container.has_headline]
     return (articles or headed or lineage)[0]

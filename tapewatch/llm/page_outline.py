@@ -11,8 +11,8 @@ import xxhash
 CONTAINERS = frozenset("article aside center div footer form header main nav section td".split())
 LISTS = frozenset("dl menu ol ul".split())
 BLOCKS = (CONTAINERS | LISTS).union(
-    "address blockquote body caption dd details dialog dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend "
-    "li p pre summary table tbody tfoot th thead tr".split()
+    "address blockquote body caption dd details dialog dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr "
+    "legend li p pre summary table tbody tfoot th thead tr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FRAME = frozenset("body head html".split())
@@ -22,10 +22,10 @@ ENDED_BY |= {"tr": {"tr"}, "a": {"a"}}
 # What surrounds an article: by tag, by ARIA role, and by the words in a class or an id.
 FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe widget".split()
+FURNITURE_WORD = re.compile(
+    r"(?:ads?|banner|consent|discussion|foot|masthead|modal|notice|pagination|popup|promo|related|replies|reply|share"
+    r"|side|signup|social|topbar)|\w*(?:menu|nav)(?:bar|igation)?"
+    r"|\w*(?:advert|breadcrumb|comment(?!ar)|cookie|footer|newsletter|sidebar|sponsor|subscribe(?!r)|widget)\w*"
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
@@ -41,7 +41,8 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" or "tag-social" tells what an element is beside or about, not what it is.
 ASIDE_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
-DIGITS = re.compile(r"\d+")
+# A long number in a name is the page's, and not the template's.
+SERIAL_NUMBER = re.compile(r"\d{3,}")
 
 # A list or container with so many links, and so much of its text in them, is a menu.
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
@@ -49,7 +50,10 @@ MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
 
 @dataclass(eq=False)
 class Element:
-    """``path`` is the hash of the ``step`` of each container from the root down: its tag and its first class."""
+    """``path`` is the hash of the ``step`` of each container from the root down: its tag and names.
+
+    A container without a class or id is told from its like by its place among them.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -65,6 +69,7 @@ class Element:
     characters: int = 0
     link_characters: int = 0
     links: int = 0
+    unnamed_children: int = 0
 
     def lineage(self) -> list["Element"]:
         """This container and those around it, the innermost first."""
@@ -160,10 +165,13 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         element.is_furniture |= is_hidden or values.get("role") in FURNITURE_ROLES
         element.named_article |= values.get("role") == "main" or not words.isdisjoint(ARTICLE_WORDS)
         is_page_header = "header" in words and not (parent.in_article or element.named_article)
-        element.named_furniture |= is_page_header or not words.isdisjoint(FURNITURE_WORDS)
-        element.step = ".".join([tag, *DIGITS.sub("", names).lower().split()[:1]])
+        element.named_furniture |= is_page_header or any(map(FURNITURE_WORD.fullmatch, words))
+        element.step = ".".join([tag, *sorted(set(SERIAL_NUMBER.sub("", names).lower().split()))])
     element.has_main = tag == "main" or (tag == "h1" and parent.in_article)
     if tag in CONTAINERS:
+        if element.step in ("div", "td"):
+            parent.container.unnamed_children += 1
+            element.step += f"[{parent.container.unnamed_children}]"
         element.container = element
         element.path = xxhash.xxh3_64_intdigest(element.step.encode(), parent.container.path) >> 1
     return element
