@@ -41,7 +41,7 @@ STAGES = [("toxicity", detoxify), ("jaccard_join", deduplicate), ("mixing", mix)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. All but the last pass every column on, and no rows give no rows."""
+    """Apply the stages to the folder's ``documents``. All but the last pass every column on; no rows give none."""
     docs = corpus_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
         folder = scratch_folder(spark)
