@@ -55,9 +55,9 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
 class NewFolder:
     """A folder that isn't there yet. It is filled under the hidden name ``staging``, and then appears whole."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, staging: str | None = None):
         self.path = path
-        self.staging = f"{path.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
+        self.staging = staging or f"{path.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
         self._spark = spark
         self._is_own = False
 

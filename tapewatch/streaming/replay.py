@@ -80,10 +80,12 @@ def replay_steps(
     """The streams of ``tables`` for successive runs of a job, each reaching one slice further.
 
     All tables are cut where the first one is. The job's folder keeps the slices and the names of the files behind them,
-    so a replay can be resumed, and a later one takes in just the files that have landed since.
+    so a replay can be resumed, and a later one takes in just the files that have landed since. The job must have
+    finished a step before the next is asked for: a slice that this replay wrote is then removed.
     """
     spark, root = job.spark, f"{job.folder}/_replay"
     deliveries = BatchTable(spark, f"{root}/waiting")
+    earlier_deliveries = deliveries.batch_count()
     _slice_new_files(deliveries, {table: archive.read_table(spark, data_dir, table) for table in tables}, slicer)
 
     def watching(table: str) -> DataFrame:
@@ -97,12 +99,18 @@ def replay_steps(
         folder = f"{deliveries.path}/{BATCH_PREFIX}{delivery}"
         waiting = {table: _slices_in(spark, f"{folder}/{table}") for table in tables}
         for number in sorted(set().union(*waiting.values())):
-            for table in (table for table in tables if number in waiting[table]):
-                filesystem.rename(
-                    spark, f"{folder}/{table}/{SLICE_PREFIX}{number}", f"{root}/{table}/{delivery}.{number}"
-                )
+            handed_over = [
+                filesystem.NewFolder(spark, f"{root}/{table}/{delivery}.{number}", f"{folder}/{table}/slice={number}")
+                for table in tables
+                if number in waiting[table]
+            ]
+            for part in handed_over:
+                part.commit()
             steps += 1
             yield streams
+            if delivery >= earlier_deliveries:
+                for part in handed_over:
+                    part.remove()
     if not steps:
         # The last slice may have been handed over, but not finished.
         yield streams
