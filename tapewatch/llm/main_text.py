@@ -115,7 +115,9 @@ def _text_under(page: Outline, path: int, fixed_paths: Collection[int] = ()) ->
     for container in page.containers:
         if container.path == path or (container.parent and container.parent.container in inside):
             inside.add(container)
-    return " ".join(text for container, text in page.blocks if container in inside and container.path not in fixed_paths)
+    return " ".join(
+        text for container, text in page.blocks if container in inside and container.path not in fixed_paths
+    )
 
 
 def _ballots(page: Outline) -> list[tuple[int, bool, int, int]]:

@@ -6,8 +6,9 @@ So a set is copied into every earlier cell whose pivot is within that window, an
 Cells are regions again: Spark splits them until one fits a task, and the task goes on until they are tiny (Jacox and
 Samet, TODS 2008; Das Sarma et al., VLDB 2014).
 
-A tight ball of near copies lies wholly inside every window. Such a region is joined tile by tile. Its pivots have linked
-most of it already, so where only the components are wanted, just the sets outside its largest class are compared.
+A tight ball of near copies lies wholly inside every window. Such a region is joined tile by tile. Its pivots have
+linked most of it already, so where only the components are wanted, just the sets outside its largest class are
+compared.
 """
 
 from collections.abc import Iterator
@@ -57,7 +58,8 @@ class _Space:
         both_sizes = pivots.sizes[:, None] + sets.sizes
         distance = 1 - shared / (both_sizes - shared)
         in_window = distance - distance.min(axis=0) <= 2 * (1 - self.percent / 100) + ROUNDING
-        return in_window & (np.arange(len(shared))[:, None] <= distance.argmin(axis=0)), self.is_link(shared, both_sizes)
+        is_home_or_earlier = np.arange(len(shared))[:, None] <= distance.argmin(axis=0)
+        return in_window & is_home_or_earlier, self.is_link(shared, both_sizes)
 
     def assign(self, tile: pa.Table, pivots: pa.Table) -> pa.Table:
         """For a tile of a large region: each set with each pivot that it links to, or whose cell it belongs in."""
@@ -90,7 +92,7 @@ class _Space:
         yield from self._sweep(sets, members, labels)
 
     def _sweep(self, sets: Sets, members: np.ndarray, labels: np.ndarray) -> Iterator[np.ndarray]:
-        """Compare each set outside the largest class with all that share a shingle with it, through an inverted index."""
+        """Compare each set outside the largest class with all that share a shingle with it."""
         order, sizes = np.argsort(sets.values), sets.sizes
         shingles, holders = sets.values[order], row_numbers(sets.offsets)[order]
         _, firsts, counts = np.unique(labels[members], return_index=True, return_counts=True)
@@ -170,7 +172,7 @@ def _assign_to_pivots(rows: DataFrame, space: _Space, task_cost: int, seed: int)
 
 
 def _join_tiles(rows: DataFrame, known_links: DataFrame, space: _Space, task_cost: int) -> DataFrame:
-    """Pair the tiles of regions that pivots can't split. The tiles of a region's largest class needn't meet each other."""
+    """Pair the tiles of regions that pivots can't split. Those of a region's largest class needn't meet each other."""
     labelled = rows.withColumn("label", F.col("key"))
     if space.spanning:
         classes = connected_groups(known_links).select(F.col("node").alias("key"), "least_node")

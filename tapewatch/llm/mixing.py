@@ -40,7 +40,7 @@ def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weights:
 
 @dataclass(frozen=True)
 class Recipe:
-    """The sources share ``budget`` times the corpus's words by weight, none giving over ``max_epochs`` times its own."""
+    """The sources share ``budget`` times the corpus's words by weight, none giving more than ``max_epochs``."""
 
     weights: Weights
     budget: float = 1.0
@@ -58,8 +58,10 @@ class Recipe:
 class Mix:
     """The outcome of ``plan_mix``.
 
-    ``documents`` has, per input row: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (the source's),
-    ``taken`` (words in the mix, repeats counted) and ``offset`` (the words before it in an epoch of its source).
+    ``documents`` has, per input row: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (the
+    source's), ``taken`` (words in the mix, repeats counted) and ``offset`` (the words before it in an epoch of its
+    source).
+
     ``blocks`` has, per block of the mix: ``seat`` (its place in the mix), ``shard``, ``source`` and ``block``.
     """
 
@@ -72,7 +74,7 @@ class Mix:
         return self.blocks.groupBy("shard", "source").agg(F.count("*").alias("blocks"))
 
     def spans(self) -> DataFrame:
-        """What each block is made of: ``n_words`` of ``doc_id`` from ``first_word`` on, at ``position`` in the block."""
+        """What each block is made of: ``n_words`` of ``doc_id`` from ``first_word`` on, at a ``position``."""
         width, begin = self.recipe.block_words, F.col("begin")
         end, block_begin = begin + F.col("size"), F.col("block") * width
         touched = F.explode(F.sequence(_whole(begin, width), _whole(end - 1, width))).alias("block")
@@ -93,8 +95,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     """Choose the words of ``docs`` (``doc_id``, ``text``, ``source``) that make up the mix.
 
     A target that would pass the epochs allowed stops there, and the excess is shared among the other sources by weight.
-    Each source then gives its target to within about one block. At most one of its documents is cut; the others are taken
-    a whole number of times. The same rows and seed give the same mix, however they are partitioned.
+    Each source then gives its target to within about one block. At most one of its documents is cut; the others are
+    taken a whole number of times. The same rows and seed give the same mix, however they are partitioned.
 
     Null is a source like any other. A null or blank text has no words and gives none, as does a source whose weight is
     null or not positive. Equal quotients go to the earlier source. Every row counts as a document, whatever its id and
@@ -153,7 +155,8 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     while True:
         is_full = weight * level >= limit
         left_over = recipe.budget * F.sum("source_size") - F.zeroifnull(F.sum(F.when(is_full, limit)))
-        count, raised = sources.agg(F.count_if(is_full), F.try_divide(left_over, F.sum(F.when(~is_full, weight)))).first()
+        open_weight = F.sum(F.when(~is_full, weight))
+        count, raised = sources.agg(F.count_if(is_full), F.try_divide(left_over, open_weight)).first()
         if count == n_full or raised is None:
             return sources.withColumn("target", F.least(weight * level, limit)).drop("weight")
         level, n_full = max(level, raised), count

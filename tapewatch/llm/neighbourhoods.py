@@ -6,7 +6,7 @@ prepares the ground for them, and loses no link. Put all shingles in one order,
 neighbourhood is a group of sets that such shared shingles connect. Most sets begin with shingles of their own only, and
 are in none.
 
-Shingles are counted by their signature, the leading bits of their hash. Where two have the same, a neighbourhood may grow.
+Shingles are counted by their signature, the leading bits of their hash. A clash can only enlarge a neighbourhood.
 """
 
 from collections.abc import Iterator
@@ -49,7 +49,7 @@ HOT_LEVEL = 1024
 
 PACKET_COLUMNS = ["bucket", "owners", "items"]
 PACKET_SCHEMA = "bucket int, owners binary, items binary"
-PROFILE_SCHEMA = "doc_id bigint, row_key bigint, key bigint, n_shingles bigint, surplus bigint, hot_prefix array<bigint>"
+PROFILE_SCHEMA = "doc_id long, row_key long, key long, n_shingles long, surplus long, hot_prefix array<long>"
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ class _Signing:
 
     def shared(self, packets: pa.Table) -> pa.Table:
         """Count a bucket's signatures, and send the ranks of those in two sets or more back towards their sets."""
-        owners, tails = from_binary_rows(packets["owners"], np.int64)[0], from_binary_rows(packets["items"], np.uint32)[0]
+        owners, tails = _unpack(packets, np.uint32)
         by_tail = np.sort(tails.astype(np.uint64) << 32 | np.arange(len(tails), dtype=np.uint64))
         runs = np.diff(run_offsets(by_tail >> 32))
         repeated = by_tail[np.repeat(runs > 1, runs)].astype(np.uint32)
@@ -133,7 +133,8 @@ def find_neighbourhoods(
     postings = texts.select("text").mapInArrow(lambda batches: signing.postings(batches), PACKET_SCHEMA)
     shared = postings.groupBy("bucket").applyInArrow(lambda packets: signing.shared(packets), PACKET_SCHEMA)
     sets = distinct.select(F.pmod("key", 2**bits).cast("int").alias("bucket"), "key", "surplus")
-    counted = shared.groupBy("bucket").cogroup(sets.groupBy("bucket")).applyInArrow(_prefixes, "key bigint, rank bigint")
+    by_bucket = shared.groupBy("bucket").cogroup(sets.groupBy("bucket"))
+    counted = by_bucket.applyInArrow(_prefixes, "key bigint, rank bigint")
     prefixes = stage(counted.union(distinct.select("key", F.explode("hot_prefix"))))
 
     # The sets that share a shingle are tied to the least of them: a star, where all pairs would be many.
@@ -148,18 +149,24 @@ def _hot_shingles(texts: DataFrame, signing: _Signing, hot_frequency: int) -> Br
     """The signatures of the ``MAX_HOT`` hottest shingles at most, ascending, and their ranks."""
     one_in = max(1, hot_frequency // HOT_SAMPLE_HITS)
     sample = texts.where(F.pmod("row_key", one_in) == 0).select("text")
-    counts = sample.mapInArrow(lambda batches: signing.sampled(batches), "signature bigint").groupBy("signature").count()
-    hot = stage(counts.where(F.col("count") * one_in >= hot_frequency))
+    seen = sample.mapInArrow(lambda batches: signing.sampled(batches), "signature bigint")
+    hot = stage(seen.groupBy("signature").count().where(F.col("count") * one_in >= hot_frequency))
     if hot.count() > MAX_HOT:
         hot = hot.orderBy(F.desc("count"), "signature").limit(MAX_HOT)
     signatures, hits = (np.asarray(column) for column in hot.toArrow().sort_by("signature").columns)
     levels = HOT_LEVEL + (8 * np.log2(hits)).astype(np.int64)
-    return texts.sparkSession.sparkContext.broadcast((signatures.view(np.uint64), levels << SIGNATURE_BITS | signatures))
+    return texts.sparkSession.sparkContext.broadcast(
+        (signatures.view(np.uint64), levels << SIGNATURE_BITS | signatures)
+    )
+
+
+def _unpack(packets: pa.Table, item_type: type) -> tuple[np.ndarray, np.ndarray]:
+    return from_binary_rows(packets["owners"], np.int64)[0], from_binary_rows(packets["items"], item_type)[0]
 
 
 def _prefixes(packets: pa.Table, sets: pa.Table) -> pa.Table:
     """The shared shingles in each set's prefix. Those that it has alone come first in the order, and use up places."""
-    owners, ranks = from_binary_rows(packets["owners"], np.int64)[0], from_binary_rows(packets["items"], np.int64)[0]
+    owners, ranks = _unpack(packets, np.int64)
     order, sets = np.lexsort((ranks, owners)), sets.sort_by("key")
     offsets = run_offsets(owners[order])
     surplus = np.asarray(sets["surplus"])[np.searchsorted(np.asarray(sets["key"]), owners[order[offsets[:-1]]])]

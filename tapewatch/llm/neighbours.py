@@ -1,8 +1,8 @@
-"""Approximate largest inner products: a neighbour graph by NN-descent (Dong, Charikar and Li, WWW 2011), searched greedily.
+"""Approximate largest inner products: greedy search of a graph built by NN-descent (Dong et al., WWW 2011).
 
 Distinct vectors are dealt by hash into segments of bounded size, each with its own graph. No cluster or group of copies
-can overfill a segment, a walk needs no shuffle from hop to hop, and recall doesn't fall as the table grows. The price is
-that each query visits every segment. The graphs of all segments improve together, by joining each edge with the
+can overfill a segment, a walk needs no shuffle from hop to hop, and recall doesn't fall as the table grows. The price
+is that each query visits every segment. The graphs of all segments improve together, by joining each edge with the
 neighbours of its far end.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewatch.llm.arrays import list_array, offsets_of, ragged, ranges, row_numbers, run_offsets
+from tapewatch.llm.arrays import list_array, offsets_of, ragged, row_numbers, run_offsets
 from tapewatch.llm.staging import stage, staged_result
 from tapewatch.scaling.lookup import lookup
 
@@ -44,7 +44,7 @@ class NeighbourIndex:
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` of the rows that have an id, and an ``embedding`` that is finite, whole and not zero."""
+    """``vec_id`` and ``vector`` of the rows with an id and an ``embedding`` that is finite, whole and not zero."""
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
@@ -59,7 +59,8 @@ def build_index(
     Equal vectors become one node. A task holds one segment: about ``8 * segment_size`` bytes per dimension.
     """
     rows = stage(usable_vectors(embeddings).withColumn("key", F.xxhash64("vector")))
-    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n"), F.approx_count_distinct("key"))
+    by_length = rows.groupBy(F.size("vector").alias("length"))
+    lengths = by_length.agg(F.count("*").alias("n"), F.approx_count_distinct("key"))
     dimension, _, n_nodes = lengths.orderBy(F.desc("n"), "length").first() or (0, 0, 0)
     rows, n_segments = rows.where(F.size("vector") == dimension), max(1, -(-n_nodes // segment_size))
 
@@ -69,7 +70,9 @@ def build_index(
         return pa.table({"segment": nodes["segment"][:1], "size": [len(nodes)], **packed})
 
     nodes = rows.select("key", "vector").dropDuplicates(["key"]).withColumn("segment", _share("key", n_segments))
-    vectors = stage(nodes.groupBy("segment").applyInArrow(pack, "segment int, size bigint, keys binary, vectors binary"))
+    vectors = stage(
+        nodes.groupBy("segment").applyInArrow(pack, "segment int, size bigint, keys binary, vectors binary")
+    )
     return NeighbourIndex(rows.select("key", "vec_id"), _descend(vectors, degree, max_steps), n_segments, dimension)
 
 
@@ -192,7 +195,9 @@ def _choose_neighbours(offers: pa.Table, vectors: np.ndarray, degree: int) -> pa
         replaced.append(len(set(chosen[-1].tolist()).difference(via[first:last][is_own[first:last]].tolist())))
     neighbours = list_array(np.concatenate(chosen).astype(np.int32), offsets_of([len(row) for row in chosen]))
     heads = offers.take(runs[:-1])
-    return pa.table({"segment": heads["segment"], "node": heads["node"], "neighbours": neighbours, "replaced": replaced})
+    return pa.table(
+        {"segment": heads["segment"], "node": heads["node"], "neighbours": neighbours, "replaced": replaced}
+    )
 
 
 def _best(scores: np.ndarray, count: int) -> np.ndarray:

@@ -113,15 +113,17 @@ def _propagate(placement: DataFrame, edges: DataFrame, shards: int, capacity: fl
 def _wanted_moves(placement: DataFrame, edges: DataFrame, closed: Collection[int], step: int) -> DataFrame:
     """The documents that have more neighbours in a ``target`` shard than in their own, by ``gain``.
 
-    Neighbours that moved at once could swap places for ever. Where one would leave the shard that the other is bound for,
-    only the one with fewer links moves. So every step lowers the cut by the sum of its gains at least.
+    Neighbours that moved at once could swap places for ever. Where one would leave the shard that the other is bound
+    for, only the one with fewer links moves. So every step lowers the cut by the sum of its gains at least.
     """
     beside = lookup(edges, placement.select(F.col("node").alias("other"), F.col("shard").alias("target")), ["other"])
     votes = beside.groupBy("node", "target").agg(F.count("*").alias("votes"), F.min("other").alias("leader"))
     is_own, is_open = F.col("target") == F.col("shard"), ~F.col("target").isin(*closed)
     option = F.struct("votes", (-F.col("target")).alias("lower_first"), "target", "leader")
     choices = votes.join(placement, "node").groupBy("node", "size", "degree", "shard")
-    choices = choices.agg(F.max(F.when(is_open, option)).alias("best"), F.sum(F.when(is_own, F.col("votes"))).alias("own"))
+    choices = choices.agg(
+        F.max(F.when(is_open, option)).alias("best"), F.sum(F.when(is_own, F.col("votes"))).alias("own")
+    )
     gain = (F.col("best.votes") - F.zeroifnull("own")).alias("gain")
     turn = F.struct("degree", F.xxhash64(F.lit(step), "node").alias("draw"), "node").alias("turn")
     wishes = stage(choices.select("node", "size", "shard", "best.target", "best.leader", gain, turn).where("gain > 0"))

@@ -29,8 +29,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_byt
     path; where none fits it is null and the verdict is ``default``.
 
     A null URL, or one without ``://``, has an empty host and path. Null and repeated ids pass through, other columns
-    are ignored, and no rows give no rows. A rule without a path fits every path. Of two that differ only in the verdict,
-    the block wins. A rule is ignored if it has no host, another verdict, or a path that doesn't begin with a slash.
+    are ignored, and no rows give no rows. A rule without a path fits every path. Of two that differ only in the
+    verdict, the block wins. A rule is ignored if it has no host, another verdict, or a path that doesn't begin with a
+    slash.
 
     ``pages`` is read both to build the cascades and to judge, so it must give the same rows each time.
     """

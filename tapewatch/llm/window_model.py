@@ -5,6 +5,7 @@ which inflected, misspelt and unseen words are recognised. Labels are known only
 text's highest-scoring window towards the label (multiple-instance learning).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,9 @@ NETWORK_RATE, EMBEDDING_RATE, WORD_DROPOUT = 0.01, 0.02, 0.3
 # A feature counts as evidence for label 1 from this likelihood-ratio statistic on, which chance reaches once in 10^4.
 SIGNIFICANCE = 15.0
 
+# A language or topic may well be a few times likelier under one label. So much of the log-odds is no evidence.
+IDLE_LOG_ODDS = 1.5
+
 # Each byte as it is read: ASCII other than letters and digits separates words.
 FOLDED = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
 
@@ -124,7 +128,7 @@ def _read(texts: pa.Array) -> Chunks:
 
 
 def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, between two spaces, the hashes of the byte n-grams that start at each place. The last are shorter."""
+    """For each word, padded with spaces, the hashes of the byte n-grams that start at each place."""
     blank = pa.scalar(" " * max(GRAM_SIZES), words.type)
     data, offsets = utf8_bytes(pc.binary_join_element_wise(blank, words, blank, pa.scalar("", words.type)))
     places = np.diff(offsets) - 2 * max(GRAM_SIZES)
@@ -159,17 +163,9 @@ def _initial_model(
     """Embeddings start at zero, but for one feature that holds the counted evidence. That lets few labels go far."""
     by_word = np.zeros((2, len(words.distinct)))
     by_gram = np.zeros((2, 2**GRAM_BITS))
-    # Near copies would make every word of theirs look significant, so texts with the same least hashes count once.
-    pair_hashes = words.codes[1:].astype(np.uint32) * 0x9E3779B1 ^ words.codes[:-1].astype(np.uint32) * 0x85EBCA6B
-    is_rare = np.bincount(words.codes, minlength=1)[words.codes[1:]] < len(labels)
-    seen = set()
-    for label, begin, end in zip(labels.astype(int), words.offsets, words.offsets[1:]):
-        sketch = np.unique(pair_hashes[begin : max(begin, end - 1)][is_rare[begin : max(begin, end - 1)]])[:3].tobytes()
-        if not sketch or (label, sketch) not in seen:
-            seen.add((label, sketch))
-            own = words.codes[begin:end]
-            by_word[label, own] += 1
-            by_gram[label, grams[ranges(gram_offsets[own], gram_offsets[own + 1] - gram_offsets[own])]] += 1
+    for label, own in _unlike_texts(words, labels):
+        by_word[label, own] += 1
+        by_gram[label, grams[ranges(gram_offsets[own], gram_offsets[own + 1] - gram_offsets[own])]] += 1
 
     texts_with = by_word.sum(axis=0)
     common = np.argsort(-texts_with, kind="stable")[: min(MAX_WORDS, np.count_nonzero(texts_with >= MIN_WORD_TEXTS))]
@@ -178,10 +174,24 @@ def _initial_model(
     return WindowModel(words.distinct.take(common), word_table, gram_table, initial_weights(2 * WIDTH, UNITS, random))
 
 
+def _unlike_texts(words: Chunks, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The label and word codes of each text, but for near copies, which would make all their words look significant.
+
+    They are known by agreeing in the three least hashes of their word pairs.
+    """
+    is_rare, seen = np.bincount(words.codes) < len(labels), set()
+    for label, own in zip(labels.astype(int), np.split(words.codes.astype(np.uint32), words.offsets[1:-1])):
+        pair_hashes = own[1:] * 0x9E3779B1 ^ own[:-1] * 0x85EBCA6B
+        sketch = np.unique(pair_hashes[is_rare[own[1:]]])[:3].tobytes()
+        if not sketch or (label, sketch) not in seen:
+            seen.add((label, sketch))
+            yield label, own
+
+
 def _evidence(counts: np.ndarray) -> np.ndarray:
-    """From the texts of each label that have a feature: how much likelier it is under label 1, if that is significant."""
+    """From each feature's number of texts per label: how much likelier it is under label 1, if significantly so."""
     totals = counts.sum(axis=1, keepdims=True) + 1
     share = totals / totals.sum()
     statistic = 2 * (counts * np.log(np.maximum(counts, 1) / (np.maximum(counts.sum(axis=0), 1) * share))).sum(axis=0)
     without, within = np.log(counts / share + 2)
-    return np.where(statistic > SIGNIFICANCE, np.maximum(within - without - 1.5, 0), 0)
+    return np.where(statistic > SIGNIFICANCE, np.maximum(within - without - IDLE_LOG_ODDS, 0), 0)
