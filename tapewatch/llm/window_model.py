@@ -165,7 +165,8 @@ def _initial_model(
     by_gram = np.zeros((2, 2**GRAM_BITS))
     for label, own in _unlike_texts(words, labels):
         by_word[label, own] += 1
-        by_gram[label, grams[ranges(gram_offsets[own], gram_offsets[own + 1] - gram_offsets[own])]] += 1
+        # An n-gram counts for each distinct word that has it, so a stem stands out before any of its forms does.
+        np.add.at(by_gram[label], grams[ranges(gram_offsets[own], gram_offsets[own + 1] - gram_offsets[own])], 1.0)
 
     texts_with = by_word.sum(axis=0)
     common = np.argsort(-texts_with, kind="stable")[: min(MAX_WORDS, np.count_nonzero(texts_with >= MIN_WORD_TEXTS))]
@@ -175,7 +176,7 @@ def _initial_model(
 
 
 def _unlike_texts(words: Chunks, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The label and word codes of each text, but for near copies, which would make all their words look significant.
+    """Each text's label and distinct words, but for near copies, which would make all their words look significant.
 
     They are known by agreeing in the three least hashes of their word pairs.
     """
@@ -185,11 +186,11 @@ def _unlike_texts(words: Chunks, labels: np.ndarray) -> Iterator[tuple[int, np.n
         sketch = np.unique(pair_hashes[is_rare[own[1:]]])[:3].tobytes()
         if not sketch or (label, sketch) not in seen:
             seen.add((label, sketch))
-            yield label, own
+            yield label, np.unique(own)
 
 
 def _evidence(counts: np.ndarray) -> np.ndarray:
-    """From each feature's number of texts per label: how much likelier it is under label 1, if significantly so."""
+    """From each feature's count per label: how much likelier it is under label 1, if significantly so."""
     totals = counts.sum(axis=1, keepdims=True) + 1
     share = totals / totals.sum()
     statistic = 2 * (counts * np.log(np.maximum(counts, 1) / (np.maximum(counts.sum(axis=0), 1) * share))).sum(axis=0)
