@@ -20,7 +20,7 @@ from tests.llm.corpus import documents, found, odd_documents
 
 
 def table(folder: str, name: str, *columns: str) -> list[tuple]:
-    rows = pq.read_table(f"{folder}/{name}.parquet", columns=columns).sort_by(columns[0]).to_pylist()
+    rows = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).sort_by(columns[0]).to_pylist()
     return [tuple(row.values()) for row in rows]
 
 
