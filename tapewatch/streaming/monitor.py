@@ -18,7 +18,6 @@ from tapewatch.streaming.inputs import stream_lines
 from tapewatch.streaming.job import Names, StreamJob, cached, run_jobs, together
 from tapewatch.streaming.monthly import MonthlyLedger
 from tapewatch.streaming.names import NameKeeper
-from tapewatch.streaming.publisher import stream_folders_to_topics
 from tapewatch.streaming.replay import by_quantiles, replay
 
 # The most records that a micro-batch takes from a Kafka topic. From a folder topic it takes whole published batches.
@@ -81,6 +80,12 @@ class Monitor:
         self.symbols = NameKeeper(spark, f"{folder}/symbol_job")
         self.quotes = QuoteMonitor(spark, self.symbols.result, f"{folder}/quote_job", address or folder, rule, history)
 
+    def replay(self, data_dir: str, slices: int | None = None) -> QuoteMonitor:
+        """Take the input from an archive's lines and not from topics: first the symbols, then the quotes by slices."""
+        self.symbols.fix_setting("input", "archive")
+        self.symbols.catch_up(stream_lines(self.symbols.spark, data_dir, "symbol_lines"))
+        return replay(self.quotes, data_dir, ["quote_lines"], by_quantiles("line_id", slices))
+
 
 def run_monitor(
     spark: SparkSession,
@@ -100,6 +105,7 @@ def run_monitor(
     alongside.
     """
     monitor = Monitor(spark, folder, address, rule, history)
+    monitor.symbols.fix_setting("input", "topics")
     consumers = [
         (job, as_lines(open_topic(spark, address, name).stream(records_per_trigger)))
         for name, job in ((SYMBOL_TOPIC, monitor.symbols), (QUOTE_TOPIC, monitor.quotes))
@@ -119,9 +125,7 @@ def stream_monitor_app(
 
     ``run_monitor`` is the same application on topics.
     """
-    monitor = Monitor(spark, destination, rule=rule)
-    monitor.symbols.catch_up(stream_lines(spark, data_dir, "symbol_lines"))
-    return replay(monitor.quotes, data_dir, ["quote_lines"], by_quantiles("line_id", slices)).result()
+    return Monitor(spark, destination, rule=rule).replay(data_dir, slices).result()
 
 
 def stream_live_refresh(
@@ -137,10 +141,11 @@ def stream_live_refresh(
     """Follow the input topics at ``address``, publish what each trigger changes, and give each key's last record.
 
     With an ``interval`` this runs until ``stop`` is set; without one, until the input at hand is used up. A run on the
-    same ``destination`` resumes. Without an address, the producer first fills folder topics there from the archive.
+    same ``destination`` resumes. Without an address, the archive's lines stand in for the topics.
     """
     destination = destination or scratch_folder(spark)
     if address is None:
-        stream_folders_to_topics(spark, data_dir, destination)
-    monitor = run_monitor(spark, address or destination, destination, rule, interval, stop, records_per_trigger)
-    return monitor.quotes.records().drop(*RANGE)
+        quotes = Monitor(spark, destination, rule=rule).replay(data_dir)
+    else:
+        quotes = run_monitor(spark, address, destination, rule, interval, stop, records_per_trigger).quotes
+    return quotes.records().drop(*RANGE)

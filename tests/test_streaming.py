@@ -375,6 +375,19 @@ def test_a_watermark_moves_by_months_of_arrival_and_only_by_listed_stocks(spark,
     assert rows(result, "start_date") == [(date(2021, 1, 5),), (date(2021, 1, 10),)]
 
 
+def test_a_monitor_publishes_interim_values_and_ends_at_the_final_ones(spark, odd_archive, tmp_path):
+    records = rows(jobs.stream_live_refresh(spark, odd_archive, destination=str(tmp_path)))
+    final = {(topic, key): json.loads(value) for topic, key, value in records}
+    published = [FolderTopic(spark, f"{tmp_path}/{topic}").read().count() for topic in (MONTHLY_TOPIC, ANOMALY_TOPIC)]
+    assert sum(published) > len(final) == len(records)
+    expected = f"""
+        SELECT '{MONTHLY_TOPIC}', record_key, low, high FROM quote_months
+        UNION ALL SELECT '{ANOMALY_TOPIC}', record_key, low, high FROM quote_anomalies
+    """
+    ranges = [(*key, value["low"], value["high"]) for key, value in final.items()]
+    assert_same_rows(ranges, query(odd_archive, expected))
+
+
 def test_a_live_monitor_publishes_after_each_quote_and_resumes_after_a_stop(spark, tmp_path):
     address, state, stop = str(tmp_path / "topics"), str(tmp_path / "state"), threading.Event()
     months = FolderTopic(spark, f"{address}/{MONTHLY_TOPIC}")
