@@ -6,7 +6,7 @@ passes an odd number of levels in a row. The whole takes a few bits per member,
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ MAX_BYTES = 256 * 2**20
 # So few bytes cost nothing, and they end the cascade as soon as a level has only some hundred keys.
 MIN_LEVEL_BYTES = 2**10
 MAX_PROBES = 24
+SIEVE_BITS_PER_KEY = 10
 
 
 class Cascade:
@@ -70,14 +71,25 @@ def build_cascade(
             max_bytes -= 8 * n_words
             if max_bytes < 0:
                 raise ValueError("the cascade would be too large to broadcast; split the list or raise max_bytes")
-            probes = min(MAX_PROBES, max(1, round(64 * n_words / n_inside * math.log(2))))
-            levels.append(_build_level(inside, len(levels), probes, n_words))
+            levels.append(_build_level(inside, len(levels), n_inside, n_words))
             mistaken = _let_through(outside, levels[-1]).distinct().join(inside, ["first", "second"], "left_anti")
             inside, outside = stage(mistaken), inside
             n_inside, n_outside = inside.count(), n_inside
     return Cascade(levels)
 
 
+def build_sieve(keys: DataFrame, max_bytes: int = MAX_BYTES) -> Callable[[np.ndarray], np.ndarray]:
+    """A single Bloom filter of a column of 64-bit ``keys``, to thin out a table before it is joined with them.
+
+    The function, for use in tasks, gives the positions of the values that may be keys. The filter never outgrows
+    ``max_bytes``; with more keys than fit, it just lets more others through.
+    """
+    n_keys = max(keys.count(), 1)
+    n_words = min(-(-n_keys * SIEVE_BITS_PER_KEY // 64), max_bytes // 8)
+    level = _build_level(keys.toDF("first").withColumn("second", F.col("first")), 0, n_keys, n_words)
+    return lambda values: _passes(level.value, values, values)
+
+
 def _first_hash(key: Column) -> Column:
     return F.xxhash64(F.lit(1), key)
 
@@ -102,7 +114,9 @@ def _passes(level: tuple[int, int, np.ndarray], first: np.ndarray, second: np.nd
     return passing
 
 
-def _build_level(keys: DataFrame, depth: int, probes: int, n_words: int) -> Broadcast:
+def _build_level(keys: DataFrame, depth: int, n_keys: int, n_words: int) -> Broadcast:
+    probes = min(MAX_PROBES, max(1, round(64 * n_words / n_keys * math.log(2))))
+
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, second = batch["first"].to_numpy(), batch["second"].to_numpy()

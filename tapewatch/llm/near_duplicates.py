@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.llm.arrays import binary_rows, text_blocks
+from tapewatch.llm.bloom_cascade import build_sieve
 from tapewatch.llm.columns import row_key, whole_text
 from tapewatch.llm.metric_join import TASK_COST, metric_join
 from tapewatch.llm.neighbourhoods import BLOCK_BYTES, HOT_FREQUENCY, find_neighbourhoods
@@ -45,17 +46,18 @@ def jaccard_join(docs: DataFrame, likeness: Likeness = Likeness(), spanning: boo
     The first table has each row's ``doc_id``, ``row_key``, ``n_shingles`` and the ``key`` of its set. The second has
     every pair of keys that link, as ``left < right``; or with ``spanning``, enough of them to connect the same sets.
     """
+    width, texts = likeness.width, docs.select(F.col("doc_id").cast("long"), row_key(), whole_text())
+    members, regions = find_neighbourhoods(texts, width, likeness.percent, likeness.hot_frequency)
+    # Most documents are in no neighbourhood. The sieve keeps them out of the join's shuffle.
+    sieve = build_sieve(regions.select("row_key"))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, BLOCK_BYTES):
-            shingles = binary_rows(*shingle_sets(block["text"], width))
-            yield block.select(["region", "key"]).append_column("shingles", shingles)
+        sifted = (batch.take(sieve(batch["row_key"].to_numpy())) for batch in batches)
+        for block in text_blocks(sifted, BLOCK_BYTES):
+            yield block.select(["row_key"]).append_column("shingles", binary_rows(*shingle_sets(block["text"], width)))
 
-    width, texts = likeness.width, docs.select(F.col("doc_id").cast("long"), row_key(), whole_text())
-    members, regions = find_neighbourhoods(texts, width, likeness.percent, likeness.hot_frequency)
-    candidates = texts.join(regions, "row_key").select("region", "key", "text")
-    sets = candidates.mapInArrow(shingle, "region bigint, key bigint, shingles binary")
-    return members, metric_join(sets, likeness.percent, spanning, likeness.task_cost)
+    sets = texts.select("row_key", "text").mapInArrow(shingle, "row_key bigint, shingles binary")
+    return members, metric_join(sets.join(regions, "row_key"), likeness.percent, spanning, likeness.task_cost)
 
 
 def jaccard_components(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

@@ -35,7 +35,7 @@ from tapewatch.scaling.components import connected_groups
 from tapewatch.scaling.lookup import lookup
 
 BLOCK_BYTES = 6 * 2**20
-INPUT_BYTES_PER_BUCKET = 4 * 2**20
+INPUT_BYTES_PER_BUCKET = 8 * 2**20
 
 # Shingles in about so many documents would swamp their buckets. A sample finds them, and they go last without being
 # counted. That only decides the order of shingles, and any order finds all links.
