@@ -101,7 +101,7 @@ class _BlockTables:
         shared = entries.groupBy(*self.BUCKET).count().where(F.col("count") > 1)
         shared = stage(shared.select(*self.BUCKET, F.ceil(F.col("count") / tile_size).alias("tiles")))
         tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))
-        self.entries = stage(lookup(entries, shared, self.BUCKET).withColumn("tile", tile))
+        self.entries = stage(entries.join(shared, list(self.BUCKET)).withColumn("tile", tile))
 
     def matches(self, described: DataFrame) -> DataFrame:
         """Rows of ``one`` fingerprint and an array of ``others`` within the radius, as structs of ``described``'s columns.
