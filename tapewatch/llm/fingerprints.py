@@ -31,8 +31,8 @@ def simhash(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the 64-bit ``fingerprint`` of each whole ``text``.
 
     Each distinct lower-case word votes with its weight for the bits that are set in its hash, and against the others.
-    A bit is set if the votes for it prevail, so a tie is 0, and so is the fingerprint of a null or blank text. Rows that
-    agree in id and text give one row; a null id is an id like any other. Other columns are ignored.
+    A bit is set if the votes for it prevail, so a tie is 0, and so is the fingerprint of a null or blank text. Rows
+    that agree in id and text give one row; a null id is an id like any other. Other columns are ignored.
     """
     terms = F.explode_outer(F.array_distinct(words(F.lower(whole_text())))).alias("term")
     voters = docs.select("doc_id", row_key(), "text").select("doc_id", "row_key", terms)
@@ -73,9 +73,9 @@ def as_hex(fingerprint: Column) -> Column:
 def table_masks(radius: int, n_fingerprints: int) -> list[int]:
     """The bits that each table is keyed by, as signed 64-bit masks.
 
-    Of ``b`` blocks of bits, two fingerprints within ``radius`` agree in at least ``b - radius``. So there is a table for
-    each such choice; masking its blocks is as good as permuting them to the front. More blocks mean more tables with
-    longer keys. They are chosen so that chance fills no bucket, and have no effect on the result.
+    Of ``b`` blocks of bits, two fingerprints within ``radius`` agree in at least ``b - radius``. So there is a table
+    for each such choice; masking its blocks is as good as permuting them to the front. More blocks mean more tables
+    with longer keys. They are chosen so that chance fills no bucket, and have no effect on the result.
     """
     for blocks in count(radius + 1):
         key_bits = BITS * (blocks - radius) // blocks
@@ -104,14 +104,15 @@ class _BlockTables:
         self.entries = stage(entries.join(shared, list(self.BUCKET)).withColumn("tile", tile))
 
     def matches(self, described: DataFrame) -> DataFrame:
-        """Rows of ``one`` fingerprint and an array of ``others`` within the radius, as structs of ``described``'s columns.
+        """Rows of ``one`` fingerprint and some ``others`` within the radius, as structs of ``described``'s columns.
 
         Over all its rows, a fingerprint has each of its neighbours once: in the first table in which they meet.
         """
         members = self.entries.join(described, "fingerprint").groupBy(*self.BUCKET, "tiles", "tile")
         tiles = members.agg(F.collect_list(F.struct(*described.columns)).alias("members"))
         tiles = tiles.select(*self.BUCKET, "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), "members")
-        ones, others = tiles.toDF(*self.BUCKET, "row", "column", "ones"), tiles.toDF(*self.BUCKET, "column", "row", "others")
+        ones = tiles.toDF(*self.BUCKET, "row", "column", "ones")
+        others = tiles.toDF(*self.BUCKET, "column", "row", "others")
         facing = ones.join(others, [*self.BUCKET, "row", "column"]).withColumn("one", F.explode("ones"))
 
         def is_new_match(other: Column) -> Column:
@@ -124,7 +125,7 @@ class _BlockTables:
 
 @staged_result
 def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Every pair of different values of ``fingerprint`` within ``radius`` bits, once: ``left < right`` and ``distance``.
+    """Every pair of values of ``fingerprint`` within ``radius`` bits, once: ``left < right`` and ``distance``.
 
     Copies are folded into one value first, so a large group of them costs nothing. Nulls are ignored.
     """
@@ -151,7 +152,8 @@ def fingerprint_classes(fingerprints: DataFrame, radius: int = RADIUS, tile_size
 
     copies_around = F.aggregate("others", F.lit(0).cast("long"), lambda total, other: total + other["copies"])
     head = F.max(F.greatest("one", F.array_max("others")))["fingerprint"].alias("head")
-    around = tables.matches(distinct.select("copies", "fingerprint")).groupBy(F.col("one.fingerprint").alias("fingerprint"))
+    matches = tables.matches(distinct.select("copies", "fingerprint"))
+    around = matches.groupBy(F.col("one.fingerprint").alias("fingerprint"))
     linked = stage(around.agg(F.sum(copies_around).alias("near"), head).where(F.col("near") > 0))
 
     heads = linked.select("fingerprint", "head")

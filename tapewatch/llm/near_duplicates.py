@@ -40,7 +40,9 @@ class Likeness:
             raise ValueError("the width must be positive, and the percent above 0 and at most 100")
 
 
-def jaccard_join(docs: DataFrame, likeness: Likeness = Likeness(), spanning: bool = False) -> tuple[DataFrame, DataFrame]:
+def jaccard_join(
+    docs: DataFrame, likeness: Likeness = Likeness(), spanning: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The membership and the links of the distinct shingle sets of ``docs`` (``doc_id``, ``text``).
 
     The first table has each row's ``doc_id``, ``row_key``, ``n_shingles`` and the ``key`` of its set. The second has
@@ -64,8 +66,8 @@ def jaccard_components(docs: DataFrame, likeness: Likeness = Likeness()) -> Data
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to, for each row of ``docs``.
 
     Texts count whole, however long, and a similarity exactly at the threshold links. Rows with a null or repeated id
-    are documents like any other; a component of null ids only has a null id. Other columns are ignored, and no rows give
-    no rows.
+    are documents like any other; a component of null ids only has a null id. Other columns are ignored, and no rows
+    give no rows.
     """
     return _with_leaders(docs, likeness).select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
 
@@ -86,7 +88,8 @@ def _with_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
     itself = F.struct(F.col("doc_id").isNull().alias("is_null"), "doc_id", "row_key")
     sets = members.where(F.col("n_shingles") > 0).groupBy("key").agg(F.min(itself).alias("first"))
     groups = connected_groups(links).select(F.col("node").alias("key"), "least_node")
-    sets = stage(sets.join(groups, "key", "left").select("key", "first", F.coalesce("least_node", "key").alias("group")))
+    group = F.coalesce("least_node", "key").alias("group")
+    sets = stage(sets.join(groups, "key", "left").select("key", "first", group))
     leaders = stage(sets.groupBy("group").agg(F.min("first").alias("leader")))
     led = lookup(members, lookup(sets, leaders, ["group"]).select("key", "leader"), ["key"], "left")
     return led.select("doc_id", "row_key", "n_shingles", F.coalesce("leader", itself).alias("leader"))
