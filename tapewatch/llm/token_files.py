@@ -122,8 +122,8 @@ def write_token_files(
         table = build_chunk_table(in_order, _cutter(tokenizer), segment, block_bytes)
         table = ChunkTable(table.blocks, stage(table.answers))
         tallies = stage(_tally(table, end_id))
+        ranking = tallies.mapInArrow(_add_up, "token_id int, occurrences bigint")
         # One row for each id of the vocabulary at most.
-        ranking = tallies.select(F.inline(F.arrays_zip("token_id", "occurrences")))
         ranking = ranking.groupBy("token_id").agg(F.sum("occurrences").alias("occurrences")).toArrow()
         ranking = ranking.sort_by([("occurrences", "descending"), ("token_id", "ascending")])
 
@@ -186,6 +186,15 @@ def _tally(table: ChunkTable, end_id: int) -> DataFrame:
     return table.map_blocks(count, "block bigint, n_tokens bigint, token_id array<int>, occurrences array<bigint>")
 
 
+def _add_up(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the blocks' counts while they are still arrays, which spares a row for each block and id."""
+    names = ["token_id", "occurrences"]
+    for batch in tallies:
+        totals = pa.table({name: batch[name].flatten() for name in names}).group_by("token_id", use_threads=False)
+        totals = totals.aggregate([("occurrences", "sum")]).select(["token_id", "occurrences_sum"])
+        yield from totals.rename_columns(names).to_batches()
+
+
 def _write_blocks(table: ChunkTable, uri: str, id_of_rank: np.ndarray, end_id: int) -> None:
     ranked_ids = table.blocks.sparkSession.sparkContext.broadcast(id_of_rank)
 
