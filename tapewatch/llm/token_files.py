@@ -1,8 +1,8 @@
 """A tokenised corpus as compact binary files, in the order of ``doc_id``.
 
 Ids are replaced by their rank in the corpus's frequencies, so that the 256 most frequent take one data byte. A folder
-holds ``ranks``, a Parquet table of ``rank``, ``token_id`` and ``occurrences``, and ``tokens/<start>.svb``. Each file has
-whole documents, and is laid out as follows, in little-endian order:
+holds ``ranks``, a Parquet table of ``rank``, ``token_id`` and ``occurrences``, and ``tokens/<start>.svb``. Each file
+has whole documents, and is laid out as follows, in little-endian order:
 
 ====================  =========================================================================================
 header                ``TOKSVB01``, then as 64-bit integers: the ids before the file, its documents, and its ids
@@ -138,8 +138,8 @@ def write_token_files(
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Each written document's ``doc_id``, ``start`` (the ids before it), ``n_tokens`` and ``ids``, with the end id.
 
-    ``ids`` is an array or, if ``packed``, a binary of little-endian unsigned 32-bit integers, as a data loader takes it.
-    The ranks are written last, so a folder whose writer didn't finish can't be read.
+    ``ids`` is an array or, if ``packed``, a binary of little-endian unsigned 32-bit integers, as a data loader takes
+    it. The ranks are written last, so a folder whose writer didn't finish can't be read.
     """
     ranking = spark.read.parquet(f"{folder}/ranks").toArrow().sort_by("rank")
     id_of_rank = spark.sparkContext.broadcast(ranking["token_id"].to_numpy().astype("<i4"))
