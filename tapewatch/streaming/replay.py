@@ -8,7 +8,6 @@ themselves: the jobs order a micro-batch by its ids and timestamps.
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,6 +166,6 @@ def _slice_new_files(deliveries: BatchTable, tables: Mapping[str, DataFrame], sl
             # A job has its tables only after a batch, so it gets one even if there are no rows.
             first = min(_slices_in(spark, f"{delivery.staging}/{next(iter(tables))}"), default=0)
             rows.write.parquet(f"{folder}/{SLICE_PREFIX}{first}")
-    receipt = spark.createDataFrame(pa.table({"file": pa.array(new_files, pa.string())}))
-    receipt.coalesce(1).write.parquet(f"{delivery.staging}/{RECEIPT}")
+    receipt = spark.range(0, 1, numPartitions=1).select(F.explode(F.split(F.lit("\n".join(new_files)), "\n")))
+    receipt.toDF("file").write.parquet(f"{delivery.staging}/{RECEIPT}")
     delivery.commit()
