@@ -77,9 +77,17 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Texts without words link to nothing and all stay, but rows that agree in id and text always become one.
     """
-    kept = _with_leaders(docs, likeness).where(F.col("row_key") == F.col("leader.row_key")).select("row_key")
+    led = _with_leaders(docs, likeness)
+    fates = led.groupBy("row_key", (F.col("row_key") == F.col("leader.row_key")).alias("leads")).count()
+    # Only the exceptions are joined with the texts, and only repeated rows are grouped.
+    exceptions = stage(fates.where(~F.col("leads") | (F.col("count") > 1)).drop("count"))
+    repeated = stage(exceptions.where("leads"))
     rows = docs.select(F.struct("*").alias("document"), row_key())
-    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("document.*")
+    kept = lookup(rows, exceptions, ["row_key"], "left_anti", keys_like=led)
+    if not repeated.isEmpty():
+        repeats = lookup(rows, repeated, ["row_key"], "left_semi", keys_like=led)
+        kept = kept.unionByName(repeats.dropDuplicates(["row_key"]))
+    return kept.select("document.*")
 
 
 @staged_result

@@ -65,13 +65,15 @@ def test_windows_lose_no_link_where_sets_lie_across_every_border(spark, task_cos
     assert found(metric_join(frame(spark, rows, SETS), 75, False, task_cost)) == Counter(expected)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, configured, broadcast_limit):
     text = " ".join(vocabulary(random.Random(13), 60))
     kept = [
         (2, f"{text} more", "a"), (5, None, "a"), (6, "", None), (7, " ", "a"), (None, "alone", "a"), (2, "two", "a")
     ]
-    docs = documents(spark, [(None, text, "b"), (3, text, "b"), *kept, kept[0], kept[1]])
-    assert found(drop_near_duplicates(docs)) == found(documents(spark, kept))
+    docs = documents(spark, [(None, text, "b"), (3, text, "b"), *kept, *[kept[0]] * 20, kept[1]])
+    with configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert found(drop_near_duplicates(docs)) == found(documents(spark, kept))
 
 
 def test_no_documents_have_no_components(spark):
