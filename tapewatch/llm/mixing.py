@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.llm.columns import row_key, whole_text, words
+from tapewatch.llm.columns import WORD, row_key, whole_text, words
 from tapewatch.llm.staging import stage
 from tapewatch.scaling.lookup import lookup
 from tapewatch.scaling.running import with_offsets
@@ -105,7 +105,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     size = F.size(words(whole_text())).cast("long").alias("size")
     sized = stage(docs.select("doc_id", "source", _source_key().alias("source_key"), row_key(), size))
     sources = _with_targets(_weighed_sources(sized, recipe), recipe)
-    shuffled = lookup(sized, sources, ["source_key"]).withColumn("lot", F.xxhash64(F.lit(recipe.seed), "row_key"))
+    shuffled = lookup(sized, sources, ["source_key"]).withColumn("lot", _lot(recipe))
     laid_out = stage(with_offsets(shuffled, ["source_no"], ["lot", "doc_id"], "size").drop("lot"))
 
     total = sources.agg(F.sum(F.col("target").cast("decimal(38, 6)"))).first()[0] or 0
@@ -124,12 +124,25 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Texts stay whole: the one document per source that the mix cuts is rounded to the nearer number of copies. Rows that
     agree in id, text and source share their copies evenly, to the nearest whole number.
+
+    Along a source's order, the number of copies falls by one where its last epoch ends. So the texts are joined with
+    one row per source and not one per document, and they aren't shuffled unless the sources outgrow a broadcast.
     """
-    keys = ["row_key", "source_key"]
-    planned = plan_mix(docs, recipe).documents.where(F.col("size") > 0).groupBy(*keys)
-    copies = stage(planned.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies")).where("copies > 0"))
-    rows = docs.select(F.struct("*").alias("document"), row_key(), _source_key().alias("source_key"))
-    return rows.join(copies, keys).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    planned = plan_mix(docs, recipe).documents.where(F.col("size") > 0).withColumn("lot", _lot(recipe))
+    rounded = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies")
+    by_source = planned.groupBy("source_key", "lot").agg(rounded).groupBy("source_key")
+    ends = stage(by_source.agg(F.max(F.struct("copies", "lot")).alias("end")))
+
+    worded = docs.where(whole_text().rlike(WORD))
+    rows = worded.select(F.struct("*").alias("document"), row_key(), _source_key().alias("source_key"))
+    rows = lookup(rows, ends, ["source_key"], keys_like=planned)
+    copies = F.col("end.copies") - (_lot(recipe) > F.col("end.lot")).cast("int")
+    return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies))).select("document.*")
+
+
+def _lot(recipe: Recipe) -> Column:
+    """What a document draws for its place in the order of its source."""
+    return F.xxhash64(F.lit(recipe.seed), "row_key")
 
 
 def _source_key() -> Column:

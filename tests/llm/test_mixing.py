@@ -64,12 +64,21 @@ def test_only_the_seed_changes_the_choice(spark, mix, no_broadcast):
     assert found(plan_mix(docs, replace(RECIPE, seed=1)).documents, "doc_id", "taken") != taken
 
 
-def test_odd_rows_are_repeated_whole_with_all_their_columns(spark):
+def test_whole_documents_follow_the_plan_without_a_shuffle_of_their_texts(spark, mix):
+    mixed = mix_documents(documents(spark, made_up_rows()), RECIPE)
+    planned = {(row.doc_id,): int(row.taken / row.size + 0.5) for row in mix.documents.where("size > 0").collect()}
+    assert set(planned.values()) == {0, 1, 2} and found(mixed, "doc_id") == Counter(planned)
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_odd_rows_are_repeated_whole_with_all_their_columns(spark, configured, broadcast_limit):
     rows = [(1, "a b", "s"), (1, "a b", "s"), (1, "c", "s"), (None, "d " * 50_000, "s"), (2, " ", "s"), (3, "e", None)]
     docs = documents(spark, rows)
-    mixed = mix_documents(docs, Recipe(named_weights({"s": 1}), budget=9, max_epochs=2, block_words=5))
     wanted = docs.where("doc_id IS NULL OR doc_id = 1")
-    assert mixed.columns == docs.columns and found(mixed) == found(wanted.union(wanted))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        mixed = mix_documents(docs, Recipe(named_weights({"s": 1}), budget=9, max_epochs=2, block_words=5))
+        assert mixed.columns == docs.columns and found(mixed) == found(wanted.union(wanted))
 
 
 def test_no_documents_give_an_empty_mix(spark):
