@@ -8,14 +8,13 @@ neighbours of its far end.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewatch.llm.arrays import list_array, offsets_of, ragged, row_numbers, run_offsets
+from tapewatch.llm.arrays import list_array, offsets_of, ragged, row_numbers
 from tapewatch.llm.staging import stage, staged_result
 from tapewatch.scaling.lookup import lookup
 
@@ -137,33 +136,49 @@ def _descend(vectors: DataFrame, degree: int, max_steps: int) -> DataFrame:
     at_random = F.array(*[F.pmod(F.xxhash64(node, F.lit(place)), size).cast("int") for place in range(degree)])
     graph = vectors.select("segment", "size", _each(size).alias("node")).repartition("segment", "node")
     graph = stage(graph.select("segment", "node", at_random.alias("neighbours")))
-    parts = vectors.drop("keys").withColumn("part", _each(F.ceil(size / NODES_PER_TASK))).groupBy("segment", "part")
+    parts = stage(vectors.mapInArrow(_coarsen, "segment int, size bigint, vectors binary"))
+    parts = parts.withColumn("part", _each(F.ceil(size / NODES_PER_TASK))).groupBy("segment", "part")
 
     def choose(offers: pa.Table, segment: pa.Table) -> pa.Table:
-        return _choose_neighbours(offers, _matrix(segment, "vectors", np.float64), degree)
+        return _choose_neighbours(offers, _matrix(segment, "vectors", np.float16).astype(np.float32), degree)
 
     for _ in range(max_steps):
-        circles = _circles(graph, 2 * degree)
-        edges = circles.select("segment", "node", "own", F.posexplode("circle").alias("place", "via"))
-        beyond = circles.select("segment", node.alias("via"), "circle")
-        offers = edges.join(beyond.hint("shuffle_hash"), ["segment", "via"])
-        offers = offers.withColumns({"part": (node / NODES_PER_TASK).cast("int"), "own": F.col("place") < F.col("own")})
-        meetings = offers.drop("place").groupBy("segment", "part").cogroup(parts)
+        circles = stage(_circles(graph, 2 * degree))
+        edges = circles.withColumn("part", (node / NODES_PER_TASK).cast("int"))
+        # A part of a segment is sent each circle once, however many of its nodes lead there.
+        far_ends = edges.select("segment", "part", F.explode(F.array_append("circle", node)).alias("node")).distinct()
+        meetings = far_ends.join(circles, ["segment", "node"]).groupBy("segment", "part").cogroup(parts)
         graph = stage(meetings.applyInArrow(choose, "segment int, node int, neighbours array<int>, replaced bigint"))
         if (graph.agg(F.avg("replaced")).first()[0] or 0) < SETTLED_SHARE * degree:
             break
 
     def attach(segment: pa.Table, circles: pa.Table) -> pa.Table:
-        table = np.repeat(np.arange(segment["size"][0].as_py(), dtype=np.int32)[:, None], 2 * degree, axis=1)
-        members, offsets = ragged(circles["circle"])
-        rows = row_numbers(offsets)
-        table[circles["node"].to_numpy()[rows], np.arange(len(rows)) - offsets[rows]] = members
+        table = _circle_table(circles, segment["size"][0].as_py(), 2 * degree)
         return segment.append_column("graph", pa.array([table.tobytes()]))
 
     finished = vectors.groupBy("segment").cogroup(_circles(graph, 2 * degree).groupBy("segment"))
     return finished.applyInArrow(attach, "segment int, size bigint, keys binary, vectors binary, graph binary")
 
 
+def _coarsen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments with their vectors scaled into half precision, which is enough to choose neighbours by."""
+    for batch in batches:
+        for place in range(len(batch)):
+            segment = batch.slice(place, 1)
+            vectors = _matrix(segment, "vectors", np.float64)
+            coarse = (vectors / np.abs(vectors).max()).astype(np.float16)
+            yield segment.select(["segment", "size"]).append_column("vectors", pa.array([coarse.tobytes()]))
+
+
+def _circle_table(circles: pa.Table, size: int, width: int) -> np.ndarray:
+    """A row for each node of a segment: its circle if that is given, padded with the node itself."""
+    table = np.repeat(np.arange(size, dtype=np.int32)[:, None], width, axis=1)
+    members, offsets = ragged(circles["circle"])
+    rows = row_numbers(offsets)
+    table[circles["node"].to_numpy()[rows], np.arange(len(rows)) - offsets[rows]] = members
+    return table
+
+
 def _circles(graph: DataFrame, width: int) -> DataFrame:
     """Each node's ``circle``: its ``own`` neighbours, and then the nodes that rank it highest among theirs."""
     edges = graph.select("segment", "node", F.posexplode("neighbours").alias("place", "other"))
@@ -180,24 +195,19 @@ def _circles(graph: DataFrame, width: int) -> DataFrame:
 
 
 def _choose_neighbours(offers: pa.Table, vectors: np.ndarray, degree: int) -> pa.Table:
-    """For each node, the best of its circle and of its circle's circles."""
-    offers = offers.sort_by("node")
-    nodes, via, is_own = (np.asarray(offers[name]) for name in ("node", "via", "own"))
-    beyond, offsets = ragged(offers["circle"])
-    coarse, runs = (vectors / np.abs(vectors).max()).astype(np.float32), run_offsets(nodes)
+    """For each node of a part, the best of its circle and of its circle's circles, all of which ``offers`` holds."""
+    circles = _circle_table(offers, len(vectors), 2 * degree)
+    part = offers.filter(offers["node"].to_numpy() // NODES_PER_TASK == offers["part"].to_numpy())
     is_offered, chosen, replaced = np.zeros(len(vectors), bool), [], []
-    for first, last in pairwise(runs):
-        is_offered[beyond[offsets[first] : offsets[last]]] = is_offered[via[first:last]] = True
-        is_offered[nodes[first]] = False
+    for node, own in zip(part["node"].to_pylist(), part["own"].to_pylist()):
+        is_offered[circles[circles[node]]] = is_offered[circles[node]] = True
+        is_offered[node] = False
         candidates = np.flatnonzero(is_offered)
         is_offered[candidates] = False
-        chosen.append(candidates[_best(coarse.take(candidates, axis=0) @ coarse[nodes[first]], degree)])
-        replaced.append(len(set(chosen[-1].tolist()).difference(via[first:last][is_own[first:last]].tolist())))
+        chosen.append(candidates[_best(vectors.take(candidates, axis=0) @ vectors[node], degree)])
+        replaced.append(len(set(chosen[-1].tolist()).difference(circles[node, :own].tolist())))
     neighbours = list_array(np.concatenate(chosen).astype(np.int32), offsets_of([len(row) for row in chosen]))
-    heads = offers.take(runs[:-1])
-    return pa.table(
-        {"segment": heads["segment"], "node": heads["node"], "neighbours": neighbours, "replaced": replaced}
-    )
+    return pa.table({"segment": part["segment"], "node": part["node"], "neighbours": neighbours, "replaced": replaced})
 
 
 def _best(scores: np.ndarray, count: int) -> np.ndarray:
