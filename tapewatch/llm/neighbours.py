@@ -6,6 +6,7 @@ is that each query visits every segment. The graphs of all segments improve toge
 neighbours of its far end.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.llm.arrays import list_array, offsets_of, ragged, row_numbers
-from tapewatch.llm.staging import stage, staged_result
+from tapewatch.llm.staging import stage, staged_result, task_count
 from tapewatch.scaling.lookup import lookup
 
 SEGMENT_SIZE = 16_384
@@ -27,7 +28,7 @@ BEAM = 320
 SETTLED_SHARE = 0.05
 
 NODES_PER_TASK = 2_048
-QUERIES_PER_TASK = 512
+MIN_BLOCK_QUERIES, MAX_BLOCK_BYTES = 512, 32 * 2**20
 ENTRY_POINTS = 256
 EXPANDED_AT_ONCE = 16
 
@@ -84,7 +85,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int | None =
     empty index. An id with several rows counts once, with its best score. Other columns are ignored.
     """
     queries = usable_vectors(queries).where(F.size("vector") == index.dimension).withColumnRenamed("vec_id", "query_id")
-    n_blocks = max(1, -(-queries.count() // QUERIES_PER_TASK))
+    n_blocks = _block_count(index, queries, k)
     asking = queries.withColumn("block", _share("query_id", n_blocks)).withColumn("segment", _each(index.n_segments))
     asked = index.segments.withColumn("block", _each(n_blocks))
 
@@ -113,6 +114,14 @@ def measure_recall(index: NeighbourIndex, queries: DataFrame, k: int, beam: int
     return truth.agg(F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))).first()[0]
 
 
+def _block_count(index: NeighbourIndex, queries: DataFrame, k: int) -> int:
+    """Each block of queries costs a copy of the index, so there are just enough to fit the tasks and keep them busy."""
+    n_queries = queries.count()
+    bytes_with_hits = 8 * n_queries * (index.dimension + 3 * k)
+    to_keep_busy = min(task_count(queries) / index.n_segments, n_queries / MIN_BLOCK_QUERIES)
+    return math.ceil(max(bytes_with_hits / MAX_BLOCK_BYTES, to_keep_busy, 1))
+
+
 def _share(column: str, shares: int) -> Column:
     return F.pmod(F.xxhash64(column), shares).cast("int")
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tapewatch.llm.neighbours import build_index, measure_recall, search
-from tests.llm.corpus import frame
+from tests.llm.corpus import found, frame
 
 EMBEDDINGS = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32()))])
 
@@ -30,6 +30,14 @@ def test_a_narrow_search_of_several_segments_finds_most_true_neighbours(spark, n
     assert measure_recall(build_index(rows, 8, 2_000, max_steps=0), queries, k=10, beam=32) < recall - 0.1
 
 
+def test_the_blocks_of_queries_change_no_result(spark, monkeypatch):
+    rows = frame(spark, list(enumerate(np.random.default_rng(1).normal(size=(600, 8)).astype(np.float32))), EMBEDDINGS)
+    index = build_index(rows, degree=4, segment_size=400, max_steps=1)
+    in_few_blocks = found(search(index, rows, k=3, beam=8))
+    monkeypatch.setattr("tapewatch.llm.neighbours.MAX_BLOCK_BYTES", 2_000)
+    assert found(search(index, rows, k=3, beam=8)) == in_few_blocks and in_few_blocks.total() == 3 * 600
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (2, [2, 5]), (3, [2, -5]), (4, [2, 5]), (4, [2, 5]), (5, [-1, 0])]
     unusable = [None, [], [0, -0.0], [1, None], [math.nan, 1], [math.inf, 1], [1, 2, 3]]
