@@ -10,7 +10,7 @@ from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.llm.arrays import text_blocks
@@ -28,16 +28,19 @@ ARTICLE_TAG_BONUS, ARTICLE_NAME_BONUS = 4.0, 1.5
 MIN_PAGES = 3
 MIN_SUPPORT = 0.5
 
-# A host keeps so many paths of each kind. A page that has none of them is extracted by its own scores.
-PATHS_PER_HOST = 32
+# Up to so many paths of a host travel with each of its pages. Beyond that, a page is sent just those that it has.
+PATHS_PER_ROW = 64
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, templates: DataFrame | None = None, paths_per_row: int = PATHS_PER_ROW
+) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``path`` and ``by_consensus`` for each row of ``pages``.
 
     ``text`` is the article without menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments:
     its blocks in page order, references decoded and white space squeezed. ``path`` is the container that it came from.
-    ``templates`` is a result of ``host_templates``; by default, that of these pages.
+    ``templates`` is a result of ``host_templates``; by default, that of these pages. A host may have any number of
+    them: ``paths_per_row`` divides the work, and changes no result.
 
     Null or empty ``html``, or a page that is all furniture, gives the empty text. Pages are read whole, however long
     or broken. A page whose URL has no host stands by its own scores, where ties go to the earlier container. Null and
@@ -52,12 +55,12 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
             yield pa.record_batch(columns, ["page_id", "url", "text", "path", "by_consensus"])
 
     templates = stage(host_templates(pages)) if templates is None else templates
-    guided = lookup(_with_host(pages), templates, ["host"], "left")
+    guided = _with_agreed_paths(_with_host(pages), templates, paths_per_row)
     return guided.mapInArrow(extract, "page_id bigint, url string, text string, path string, by_consensus boolean")
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Per ``host``, the hashes of its ``winning_paths``, most votes first, and of its ``fixed_paths``.
+    """A row for each ``host`` and hashed ``path`` that wins or ``is_fixed``, with its ``pages`` and their ``votes``.
 
     A path wins if at least three pages have it and more than half of them chose it. It is fixed, and can't win, if all
     the text in it is the same on all of them although the pages differ.
@@ -75,13 +78,37 @@ def host_templates(pages: DataFrame) -> DataFrame:
     tally = ballots.groupBy("host", "path").agg(
         F.count("*").alias("pages"), F.count_if("chosen").alias("votes"), never_changes.alias("is_fixed")
     )
-    wins = (F.col("votes") > MIN_SUPPORT * F.col("pages")) & ~F.col("is_fixed")
-    order = Window.partitionBy("host", "is_fixed").orderBy(F.desc("votes"), F.desc("pages"), "path")
-    leading = tally.where((F.col("pages") >= MIN_PAGES) & (wins | F.col("is_fixed")))
-    leading = leading.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PATHS_PER_HOST)
-    winners = F.sort_array(F.collect_list(F.when(~F.col("is_fixed"), F.struct("place", "path"))))
+    has_majority = F.col("votes") > MIN_SUPPORT * F.col("pages")
+    return tally.where((F.col("pages") >= MIN_PAGES) & (has_majority | F.col("is_fixed")))
+
+
+def _with_agreed_paths(pages: DataFrame, templates: DataFrame, paths_per_row: int) -> DataFrame:
+    """Add ``winning_paths`` and ``fixed_paths``. Either ``paths_per_row`` or the page's own size bounds them."""
+    sprawling = stage(templates.groupBy("host").count().where(F.col("count") > paths_per_row).select("host"))
+    by_host = stage(_path_lists(lookup(templates, sprawling, ["host"], "left_anti"), "host"))
+    if sprawling.isEmpty():
+        return lookup(pages, by_host, ["host"], "left")
+
+    ordinary = lookup(lookup(pages, sprawling, ["host"], "left_anti"), by_host, ["host"], "left", keys_like=pages)
+    others = lookup(pages, sprawling, ["host"], "left_semi").withColumn("page", F.xxhash64("host", "html"))
+    present = others.select("page", "host", "html").mapInArrow(_paths_of, "page bigint, host string, paths array<long>")
+    present = stage(present.select("page", "host", F.explode("paths").alias("path")).distinct())
+    by_page = stage(_path_lists(lookup(present, templates, ["host", "path"]), "page"))
+    return ordinary.unionByName(lookup(others, by_page, ["page"], "left").drop("page"))
+
+
+def _path_lists(templates: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the ``winning_paths``, most votes first, and the ``fixed_paths``."""
+    standing = F.struct(-F.col("votes"), -F.col("pages"), "path")
+    winners = F.sort_array(F.collect_list(F.when(~F.col("is_fixed"), standing)))
     fixed = F.collect_list(F.when(F.col("is_fixed"), F.col("path")))
-    return leading.groupBy("host").agg(winners["path"].alias("winning_paths"), fixed.alias("fixed_paths"))
+    return templates.groupBy(key).agg(winners["path"].alias("winning_paths"), fixed.alias("fixed_paths"))
+
+
+def _paths_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, BLOCK_BYTES, "html"):
+        paths = [[container.path for container in outline(page).containers] for page in block["html"].to_pylist()]
+        yield block.select(["page", "host"]).append_column("paths", pa.array(paths, pa.list_(pa.int64())))
 
 
 def _with_host(pages: DataFrame) -> DataFrame:

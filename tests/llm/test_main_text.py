@@ -73,6 +73,23 @@ def test_a_hosts_other_pages_overrule_a_misleading_one(spark, configured, broadc
     )
 
 
+@pytest.mark.parametrize(("paths_per_row", "broadcast_limit"), [(1_000, "10m"), (64, "10m"), (64, "-1")])
+def test_every_template_of_a_host_counts_however_many_it_has(spark, configured, paths_per_row, broadcast_limit):
+    def page(template: int, article: str, chatter: str) -> str:
+        return f"<div class='t{template}'><p>{article}</p><div class='q'>Follow us</div></div><div class='y'>{chatter}"
+
+    contents = [(f"Article {number} has a good deal to say for itself.", f"Hi {number}") for number in range(3)]
+    contents += [("Brief.", "Chatter that goes on and on and on and on.")] * 2
+    layouts = [*(("http://many.test/", template) for template in range(90)), ("http://one.test/", 0)]
+    pages = [(template, url, page(template, *content)) for url, template in layouts for content in contents]
+    expected = [(template, url, article, True) for url, template in layouts for article, _ in contents]
+    pages.append((None, "http://many.test/", None))
+    expected.append((None, "http://many.test/", "", False))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        texts = extract_main_text(frame(spark, pages, PAGES), paths_per_row=paths_per_row)
+        assert found(texts, "page_id", "url", "text", "by_consensus") == Counter(expected)
+
+
 def test_containers_without_telling_names_are_told_apart(spark):
     body = "<h1>Head</h1><div>A first paragraph, which is most of the text.</div><div>Second.</div>"
     layouts = [
