@@ -10,6 +10,7 @@ from tapewatch.scaling.components import connected_groups
 from tapewatch.scaling.cosine import similar_vectors
 from tapewatch.scaling.lookup import lookup
 from tapewatch.scaling.set_overlap import overlapping_sets, token_sets
+from tapewatch.sinks.scratch import materialize
 
 
 def _anomaly_sets(spark: SparkSession, data_dir: str, rule: AnomalyRule, min_size: int) -> DataFrame:
@@ -36,7 +37,7 @@ def co_anomaly_groups(
     Stocks with the very same windows are tied to one of them, and only that one takes part in the search for pairs.
     """
     sets = _anomaly_sets(spark, data_dir, rule, min_shared)
-    distinct_sets = sets.groupBy("tokens").agg(F.min("item").alias("item"))
+    distinct_sets = materialize(sets.groupBy("tokens").agg(F.min("item").alias("item")))
     twins = lookup(sets, distinct_sets.withColumnRenamed("item", "twin"), ["tokens"]).select("item", "twin")
     pairs = overlapping_sets(distinct_sets, min_shared, min_overlap).select("item_a", "item_b")
     links = pairs.union(twins.where(F.col("item") != F.col("twin")))

@@ -5,6 +5,9 @@ first shared tokens lie, so a set need sign only for its front, and no qualifyin
 though, and even a rare one is held by many stocks. So a small set signs with two tokens at once: those that could be
 the first and the last of the ``min_shared`` that any match has. A large set would have too many such pairs, and signs
 with single tokens.
+
+A signature carries a small bitmap of its set in place of the tokens. Two bitmaps bound what their sets can share
+(Sandes et al., Information Systems 2020), which refuses nearly all chance meetings. The others are verified once each.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +23,9 @@ ROUNDING_SLACK = 1e-9
 # Two sets meet on pairs of tokens if neither is larger than this, and otherwise on single tokens.
 SMALL_SET = 48
 
+# The 64-bit words of a bitmap, where small sets meet and where large ones do.
+SMALL_WORDS, LARGE_WORDS = 2, 16
+
 
 def token_sets(memberships: DataFrame, min_size: int) -> DataFrame:
     """Distinct rows of an item and an integer token, as each ``item`` with its ``tokens``, rarest first.
@@ -44,22 +50,43 @@ def overlapping_sets(sets: DataFrame, min_shared: int, min_overlap: float) -> Da
     def accept(a: Column, b: Column) -> Column:
         smaller_first = F.struct(a["size"], a["item"]) < F.struct(b["size"], b["item"])
         enough = needed(a["size"], b["size"])
-        return F.when(smaller_first & (F.least(a["most_shared"], b["most_shared"]) >= enough), _shared(a, b) >= enough)
+        in_reach = smaller_first & (F.least(a["most_shared"], b["most_shared"]) >= enough)
+        return F.when(in_reach, a["size"] + b["size"] - _differing_bits(a["bitmap"], b["bitmap"]) >= 2 * enough)
 
     # The smaller set of a pair has to share at least as much as with a set of its own size.
     can_be_smaller = F.col("most_shared") >= needed(F.col("size"), F.col("size"))
-    a, b = F.col("a"), F.col("b")
-    pairs = signature_matches(_signed(sets, min_shared, min_overlap), accept, can_be_smaller).select(
-        F.least(a["item"], b["item"]).alias("item_a"),
-        F.greatest(a["item"], b["item"]).alias("item_b"),
-        _shared(a, b).cast("long").alias("shared"),
-        (_shared(a, b) / (a["size"] + b["size"] - _shared(a, b))).alias("overlap"),
-    )
-    return pairs.distinct().where(F.col("overlap") >= min_overlap)
+    matches = signature_matches(_signed(sets, min_shared, min_overlap), accept, can_be_smaller)
+    items = F.least("a.item", "b.item").alias("item_a"), F.greatest("a.item", "b.item").alias("item_b")
+    pairs = _measured(materialize(matches.select(*items).distinct()), sets.select("item", "tokens"))
+    return pairs.where((F.col("shared") >= min_shared) & (F.col("overlap") >= min_overlap))
+
+
+def _measured(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    pairs = lookup(candidates, sets.toDF("item_a", "tokens_a"), ["item_a"])
+    pairs = lookup(pairs, sets.toDF("item_b", "tokens_b"), ["item_b"], keys_like=candidates)
+    shared = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("long")
+    overlap = shared / (F.size("tokens_a") + F.size("tokens_b") - shared)
+    return pairs.select("item_a", "item_b", shared.alias("shared"), overlap.alias("overlap"))
+
+
+def _bitmap(tokens: Column, words: Column) -> Column:
+    """Each token flips one bit. So two bitmaps differ in no more bits than their sets do in tokens."""
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def word(number: Column) -> Column:
+        def flip(bits: Column, token: Column) -> Column:
+            place = F.pmod(token, 64 * words).cast("int") - 64 * number
+            bit = F.when(place.between(0, 63), F.call_function("shiftleft", one, place)).otherwise(zero)
+            return bits.bitwiseXOR(bit)
+
+        return F.aggregate(tokens, zero, flip)
+
+    return F.transform(F.sequence(F.lit(0), words - 1), word)
 
 
-def _shared(a: Column, b: Column) -> Column:
-    return F.size(F.array_intersect(a["tokens"], b["tokens"]))
+def _differing_bits(a: Column, b: Column) -> Column:
+    counts = [F.bit_count(F.get(a, word).bitwiseXOR(F.get(b, word))) for word in range(LARGE_WORDS)]
+    return sum(counts[:SMALL_WORDS]) + F.zeroifnull(sum(counts[SMALL_WORDS:]))
 
 
 def _signed(sets: DataFrame, min_shared: int, min_overlap: float) -> DataFrame:
@@ -74,8 +101,9 @@ def _signed(sets: DataFrame, min_shared: int, min_overlap: float) -> DataFrame:
     guesses = (
         sets.withColumn("size", F.size("tokens"))
         .withColumn("span", F.explode(spans))
+        .withColumn("bitmap", _bitmap(F.col("tokens"), F.when(span == 0, LARGE_WORDS).otherwise(SMALL_WORDS)))
         .withColumn("last", F.explode(F.sequence(span, size - must_share + span)))
         .withColumn("first", F.explode(F.sequence(F.when(span == 0, last).otherwise(0), last - span)))
     )
     signature = F.xxhash64(F.get("tokens", F.col("first")), F.get("tokens", last)).alias("signature")
-    return guesses.select(signature, "item", "size", "tokens", (size - last + span).alias("most_shared"))
+    return guesses.select(signature, "item", "size", "bitmap", (size - last + span).alias("most_shared"))

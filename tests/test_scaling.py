@@ -96,6 +96,14 @@ def test_no_overlapping_pair_is_missed(spark, min_shared, min_overlap):
     assert_same_rows(rows(overlapping_sets(found, min_shared, min_overlap)), expected)
 
 
+@pytest.mark.parametrize("size", [9, 90])
+def test_sets_whose_bitmaps_clash_are_told_apart_by_their_tokens(spark, size):
+    starts = {"first": 0, "at_the_limit": size // 3, "just_beyond": -(size // 3) - 1}
+    members = [(item, 1_024 * (start + place)) for item, start in starts.items() for place in range(size)]
+    sets = token_sets(spark.createDataFrame(members, "item string, token int"), 2)
+    assert_same_rows(rows(overlapping_sets(sets, 2, 0.5)), [("at_the_limit", "first", 2 * size // 3, 0.5)])
+
+
 def test_vectors_just_above_the_least_cosine_are_found(spark):
     chance = np.random.default_rng(4)
     vectors = np.repeat(chance.standard_normal((100, 80)), 3, axis=0) + 0.32 * chance.standard_normal((300, 80))
