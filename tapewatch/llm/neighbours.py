@@ -145,11 +145,11 @@ def _descend(vectors: DataFrame, degree: int, max_steps: int) -> DataFrame:
     at_random = F.array(*[F.pmod(F.xxhash64(node, F.lit(place)), size).cast("int") for place in range(degree)])
     graph = vectors.select("segment", "size", _each(size).alias("node")).repartition("segment", "node")
     graph = stage(graph.select("segment", "node", at_random.alias("neighbours")))
-    parts = stage(vectors.mapInArrow(_coarsen, "segment int, size bigint, vectors binary"))
-    parts = parts.withColumn("part", _each(F.ceil(size / NODES_PER_TASK))).groupBy("segment", "part")
+    parts = vectors.drop("keys").withColumn("part", _each(F.ceil(size / NODES_PER_TASK))).groupBy("segment", "part")
 
     def choose(offers: pa.Table, segment: pa.Table) -> pa.Table:
-        return _choose_neighbours(offers, _matrix(segment, "vectors", np.float16).astype(np.float32), degree)
+        # Among near copies, the scores differ by less than a lower precision would round them.
+        return _choose_neighbours(offers, _matrix(segment, "vectors", np.float64), degree)
 
     for _ in range(max_steps):
         circles = stage(_circles(graph, 2 * degree))
@@ -169,16 +169,6 @@ def _descend(vectors: DataFrame, degree: int, max_steps: int) -> DataFrame:
     return finished.applyInArrow(attach, "segment int, size bigint, keys binary, vectors binary, graph binary")
 
 
-def _coarsen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments with their vectors scaled into half precision, which is enough to choose neighbours by."""
-    for batch in batches:
-        for place in range(len(batch)):
-            segment = batch.slice(place, 1)
-            vectors = _matrix(segment, "vectors", np.float64)
-            coarse = (vectors / np.abs(vectors).max()).astype(np.float16)
-            yield segment.select(["segment", "size"]).append_column("vectors", pa.array([coarse.tobytes()]))
-
-
 def _circle_table(circles: pa.Table, size: int, width: int) -> np.ndarray:
     """A row for each node of a segment: its circle if that is given, padded with the node itself."""
     table = np.repeat(np.arange(size, dtype=np.int32)[:, None], width, axis=1)

@@ -30,6 +30,22 @@ def test_a_narrow_search_of_several_segments_finds_most_true_neighbours(spark, n
     assert measure_recall(build_index(rows, 8, 2_000, max_steps=0), queries, k=10, beam=32) < recall - 0.1
 
 
+def test_true_neighbours_are_found_inside_a_large_group_of_near_copies(spark):
+    chance = np.random.default_rng(2)
+    vectors = chance.normal(size=(12_000, 64))
+    vectors[::3] = vectors[0] / np.linalg.norm(vectors[0]) + chance.normal(0, 0.001, (4_000, 64))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    rows = frame(spark, list(enumerate(vectors)), EMBEDDINGS)
+    hits = search(build_index(rows), rows.where("vec_id % 20 = 0"), k=20).toPandas()
+
+    scores = vectors[::20].astype(float) @ vectors.T
+    np.fill_diagonal(scores[:, ::20], -np.inf)
+    truth = np.argpartition(-scores, 20, axis=1)[:, :20]
+    is_true = np.array([hit.vec_id in truth[hit.query_id // 20] for hit in hits.itertuples()])
+    assert len(hits) == truth.size and is_true.mean() >= 0.95
+    assert is_true[hits.query_id % 3 == 0].mean() >= 0.95
+
+
 def test_the_blocks_of_queries_change_no_result(spark, monkeypatch):
     rows = frame(spark, list(enumerate(np.random.default_rng(1).normal(size=(600, 8)).astype(np.float32))), EMBEDDINGS)
     index = build_index(rows, degree=4, segment_size=400, max_steps=1)
