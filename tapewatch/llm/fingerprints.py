@@ -15,7 +15,10 @@ from tapewatch.scaling.components import connected_groups
 from tapewatch.scaling.lookup import lookup
 
 BITS = 64
-RADIUS = 3
+
+# Texts that share three quarters of their five-word shingles nearly always lie within so many bits. So do some
+# unrelated ones, which a second fingerprint tells apart.
+RADIUS = 12
 
 # A word weighs its length up to this. Long words are the rare ones, and unlike a document frequency a length needs no
 # corpus: fingerprints of different runs can be compared.
@@ -23,36 +26,50 @@ MAX_WEIGHT = 12
 
 MAX_TABLES = 128
 
-# A bucket with more fingerprints than this is compared tile by tile, in many tasks.
-TILE_SIZE = 256
+# Tables that leave more than this share of all pairs to compare cost more in rows than they save in comparisons.
+MAX_COMPARED_SHARE = 1 / 16
+
+# A bucket with more fingerprints than this is compared tile by tile, in many tasks. Each tile is copied once
+# for every tile that it meets.
+TILE_SIZE = 16_384
+
+NODE = ("node", "fingerprint", "confirmation")
 
 
-def simhash(docs: DataFrame) -> DataFrame:
+def simhash(docs: DataFrame, confirmed: bool = False) -> DataFrame:
     """``doc_id`` and the 64-bit ``fingerprint`` of each whole ``text``.
 
     Each distinct lower-case word votes with its weight for the bits that are set in its hash, and against the others.
     A bit is set if the votes for it prevail, so a tie is 0, and so is the fingerprint of a null or blank text. Rows
     that agree in id and text give one row; a null id is an id like any other. Other columns are ignored.
+
+    With ``confirmed``, ``confirmation`` holds 64 more bits, voted on in the same way with another hash.
     """
     terms = F.explode_outer(F.array_distinct(words(F.lower(whole_text())))).alias("term")
     voters = docs.select("doc_id", row_key(), "text").select("doc_id", "row_key", terms)
     weight = F.least(F.zeroifnull(F.length("term")), F.lit(MAX_WEIGHT)).cast("long")
-    votes = voters.select("doc_id", "row_key", F.xxhash64("term").alias("hash"), weight.alias("weight"))
+    hashes = {"fingerprint": F.xxhash64("term")} | ({"confirmation": F.xxhash64("term", F.lit(1))} if confirmed else {})
+    votes = voters.withColumns({**hashes, "weight": weight})
 
     # One sum counts for two bits, in its lower and its upper half. Neither can overflow: a text's weights add up to
     # less than its length, which is below 2^31.
     half = BITS // 2
     both_halves = F.lit(1 << half | 1)
-    sums = [F.sum(F.shiftright("hash", bit).bitwiseAND(both_halves) * F.col("weight")) for bit in range(half)]
-    tallies = votes.groupBy("doc_id", "row_key").agg(F.sum("weight").alias("total"), F.array(*sums).alias("sums"))
 
-    def decided(bit: int) -> Column:
-        in_favour = F.shiftright(F.col("sums")[bit % half], bit // half * half).bitwiseAND(F.lit(2**half - 1))
+    def sums(name: str) -> Column:
+        each = [F.sum(F.shiftright(name, bit).bitwiseAND(both_halves) * F.col("weight")) for bit in range(half)]
+        return F.array(*each).alias(name)
+
+    def decided(name: str, bit: int) -> Column:
+        in_favour = F.shiftright(F.col(name)[bit % half], bit // half * half).bitwiseAND(F.lit(2**half - 1))
         return F.shiftleft((2 * in_favour > F.col("total")).cast("long"), bit)
 
-    bits = F.array(*map(decided, range(BITS)))
-    fingerprint = F.aggregate(bits, F.lit(0).cast("long"), lambda so_far, bit: so_far.bitwiseOR(bit))
-    return tallies.select("doc_id", fingerprint.alias("fingerprint"))
+    def outcome(name: str) -> Column:
+        bits = F.array(*[decided(name, bit) for bit in range(BITS)])
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda so_far, bit: so_far.bitwiseOR(bit)).alias(name)
+
+    tallies = votes.groupBy("doc_id", "row_key").agg(F.sum("weight").alias("total"), *map(sums, hashes))
+    return tallies.select("doc_id", *map(outcome, hashes))
 
 
 def hamming_distance(left: Column, right: Column) -> Column:
@@ -75,17 +92,28 @@ def table_masks(radius: int, n_fingerprints: int) -> list[int]:
 
     Of ``b`` blocks of bits, two fingerprints within ``radius`` agree in at least ``b - radius``. So there is a table
     for each such choice; masking its blocks is as good as permuting them to the front. More blocks mean more tables
-    with longer keys. They are chosen so that chance fills no bucket, and have no effect on the result.
+    with longer keys. They are chosen so that chance fills no bucket, as far as ``MAX_TABLES`` allows; from there on the
+    comparisons grow with the square of the fingerprints. Where tables would save little, there is one with an empty
+    key, in which all pairs meet. The choice has no effect on the result.
     """
     for blocks in count(radius + 1):
         key_bits = BITS * (blocks - radius) // blocks
         if 2**key_bits >= 16 * n_fingerprints or blocks == BITS or math.comb(blocks + 1, radius) > MAX_TABLES:
             break
+    if math.comb(blocks, radius) > MAX_COMPARED_SHARE * 2**key_bits:
+        return [0]
     borders = [BITS * block // blocks for block in range(blocks + 1)]
     masks = map(sum, combinations([2**high - 2**low for low, high in pairwise(borders)], blocks - radius))
     return [mask - 2**BITS if mask >> (BITS - 1) else mask for mask in masks]
 
 
+def _with_nodes(fingerprints: DataFrame) -> DataFrame:
+    """Add ``node``, a hash of ``fingerprint`` and ``confirmation``. Without that column, all confirmations agree."""
+    if "confirmation" not in fingerprints.columns:
+        fingerprints = fingerprints.withColumn("confirmation", F.lit(0).cast("long"))
+    return fingerprints.withColumn("node", F.col("fingerprint").bitwiseXOR(F.xxhash64("confirmation")))
+
+
 class _BlockTables:
     """The buckets in which distinct fingerprints meet. A crowded bucket is cut into tiles that meet two by two."""
 
@@ -95,32 +123,39 @@ class _BlockTables:
         if not 0 <= radius < BITS:
             raise ValueError(f"the radius must be between 0 and {BITS - 1}")
         self.radius = radius
-        self.masks = F.lit(table_masks(radius, distinct.count())).cast("array<bigint>")
-        entries = distinct.select("fingerprint", F.posexplode(self.masks).alias("table", "mask"))
-        entries = entries.select("table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint")
-        shared = entries.groupBy(*self.BUCKET).count().where(F.col("count") > 1)
-        shared = stage(shared.select(*self.BUCKET, F.ceil(F.col("count") / tile_size).alias("tiles")))
-        tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))
-        self.entries = stage(entries.join(shared, list(self.BUCKET)).withColumn("tile", tile))
+        n_nodes = distinct.count()
+        self.masks = table_masks(radius, n_nodes)
+        masks = F.lit(self.masks).cast("array<bigint>")
+        entries = distinct.select("node", "fingerprint", F.posexplode(masks).alias("table", "mask"))
+        entries = entries.select("table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "node")
+        if self.masks == [0]:
+            entries = entries.withColumn("tiles", F.lit(max(1, -(-n_nodes // tile_size))).cast("long"))
+        else:
+            shared = entries.groupBy(*self.BUCKET).count().where(F.col("count") > 1)
+            shared = stage(shared.select(*self.BUCKET, F.ceil(F.col("count") / tile_size).alias("tiles")))
+            entries = entries.join(shared, list(self.BUCKET))
+        self.entries = stage(entries.withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles"))))
 
     def matches(self, described: DataFrame) -> DataFrame:
-        """Rows of ``one`` fingerprint and some ``others`` within the radius, as structs of ``described``'s columns.
+        """Rows of ``one`` fingerprint and an ``other`` within the radius, as structs of ``described``'s columns.
 
-        Over all its rows, a fingerprint has each of its neighbours once: in the first table in which they meet.
+        A fingerprint has each of its neighbours once: in the first table in which they meet.
         """
-        members = self.entries.join(described, "fingerprint").groupBy(*self.BUCKET, "tiles", "tile")
+        members = self.entries.join(described, "node").groupBy(*self.BUCKET, "tiles", "tile")
         tiles = members.agg(F.collect_list(F.struct(*described.columns)).alias("members"))
         tiles = tiles.select(*self.BUCKET, "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), "members")
         ones = tiles.toDF(*self.BUCKET, "row", "column", "ones")
         others = tiles.toDF(*self.BUCKET, "column", "row", "others")
-        facing = ones.join(others, [*self.BUCKET, "row", "column"]).withColumn("one", F.explode("ones"))
-
-        def is_new_match(other: Column) -> Column:
-            differing = F.col("one.fingerprint").bitwiseXOR(other["fingerprint"])
-            first_table = F.array_position(F.transform(self.masks, lambda mask: differing.bitwiseAND(mask)), 0) - 1
-            return F.bit_count(differing).between(1, self.radius) & (first_table == F.col("table"))
+        facing = ones.join(others, [*self.BUCKET, "row", "column"])
 
-        return facing.select("one", F.filter("others", is_new_match).alias("others"))
+        # Without higher-order functions, Spark compiles the two explosions and the filter into one nested loop.
+        pairs = facing.withColumn("one", F.explode("ones")).withColumn("other", F.explode("others"))
+        differing = F.col("one.fingerprint").bitwiseXOR(F.col("other.fingerprint"))
+        first_table = F.array_position(F.array(*map(differing.bitwiseAND, self.masks)), 0) - 1
+        distance = F.bit_count(differing)
+        in_both = distance + hamming_distance(F.col("one.confirmation"), F.col("other.confirmation"))
+        is_match = (distance <= self.radius) & (in_both <= 2 * self.radius) & (in_both > 0)
+        return pairs.where(is_match & (first_table == F.col("table"))).select("one", "other")
 
 
 @staged_result
@@ -129,9 +164,9 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, tile_size:
 
     Copies are folded into one value first, so a large group of them costs nothing. Nulls are ignored.
     """
-    distinct = stage(fingerprints.select("fingerprint").dropna().distinct())
+    distinct = stage(_with_nodes(fingerprints.select("fingerprint").dropna().distinct()))
     matches = _BlockTables(distinct, radius, tile_size).matches(distinct)
-    pairs = matches.select("one.fingerprint", F.explode("others.fingerprint")).toDF("left", "right")
+    pairs = matches.select("one.fingerprint", "other.fingerprint").toDF("left", "right")
     return pairs.where(pairs.left < pairs.right).withColumn("distance", hamming_distance(pairs.left, pairs.right))
 
 
@@ -139,33 +174,32 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, tile_size:
 def fingerprint_classes(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
     """``doc_id``, ``fingerprint``, ``class_id`` and ``n_links`` for each row of a result of ``simhash``.
 
-    Documents link if their fingerprints are within ``radius`` bits. ``class_id`` is the least id that links lead to,
-    and ``n_links`` counts the other documents linked directly. No rows give no rows.
+    Documents link if their fingerprints are within ``radius`` bits and, where there is a ``confirmation``, the two
+    together are within twice that. Without it, a wide radius also links unrelated texts. ``class_id`` is the least id
+    that links lead to, and ``n_links`` counts the other documents linked directly. No rows give no rows.
 
-    The pairs in a crowd of near copies never become rows. Each fingerprint first picks as its ``head`` the most copied
-    one around it, and then only the links between different heads are needed.
+    The pairs in a crowd of near copies are never shuffled. Each fingerprint first picks as its ``head`` the greatest
+    node around it, and then only the links between different heads are needed.
     """
-    fingerprints = stage(fingerprints.select("doc_id", "fingerprint"))
-    distinct = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
-    distinct = stage(distinct)
+    fingerprints = stage(_with_nodes(fingerprints).select("doc_id", *NODE))
+    distinct = stage(fingerprints.groupBy(*NODE).agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies")))
     tables = _BlockTables(distinct, radius, tile_size)
 
-    copies_around = F.aggregate("others", F.lit(0).cast("long"), lambda total, other: total + other["copies"])
-    head = F.max(F.greatest("one", F.array_max("others")))["fingerprint"].alias("head")
-    matches = tables.matches(distinct.select("copies", "fingerprint"))
-    around = matches.groupBy(F.col("one.fingerprint").alias("fingerprint"))
-    linked = stage(around.agg(F.sum(copies_around).alias("near"), head).where(F.col("near") > 0))
+    head = F.max(F.greatest("one.node", "other.node")).alias("head")
+    matches = tables.matches(distinct.select("copies", *NODE))
+    around = matches.groupBy(F.col("one.node").alias("node"))
+    linked = stage(around.agg(F.sum("other.copies").alias("near"), head))
 
-    heads = linked.select("fingerprint", "head")
-    between_heads = tables.matches(heads).select("one.head", F.explode(F.array_distinct("others.head")))
-    groups = connected_groups(heads.union(between_heads).distinct()).withColumnRenamed("node", "fingerprint")
-    linked = stage(linked.join(groups, "fingerprint").join(distinct, "fingerprint"))
+    heads = linked.select("node", "head")
+    between_heads = tables.matches(heads.join(distinct.select(*NODE), "node")).select("one.head", "other.head")
+    groups = connected_groups(heads.union(between_heads).distinct())
+    linked = stage(linked.join(groups, "node").join(distinct, "node"))
     class_ids = linked.groupBy("least_node").agg(F.min("least_id").alias("class_id"))
-    linked = lookup(linked, class_ids, ["least_node"]).select("fingerprint", "class_id", "near")
+    linked = lookup(linked, class_ids, ["least_node"]).select("node", "class_id", "near")
 
-    described = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint",
+    described = distinct.join(linked, "node", "left").select(
+        "node",
         F.coalesce("class_id", "least_id").alias("class_id"),
         (F.col("copies") - 1 + F.zeroifnull("near")).alias("n_links"),
     )
-    return lookup(fingerprints, described, ["fingerprint"], "left").select("doc_id", *described.columns)
+    return lookup(fingerprints, described, ["node"], "left").select("doc_id", "fingerprint", "class_id", "n_links")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapewatch.llm.columns import WORD
-from tapewatch.llm.fingerprints import fingerprint_classes, near_fingerprints, simhash, table_masks
+from tapewatch.llm.fingerprints import RADIUS, fingerprint_classes, near_fingerprints, simhash, table_masks
 from tests.llm.corpus import documents, edited, found, frame, least_connected, odd_documents, vocabulary
 
 FINGERPRINTS = pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.int64())])
@@ -65,7 +65,7 @@ def test_some_table_is_blind_to_any_three_bits(size):
         assert any(mask & flipped == 0 for mask in masks)
 
 
-@pytest.mark.parametrize(("radius", "tile_size"), [(0, 256), (3, 8), (6, 256)])
+@pytest.mark.parametrize(("radius", "tile_size"), [(0, 256), (3, 8), (6, 256), (RADIUS, 64)])
 def test_block_tables_find_exactly_the_pairs_within_the_radius(spark, radius, tile_size):
     values = clustered_fingerprints()
     pairs = [(*pair, distance(*pair)) for pair in combinations(sorted(set(values)), 2)]
@@ -73,14 +73,32 @@ def test_block_tables_find_exactly_the_pairs_within_the_radius(spark, radius, ti
     assert found(result) == Counter(pair for pair in pairs if pair[2] <= radius)
 
 
-def test_classes_and_link_counts_include_copies(spark, no_broadcast):
+@pytest.mark.parametrize("radius", [3, RADIUS])
+def test_classes_and_link_counts_include_copies(spark, no_broadcast, radius):
     values = clustered_fingerprints()
     ids = [None, 5, *range(2, len(values))]
-    classes = least_connected(ids, lambda one, other: distance(values[one], values[other]) <= 3)
-    links = [sum(distance(value, other) <= 3 for other in values) - 1 for value in values]
-    result = fingerprint_classes(frame(spark, list(zip(ids, values)), FINGERPRINTS))
+    classes = least_connected(ids, lambda one, other: distance(values[one], values[other]) <= radius)
+    links = [sum(distance(value, other) <= radius for other in values) - 1 for value in values]
+    result = fingerprint_classes(frame(spark, list(zip(ids, values)), FINGERPRINTS), radius)
     assert found(result) == Counter(zip(ids, values, classes, links))
 
 
+def test_near_copies_share_a_class_and_unrelated_texts_do_not(spark):
+    chance = random.Random(4)
+    texts = [vocabulary(chance, 200) for _ in range(100)]
+    # Five new words change at most 25 of 196 five-word shingles, which leaves a Jaccard similarity above 0.75.
+    texts += [edited(chance, text, 5) for text in texts]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    classes = dict(fingerprint_classes(simhash(docs, confirmed=True)).select("doc_id", "class_id").collect())
+    assert all(class_id in (doc_id, doc_id - 100) for doc_id, class_id in classes.items())
+    assert sum(classes[doc_id + 100] == doc_id for doc_id in range(100)) >= 95
+
+
+def test_a_link_needs_the_confirmations_to_be_near_as_well(spark):
+    rows = [(1, 0, 0), (2, 0, 1), (3, 2**RADIUS - 1, 2 * (2**RADIUS - 1)), (4, 0, -1)]
+    result = fingerprint_classes(frame(spark, rows, FINGERPRINTS.append(pa.field("confirmation", pa.int64()))))
+    assert found(result, "doc_id", "class_id", "n_links") == Counter([(1, 1, 2), (2, 1, 1), (3, 1, 1), (4, 4, 0)])
+
+
 def test_no_documents_have_no_classes(spark):
     assert fingerprint_classes(simhash(documents(spark, []))).isEmpty()
