@@ -23,7 +23,7 @@ MAX_WORDS, MIN_WORD_TEXTS = 2**16, 3
 BLOCK_BYTES = 4 * 2**20
 WINDOWS_AT_ONCE = 1024
 
-TEXTS_PER_CLASS, WINDOWS_PER_TEXT = 12, 12
+TEXTS_PER_CLASS = 12
 NETWORK_RATE, EMBEDDING_RATE, WORD_DROPOUT = 0.01, 0.02, 0.3
 
 # A feature counts as evidence for label 1 from this likelihood-ratio statistic on, which chance reaches once in 10^4.
@@ -92,11 +92,9 @@ def fit(texts: pa.Array, labels: np.ndarray, prior: float, steps: int, seed: int
     wanted = np.repeat(np.float32([0, 1]), TEXTS_PER_CLASS)
     for step in range(steps):
         drawn = np.concatenate([random.choice(members, TEXTS_PER_CLASS) for members in classes])
-        # The windows are spread evenly over each text, from a random start.
-        taken = np.minimum(counts[drawn], WINDOWS_PER_TEXT)
+        taken = counts[drawn]
         slot = row_numbers(offsets_of(taken))
-        number = (ranges(np.zeros_like(taken), taken) + random.random(len(slot))) * (counts[drawn] / taken)[slot]
-        windows = _windows(words, drawn[slot], number.astype(int))
+        windows = _windows(words, drawn[slot], ranges(np.zeros_like(taken), taken))
 
         present, local = np.unique(np.append(windows, -1), return_inverse=True)
         present, local = present[1:], local[:-1].reshape(windows.shape) - 1
@@ -105,7 +103,9 @@ def fit(texts: pa.Array, labels: np.ndarray, prior: float, steps: int, seed: int
         own_grams, own_offsets = grams[ranges(gram_offsets[present], sizes)], offsets_of(sizes)
         inputs = model.embed(known, own_grams, own_offsets)
 
-        by_score = np.lexsort((logits(model.network, inputs[local], local >= 0), slot))
+        parts = np.split(local, range(WINDOWS_AT_ONCE, len(slot), WINDOWS_AT_ONCE), axis=1)
+        scores = np.concatenate([logits(model.network, inputs[part], part >= 0) for part in parts])
+        by_score = np.lexsort((scores, slot))
         worst = local[:, by_score[np.cumsum(taken) - 1]]
         slopes, d_inputs = gradients(model.network, inputs[worst], worst >= 0, lambda logit: sigmoid(logit) - wanted)
         decay = 1 - step / steps

@@ -8,6 +8,7 @@ import pytest
 
 from tapewatch.llm.attention_gru import gradients, initial_weights, logits
 from tapewatch.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tapewatch.llm.window_model import TEXTS_PER_CLASS, WIDTH, fit
 from tests.llm.corpus import ODD_TEXTS, documents, found, frame, vocabulary
 
 LABELS = pa.schema([("doc_id", pa.int64()), ("toxic", pa.int32())])
@@ -57,6 +58,24 @@ def test_an_insult_is_found_at_every_place_and_in_a_very_long_text(model):
     assert scores[0] < 0.3 <= scores[1:].min()
 
 
+def test_training_finds_the_one_toxic_window_of_a_long_text(monkeypatch):
+    chance, texts, trained_on = random.Random(10), [], []
+    labels = np.arange(200) % 2 == 1
+    for is_toxic in labels:
+        words = chance.choices(WORDS, k=chance.choice([20, 3_000])) + ["blockhead"] * int(is_toxic)
+        texts.append(" ".join(chance.sample(words, len(words))))
+
+    def recording(weights, inputs, *rest):
+        trained_on.append(inputs)
+        return gradients(weights, inputs, *rest)
+
+    monkeypatch.setattr("tapewatch.llm.window_model.gradients", recording)
+    fit(pa.array(texts), labels, prior=0.5, steps=40)
+    # The first n-gram feature holds the counted evidence, which only the insult has.
+    evidence = np.array(trained_on[-10:])[:, :, TEXTS_PER_CLASS:, WIDTH].max(axis=1)
+    assert evidence.min() > 2
+
+
 def test_characters_give_away_a_form_that_was_never_seen(model):
     assert model.scores(pa.array([" ".join([*WORDS[:20], "nincompoops", "dunderheaded"])]))[0] >= 0.3
 
