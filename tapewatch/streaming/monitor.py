@@ -141,8 +141,11 @@ def stream_live_refresh(
     """Follow the input topics at ``address``, publish what each trigger changes, and give each key's last record.
 
     With an ``interval`` this runs until ``stop`` is set; without one, until the input at hand is used up. A run on the
-    same ``destination`` resumes. Without an address, the archive's lines stand in for the topics.
+    same ``destination`` resumes. Without an address no topic is read: the archive is replayed in a few large slices, as
+    by ``stream_monitor_app``, and ``interval``, ``stop`` and ``records_per_trigger`` are refused.
     """
+    if address is None and (interval, stop, records_per_trigger) != (None, None, RECORDS_PER_TRIGGER):
+        raise ValueError("interval, stop and records_per_trigger apply to topics, and need an address")
     destination = destination or scratch_folder(spark)
     if address is None:
         quotes = Monitor(spark, destination, rule=rule).replay(data_dir)

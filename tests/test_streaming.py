@@ -388,6 +388,12 @@ def test_a_monitor_publishes_interim_values_and_ends_at_the_final_ones(spark, od
     assert_same_rows(ranges, query(odd_archive, expected))
 
 
+@pytest.mark.parametrize("setting", [{"interval": "1 second"}, {"stop": threading.Event()}, {"records_per_trigger": 5}])
+def test_settings_for_topics_are_refused_without_an_address(spark, empty_archive, setting):
+    with pytest.raises(ValueError, match="need an address"):
+        jobs.stream_live_refresh(spark, empty_archive, **setting)
+
+
 def test_a_live_monitor_publishes_after_each_quote_and_resumes_after_a_stop(spark, tmp_path):
     address, state, stop = str(tmp_path / "topics"), str(tmp_path / "state"), threading.Event()
     months = FolderTopic(spark, f"{address}/{MONTHLY_TOPIC}")
