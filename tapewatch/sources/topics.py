@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tapewatch.functions.dates import in_utc
 from tapewatch.sinks import filesystem
+from tapewatch.sinks.scratch import materialize, scratch_folder, scratch_scope
 from tapewatch.sinks.tables import BATCH_PREFIX, RECEIPT, commit
 from tapewatch.sources.archive import ANY_FILE_AGE
 from tapewatch.sources.text_files import IDS_PER_DELIVERY
@@ -30,6 +31,9 @@ KAFKA_SCHEME = "kafka://"
 # An unordered batch is written by so many tasks at most, each of which numbers its records in a range of its own.
 MAX_WRITERS = 2**12
 
+# An ordered batch goes to Kafka in ranges of about so many records, which bounds what a task sorts, sends or resends.
+RECORDS_PER_RANGE = 2_000_000
+
 
 class Topic(Protocol):
     """What the jobs need of a topic. A ``token`` names a batch, so that a topic may know it when it is sent again."""
@@ -158,6 +162,22 @@ class KafkaTopic:
         self._send(records)
 
     def publish_in_order(self, records: DataFrame, token: str | None = None) -> None:
+        """Many tasks cut a large batch into ranges of ``record_no``. Consumers go by offset, so those go in turn."""
+        with scratch_scope():
+            records = materialize(records.select("feed_id", "record_no", "record_key", "record_value"))
+            n_ranges = -(-records.count() // RECORDS_PER_RANGE)
+            if n_ranges <= 1:
+                self._send_in_order(records)
+                return
+            path = f"{scratch_folder(self.spark)}/ranges"
+            ranged = records.repartitionByRange(n_ranges, "record_no", "feed_id")
+            ranged = ranged.withColumn("range", F.spark_partition_id())
+            ranged.write.partitionBy("range").parquet(path)
+            stored = self.spark.read.schema(ranged.schema).parquet(path)
+            for number in range(n_ranges):
+                self._send_in_order(stored.where(F.col("range") == number))
+
+    def _send_in_order(self, records: DataFrame) -> None:
         # A partition keeps its order only under one sender, so the topic's partitions are the number of tasks.
         routed = records.withColumn("partition", F.pmod("feed_id", self.partitions).cast("int"))
         ordered = routed.repartitionById(self.partitions, "partition").sortWithinPartitions("record_no", "feed_id")

@@ -176,3 +176,15 @@ def test_each_feed_reaches_a_kafka_topic_in_order(spark, stand_in_connector, tmp
     received = [(feed, line) for feed, _, line in rows(lines, "feed_id", "line_id", "line")]
     assert received == [(feed, f"é{number}") for feed in (0, 7) for number in range(5)]
     assert set(rows(lines, "received_at")) == {(datetime(2021, 6, 1, 12),)}
+
+
+def test_a_large_batch_reaches_a_kafka_partition_in_bounded_ranges(spark, stand_in_connector, tmp_path, monkeypatch):
+    monkeypatch.setattr("tapewatch.sources.topics.RECORDS_PER_RANGE", 20)
+    records = [(0, 7 * place % 60, "key", str(7 * place % 60)) for place in range(60)]
+    # The broker address is made up; nothing connects to it.
+    topic = open_topic(spark, "kafka://broker.invalid:9092", "lines-1")
+    topic.publish_in_order(spark.createDataFrame(records, FolderTopic.SCHEMA))
+
+    by_task = [json.loads(file.read_text()) for file in sorted(tmp_path.glob("brokers/*/lines-1/*"))]
+    assert [int(message["value"]) for sent in by_task for message in sent] == list(range(60))
+    assert max(map(len, by_task)) <= 25
