@@ -12,12 +12,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewatch.functions.dates import FIRST_DATE
+from tapewatch.functions.folds import MAX, MIN
 from tapewatch.functions.prices import RANGE, relative_range
 from tapewatch.operators.quotes import daily_quotes
+from tapewatch.scaling.sizes import partition_count
 
 # exp() of this still fits a double with room to spare, while exp() of its negative no longer counts in a sum.
 SAFE_EXPONENT = 500
 
+# The stored quotes whose trailing ranges one task finds. Sorted in memory, their days take some twenty times as much.
+TRAILING_TASK_BYTES = 8 * 2**20
+
 
 def by_date() -> WindowSpec:
     """A stock's days in calendar order. The bounds of a ``rangeBetween`` count days."""
@@ -65,36 +70,43 @@ def trailing_ranges(days: DataFrame, span_days: int) -> DataFrame:
 
     A sliding frame would fold a whole span again for each row. Instead the calendar is cut into blocks of one span, so
     that every window is the head of its own block plus the tail of the block before: two running folds.
+
+    Each fold sorts all of a task's rows, so the stocks are dealt to more tasks as the input grows. Left to itself,
+    Spark would merge tasks by their compressed size, before the days are doubled.
     """
     day = F.unix_date("trade_date")
-    days = days.withColumns(
-        {
-            "has_history": F.datediff("trade_date", F.lag("trade_date").over(by_date())) < span_days,
-            "top": _earliest_greatest(F.col("high")),
-            "place": F.pmod(day, F.lit(span_days)),
-        }
-    )
+    days = days.repartition(partition_count(days, TRAILING_TASK_BYTES), "stock")
+    days = days.withColumn("place", F.pmod(day, F.lit(span_days)))
     # Each day counts once in its own block and once as tail of the next.
     twice = days.withColumn("is_tail", F.explode(F.array(F.lit(False), F.lit(True))))
-    twice = twice.withColumn("block", F.floor(day / span_days) + F.col("is_tail").cast("int"))
+    is_tail = F.col("is_tail")
+    twice = twice.withColumn("block", F.floor(day / span_days) + is_tail.cast("int"))
 
     block = Window.partitionBy("stock", "block")
     head = block.orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     tail = block.orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1)
-
-    def over_both(aggregate, name: str) -> list[Column]:
-        is_tail, value = F.col("is_tail"), F.col(name)
-        return [aggregate(F.when(~is_tail, value)).over(head), aggregate(F.when(is_tail, value)).over(tail)]
-
-    spans = twice.withColumns({"low": F.least(*over_both(F.min, "low")), "top": F.greatest(*over_both(F.max, "top"))})
-    return spans.where(~F.col("is_tail")).select(
+    folds = {
+        "low": (MIN, F.col("low")),
+        "top": (MAX, _earliest_greatest(F.col("high"))),
+        "first_date": (MIN, F.col("trade_date")),
+    }
+
+    # The tails are folded first, so that the second sort has each day only once.
+    tails = {f"tail_{name}": fold.aggregate(F.when(is_tail, value)).over(tail) for name, (fold, value) in folds.items()}
+    whole = {
+        name: fold.combine(fold.aggregate(value).over(head), F.col(f"tail_{name}"))
+        for name, (fold, value) in folds.items()
+    }
+    spans = twice.withColumns(tails).where(~is_tail).withColumns(whole)
+    today = F.col("trade_date")
+    return spans.select(
         "stock",
         "trade_date",
         "low",
         F.col("top.value").alias("high"),
         relative_range("low", "top.value").alias("high_low_diff"),
         F.col("top.trade_date").alias("high_date"),
-        ((F.col("top.trade_date") == F.col("trade_date")) & F.col("has_history").eqNullSafe(True)).alias("is_new_high"),
+        ((F.col("top.trade_date") == today) & (F.col("first_date") < today)).alias("is_new_high"),
     )
 
 

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+MAX_PARTITIONS = 2**20
+UNKNOWN_SIZE = 2**63 - 1
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size for ``rows``: that of the files behind them, taking no credit for filters or grouping."""
@@ -12,3 +15,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(table) <= limit
+
+
+def partition_count(rows: DataFrame, bytes_each: int) -> int:
+    """Enough partitions to busy every core, and to give each at most ``bytes_each`` of the files behind ``rows``.
+
+    Where a source doesn't know its size, the session's number of shuffle partitions stands in.
+    """
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())]
+    if UNKNOWN_SIZE in sizes:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(spark.sparkContext.defaultParallelism, -(-sum(sizes) // bytes_each)), MAX_PARTITIONS)

@@ -50,6 +50,11 @@ def test_a_stocks_series_is_folded_first_and_then_shuffled_only_once(plan_of, na
     assert [keys.count("#") for keys in partitionings] == [2, 1]
 
 
+def test_trailing_ranges_sort_twice_in_tasks_that_are_not_merged(plan_of):
+    plan = plan_of("trailing_year_range")
+    assert operators(plan, "Sort") == 2 and "REPARTITION_BY_NUM" in plan
+
+
 def test_judging_lateness_shuffles_no_ticks(plan_of):
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of("late_window_audit"), re.MULTILINE)
     assert shuffled and not any("tick_id" in columns for columns in shuffled)

@@ -6,8 +6,10 @@ from datetime import date, timedelta
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapewatch.operators.series import adjustment_steps, clipped_baselines, exponentially_smoothed, trailing_ranges
+from tapewatch.scaling.sizes import estimated_bytes
 from tests.compare import assert_same_rows, rows
 
 FIRST = date(1965, 1, 1)
@@ -65,6 +67,24 @@ def test_trailing_ranges_by_blocks_are_those_of_a_sliding_window(spark, span):
     assert rows(ranges, "trade_date", "low", "high", "high_date", "is_new_high") == expected
 
 
+def test_trailing_ranges_give_a_task_no_more_days_as_the_archive_grows(spark, tmp_path, monkeypatch):
+    def stored_days(stocks: int):
+        days = spark.range(stocks * 50, numPartitions=1).selectExpr(
+            "string(id div 50) AS stock", "date_from_unix_date(int(id % 50)) AS trade_date", "rand(1) low", "1d high"
+        )
+        days.write.parquet(str(tmp_path / str(stocks)))
+        return spark.read.parquet(str(tmp_path / str(stocks)))
+
+    def most_in_a_task(days) -> int:
+        tasks = trailing_ranges(days, 10).groupBy(F.spark_partition_id()).agg(F.count("high_date"))
+        return max(count for _, count in tasks.collect())
+
+    small, large = stored_days(1_000), stored_days(5_000)
+    task_bytes = estimated_bytes(small) // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("tapewatch.operators.series.TRAILING_TASK_BYTES", task_bytes, raising=False)
+    assert most_in_a_task(large) < 2 * small.count() / spark.sparkContext.defaultParallelism
+
+
 def test_a_lasting_step_in_the_adjustment_is_a_split_but_a_misprint_is_not(spark):
     closes = {"SPLIT": [40, 40, 10, 10], "REVERSE": [1, 1, 0, 5, 5], "MISPRINT": [10, 10, 90, 10, 10], "NEW": [9, 9, 3]}
     days = [
