@@ -4,13 +4,15 @@ Everything here is built-in Spark expressions; no Python runs on the executors.
 """
 
 import math
-from itertools import combinations, count, pairwise
+from collections.abc import Sequence
+from functools import reduce
+from itertools import batched, combinations, count, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.llm.columns import row_key, whole_text, words
-from tapewatch.llm.staging import stage, staged_result
+from tapewatch.llm.staging import stage, staged_result, task_count
 from tapewatch.scaling.components import connected_groups
 from tapewatch.scaling.lookup import lookup
 
@@ -33,6 +35,13 @@ MAX_COMPARED_SHARE = 1 / 16
 # for every tile that it meets.
 TILE_SIZE = 16_384
 
+# Crowded buckets are told from about so many fingerprints per tile. That only divides the work.
+SAMPLED_PER_TILE = 64
+
+# So many tables are shuffled at a time, which bounds the disk in use; more, if they have fewer entries than this.
+TABLES_PER_PASS = 32
+MIN_PASS_ENTRIES = 2_000_000
+
 NODE = ("node", "fingerprint", "confirmation")
 
 
@@ -88,23 +97,58 @@ def as_hex(fingerprint: Column) -> Column:
 
 
 def table_masks(radius: int, n_fingerprints: int) -> list[int]:
-    """The bits that each table is keyed by, as signed 64-bit masks.
+    """The bits that each table is keyed by, as signed 64-bit masks. Fingerprints within ``radius`` share some key.
+
+    The keys are whole blocks of bits, unless chance would fill their buckets and covering masks do better. Once chance
+    fills those too, the comparisons are a fixed share of all pairs: one in 200 for random bits and a radius of 12.
+    Where tables would save little, there is one with an empty key, in which all pairs meet. The choice has no effect on
+    the result.
+    """
+    masks = _block_masks(radius, n_fingerprints)
+    if _compared_share(masks) * n_fingerprints > len(masks):
+        masks = min(masks, _covering_masks(radius), key=_compared_share)
+    if _compared_share(masks) > MAX_COMPARED_SHARE:
+        return [0]
+    return [mask - 2**BITS if mask >> (BITS - 1) else mask for mask in masks]
 
-    Of ``b`` blocks of bits, two fingerprints within ``radius`` agree in at least ``b - radius``. So there is a table
-    for each such choice; masking its blocks is as good as permuting them to the front. More blocks mean more tables
-    with longer keys. They are chosen so that chance fills no bucket, as far as ``MAX_TABLES`` allows; from there on the
-    comparisons grow with the square of the fingerprints. Where tables would save little, there is one with an empty
-    key, in which all pairs meet. The choice has no effect on the result.
+
+def _compared_share(masks: Sequence[int]) -> float:
+    """In how many of these tables two random fingerprints meet, on average."""
+    return sum(2.0 ** -mask.bit_count() for mask in masks)
+
+
+def _block_masks(radius: int, n_fingerprints: int) -> list[int]:
+    """Of ``b`` blocks of bits, two fingerprints within ``radius`` agree in at least ``b - radius``.
+
+    So there is a table for each such choice; masking its blocks is as good as permuting them to the front. More blocks
+    mean more tables with longer keys. They are chosen so that chance fills no bucket, as far as ``MAX_TABLES`` allows.
     """
     for blocks in count(radius + 1):
         key_bits = BITS * (blocks - radius) // blocks
         if 2**key_bits >= 16 * n_fingerprints or blocks == BITS or math.comb(blocks + 1, radius) > MAX_TABLES:
             break
-    if math.comb(blocks, radius) > MAX_COMPARED_SHARE * 2**key_bits:
-        return [0]
     borders = [BITS * block // blocks for block in range(blocks + 1)]
-    masks = map(sum, combinations([2**high - 2**low for low, high in pairwise(borders)], blocks - radius))
-    return [mask - 2**BITS if mask >> (BITS - 1) else mask for mask in masks]
+    return list(map(sum, combinations([2**high - 2**low for low, high in pairwise(borders)], blocks - radius)))
+
+
+def _covering_masks(radius: int) -> list[int]:
+    """Masks that stay long at a wide radius, and still miss no pair (Pagh, SODA 2016).
+
+    The bits are cut into parts whose ranks add up to ``radius + 1``, so in some part fewer bits differ than its rank.
+    A part's bits and tables are labelled with non-zero vectors of ``rank`` bits, and a table takes the bits whose label
+    has an odd product with its own. Fewer than ``rank`` labels always have an even product with some table, which is
+    thus blind to them. Any labels would do; each bit gets the one that spares the most comparisons.
+    """
+    parts = math.ceil((radius + 1) / (MAX_TABLES.bit_length() - 1))
+    covering = []
+    for low, high in pairwise((radius + 1) * part // parts for part in range(parts + 1)):
+        masks = dict.fromkeys(range(1, 2 ** (high - low)), 0)
+        takers = [[table for table in masks if (table & label).bit_count() % 2] for label in masks]
+        for bit in range(BITS * low // (radius + 1), BITS * high // (radius + 1)):
+            for table in max(takers, key=lambda tables: _compared_share([masks[table] for table in tables])):
+                masks[table] |= 1 << bit
+        covering += masks.values()
+    return covering
 
 
 def _with_nodes(fingerprints: DataFrame) -> DataFrame:
@@ -114,48 +158,88 @@ def _with_nodes(fingerprints: DataFrame) -> DataFrame:
     return fingerprints.withColumn("node", F.col("fingerprint").bitwiseXOR(F.xxhash64("confirmation")))
 
 
+def _tile() -> Column:
+    return F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile")
+
+
 class _BlockTables:
-    """The buckets in which distinct fingerprints meet. A crowded bucket is cut into tiles that meet two by two."""
+    """The buckets in which distinct fingerprints meet. A crowded bucket is cut into tiles that meet two by two.
 
-    BUCKET = ("table", "key")
+    Any other bucket keeps only the fingerprints that have a link in it. Near copies meet in most tables, so their pairs
+    are not listed there. Instead ``heads`` gathers them around a ``head`` to which they are linked, and ``touching``
+    has the pairs of ``head`` and ``other_head`` between whose followers there is a link, each head with itself too.
+    """
+
+    BUCKET = ("key", "table")
 
     def __init__(self, distinct: DataFrame, radius: int, tile_size: int):
         if not 0 <= radius < BITS:
             raise ValueError(f"the radius must be between 0 and {BITS - 1}")
-        self.radius = radius
-        n_nodes = distinct.count()
-        self.masks = table_masks(radius, n_nodes)
-        masks = F.lit(self.masks).cast("array<bigint>")
-        entries = distinct.select("node", "fingerprint", F.posexplode(masks).alias("table", "mask"))
-        entries = entries.select("table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "node")
-        if self.masks == [0]:
-            entries = entries.withColumn("tiles", F.lit(max(1, -(-n_nodes // tile_size))).cast("long"))
-        else:
-            shared = entries.groupBy(*self.BUCKET).count().where(F.col("count") > 1)
-            shared = stage(shared.select(*self.BUCKET, F.ceil(F.col("count") / tile_size).alias("tiles")))
-            entries = entries.join(shared, list(self.BUCKET))
-        self.entries = stage(entries.withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles"))))
-
-    def matches(self, described: DataFrame) -> DataFrame:
-        """Rows of ``one`` fingerprint and an ``other`` within the radius, as structs of ``described``'s columns.
-
-        A fingerprint has each of its neighbours once: in the first table in which they meet.
+        self.distinct, self.radius, self.tile_size = distinct, radius, tile_size
+        self.n_nodes = distinct.count()
+        self.masks = table_masks(radius, self.n_nodes)
+        entries = self._kept_entries()
+        self.heads = stage(self._heads(entries))
+        self.touching = stage(self._touching(entries))
+
+    def matches(self) -> DataFrame:
+        """Rows of ``one`` fingerprint and an array of ``others`` linked to it, as structs of the given columns.
+
+        Over all its rows, a fingerprint has each of its neighbours once.
         """
-        members = self.entries.join(described, "node").groupBy(*self.BUCKET, "tiles", "tile")
-        tiles = members.agg(F.collect_list(F.struct(*described.columns)).alias("members"))
-        tiles = tiles.select(*self.BUCKET, "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), "members")
-        ones = tiles.toDF(*self.BUCKET, "row", "column", "ones")
-        others = tiles.toDF(*self.BUCKET, "column", "row", "others")
-        facing = ones.join(others, [*self.BUCKET, "row", "column"])
-
-        # Without higher-order functions, Spark compiles the two explosions and the filter into one nested loop.
-        pairs = facing.withColumn("one", F.explode("ones")).withColumn("other", F.explode("others"))
-        differing = F.col("one.fingerprint").bitwiseXOR(F.col("other.fingerprint"))
-        first_table = F.array_position(F.array(*map(differing.bitwiseAND, self.masks)), 0) - 1
-        distance = F.bit_count(differing)
-        in_both = distance + hamming_distance(F.col("one.confirmation"), F.col("other.confirmation"))
-        is_match = (distance <= self.radius) & (in_both <= 2 * self.radius) & (in_both > 0)
-        return pairs.where(is_match & (first_table == F.col("table"))).select("one", "other")
+        sizes = stage(self.heads.groupBy("head").agg(F.ceil(F.count("*") / self.tile_size).alias("tiles")))
+        followers = lookup(self.heads, sizes, ["head"]).join(self.distinct, "node").groupBy("head", _tile())
+        tiles = followers.agg(F.collect_list(F.struct(*self.distinct.columns)))
+        facing = self.touching.join(tiles.toDF("head", "row", "ones"), "head")
+        facing = facing.join(tiles.toDF("other_head", "column", "others"), "other_head")
+        facing = facing.repartition(task_count(facing), "head", "row", "other_head", "column")
+        linked = F.filter("others", lambda other: self._is_link(F.col("one"), other))
+        return facing.withColumn("one", F.explode("ones")).select("one", linked.alias("others"))
+
+    def _is_link(self, one: Column, other: Column) -> Column:
+        distance = hamming_distance(one["fingerprint"], other["fingerprint"])
+        in_both = distance + hamming_distance(one["confirmation"], other["confirmation"])
+        return (distance <= self.radius) & (in_both <= 2 * self.radius) & (in_both > 0)
+
+    def _entries(self, nodes: DataFrame, tables: Sequence[int]) -> DataFrame:
+        entries = nodes.select("fingerprint", "confirmation", F.explode(F.lit(list(tables))).alias("table"))
+        mask = F.lit(self.masks).cast("array<bigint>")[F.col("table")]
+        return entries.withColumn("key", F.col("fingerprint").bitwiseAND(mask))
+
+    def _kept_entries(self) -> DataFrame:
+        tables, share = range(len(self.masks)), min(1.0, SAMPLED_PER_TILE / self.tile_size)
+        sampled = self._entries(self.distinct.sample(share, seed=0), tables).groupBy(*self.BUCKET)
+        sizes = sampled.agg(F.ceil(F.count("*") / share / self.tile_size).alias("tiles"))
+        crowded = stage(sizes.where(F.col("tiles") > 1))
+
+        one, other = (F.struct(f"{side}.fingerprint", f"{side}.confirmation") for side in ("one", "other"))
+        meet = [*(F.col(f"one.{name}") == F.col(f"other.{name}") for name in self.BUCKET), self._is_link(one, other)]
+        kept = [] if crowded.isEmpty() else [lookup(self._entries(self.distinct, tables), crowded, self.BUCKET)]
+        for some in batched(tables, max(TABLES_PER_PASS, MIN_PASS_ENTRIES // max(self.n_nodes, 1))):
+            entries = lookup(self._entries(self.distinct, some), crowded, self.BUCKET, "anti")
+            # Spark takes the entries to be as few as their fingerprints, and might broadcast them.
+            linked = entries.alias("one").join(entries.alias("other").hint("merge"), meet, "semi")
+            kept.append(stage(linked).withColumn("tiles", F.lit(1).cast("long")))
+        return _with_nodes(reduce(DataFrame.unionByName, kept)).select("*", _tile())
+
+    def _heads(self, entries: DataFrame) -> DataFrame:
+        """A node follows the greatest one that tops one of its tiles and is linked to it, or else itself."""
+        topped = entries.withColumn("top", F.max(F.struct(*NODE)).over(Window.partitionBy(*self.BUCKET, "tile")))
+        head = F.when(self._is_link(F.struct(*NODE), F.col("top")), F.col("top.node")).otherwise(F.col("node"))
+        return topped.groupBy("node").agg(F.max(head).alias("head"))
+
+    def _touching(self, entries: DataFrame) -> DataFrame:
+        groups = entries.join(self.heads, "node").groupBy(*self.BUCKET, "tiles", "tile", "head")
+        groups = groups.agg(F.collect_list(F.struct("fingerprint", "confirmation")).alias("members"))
+        faced = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        groups = groups.select(*self.BUCKET, "tile", faced, "head", "members")
+        ones = groups.toDF(*self.BUCKET, "row", "column", "head", "ones")
+        others = groups.toDF(*self.BUCKET, "column", "row", "other_head", "others")
+        facing = ones.join(others.hint("merge"), [*self.BUCKET, "row", "column"])
+
+        has_link = F.exists("ones", lambda one: F.exists("others", lambda other: self._is_link(one, other)))
+        between = facing.where((F.col("head") != F.col("other_head")) & has_link).select("head", "other_head")
+        return between.union(self.heads.select("head", "head")).distinct()
 
 
 @staged_result
@@ -165,8 +249,8 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, tile_size:
     Copies are folded into one value first, so a large group of them costs nothing. Nulls are ignored.
     """
     distinct = stage(_with_nodes(fingerprints.select("fingerprint").dropna().distinct()))
-    matches = _BlockTables(distinct, radius, tile_size).matches(distinct)
-    pairs = matches.select("one.fingerprint", "other.fingerprint").toDF("left", "right")
+    matches = _BlockTables(distinct, radius, tile_size).matches()
+    pairs = matches.select("one.fingerprint", F.explode("others.fingerprint")).toDF("left", "right")
     return pairs.where(pairs.left < pairs.right).withColumn("distance", hamming_distance(pairs.left, pairs.right))
 
 
@@ -178,22 +262,17 @@ def fingerprint_classes(fingerprints: DataFrame, radius: int = RADIUS, tile_size
     together are within twice that. Without it, a wide radius also links unrelated texts. ``class_id`` is the least id
     that links lead to, and ``n_links`` counts the other documents linked directly. No rows give no rows.
 
-    The pairs in a crowd of near copies are never shuffled. Each fingerprint first picks as its ``head`` the greatest
-    node around it, and then only the links between different heads are needed.
+    The pairs in a crowd of near copies are compared, but never become rows. Each fingerprint first picks as its
+    ``head`` a node linked to it, and then only the links between different heads are needed.
     """
     fingerprints = stage(_with_nodes(fingerprints).select("doc_id", *NODE))
     distinct = stage(fingerprints.groupBy(*NODE).agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies")))
-    tables = _BlockTables(distinct, radius, tile_size)
-
-    head = F.max(F.greatest("one.node", "other.node")).alias("head")
-    matches = tables.matches(distinct.select("copies", *NODE))
-    around = matches.groupBy(F.col("one.node").alias("node"))
-    linked = stage(around.agg(F.sum("other.copies").alias("near"), head))
+    tables = _BlockTables(distinct.select("copies", *NODE), radius, tile_size)
 
-    heads = linked.select("node", "head")
-    between_heads = tables.matches(heads.join(distinct.select(*NODE), "node")).select("one.head", "other.head")
-    groups = connected_groups(heads.union(between_heads).distinct())
-    linked = stage(linked.join(groups, "node").join(distinct, "node"))
+    near = F.aggregate("others.copies", F.lit(0).cast("long"), lambda so_far, copies: so_far + copies)
+    around = tables.matches().groupBy(F.col("one.node").alias("node")).agg(F.sum(near).alias("near"))
+    groups = stage(connected_groups(tables.touching).select(F.col("node").alias("head"), "least_node"))
+    linked = stage(lookup(tables.heads, groups, ["head"]).join(around, "node").join(distinct, "node"))
     class_ids = linked.groupBy("least_node").agg(F.min("least_id").alias("class_id"))
     linked = lookup(linked, class_ids, ["least_node"]).select("node", "class_id", "near")
 

@@ -65,6 +65,32 @@ def test_some_table_is_blind_to_any_three_bits(size):
         assert any(mask & flipped == 0 for mask in masks)
 
 
+@pytest.mark.parametrize("radius", [8, RADIUS, 13])
+def test_wide_radius_tables_part_unrelated_fingerprints_and_no_near_ones(radius):
+    chance, masks = random.Random(5), table_masks(radius, 10**6)
+    unrelated = [chance.getrandbits(64) for _ in range(20_000)]
+    assert sum(mask & differing == 0 for differing in unrelated for mask in masks) < len(unrelated) / 100
+    scattered = [sum(1 << bit for bit in chance.sample(range(64), radius)) for _ in range(20_000)]
+    runs = [2**radius - 1 << start for start in range(65 - radius)]
+    assert all(any(mask & flipped == 0 for mask in masks) for flipped in scattered + runs)
+
+
+@pytest.mark.parametrize("tile_size", [32, 1_024])
+def test_crowds_and_chains_at_the_very_radius_are_found_among_many_fingerprints(spark, tile_size):
+    chance = random.Random(6)
+    values = clustered_fingerprints() + [signed(chance.getrandbits(64)) for _ in range(500)]
+    for _ in range(400):
+        flipped = sum(1 << bit for bit in chance.sample(range(64), chance.choice([RADIUS, RADIUS + 1])))
+        values.append(chance.choice(values) ^ signed(flipped))
+    assert len(table_masks(RADIUS, len(set(values)))) > 1
+
+    ids = list(range(len(values)))
+    classes = least_connected(ids, lambda one, other: distance(values[one], values[other]) <= RADIUS)
+    links = [sum(distance(value, other) <= RADIUS for other in values) - 1 for value in values]
+    result = fingerprint_classes(frame(spark, list(zip(ids, values)), FINGERPRINTS), tile_size=tile_size)
+    assert found(result) == Counter(zip(ids, values, classes, links))
+
+
 @pytest.mark.parametrize(("radius", "tile_size"), [(0, 256), (3, 8), (6, 256), (RADIUS, 64)])
 def test_block_tables_find_exactly_the_pairs_within_the_radius(spark, radius, tile_size):
     values = clustered_fingerprints()
