simhash_fingerprints: shuffle each table entry once

Symptom: The search for near fingerprints wrote most of the query's shuffle, and that part grew sevenfold for five times the documents.
Evidence: On 0.51 GB the table passes wrote 2,156 of 3,392 MB. Both self-joins shuffled their rows once per side, keys included, and choosing heads shuffled the kept entries again.
Fix: Name a bucket by one computed hash, so that both sides of each join and the choice of heads share a shuffle. Passes and merged tasks are smaller, so that a task sorts no more than before.
Effect: at 0.6 GB of input CPU 1138 -> 1057 s, shuffle 4.81 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.46 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 201 -> 136 MB; at 6 GB of input CPU 6567 -> 5412 s, shuffle 49.67 -> 26.68 GB, spill 0.00 -> 0.00 GB, read 14.96 -> 14.86 GB, longest task 41 -> 46 s, peak JVM execution memory of a task 285 -> 170 MB.

@@ -4,11 +4,12 @@ Everything here is built-in Spark expressions; no Python runs on the executors.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from itertools import batched, combinations, count, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewatch.llm.columns import row_key, whole_text, words
@@ -38,9 +39,12 @@ TILE_SIZE = 16_384
 # Crowded buckets are told from about so many fingerprints per tile. That only divides the work.
 SAMPLED_PER_TILE = 64
 
-# So many tables are shuffled at a time, which bounds the disk in use; more, if they have fewer entries than this.
-TABLES_PER_PASS = 32
-MIN_PASS_ENTRIES = 2_000_000
+# So many tables are shuffled and sorted at a time, which bounds the disk and the memory in use; more, if they have
+# fewer entries than this.
+TABLES_PER_PASS = 24
+MIN_PASS_ENTRIES = 1_500_000
+
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 NODE = ("node", "fingerprint", "confirmation")
 
@@ -162,6 +166,17 @@ def _tile() -> Column:
     return F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile")
 
 
+@contextmanager
+def _smaller_tasks(spark: SparkSession) -> Iterator[None]:
+    """Halve the size up to which Spark merges partitions. It goes by shuffled bytes, and entries take more to sort."""
+    before = spark.conf.get(TASK_BYTES)
+    spark.conf.set(TASK_BYTES, spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before) // 2)
+    try:
+        yield
+    finally:
+        spark.conf.set(TASK_BYTES, before)
+
+
 class _BlockTables:
     """The buckets in which distinct fingerprints meet. A crowded bucket is cut into tiles that meet two by two.
 
@@ -170,7 +185,7 @@ class _BlockTables:
     has the pairs of ``head`` and ``other_head`` between whose followers there is a link, each head with itself too.
     """
 
-    BUCKET = ("key", "table")
+    ENTRY = ("fingerprint", "confirmation", "table")
 
     def __init__(self, distinct: DataFrame, radius: int, tile_size: int):
         if not 0 <= radius < BITS:
@@ -178,9 +193,10 @@ class _BlockTables:
         self.distinct, self.radius, self.tile_size = distinct, radius, tile_size
         self.n_nodes = distinct.count()
         self.masks = table_masks(radius, self.n_nodes)
-        entries = self._kept_entries()
-        self.heads = stage(self._heads(entries))
-        self.touching = stage(self._touching(entries))
+        with _smaller_tasks(distinct.sparkSession):
+            entries = self._kept_entries()
+            self.heads = stage(self._heads(entries))
+            self.touching = stage(self._touching(entries))
 
     def matches(self) -> DataFrame:
         """Rows of ``one`` fingerprint and an array of ``others`` linked to it, as structs of the given columns.
@@ -201,45 +217,71 @@ class _BlockTables:
         in_both = distance + hamming_distance(one["confirmation"], other["confirmation"])
         return (distance <= self.radius) & (in_both <= 2 * self.radius) & (in_both > 0)
 
+    def _bucket(self, table: str = "table", fingerprint: str = "fingerprint") -> Column:
+        """A hash of an entry's table and key. Buckets that share one by chance only cost a few more comparisons."""
+        mask = F.lit(self.masks).cast("array<bigint>")[F.col(table)]
+        return F.xxhash64(table, F.col(fingerprint).bitwiseAND(mask))
+
     def _entries(self, nodes: DataFrame, tables: Sequence[int]) -> DataFrame:
         entries = nodes.select("fingerprint", "confirmation", F.explode(F.lit(list(tables))).alias("table"))
-        mask = F.lit(self.masks).cast("array<bigint>")[F.col("table")]
-        return entries.withColumn("key", F.col("fingerprint").bitwiseAND(mask))
+        return entries.withColumn("bucket", self._bucket())
 
     def _kept_entries(self) -> DataFrame:
         tables, share = range(len(self.masks)), min(1.0, SAMPLED_PER_TILE / self.tile_size)
-        sampled = self._entries(self.distinct.sample(share, seed=0), tables).groupBy(*self.BUCKET)
+        sampled = self._entries(self.distinct.sample(share, seed=0), tables).groupBy("bucket")
         sizes = sampled.agg(F.ceil(F.count("*") / share / self.tile_size).alias("tiles"))
         crowded = stage(sizes.where(F.col("tiles") > 1))
 
-        one, other = (F.struct(f"{side}.fingerprint", f"{side}.confirmation") for side in ("one", "other"))
-        meet = [*(F.col(f"one.{name}") == F.col(f"other.{name}") for name in self.BUCKET), self._is_link(one, other)]
-        kept = [] if crowded.isEmpty() else [lookup(self._entries(self.distinct, tables), crowded, self.BUCKET)]
+        kept = []
+        if has_crowds := not crowded.isEmpty():
+            tiled = _with_nodes(lookup(self._entries(self.distinct, tables), crowded, ["bucket"])).select("*", _tile())
+            kept.append(self._with_choice(tiled, "bucket", "tile").select(*self.ENTRY, "choice", "tiles"))
         for some in batched(tables, max(TABLES_PER_PASS, MIN_PASS_ENTRIES // max(self.n_nodes, 1))):
-            entries = lookup(self._entries(self.distinct, some), crowded, self.BUCKET, "anti")
-            # Spark takes the entries to be as few as their fingerprints, and might broadcast them.
-            linked = entries.alias("one").join(entries.alias("other").hint("merge"), meet, "semi")
-            kept.append(stage(linked).withColumn("tiles", F.lit(1).cast("long")))
-        return _with_nodes(reduce(DataFrame.unionByName, kept)).select("*", _tile())
+            entries = self._entries(self.distinct, some)
+            linked = self._linked(lookup(entries, crowded, ["bucket"], "anti") if has_crowds else entries)
+            # The join leaves each bucket's entries together, so choosing here takes no shuffle and no sort.
+            chosen = self._with_choice(_with_nodes(linked), self._bucket()).select(*self.ENTRY, "choice")
+            kept.append(stage(chosen).withColumn("tiles", F.lit(1).cast("long")))
+        return _with_nodes(reduce(DataFrame.unionByName, kept))
+
+    def _linked(self, entries: DataFrame) -> DataFrame:
+        """The entries that have a link in their bucket.
+
+        Both sides of the join are the same plan, so Spark shuffles them once. The bucket is computed and not sent.
+        """
+        entries, sides = entries.select(*self.ENTRY), ("one", "other")
+        one, other = (F.struct(f"{side}.fingerprint", f"{side}.confirmation") for side in sides)
+        bucket, other_bucket = (self._bucket(f"{side}.table", f"{side}.fingerprint") for side in sides)
+        # Spark takes the entries to be as few as their fingerprints, and might broadcast them.
+        others = entries.alias("other").hint("merge")
+        return entries.alias("one").join(others, [bucket == other_bucket, self._is_link(one, other)], "semi")
+
+    def _with_choice(self, entries: DataFrame, *tile: Column | str) -> DataFrame:
+        """Add ``choice``: the greatest node of the entry's ``tile`` if the two are linked, or else its own."""
+        topped = entries.withColumn("top", F.max(F.struct(*NODE)).over(Window.partitionBy(*tile)))
+        choice = F.when(self._is_link(F.struct(*NODE), F.col("top")), F.col("top.node")).otherwise(F.col("node"))
+        return topped.withColumn("choice", choice).drop("top")
 
     def _heads(self, entries: DataFrame) -> DataFrame:
         """A node follows the greatest one that tops one of its tiles and is linked to it, or else itself."""
-        topped = entries.withColumn("top", F.max(F.struct(*NODE)).over(Window.partitionBy(*self.BUCKET, "tile")))
-        head = F.when(self._is_link(F.struct(*NODE), F.col("top")), F.col("top.node")).otherwise(F.col("node"))
-        return topped.groupBy("node").agg(F.max(head).alias("head"))
+        return entries.groupBy("node").agg(F.max("choice").alias("head"))
 
     def _touching(self, entries: DataFrame) -> DataFrame:
-        groups = entries.join(self.heads, "node").groupBy(*self.BUCKET, "tiles", "tile", "head")
+        groups = entries.join(self.heads, "node").groupBy(self._bucket().alias("bucket"), "tiles", _tile(), "head")
         groups = groups.agg(F.collect_list(F.struct("fingerprint", "confirmation")).alias("members"))
-        faced = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-        groups = groups.select(*self.BUCKET, "tile", faced, "head", "members")
-        ones = groups.toDF(*self.BUCKET, "row", "column", "head", "ones")
-        others = groups.toDF(*self.BUCKET, "column", "row", "other_head", "others")
-        facing = ones.join(others.hint("merge"), [*self.BUCKET, "row", "column"])
+        groups = groups.withColumn("faced", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        # Two tiles name their meeting alike, so one shuffle serves both sides, and two groups are compared once.
+        meeting = {"bucket": F.col("bucket"), "row": F.least("tile", "faced"), "column": F.greatest("tile", "faced")}
+        groups = groups.withColumns(meeting).select(*meeting, "tile", "head", "members")
+        facing = groups.alias("one").join(groups.alias("other").hint("merge"), list(meeting))
+        facing = facing.toDF(*meeting, "tile", "head", "ones", "other_tile", "other_head", "others")
+        facing = facing.where((F.col("tile") != F.col("other_tile")) | (F.col("row") == F.col("column")))
 
         has_link = F.exists("ones", lambda one: F.exists("others", lambda other: self._is_link(one, other)))
-        between = facing.where((F.col("head") != F.col("other_head")) & has_link).select("head", "other_head")
-        return between.union(self.heads.select("head", "head")).distinct()
+        between = facing.where((F.col("head") < F.col("other_head")) & has_link)
+        back = F.struct(F.col("other_head").alias("head"), F.col("head").alias("other_head"))
+        both_ways = between.select(F.inline(F.array(F.struct("head", "other_head"), back)))
+        return both_ways.union(self.heads.select("head", "head")).distinct()
 
 
 @staged_result

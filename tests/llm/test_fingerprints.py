@@ -1,6 +1,7 @@
 """SimHash against a vote counted word by word, and its search against a comparison of all pairs."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.llm.columns import WORD
 from tapewatch.llm.fingerprints import RADIUS, fingerprint_classes, near_fingerprints, simhash, table_masks
+from tapewatch.llm.staging import stage
 from tests.llm.corpus import documents, edited, found, frame, least_connected, odd_documents, vocabulary
 
 FINGERPRINTS = pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.int64())])
@@ -109,6 +111,35 @@ def test_classes_and_link_counts_include_copies(spark, no_broadcast, radius):
     assert found(result) == Counter(zip(ids, values, classes, links))
 
 
+def test_the_search_shuffles_its_entries_once_for_both_sides_of_a_join(spark, configured, monkeypatch, capsys):
+    plans = []
+
+    def explained(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return stage(rows)
+
+    monkeypatch.setattr("tapewatch.llm.fingerprints.stage", explained)
+    values = spark.range(1_000).select(F.xxhash64("id").alias("fingerprint"))
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        near_fingerprints(values)
+    (search,) = (plan for plan in plans if "LeftSemi" in plan)
+    assert re.findall(r"- (\w*Exchange)", search) == ["Exchange", "ReusedExchange"]
+    assert [plan for plan in plans if "Window" in plan] == [search]
+    (touching,) = (plan for plan in plans if "exists(" in plan)
+    assert touching.count("Generate explode(") == 1 and "ReusedExchange" in touching
+
+
+@pytest.mark.parametrize("tile_size", [2, 1_024])
+def test_null_fingerprints_link_to_nothing_and_repeated_ids_count_again(spark, tile_size):
+    linked = [(1, 0, 0), (1, 0, 0), (None, 1, 0), (2, 3, 1), (2, -1, 0), (3, 0, None)]
+    unknown = [(doc_id, None, doc_id) for doc_id in range(4, 9)]
+    rows = frame(spark, linked + unknown, FINGERPRINTS.append(pa.field("confirmation", pa.int64())))
+    expected = [(1, 0, 1, 3), (1, 0, 1, 3), (None, 1, 1, 3), (2, 3, 1, 3), (2, -1, 2, 0), (3, 0, 3, 0)]
+    expected += [(doc_id, None, None, None) for doc_id, _, _ in unknown]
+    assert found(fingerprint_classes(rows, tile_size=tile_size)) == Counter(expected)
+
+
 def test_near_copies_share_a_class_and_unrelated_texts_do_not(spark):
     chance = random.Random(4)
     texts = [vocabulary(chance, 200) for _ in range(100)]
