@@ -86,11 +86,14 @@ class PriceAnomalies(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         names = self.name_log.advance(batch_id)
         with cached(only_listed(batch, names.current)) as quotes:
-            self.update_windows(quotes, names, batch_id)
+            self.update_windows(quotes, self.record_arrivals(quotes, batch_id), names, batch_id)
 
-    def update_windows(self, quotes: DataFrame, names: BatchNames, batch_id: int) -> None:
-        """Take in one batch of quotes of listed stocks."""
-        arrivals = _record_arrivals(self.arrivals, quotes, "line_id", batch_id)
+    def record_arrivals(self, quotes: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the ``first_arrivals`` of one batch of quotes of listed stocks."""
+        return _record_arrivals(self.arrivals, quotes, "line_id", batch_id)
+
+    def update_windows(self, quotes: DataFrame, arrivals: DataFrame, names: BatchNames, batch_id: int) -> None:
+        """Take in one batch of quotes of listed stocks, whose ``arrivals`` are recorded."""
         weeks = fold_weeks(on_time_entries(quotes, arrivals, "line_id", self.rule))
         weeks = weeks.withColumn("entered_in", F.transform("high", lambda high: F.when(high.isNotNull(), batch_id)))
         stored = self.windows.merge(weeks, WEEK_STATE, batch_id)

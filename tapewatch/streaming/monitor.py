@@ -46,7 +46,10 @@ class QuoteMonitor(PriceAnomalies):
         names = self.name_log.advance(batch_id)
         listed = names.current.select("stock", F.lit(True).alias("is_listed"))
         with cached(lookup(batch, listed, ["stock"], "left")) as quotes:
-            update_windows = partial(self.update_windows, quotes.where("is_listed"), names, batch_id)
+            listed_quotes = quotes.where("is_listed")
+            # This pass runs alone and fills the cache. Two writes that found it empty would each parse the lines.
+            arrivals = self.record_arrivals(listed_quotes, batch_id)
+            update_windows = partial(self.update_windows, listed_quotes, arrivals, names, batch_id)
             together(self.spark, update_windows, partial(self.ledger.add, quotes, names, batch_id))
 
     def records(self) -> DataFrame:

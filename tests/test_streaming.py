@@ -26,7 +26,7 @@ from tapewatch.streaming.anomalies import ClosedAnomalies, PriceAnomalies, Water
 from tapewatch.streaming.boards import LatestQuotes, NewExtremes
 from tapewatch.streaming.indexing import AnomalyContext, RecordIndex
 from tapewatch.streaming.inputs import load_names, stream_in_batches, stream_lines
-from tapewatch.streaming.job import running
+from tapewatch.streaming.job import running, together
 from tapewatch.streaming.live_names import HeldTicks, MonthlyByLiveName, NamedTicks
 from tapewatch.streaming.monitor import QuoteMonitor
 from tapewatch.streaming.monthly import DeduplicatedMonthly, MonthlySummary, MonthlyTotals
@@ -149,6 +149,28 @@ def rows_read(job, *streams) -> int:
     return sum(progress.numInputRows for progress in run.recentProgress)
 
 
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_a_monitor_reads_each_line_once_before_its_writes_run_side_by_side(spark, tmp_path, monkeypatch, copies):
+    odd = odd_tables()
+    lines = copies * odd["quote_lines"]
+    archive = write_archive(tmp_path, quote_lines=lines, symbol_lines=odd["symbol_lines"])
+    read, read_before_writes = spark.sparkContext.accumulator(0), []
+
+    def count_line() -> bool:
+        read.add(1)
+        return True
+
+    def note_and_write(*writes):
+        read_before_writes.append(read.value)
+        together(*writes)
+
+    monkeypatch.setattr("tapewatch.streaming.monitor.together", note_and_write)
+    counted = stream_lines(spark, archive, "quote_lines").where(F.udf(count_line, "boolean").asNondeterministic()())
+    job = QuoteMonitor(spark, load_names(spark, archive)).catch_up(counted)
+    assert_as_defined(job.result(), "stream_monitor_app", archive)
+    assert read_before_writes == [read.value] == [sum(line["line_no"] > 1 for line in lines)]
+
+
 def test_a_resumed_job_reads_only_the_input_that_remained(spark, tmp_path):
     archive = write_archive(tmp_path, ticks=in_arrival_order([tick("A", "2020-01-01")] * 9))
     ticks = stream_in_batches(spark, archive, "ticks", batches=3)
